@@ -47,7 +47,8 @@ def type_label(fields: Column) -> Column:
 
 def snake_case(name: Column) -> Column:
     """``HTTPError``, ``httpError``, ``http-error`` and ``Http Error`` all as ``http_error``."""
-    return F.translate(F.lower(F.regexp_replace(name, _WORD_END, "$0_")), "- ", "__")
+    divided = F.when(F.lower(name) == name, name).otherwise(F.lower(F.regexp_replace(name, _WORD_END, "$0_")))
+    return F.replace(F.replace(divided, F.lit("-"), F.lit("_")), F.lit(" "), F.lit("_"))
 
 
 def is_blank(text: Column) -> Column:

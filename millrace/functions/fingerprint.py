@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from millrace.functions.binding import let
 from millrace.functions.json_text import sorted_entries
+from millrace.settings import VOLATILE_FIELDS
+
+# Cuts JSON text into runs that need no change, single \u escapes, and runs of other characters.
+_PLAIN = r"(?:[ -\[\]-~]++|\\[^u])++"
+_PIECES = rf"{_PLAIN}|\\u....|[^ -~]++"
 
-# Fields that change when an event is sent again, and so are not part of its content.
-VOLATILE_FIELDS = ("retry_count", "timestamp")
 
-# Cuts JSON text into runs of printable ASCII, single \u escapes, and runs of other characters.
-_PIECES = r"(?:[ -\[\]-~]++|\\[^u])++|\\u.{4}|[^ -~]++"
+def _content_json(fields: str) -> Column:
+    return F.to_json(sorted_entries(fields, without=VOLATILE_FIELDS))
 
 
 def _escape_piece(piece: Column) -> Column:
@@ -26,29 +31,36 @@ def _escape_piece(piece: Column) -> Column:
 
 def _escape_to_ascii(text: Column) -> Column:
     pieces = F.regexp_extract_all(text, F.lit(_PIECES), 0)
-    is_ascii = F.octet_length(text) == F.length(text)
-    is_plain = is_ascii & ~text.contains("\x7f") & ~text.contains("\\u00")
-    return F.when(is_plain, text).otherwise(F.array_join(F.transform(pieces, _escape_piece), ""))
+    escaped = F.array_join(F.transform(pieces, _escape_piece), "")
+    return F.when(text.rlike(rf"\A{_PLAIN}\z"), text).otherwise(escaped)
+
+
+def _as_object(entries_json: Column) -> Column:
+    """``[{"key":"a","value":"b"},...]`` rewritten as ``{"a": "b", ...}``.
+
+    Quotes inside strings are escaped, so plain text replacement finds just the two quoted names.
+    """
+    opening = '[{"key":'
+    inner = F.substr(entries_json.cast("binary"), F.lit(len(opening) + 1), F.octet_length(entries_json) - len(opening + "}]"))
+    members = F.replace(inner.cast("string"), F.lit(',"value":'), F.lit(": "))
+    return F.concat(F.lit("{"), F.replace(members, F.lit('},{"key":'), F.lit(", ")), F.lit("}"))
 
 
-def canonical_text(fields: Column) -> Column:
+def canonical_text(fields: str) -> Column:
     """An event's content as pure-ASCII JSON with sorted keys and a space after each separator."""
-    # Spark writes the entries as [{"key":"a","value":"b"},...]. Quotes inside strings are escaped,
-    # so the two quoted names can be swapped for separators by plain text replacement.
-    text = F.to_json(sorted_entries(fields, without=VOLATILE_FIELDS))
-    for written, wanted in (('[{"key":', ""), (',"value":', ": "), ('},{"key":', ", ")):
-        text = F.replace(text, F.lit(written), F.lit(wanted))
-    return let(F.concat(F.lit("{"), F.btrim(text, F.lit("[}]")), F.lit("}")), _escape_to_ascii)
+    return let(let(_content_json(fields), _as_object), _escape_to_ascii)
 
 
-def fingerprint(fields: Column) -> Column:
+@cache
+def fingerprint(fields: str = "msg_fields") -> Column:
     """The SHA-256 of the canonical text in lower-case hex, as the claims table stores it."""
     return F.sha2(canonical_text(fields), 256)
 
 
-def content_key(fields: Column) -> Column:
+@cache
+def content_key(fields: str = "msg_fields") -> Column:
     """A key that is equal exactly when the fingerprints are, at half the cost and half the size.
 
     It serves jobs that compare messages with each other and never with the claims table.
     """
-    return F.unhex(F.sha2(F.to_json(sorted_entries(fields, without=VOLATILE_FIELDS)), 256))
+    return F.unhex(F.sha2(_content_json(fields), 256))

@@ -10,28 +10,28 @@ from pyspark.sql import functions as F
 # The buckets' upper bounds in seconds, spelled as the ``le`` label spells them.
 BUCKET_LABELS = ("0.001", "0.005", "0.01", "0.05", "0.1", "0.5", "1.0", "5.0", "10.0", "+Inf")
 
-BUCKET_COLUMNS = tuple(f"bucket_{index}" for index in range(len(BUCKET_LABELS)))
 
+def bucket_column(label: str) -> str:
+    """The name of the column that holds a bucket's cumulative count."""
+    return f"bucket_{BUCKET_LABELS.index(label)}"
 
-def count_buckets(latency_s: Column) -> list[Column]:
-    """One aggregate per bucket, named as in ``BUCKET_COLUMNS``: the latencies up to its bound."""
-    return [
-        F.count_if(latency_s <= float(label)).alias(name)
-        for label, name in zip(BUCKET_LABELS, BUCKET_COLUMNS)
-    ]
 
+def count_buckets(latency_s: Column, labels: Sequence[str] = BUCKET_LABELS) -> list[Column]:
+    """One aggregate per bucket: the number of latencies up to its bound."""
+    return [F.count_if(latency_s <= float(label)).alias(bucket_column(label)) for label in labels]
 
-def bucket_quantile(quantile: float, columns: Sequence[str] = BUCKET_COLUMNS) -> Column:
+
+def bucket_quantile(quantile: float, labels: Sequence[str] = BUCKET_LABELS) -> Column:
     """A quantile, interpolated within the first bucket whose cumulative count reaches its rank.
 
     Beyond the last finite bound it is that bound. It is null without observations.
     """
-    *counts, total = (F.col(name) for name in columns)
-    rank = total * quantile
-    estimates, lower, below = [], 0.0, F.lit(0)
-    for label, count in zip(BUCKET_LABELS, counts):
-        upper = float(label)
-        within = lower + (upper - lower) * (rank - below) / (count - below)
-        estimates.append(F.when(count >= rank, within))
+    total = bucket_column(labels[-1])
+    rank = f"{total} * {quantile}D"
+    cases, lower, below = [], 0.0, "0"
+    for label in labels[:-1]:
+        upper, count = float(label), bucket_column(label)
+        within = f"{lower}D + {upper - lower}D * ({rank} - {below}) / ({count} - {below})"
+        cases.append(f"WHEN {count} >= {rank} THEN {within}")
         lower, below = upper, count
-    return F.when(total > 0, F.coalesce(*estimates, F.lit(lower)))
+    return F.expr(f"CASE WHEN {total} <= 0 THEN NULL {' '.join(cases)} ELSE {lower}D END")

@@ -110,7 +110,7 @@ def members_as_fields(members: Column) -> Column:
     return F.transform_values(present, lambda _, member: member_text(member))
 
 
-def sorted_entries(fields: Column, without: Sequence[str] = ()) -> Column:
+def sorted_entries(fields: Column | str, without: Sequence[str] = ()) -> Column:
     """The entries of a string map in code-point order of their keys. A null value is absent."""
     return F.sort_array(
         F.filter(
@@ -120,6 +120,6 @@ def sorted_entries(fields: Column, without: Sequence[str] = ()) -> Column:
     )
 
 
-def compact_json(fields: Column, without: Sequence[str] = ()) -> Column:
+def compact_json(fields: Column | str, without: Sequence[str] = ()) -> Column:
     """A string map as a JSON object with sorted keys, no spaces and only the required escapes."""
     return F.to_json(F.map_from_entries(sorted_entries(fields, without)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from millrace.operators.claims import without_released
+from millrace.operators.claims import released_claims
 from millrace.operators.sketches import bloom_filter
 from millrace.sources.warehouse import Warehouse
 
@@ -17,7 +17,7 @@ def import_claims(claims: DataFrame, warehouse: Warehouse) -> None:
 
 def release(releases: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Delete released claims so that their content is accepted again, and return the store."""
-    warehouse.claims.replace(without_released(warehouse.claims.read(), releases))
+    warehouse.claims.delete(released_claims(warehouse.claims.read(), releases))
     return warehouse.claims.read()
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from millrace.operators.attempts import error_type, event_type
 from millrace.operators.dead_letters import entries_for, given_up_messages, invalid_event_entries
-from millrace.operators.routing import route
-from millrace.operators.transform import DEAD_LETTERED
+from millrace.operators.dedup import drop_duplicates
+from millrace.operators.transform import DEAD_LETTERED, transform
 from millrace.settings import DEFAULT_RETRY, DEFAULT_SETTINGS, RetryPolicy, Settings
 from millrace.sources.folders import cached, temporary_folder
 from millrace.sources.warehouse import Warehouse
@@ -20,8 +20,9 @@ def dead_letter_invalid(
     """Queue each invalid event that is no duplicate, and return the entries that this run added."""
     queue = warehouse.dead_letters
     with temporary_folder(warehouse.spark):
-        routed = route(messages, settings, only=F.col("outcome") == DEAD_LETTERED)
-        return queue.read(queue.append_unseen(invalid_event_entries(routed), "dlq_id"))
+        invalid = transform(messages, settings.rules).where(F.col("outcome") == DEAD_LETTERED)
+        entries = invalid_event_entries(drop_duplicates(invalid, settings.dedup_ttl_s))
+        return queue.read(queue.append_unseen(entries, "dlq_id"))
 
 
 def dead_letter_given_up(
@@ -45,3 +46,10 @@ def dead_letter_given_up(
         )
         warehouse.outcomes.append_unseen(outcomes, "msg_id")
     return queue.read(batch)
+
+
+def park(messages: DataFrame, reason: str, warehouse: Warehouse) -> DataFrame:
+    """Queue messages on an operator's word, and return the entries that this run added."""
+    queue = warehouse.dead_letters
+    entries = entries_for(messages, F.lit(reason), F.lit(0), F.current_timestamp())
+    return queue.read(queue.append_unseen(entries, "dlq_id"))

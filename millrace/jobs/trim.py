@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from millrace import schemas
 from millrace.operators.reconcile import mark_archivable
 from millrace.settings import DEFAULT_RETRY, RetryPolicy
-from millrace.sources.folders import cached, stored
 from millrace.sources.tables import AppendTable, KeyedTable
 from millrace.sources.warehouse import Warehouse
 
@@ -32,15 +31,14 @@ def trim(
     rerun each message is in exactly one of the two. The input is left as it is.
     """
     archive, is_archivable = archive_table(warehouse), F.col("is_archivable")
-    with cached(mark_archivable(messages, attempts, policy)) as marked:
-        kept = archive.unseen(marked.where(~is_archivable), "msg_id")
-        archive.append_unseen(marked.where(is_archivable), "msg_id")
-        trimmed_log(warehouse).replace(kept)
-        first_kept = F.min(F.when(~is_archivable, F.struct(*schemas.LOG_ORDER)))
-        summary = marked.groupBy("stream_name").agg(
-            F.count_if(is_archivable).alias("archived"),
-            F.count_if(~is_archivable).alias("kept"),
-            F.count_if("is_unfinished").alias("unfinished"),
-            first_kept["msg_id"].alias("first_kept_id"),
-        )
-        return stored(summary, "trim-summary")
+    marked = mark_archivable(messages, attempts, policy)
+    kept = archive.unseen(marked.where(~is_archivable), "msg_id")
+    archive.append_unseen(marked.where(is_archivable), "msg_id")
+    trimmed_log(warehouse).replace(kept)
+    first_kept = F.min(F.when(~is_archivable, F.struct(*schemas.LOG_ORDER)))
+    return marked.groupBy("stream_name").agg(
+        F.count_if(is_archivable).alias("archived"),
+        F.count_if(~is_archivable).alias("kept"),
+        F.max("unfinished_in_stream").alias("unfinished"),
+        first_kept["msg_id"].alias("first_kept_id"),
+    )

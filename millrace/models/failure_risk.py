@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -23,22 +22,24 @@ PRIOR_STRENGTH = 2.0
 
 UNINFORMED_PROBABILITY = 0.5
 
-
-def _features() -> dict[str, Column]:
-    data = F.col("data")
-    values = {
-        "f_type": F.col("event_type"),
-        "f_source": F.col("source"),
-        "f_stream": F.col("stream_name"),
-        "f_screening": F.col("outcome"),
-        "f_size": F.floor(F.log2(F.length(data) + 1)),
-        "f_braced": data.startswith("{") & data.endswith("}"),
-    }
-    return {name: F.coalesce(value.cast("string"), F.lit("(absent)")) for name, value in values.items()}
+_FEATURES = {
+    "f_type": "event_type",
+    "f_source": "source",
+    "f_stream": "stream_name",
+    "f_screening": "outcome",
+    "f_size": "floor(log2(length(data) + 1))",
+    "f_braced": "startswith(data, '{') AND endswith(data, '}')",
+}
 
 
 def _with_features(messages: DataFrame, rules: EventRules) -> DataFrame:
-    return screen(normalize(messages, rules), rules).withColumns(_features())
+    features = {name: F.expr(f"coalesce(string({value}), '(absent)')") for name, value in _FEATURES.items()}
+    return screen(normalize(messages, rules), rules).withColumns(features)
+
+
+def _hashed(rows: DataFrame) -> DataFrame:
+    hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
+    return hasher.transform(rows)
 
 
 def first_results(attempts: DataFrame) -> DataFrame:
@@ -47,18 +48,16 @@ def first_results(attempts: DataFrame) -> DataFrame:
     return attempts.where(is_concluded()).groupBy("msg_id").agg(first["failed"].alias("failed"))
 
 
-def train(labelled: DataFrame, rules: EventRules = DEFAULT_RULES) -> PipelineModel | None:
-    """Fit a logistic regression to messages with a ``failed`` label; None if there are none.
+def train(labelled: DataFrame, path: str, rules: EventRules = DEFAULT_RULES) -> LogisticRegressionModel | None:
+    """Fit a model to messages with a ``failed`` label and save it at ``path``; None without any.
 
     Messages with equal features and label are counted first, so each iteration reads their counts.
     """
-    names = list(_features())
-    counted = _with_features(labelled, rules).groupBy(*names, F.col("failed").cast("double").alias("label")).count()
+    counted = _with_features(labelled, rules).groupBy(*_FEATURES, F.col("failed").cast("double").alias("label")).count()
     with cached(counted) as examples:
         (messages,) = examples.agg(F.sum("count")).first()
         if not messages:
             return None
-        hasher = FeatureHasher(inputCols=names, outputCol="features", numFeatures=HASHED_FEATURES)
         regression = LogisticRegression(
             weightCol="count",
             family="binomial",
@@ -66,12 +65,13 @@ def train(labelled: DataFrame, rules: EventRules = DEFAULT_RULES) -> PipelineMod
             standardization=False,
             maxIter=30,
         )
-        return Pipeline(stages=[hasher, regression]).fit(examples)
+        regression.fit(_hashed(examples)).save(path)
+    return LogisticRegressionModel.load(path)
 
 
-def score(messages: DataFrame, model: PipelineModel | None, rules: EventRules = DEFAULT_RULES) -> DataFrame:
+def score(messages: DataFrame, model: LogisticRegressionModel | None, rules: EventRules = DEFAULT_RULES) -> DataFrame:
     """Add each message's ``failure_probability``."""
     if model is None:
         return messages.withColumn("failure_probability", F.lit(UNINFORMED_PROBABILITY))
     probability = vector_to_array(F.col("probability"))[1].alias("failure_probability")
-    return model.transform(_with_features(messages, rules)).select(*messages.columns, probability)
+    return model.transform(_hashed(_with_features(messages, rules))).select(*messages.columns, probability)

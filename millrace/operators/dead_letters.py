@@ -34,7 +34,7 @@ def entries_for(messages: DataFrame, error: Column, failures: Column, at: Column
         F.concat(F.lit("dlq-"), F.sha2("msg_id", 256)).alias("dlq_id"),
         F.col("stream_name").alias("original_stream"),
         F.col("msg_id").alias("original_id"),
-        compact_json(F.col("msg_fields")).alias("event_data"),
+        compact_json("msg_fields").alias("event_data"),
         error.alias("error_message"),
         failures.cast("bigint").alias("retry_count"),
         at.alias("dead_lettered_at"),
@@ -136,7 +136,7 @@ def triage(entries: DataFrame) -> DataFrame:
 def preview_replay(entries: DataFrame, rules: EventRules = DEFAULT_RULES) -> DataFrame:
     """What would become of each entry if all were republished at one instant."""
     decoded = decode(entries)
-    contents = decoded.select(content_key(F.col("msg_fields")).alias("content"), *QUEUE_ORDER)
+    contents = decoded.select(content_key().alias("content"), *QUEUE_ORDER)
     firsts = first_rows(contents, ["content"], QUEUE_ORDER, 1)
     flagged = decoded.join(
         firsts.select("dlq_id", F.lit(False).alias("is_duplicate")), "dlq_id", "left"

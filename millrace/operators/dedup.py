@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.binding import let
 from millrace.functions.clock import HOUR_S, MICROS, period_number, plus_seconds
 from millrace.functions.fingerprint import content_key
 from millrace.operators.floods import flood_duplicates
@@ -27,65 +26,48 @@ FLOOD_COPIES = 50_000
 SWEEP_TTLS_S = (60, 3_600, 21_600, 86_400, 259_200)
 
 
-def _split_at_kept_copies(copies: Column, ttl_us: Column) -> Column:
-    """Cut one content's sorted copies into one array per kept copy, which comes first in it."""
-
-    def keep_if_expired(kept: Column, index: Column) -> Column:
-        waited = copies[index]["at_us"] - copies[F.element_at(kept, -1)]["at_us"]
-        return F.when(waited >= ttl_us, F.concat(kept, F.array(index))).otherwise(kept)
-
-    def cut(starts: Column) -> Column:
-        return F.transform(
-            starts,
-            lambda start, n: F.slice(
-                copies, start + 1, F.coalesce(F.get(starts, n + 1), F.size(copies)) - start
-            ),
-        )
-
-    later = F.sequence(F.lit(1), F.size(copies) - 1)
-    return let(F.aggregate(later, F.array(F.lit(0)), keep_if_expired), cut)
+# A stored claim leads a content's sorted copies, as a copy without an id.
+_WITH_STORED_CLAIM = """
+    if(held_us IS NULL, copies, array_prepend(copies, named_struct(
+        'at_us', held_us - ttl_us, 'seq', 0L, 'msg_id', string(NULL), 'carried', copies[0].carried
+    )))
+"""
+_KEPT_INDEXES = """
+    aggregate(sequence(1, size(copies) - 1), array(0), (kept, i) ->
+        if(copies[i].at_us >= copies[element_at(kept, -1)].at_us + ttl_us, kept || array(i), kept))
+"""
+_EACH_CLAIM = """
+    inline(transform(kept, (i, n) -> named_struct(
+        'kept_msg_id', copies[i].msg_id,
+        'expires_us', copies[i].at_us + ttl_us,
+        'duplicates', slice(copies, i + 2, coalesce(get(kept, n + 1), size(copies)) - i - 1)
+    )))
+"""
 
 
 def _ordinary_duplicates(copies: DataFrame, held: DataFrame | None, each_ttl: Column) -> DataFrame:
-    """Fold each content's copies in one task. A stored claim leads them as a copy without an id."""
-    copy = F.struct(*(name for name in copies.columns if name != "content"))
-    rows = copies.select("content", copy.alias("copy"), F.lit(None).cast("bigint").alias("held_us"))
+    """Fold over the copies of each content that occurs more than once or has a stored claim."""
+    rows = copies.selectExpr("content", "struct(at_us, seq, msg_id, carried) AS copy", "bigint(NULL) AS held_us")
     if held is not None:
         rows = rows.unionByName(held, allowMissingColumns=True)
-    arrivals, claim, ttl_us = F.col("arrivals"), F.col("claim"), F.col("ttl_s") * MICROS
-    stored_claim = (
-        arrivals[0]
-        .withField("at_us", F.col("held_us") - ttl_us)
-        .withField("msg_id", F.lit(None).cast("string"))
-    )
-    led = F.when(F.isnull("held_us"), arrivals).otherwise(F.concat(F.array(stored_claim), arrivals))
     return (
-        rows.groupBy("content")
-        .agg(F.collect_list("copy").alias("arrivals"), F.max("held_us").alias("held_us"))
-        .where(F.size(arrivals) + F.isnotnull("held_us").cast("int") > 1)
-        .withColumn("arrivals", F.sort_array(arrivals))
-        .withColumn("ttl_s", each_ttl)
-        .withColumn("arrivals", led)
-        .withColumn("claim", F.explode(_split_at_kept_copies(arrivals, ttl_us)))
-        .select(
-            "ttl_s",
-            claim[0]["msg_id"].alias("kept_msg_id"),
-            (claim[0]["at_us"] + ttl_us).alias("expires_us"),
-            F.slice(claim, 2, F.size(claim)).alias("duplicates"),
-        )
-        .select("ttl_s", "kept_msg_id", "expires_us", F.inline("duplicates"))
+        rows.selectExpr("*", "count(*) OVER (PARTITION BY content) > 1 AS recurs")
+        .where("recurs")
+        .groupBy("content")
+        .agg(F.expr("sort_array(collect_list(copy)) AS copies"), F.expr("max(held_us) AS held_us"))
+        .withColumn("ttl_us", each_ttl)
+        .selectExpr("ttl_us", f"{_WITH_STORED_CLAIM} AS copies")
+        .selectExpr("*", f"{_KEPT_INDEXES} AS kept")
+        .selectExpr("ttl_us", _EACH_CLAIM)
+        .selectExpr("ttl_us", "kept_msg_id", "expires_us", "inline(duplicates)")
     )
 
 
 def _flooded_duplicates(
     copies: DataFrame, floods: DataFrame, held: DataFrame | None, each_ttl: Column
 ) -> DataFrame:
-    per_period = F.col("estimated_rows") / (F.col("span_s") / F.col("ttl_s") + 1)
-    flooded = (
-        copies.join(floods, "content")
-        .withColumn("ttl_s", each_ttl)
-        .withColumn("bands", F.ceil(F.sqrt(per_period)))
-    )
+    bands = F.expr("ceil(sqrt(estimated_rows / (span_us / ttl_us + 1)))")
+    flooded = copies.withColumn("ttl_us", each_ttl).withColumn("bands", bands)
     if held is None:
         return flood_duplicates(flooded)
     claims = held.join(floods, "content", "left_semi").withColumnRenamed("held_us", "expires_us")
@@ -101,37 +83,53 @@ def find_duplicates(
     *,
     content: Column | None = None,
     claims: DataFrame | None = None,
-    carry: Sequence[str] = (),
+    carry: str | None = None,
     flood_copies: int = FLOOD_COPIES,
 ) -> DataFrame:
     """One row per time limit and duplicate: ``ttl_s``, ``msg_id``, ``kept_msg_id``, ``expires_at``.
 
-    ``content`` says which messages are equal, and ``carry`` names further columns to return.
+    ``content`` says which messages are equal, and ``carry`` names a further column to return.
     ``claims`` holds earlier claims by ``fingerprint``, which is matched against ``content``; their
     duplicates have no ``kept_msg_id``.
 
     Payloads are never shuffled. The copies of a content are gathered in one task only if they are
     few; floods are found beforehand and take a distributed route to the same result.
     """
-    content = content_key(F.col("msg_fields")) if content is None else content
     copies = messages.select(
-        content.alias("content"), F.unix_micros("arrived_at").alias("at_us"), "seq", "msg_id", *carry
-    )
+        content_key() if content is None else content,
+        F.unix_micros("arrived_at"),
+        "seq",
+        "msg_id",
+        carry or F.lit(False),
+    ).toDF("content", "at_us", "seq", "msg_id", "carried")
     held = None
     if claims is not None:
-        held = claims.select("fingerprint", F.unix_micros("expires_at")).toDF("content", "held_us")
-    each_ttl = F.explode(F.lit(list(ttls_s)).cast("array<bigint>"))
-    span_s = ((F.max("at_us") - F.min("at_us")) / MICROS).alias("span_s")
-    floods = hot_keys(copies, "content", "msg_id", flood_copies, span_s)
+        held = claims.selectExpr("fingerprint AS content", "unix_micros(expires_at) AS held_us")
+    each_ttl = F.explode(F.lit([ttl_s * MICROS for ttl_s in ttls_s]).cast("array<bigint>"))
+    floods = hot_keys(copies, "content", "msg_id", flood_copies, F.expr("max(at_us) - min(at_us) AS span_us"))
     if floods is None:
         duplicates = _ordinary_duplicates(copies, held, each_ttl)
     else:
-        copies = stored(copies, "copies")
-        ordinary = _ordinary_duplicates(copies.join(floods, "content", "left_anti"), held, each_ttl)
-        flooded = _flooded_duplicates(copies, floods, held, each_ttl)
+        copies = copies.join(floods, "content", "left").withColumn("floods", F.isnotnull("span_us"))
+        copies = stored(copies, "copies", partition_by="floods")
+        ordinary = _ordinary_duplicates(copies.where("NOT floods"), held, each_ttl)
+        flooded = _flooded_duplicates(copies.where("floods"), floods, held, each_ttl)
         duplicates = ordinary.unionByName(flooded.select(*ordinary.columns))
-    expires_at = F.timestamp_micros("expires_us").alias("expires_at")
-    return duplicates.select("ttl_s", "msg_id", "kept_msg_id", expires_at, *carry)
+    return duplicates.selectExpr(
+        f"ttl_us DIV {MICROS} AS ttl_s",
+        "msg_id",
+        "kept_msg_id",
+        "timestamp_micros(expires_us) AS expires_at",
+        *([f"carried AS {carry}"] if carry else []),
+    )
+
+
+def drop_duplicates(messages: DataFrame, ttl_s: int = DEDUP_TTL_S) -> DataFrame:
+    """The messages that are kept.
+
+    Copies of a content agree in type and data, so a filter on those can be applied first.
+    """
+    return messages.join(find_duplicates(messages, [ttl_s]), "msg_id", "left_anti")
 
 
 def flag_duplicates(
@@ -151,7 +149,7 @@ def flag_duplicates(
 def compare_time_limits(messages: DataFrame, ttls_s: Sequence[int] = SWEEP_TTLS_S) -> DataFrame:
     """Per time limit and stream, the messages that would be kept and dropped, from one shuffle."""
     dropped = (
-        find_duplicates(messages, ttls_s, carry=["stream_name"])
+        find_duplicates(messages, ttls_s, carry="stream_name")
         .groupBy("ttl_s", "stream_name")
         .agg(F.count("*").alias("duplicates"))
     )

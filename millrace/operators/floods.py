@@ -16,27 +16,25 @@ With n copies over p periods, a task sees on the order of sqrt(n * p) timestamps
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.clock import MICROS, floor_div
+from millrace.functions.clock import floor_div
 from millrace.sources.folders import stored
 
 # Tasks carry this module's functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_CONTENT = ["content", "ttl_s"]
-_BAND = [*_CONTENT, "band"]
+_CONTENT = ["content", "ttl_us"]
 
 
-def _next_in_band(band: pd.DataFrame) -> np.ndarray:
-    """For each copy of a sorted band, the index of the copy kept after it; its own at a run's end."""
-    at, ttl = band["at_us"].to_numpy(), int(band["ttl_s"].iloc[0]) * MICROS
+def _next_in_band(at: np.ndarray, ttl: int) -> np.ndarray:
+    """For each of a band's sorted instants, the index of the next kept; its own at a run's end."""
     following = np.minimum(np.searchsorted(at, at + ttl), len(at) - 1)
     continues = (at[following] >= at + ttl) & (at[following] // ttl == at // ttl + 1)
     return np.where(continues, following, np.arange(len(at)))
@@ -51,62 +49,74 @@ def _follow(successors: np.ndarray, starts: Iterable[int]) -> list[int]:
     return visited
 
 
-def _possible_runs(band: pd.DataFrame) -> pd.DataFrame:
-    band = band.sort_values("at_us")
-    ends = _next_in_band(band)
+def _possible_runs(at: np.ndarray, ttl: int) -> list[list[int]]:
+    """The first and last instant of the run that would start at each period's first instant."""
+    ends = _next_in_band(at, ttl)
     while not np.array_equal(ends, further := ends[ends]):
         ends = further
-    opens_period = ~(band["at_us"] // (band["ttl_s"] * MICROS)).duplicated()
-    return band.assign(end_us=band["at_us"].to_numpy()[ends])[opens_period]
+    _, firsts = np.unique(at // ttl, return_index=True)
+    return np.column_stack([at[firsts], at[ends[firsts]]]).tolist()
 
 
-def _actual_runs(runs: pd.DataFrame) -> pd.DataFrame:
-    runs = runs.sort_values("at_us")
-    following = np.searchsorted(runs["at_us"], runs["end_us"] + runs["ttl_s"] * MICROS)
-    successors = np.where(following < len(runs), following, np.arange(len(runs)))
-    return runs.iloc[_follow(successors, [0])]
+def _actual_starts(firsts: np.ndarray, lasts: np.ndarray, ttl: int) -> np.ndarray:
+    """The first instants of the runs that happen: each begins once the one before has expired."""
+    following = np.searchsorted(firsts, lasts + ttl)
+    successors = np.where(following < len(firsts), following, np.arange(len(firsts)))
+    return firsts[_follow(successors, [0])]
 
 
-def _kept_copies(band: pd.DataFrame, runs: pd.DataFrame) -> pd.DataFrame:
-    band = band.sort_values("at_us")
-    return band.iloc[_follow(_next_in_band(band), np.searchsorted(band["at_us"], runs["at_us"]))]
+def _kept_instants(at: np.ndarray, starts: np.ndarray, ttl: int) -> np.ndarray:
+    return at[_follow(_next_in_band(at, ttl), np.searchsorted(at, starts))]
+
+
+def _each_of(function: Callable[..., Iterable], element_type: str, *columns: str) -> Column:
+    """A generator over what ``function`` returns for a row's ``columns``, arrays as NumPy arrays."""
+
+    def apply(*arguments: pd.Series) -> pd.Series:
+        return pd.Series(list(map(function, *arguments)), dtype=object)
+
+    return F.explode(F.pandas_udf(apply, f"array<{element_type}>")(*columns))
+
+
+def _band(at: str) -> Column:
+    return floor_div(F.pmod(at, "ttl_us"), F.expr("ceil(ttl_us / bands)")).alias("band")
+
+
+def _claim_starts(copies: DataFrame) -> DataFrame:
+    """The instants ``at_us`` at which a copy of each content is kept."""
+    bands = copies.groupBy(*_CONTENT, "bands", _band("at_us")).agg(
+        F.expr("sort_array(collect_set(at_us)) AS instants")
+    )
+    starts = (
+        bands.withColumn("run", _each_of(_possible_runs, "array<bigint>", "instants", "ttl_us"))
+        .groupBy(*_CONTENT, "bands")
+        .agg(F.expr("sort_array(collect_list(struct(run[0] AS first, run[1] AS last))) AS runs"))
+        .withColumn("start", _each_of(_actual_starts, "bigint", "runs.first", "runs.last", "ttl_us"))
+        .groupBy(*_CONTENT, "bands", _band("start"))
+        .agg(F.collect_list("start").alias("starts"))
+    )
+    kept = _each_of(_kept_instants, "bigint", "instants", "starts", "ttl_us")
+    return bands.join(starts, [*_CONTENT, "bands", "band"]).select(*_CONTENT, kept.alias("at_us"))
 
 
 def flood_duplicates(copies: DataFrame) -> DataFrame:
     """The duplicates among ``copies``, with the ``kept_msg_id`` and ``expires_us`` of their claim.
 
-    ``copies`` has ``content``, ``ttl_s``, ``at_us``, ``seq`` and ``msg_id``, and in ``bands`` the
+    ``copies`` has ``content``, ``ttl_us``, ``at_us``, ``seq`` and ``msg_id``, and in ``bands`` the
     number of bands to cut that content into. Any positive number gives the same result.
     """
-    ttl_us = F.col("ttl_s") * MICROS
-    band = floor_div(F.pmod("at_us", ttl_us), F.ceil(ttl_us / F.col("bands")))
-    instants = copies.groupBy(*_CONTENT, band.alias("band"), "at_us").agg(
-        F.min(F.struct("seq", "msg_id"))["msg_id"].alias("kept_msg_id")
-    )
-    run_schema = instants.select(*_BAND, "at_us", F.col("at_us").alias("end_us")).schema.toNullable()
-    runs = (
-        instants.select(*_BAND, "at_us")
-        .groupBy(*_BAND)
-        .applyInPandas(_possible_runs, run_schema)
-        .groupBy(*_CONTENT)
-        .applyInPandas(_actual_runs, run_schema)
-    )
-    kept = (
-        instants.groupBy(*_BAND)
-        .cogroup(runs.groupBy(*_BAND))
-        .applyInPandas(_kept_copies, instants.schema.toNullable())
-    )
-    period = floor_div(F.col("at_us"), ttl_us)
-    claims = kept.select(
-        *_CONTENT,
-        "kept_msg_id",
-        (F.col("at_us") + ttl_us).alias("expires_us"),
-        F.explode(F.array(period, period + 1)).alias("period"),
+    at, ttl = F.col("at_us"), F.col("ttl_us")
+    period = floor_div(at, ttl)
+    claims = (
+        copies.join(stored(_claim_starts(copies), "claim-starts"), [*_CONTENT, "at_us"])
+        .groupBy(*_CONTENT, "at_us")
+        .agg(F.expr("min(struct(seq, msg_id)).msg_id AS kept_msg_id"))
+        .withColumns({"expires_us": at + ttl, "period": F.explode(F.array(period, period + 1))})
+        .drop("at_us")
     )
     return (
         copies.withColumn("period", period)
         .join(stored(claims, "flood-claims"), [*_CONTENT, "period"])
-        .where((F.col("expires_us") - F.col("at_us")).between(1, ttl_us))
-        .where(F.col("msg_id") != F.col("kept_msg_id"))
+        .where("expires_us - at_us BETWEEN 1 AND ttl_us AND msg_id <> kept_msg_id")
         .drop("period")
     )

@@ -6,19 +6,12 @@ at most one pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.sources.folders import stored
 
 
-def _store_counting(rows: DataFrame, flag: str) -> tuple[DataFrame, int]:
-    """Store ``rows``, and count in the same job those where ``flag`` is true."""
-    seen = Observation()
-    rows = stored(rows.observe(seen, F.count_if(flag).alias("rows")), "graph")
-    return rows, seen.get["rows"]
-
-
 def find_roots(links: DataFrame) -> DataFrame:
     """For a forest of ``(node, parent)`` links, each linked node's ``root`` and ``depth``.
 
@@ -30,8 +23,8 @@ def find_roots(links: DataFrame) -> DataFrame:
         F.lit(1).cast("bigint").alias("depth"),
         F.lit(True).alias("climbing"),
     )
-    paths, climbing = _store_counting(paths, "climbing")
-    while climbing:
+    paths = stored(paths, "paths")
+    while not paths.where("climbing").isEmpty():
         onward = paths.toDF("root", "next_root", "next_depth", "next_climbing")
         extended = paths.join(onward, "root", "left").select(
             "node",
@@ -39,7 +32,7 @@ def find_roots(links: DataFrame) -> DataFrame:
             (F.col("depth") + F.coalesce("next_depth", F.lit(0))).alias("depth"),
             F.coalesce("next_climbing", F.lit(False)).alias("climbing"),
         )
-        paths, climbing = _store_counting(extended, "climbing")
+        paths = stored(extended, "paths")
     return paths.drop("climbing")
 
 
@@ -61,12 +54,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = edges.toDF("node", "component").limit(0)
     while True:
         ordered = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        ordered = ordered.distinct().withColumn("joins_two", F.col("a") != F.col("b"))
-        ordered, remaining = _store_counting(ordered, "joins_two")
-        if remaining == 0:
+        edges = stored(ordered.where(F.col("a") != F.col("b")).distinct(), "edges")
+        if edges.isEmpty():
             return components
-        edges = ordered.where("joins_two").select("a", "b")
         hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
         roots = find_roots(hooks).select("node", F.col("root").alias("component"))
-        components = relabel(components, "component", roots).unionByName(roots)
+        components = stored(relabel(components, "component", roots).unionByName(roots), "components")
         edges = relabel(relabel(edges, "a", roots), "b", roots)

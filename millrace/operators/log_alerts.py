@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.clock import TICK_S, period_number, period_start, tick_time
-from millrace.functions.histogram import count_buckets
+from millrace.functions.histogram import BUCKET_LABELS, count_buckets
 from millrace.operators.alert_rules import (
     BACKLOG_RULES,
     DLQ_GROWING,
@@ -70,13 +70,16 @@ def dead_letter_alerts(
 
 def latency_alerts(attempts: DataFrame, rule: AlertRule = HIGH_LATENCY) -> DataFrame:
     """The ticks at which a worker's bucketed 95th percentile for one type is too high."""
+    # A percentile above the threshold does not depend on how the buckets below it are divided.
+    below = sum(float(label) <= rule.threshold for label in BUCKET_LABELS[1:])
+    labels = BUCKET_LABELS[below:] if rule.comparison == ">" else BUCKET_LABELS
     timed = attempts.where(is_timed_success() & F.col("finished_at").isNotNull())
     counts = (
         distinct_attempts(timed, "worker", event_type(), finish_tick_start(), "latency_s")
         .groupBy(*_WORKER_AND_TYPE, "at")
-        .agg(*count_buckets(F.col("latency_s")))
+        .agg(*count_buckets(F.col("latency_s"), labels))
     )
-    readings = trailing_quantiles(counts, _WORKER_AND_TYPE, 0.95, rule.range_s)
+    readings = trailing_quantiles(counts, _WORKER_AND_TYPE, 0.95, rule.range_s, labels)
     readings = readings.withColumnRenamed("quantile", "alert_value")
     return active_alerts(readings.select("*", rule_columns([rule])), _WORKER_AND_TYPE)
 

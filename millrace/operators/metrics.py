@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.clock import TICK_S, period_start
-from millrace.functions.histogram import BUCKET_COLUMNS, BUCKET_LABELS, count_buckets
+from millrace.functions.histogram import BUCKET_LABELS, bucket_column, count_buckets
 from millrace.operators.attempts import (
     distinct_attempts,
     error_type,
@@ -55,7 +55,7 @@ def count_errors(attempts: DataFrame, policy: RetryPolicy = DEFAULT_RETRY) -> Da
 
 def latency_buckets(attempts: DataFrame) -> DataFrame:
     """The cumulative histogram of the successes' processing time: ten rows per type label."""
-    buckets = F.explode(F.map_from_arrays(F.lit(list(BUCKET_LABELS)), F.array(*BUCKET_COLUMNS)))
+    buckets = F.explode(F.map_from_arrays(F.lit(list(BUCKET_LABELS)), F.array(*map(bucket_column, BUCKET_LABELS))))
     return (
         distinct_attempts(attempts.where(is_timed_success()), event_type(), "latency_s")
         .groupBy("event_type")
@@ -63,7 +63,7 @@ def latency_buckets(attempts: DataFrame) -> DataFrame:
         .select(
             "event_type",
             buckets.alias("le", "cumulative_count"),
-            F.col(BUCKET_COLUMNS[-1]).alias("observations"),
+            F.col(bucket_column(BUCKET_LABELS[-1])).alias("observations"),
             "sum_s",
         )
     )

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -103,7 +106,7 @@ def group_resends(messages: DataFrame, rules: EventRules = DEFAULT_RULES) -> Dat
     """
 
     def node(kind: str, *columns: str) -> Column:
-        is_complete = ~F.exists(F.array(*columns), is_blank)
+        is_complete = reduce(and_, (F.col(name) != "" for name in columns))
         return F.when(is_complete, F.unhex(F.sha2(F.to_json(F.array(F.lit(kind), *columns)), 256)))
 
     linked = normalize(messages, rules).select(
@@ -112,18 +115,22 @@ def group_resends(messages: DataFrame, rules: EventRules = DEFAULT_RULES) -> Dat
         node("content", "source", "event_type", "data", "source_timestamp").alias("content_node"),
     )
     linked = stored(linked, "resends")
-    pairs = linked.select("content_node", "id_node").dropna()
-    anchors = pairs.groupBy("content_node").agg(
-        F.min("id_node").alias("anchor"), (F.min("id_node") != F.max("id_node")).alias("is_shared")
+    least_id = F.min("id_node")
+    anchors = (
+        linked.where(F.isnotnull("content_node"))
+        .groupBy("content_node")
+        .agg(least_id.alias("anchor"), ((least_id != F.max("id_node")) | F.bool_or(F.isnull("id_node"))).alias("links"))
+        .where("links AND anchor IS NOT NULL")
+        .drop("links")
     )
     anchors = stored(anchors, "anchors")
-    bridges = pairs.join(anchors.where("is_shared"), "content_node")
-    components = connected_components(bridges.select("id_node", "anchor").toDF("a", "b"))
+    bridges = linked.join(anchors, "content_node").select("id_node", "anchor").dropna()
+    components = connected_components(bridges.toDF("a", "b"))
 
     groups = linked.select(
         *LOG_ORDER, F.coalesce("id_node", "content_node", node("message", "msg_id")).alias("group")
     )
-    groups = relabel(relabel(groups, "group", anchors.drop("is_shared")), "group", components)
+    groups = relabel(relabel(groups, "group", anchors), "group", components)
     totals = {"first": (F.min, F.struct(*LOG_ORDER)), "group_size": (F.sum, F.lit(1))}
     return with_group_totals(groups, "group", "msg_id", totals).select(
         "msg_id", F.col("first.msg_id").alias("first_msg_id"), "group_size"

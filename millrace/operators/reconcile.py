@@ -1,7 +1,8 @@
 """Reconcile the message log with the workers' log: what is finished, what is owed, what is odd.
 
-Attempts are always reduced to one row per message before they meet the messages, so no join here
-has a hot key, however often one message was tried.
+Attempts are always reduced to one row per message before they meet the messages, so that join has
+no hot key, however often one message was tried. Facts about whole streams are stored before they are
+joined back: Spark then broadcasts them if they prove small, and otherwise splits a hot stream.
 """
 
 from __future__ import annotations
@@ -20,10 +21,11 @@ from millrace.operators.attempts import (
     is_permanent_failure,
 )
 from millrace.operators.retries import backoff_s
-from millrace.operators.skew import exact_percentiles, first_rows, with_group_totals
+from millrace.operators.skew import exact_percentiles, first_rows
 from millrace.operators.transform import normalize
 from millrace.schemas import ATTEMPT_ORDER, LOG_ORDER
 from millrace.settings import DEFAULT_RETRY, DEFAULT_RULES, EventRules, RetryPolicy
+from millrace.sources.folders import stored
 
 ATTEMPT_COUNTS = ["attempts", "ok_attempts", "failed_attempts"]
 
@@ -121,23 +123,24 @@ def audit_deliveries(
     messages: DataFrame, attempts: DataFrame, policy: RetryPolicy = DEFAULT_RETRY
 ) -> DataFrame:
     """One row per message and way in which its delivery broke the rules."""
-    is_logged, was_taken = F.col("seq").isNotNull(), F.col("attempts") > 0
-    position = F.struct(*LOG_ORDER)
-    matched = (
-        messages.select("stream_name", *LOG_ORDER)
-        .join(delivery_history(attempts, policy).select("msg_id", *ATTEMPT_COUNTS), "msg_id", "full")
-        .fillna(0, ATTEMPT_COUNTS)
+    position, was_taken = F.struct(*LOG_ORDER), F.col("attempts") > 0
+    furthest = (
+        messages.join(attempts.select("msg_id").distinct(), "msg_id", "left_semi")
+        .groupBy("stream_name")
+        .agg(F.max(position).alias("furthest_taken"))
     )
-    furthest = {"furthest_taken": (F.max, F.when(was_taken, position))}
     findings = {
-        "skipped": ~was_taken & (position < F.col("furthest_taken")),
+        "skipped": ~was_taken & F.col("is_overtaken"),
         "acknowledged_repeatedly": F.col("ok_attempts") > 1,
         "retried_past_limit": F.col("failed_attempts") > policy.max_attempts,
-        "unknown_message": ~is_logged,
+        "unknown_message": F.isnull("is_overtaken"),
     }
     finding = F.explode(F.array(*(F.when(holds, name) for name, holds in findings.items())))
     return (
-        with_group_totals(matched, "stream_name", "msg_id", furthest)
+        messages.join(stored(furthest, "furthest-taken"), "stream_name", "left")
+        .select("msg_id", (position < F.col("furthest_taken")).eqNullSafe(True).alias("is_overtaken"))
+        .join(delivery_history(attempts, policy), "msg_id", "full")
+        .fillna(0, ATTEMPT_COUNTS)
         .select("msg_id", finding.alias("finding"), *ATTEMPT_COUNTS)
         .where(F.col("finding").isNotNull())
     )
@@ -146,17 +149,17 @@ def audit_deliveries(
 def mark_archivable(
     messages: DataFrame, attempts: DataFrame, policy: RetryPolicy = DEFAULT_RETRY
 ) -> DataFrame:
-    """Add ``is_unfinished``, and ``is_archivable`` before a stream's first unfinished message."""
+    """Add ``is_archivable``, true before a stream's first unfinished message, and their number."""
     position = F.struct(*LOG_ORDER)
-    matched = (
-        messages.join(delivery_history(attempts, policy).select("msg_id", "is_finished"), "msg_id", "left")
-        .withColumn("is_unfinished", _is_unfinished())
-        .drop("is_finished")
+    blockers = (
+        messages.join(delivery_history(attempts, policy).where("is_finished"), "msg_id", "left_anti")
+        .groupBy("stream_name")
+        .agg(F.min(position).alias("first_unfinished"), F.count("*").alias("unfinished_in_stream"))
     )
-    first = {"first_unfinished": (F.min, F.when(F.col("is_unfinished"), position))}
     return (
-        with_group_totals(matched, "stream_name", "msg_id", first)
+        messages.join(stored(blockers, "first-unfinished"), "stream_name", "left")
         .withColumn("is_archivable", F.isnull("first_unfinished") | (position < F.col("first_unfinished")))
+        .fillna(0, ["unfinished_in_stream"])
         .drop("first_unfinished")
     )
 

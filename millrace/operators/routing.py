@@ -11,15 +11,14 @@ from millrace.functions.clock import hour_start
 from millrace.functions.fields import is_blank, type_label
 from millrace.functions.fingerprint import content_key
 from millrace.operators.attempts import TRANSFORMATION_ERROR
-from millrace.operators.dedup import flag_duplicates
+from millrace.operators.dedup import drop_duplicates, find_duplicates
 from millrace.operators.transform import (
     DEAD_LETTERED,
     DUPLICATE,
+    ENRICHED_COLUMNS,
     FILTERED,
     SUCCESS,
-    enrich,
-    normalize,
-    screen,
+    transform,
 )
 from millrace.settings import DEFAULT_RULES, DEFAULT_SETTINGS, EventRules, Settings
 
@@ -31,39 +30,40 @@ OUTCOME_COUNTS = {
 }
 
 
+def _classified(messages: DataFrame, rules: EventRules) -> DataFrame:
+    return transform(messages.withColumn("raw_event_type", type_label(F.col("msg_fields"))), rules)
+
+
+def _overrule_duplicates(events: DataFrame) -> DataFrame:
+    """Being a duplicate outranks every other outcome."""
+    cleared = {name: F.expr(f"if(is_duplicate, NULL, {name})") for name in ("reason", *ENRICHED_COLUMNS)}
+    return events.withColumns(cleared | {"outcome": F.expr(f"if(is_duplicate, '{DUPLICATE}', outcome)")})
+
+
 def route_flagged(flagged: DataFrame, rules: EventRules = DEFAULT_RULES) -> DataFrame:
-    """Transform messages that carry ``is_duplicate``. Being a duplicate outranks all else."""
-    screened = screen(normalize(flagged, rules), rules).withColumns(
-        {
-            "outcome": F.when(F.col("is_duplicate"), DUPLICATE).otherwise(F.col("outcome")),
-            "reason": F.when(~F.col("is_duplicate"), F.col("reason")),
-            "raw_event_type": type_label(F.col("msg_fields")),
-        }
-    )
-    return enrich(screened, rules)
+    """Transform messages that already carry ``is_duplicate``."""
+    return _overrule_duplicates(_classified(flagged, rules))
 
 
-def route(
-    messages: DataFrame, settings: Settings = DEFAULT_SETTINGS, only: Column | None = None
-) -> DataFrame:
+def route(messages: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Deduplicate and transform a whole history, with no claims known beforehand.
 
-    ``only`` picks messages by their screened columns before deduplication, to save that work for all
-    others. It has to treat all copies of a content alike, as any test of type or data does.
+    Messages are transformed before they meet the duplicates, so that join moves only those columns
+    that the caller goes on to use.
     """
-    rules = settings.rules
-    if only is not None:
-        messages = screen(normalize(messages, rules), rules).where(only).select(*messages.columns)
-    return route_flagged(flag_duplicates(messages, settings.dedup_ttl_s), rules)
+    duplicates = find_duplicates(messages, [settings.dedup_ttl_s]).selectExpr("msg_id", "true AS is_duplicate")
+    flagged = _classified(messages, settings.rules).join(duplicates, "msg_id", "left")
+    return _overrule_duplicates(flagged).drop("is_duplicate")
 
 
 def accepted_events(
     messages: DataFrame, settings: Settings = DEFAULT_SETTINGS, event_types: Collection[str] = ()
 ) -> DataFrame:
     """The messages that reach the output, raw and transformed: all, or those of ``event_types``."""
-    succeeded = F.col("outcome") == SUCCESS
-    only = F.col("event_type").isin(*event_types) if event_types else F.col("outcome") != FILTERED
-    return route(messages, settings, only).where(succeeded)
+    events = transform(messages, settings.rules).where(F.col("outcome") == SUCCESS)
+    if event_types:
+        events = events.where(F.col("event_type").isin(*event_types))
+    return drop_duplicates(events, settings.dedup_ttl_s)
 
 
 def ledger(routed: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def repeated_event_ids(events: DataFrame) -> DataFrame:
         .groupBy("event_id")
         .agg(
             F.count("*").alias("copies"),
-            F.count_distinct(content_key(F.col("msg_fields"))).alias("contents"),
+            F.count_distinct(content_key()).alias("contents"),
             F.min("arrived_at").alias("first_arrived_at"),
             F.max("arrived_at").alias("last_arrived_at"),
         )

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.clock import HOUR_S, TICK_S, hour_start, period_start, tick_after
-from millrace.functions.histogram import BUCKET_COLUMNS, BUCKET_LABELS, bucket_quantile
+from millrace.functions.histogram import BUCKET_LABELS, bucket_column, bucket_quantile
 from millrace.operators.spans import each_tick, hold_until_next, trailing_sums
 
 LABELS = ("worker", "event_type", "error_type")
@@ -37,41 +39,24 @@ def levels(samples: DataFrame) -> DataFrame:
     return hold_until_next(latest, SERIES, F.col("tick") + STALE_AFTER_S // TICK_S - 1)
 
 
-def _step(previous: Column, value: Column) -> Column:
-    """How far a counter rose. One that fell has restarted from zero."""
-    return F.when(value < previous, value).otherwise(value - previous)
-
-
-def _scrapes_by_tick(samples: DataFrame) -> DataFrame:
-    """Per series and tick, its distinct ``scrapes`` in order, each with the ``previous`` value.
+def counter_steps(samples: DataFrame) -> DataFrame:
+    """Each distinct sample as ``at`` and ``value``, with the ``previous`` value and the ``step``.
 
-    Only these per-tick rows meet in a series' window, never the raw samples.
+    A counter that fell has restarted from zero, and a series' first sample has no step. Samples are
+    packed per tick, so that a series' window sees one row per tick however often it was scraped.
     """
-    scrapes = F.col("scrapes")
-    scrape = F.struct(F.col("scraped_at").alias("at"), F.col("sample_value").alias("value"))
-    carried = F.lag(F.element_at(scrapes, -1)["value"]).over(Window.partitionBy(*SERIES).orderBy("at"))
-
-    def with_previous(current: Column, index: Column) -> Column:
-        return current.withField("previous", F.coalesce(F.get(scrapes, index - 1)["value"], "carried"))
-
+    timeline = Window.partitionBy(*SERIES).orderBy("tick")
     return (
         finite_samples(samples)
-        .groupBy(*SERIES, period_start("scraped_at", TICK_S).alias("at"))
-        .agg(F.sort_array(F.collect_set(scrape)).alias("scrapes"))
-        .withColumn("carried", carried)
-        .select(*SERIES, "at", F.transform(scrapes, with_previous).alias("scrapes"))
+        .groupBy(*SERIES, tick_after("scraped_at").alias("tick"))
+        .agg(F.expr("sort_array(collect_set(struct(scraped_at AS at, sample_value AS value))) AS scrapes"))
+        .withColumn("carried", F.lag(F.expr("element_at(scrapes, -1).value")).over(timeline))
+        .selectExpr("*", "slice(array_prepend(scrapes.value, carried), 1, size(scrapes)) AS before")
+        .selectExpr(*SERIES, "inline(arrays_zip(scrapes.at, scrapes.value, before)) AS (at, value, previous)")
+        .selectExpr("*", "if(value < previous, value, value - previous) AS step")
     )
 
 
-def counter_steps(samples: DataFrame) -> DataFrame:
-    """Each distinct sample as ``at`` and ``value``, with the ``previous`` value and the ``step``.
-
-    A series' first sample has no step.
-    """
-    scrapes = _scrapes_by_tick(samples).select(*SERIES, F.inline("scrapes"))
-    return scrapes.withColumn("step", _step(F.col("previous"), F.col("value")))
-
-
 def increases(samples: DataFrame, range_s: int) -> DataFrame:
     """Spans with each counter's ``increase`` over the trailing range. Nothing is extrapolated."""
     steps = (
@@ -95,10 +80,7 @@ def counter_trends(samples: DataFrame) -> DataFrame:
 def histogram_quantiles(buckets: DataFrame, quantile: float, range_s: int = RATE_RANGE_S) -> DataFrame:
     """Spans with the ``observations`` and their ``quantile`` in each histogram's trailing range."""
     histogram = ("metric", *LABELS)
-    per_bucket = [
-        F.sum(F.when(F.col("le") == label, F.col("step")).otherwise(0)).alias(name)
-        for label, name in zip(BUCKET_LABELS, BUCKET_COLUMNS)
-    ]
+    per_bucket = [F.expr(f"sum(if(le = '{le}', step, 0)) AS {bucket_column(le)}") for le in BUCKET_LABELS]
     steps = (
         counter_steps(buckets.where(F.col("le").isin(*BUCKET_LABELS)))
         .where(F.col("step").isNotNull())
@@ -109,14 +91,15 @@ def histogram_quantiles(buckets: DataFrame, quantile: float, range_s: int = RATE
 
 
 def trailing_quantiles(
-    counts: DataFrame, keys: tuple[str, ...], quantile: float, range_s: int
+    counts: DataFrame, keys: Sequence[str], quantile: float, range_s: int, labels: Sequence[str] = BUCKET_LABELS
 ) -> DataFrame:
     """Spans with ``observations`` and ``quantile``, from cumulative bucket counts dated ``at``."""
+    buckets = [bucket_column(label) for label in labels]
     return (
-        trailing_sums(counts, keys, BUCKET_COLUMNS, range_s)
-        .withColumns({"observations": F.col(BUCKET_COLUMNS[-1]), "quantile": bucket_quantile(quantile)})
+        trailing_sums(counts, keys, buckets, range_s)
+        .withColumns({"observations": F.col(buckets[-1]), "quantile": bucket_quantile(quantile, labels)})
         .where(F.col("observations") > 0)
-        .drop(*BUCKET_COLUMNS)
+        .drop(*buckets)
     )
 
 

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from millrace.functions.clock import HOUR_S, hour_start, plus_seconds, utc_day
 from millrace.functions.fields import is_blank, standard_field
-from millrace.functions.fingerprint import VOLATILE_FIELDS
 from millrace.functions.json_text import sorted_entries
 from millrace.operators.attempts import distinct_attempts, event_type, is_timed_success
-from millrace.settings import DEFAULT_RULES, EventRules
+from millrace.settings import DEFAULT_RULES, VOLATILE_FIELDS, EventRules
 
 # HyperLogLog sketches with 2^14 registers: at most 16 kB, with a standard error of 0.8%.
 HLL_LG_K = 14
@@ -31,7 +30,7 @@ _MERGE_GROUPS = 256
 
 def distinct_contents(messages: DataFrame) -> DataFrame:
     """Per stream and day, the messages and an estimate of their different contents."""
-    content = F.xxhash64(sorted_entries(F.col("msg_fields"), without=VOLATILE_FIELDS))
+    content = F.xxhash64(sorted_entries("msg_fields", without=VOLATILE_FIELDS))
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg(content, HLL_LG_K))
     return messages.groupBy("stream_name", utc_day("arrived_at").alias("arrival_day")).agg(
         F.count("*").alias("messages"), F.least(estimate, F.count("*")).alias("distinct_contents")

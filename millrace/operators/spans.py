@@ -36,32 +36,28 @@ def trailing_sums(
     plus the beginning of the next. Each part is a running sum, and nothing is ever subtracted, so
     rounding errors cannot build up. Every block of every series can go to another task.
     """
-    block, tick, role = F.col("block"), F.col("first_tick"), F.col("role")
-
-    def opening_tick(of_block: Column) -> Column:
-        return tick_after(F.timestamp_seconds(of_block * range_s))
-
-    def change(kind: str, in_block: Column, at_tick: Column) -> Column:
-        return F.struct(F.lit(kind).alias("role"), in_block.alias("block"), at_tick.alias("first_tick"))
-
-    changes = F.array(
-        change("enters", block, tick_after("at")),
-        change("stays", block + 1, opening_tick(block + 1)),
-        change("leaves", block + 1, tick_after(plus_seconds("at", range_s))),
+    block, tick = F.col("block"), F.col("first_tick")
+    next_block = block + 1
+    next_block_opens = tick_after(F.timestamp_seconds(next_block * range_s))
+    changes = F.stack(
+        F.lit(3),
+        *(F.lit("enters"), block, tick_after("at")),
+        *(F.lit("stays"), next_block, next_block_opens),
+        *(F.lit("leaves"), next_block, tick_after(plus_seconds("at", range_s))),
     )
     in_block = Window.partitionBy(*keys, "block")
     so_far = in_block.orderBy(tick)
     still_to_come = in_block.orderBy(tick.desc()).rangeBetween(Window.unboundedPreceding, -1)
 
     def total(name: str) -> Column:
-        entered = F.sum(F.when(role == "enters", F.col(name))).over(so_far)
-        staying = F.sum(F.when(role == "leaves", F.col(name))).over(still_to_come)
+        entered = F.expr(f"sum(if(role = 'enters', {name}, NULL))").over(so_far)
+        staying = F.expr(f"sum(if(role = 'leaves', {name}, NULL))").over(still_to_come)
         return F.coalesce(entered + staying, entered, staying).alias(name)
 
-    last_tick = F.coalesce(F.lead(tick).over(so_far), opening_tick(block + 1)) - 1
+    last_tick = F.coalesce(F.lead(tick).over(so_far), next_block_opens) - 1
     return (
         points.withColumn("block", period_number("at", range_s))
-        .select(*keys, *values, F.inline(changes))
+        .select(*keys, *values, changes.alias("role", "block", "first_tick"))
         .select(*keys, tick, last_tick.alias("last_tick"), *map(total, values))
         .where((F.col("last_tick") >= tick) & F.col(values[0]).isNotNull())
     )

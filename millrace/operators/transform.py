@@ -1,11 +1,15 @@
 """From raw messages to events: normalize, screen, enrich.
 
 Every step works row by row without a shuffle, on batches and streams alike. A bad message gets an
-outcome and a reason; it never fails the job.
+outcome and a reason; it never fails the job. The expressions for a set of rules are built once,
+since a stream applies them to every micro-batch.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache, reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,17 +34,24 @@ DEAD_LETTERED = "dead_lettered"
 NOISE = "noise"
 EMPTY = "empty"
 
+ENRICHED_COLUMNS = ("category", "priority", "data_size_bytes", "processed_at")
+
 # The error text and the stream suffix that consumers of the outputs rely on.
 MISSING_FIELDS_ERROR = "Transformed event missing required fields: [%s]"
 OUTPUT_STREAM_SUFFIX = "-processed"
 
 
-def normalize(messages: DataFrame, rules: EventRules = DEFAULT_RULES) -> DataFrame:
-    """Fold the aliases in ``msg_fields`` into the standard columns, and the rest into metadata."""
+@lru_cache
+def _standard_columns(rules: EventRules) -> dict[str, Column]:
     fields = F.col("msg_fields")
     columns = {name: standard_field(fields, name, rules) for name in rules.aliases}
     columns["event_type"] = once(snake_case(columns["event_type"]))
-    return messages.withColumns(columns | {"metadata": metadata_json(fields, rules)})
+    return columns | {"metadata": metadata_json(fields, rules)}
+
+
+def normalize(messages: DataFrame, rules: EventRules = DEFAULT_RULES) -> DataFrame:
+    """Fold the aliases in ``msg_fields`` into the standard columns, and the rest into metadata."""
+    return messages.withColumns(_standard_columns(rules))
 
 
 def skip_reason(rules: EventRules = DEFAULT_RULES) -> Column:
@@ -56,13 +67,23 @@ def validation_error(rules: EventRules = DEFAULT_RULES) -> Column:
     return F.when(missing != "", F.format_string(MISSING_FIELDS_ERROR, missing))
 
 
+@lru_cache
+def _verdict_columns(rules: EventRules) -> dict[str, Column]:
+    skipped, error = skip_reason(rules), validation_error(rules)
+    is_incomplete = reduce(or_, map(F.isnull, rules.required), F.lit(False))
+    outcome = F.when(skipped.isNotNull(), FILTERED).when(is_incomplete, DEAD_LETTERED)
+    return {"outcome": outcome.otherwise(SUCCESS), "reason": F.coalesce(skipped, error)}
+
+
 def screen(events: DataFrame, rules: EventRules = DEFAULT_RULES) -> DataFrame:
     """Add each normalized event's ``outcome``, and the ``reason`` unless it is a success."""
-    skipped, error = skip_reason(rules), validation_error(rules)
-    outcome = F.when(skipped.isNotNull(), FILTERED).when(error.isNotNull(), DEAD_LETTERED)
-    return events.withColumns(
-        {"outcome": outcome.otherwise(SUCCESS), "reason": F.coalesce(skipped, error)}
-    )
+    return events.withColumns(_verdict_columns(rules))
+
+
+@lru_cache
+def _class_columns(rules: EventRules) -> dict[str, Column]:
+    event_type = F.col("event_type")
+    return {"category": category(event_type, rules), "priority": priority(event_type, rules)}
 
 
 def enrich(
@@ -72,9 +93,7 @@ def enrich(
 
     Despite its name, ``data_size_bytes`` counts characters: that is what its consumers expect.
     """
-    computed = {
-        "category": category(F.col("event_type"), rules),
-        "priority": priority(F.col("event_type"), rules),
+    computed = _class_columns(rules) | {
         "data_size_bytes": F.length("data").cast("bigint"),
         "processed_at": F.current_timestamp() if clock is None else clock,
     }

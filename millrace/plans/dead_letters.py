@@ -46,7 +46,7 @@ def dlq_decode(spark: SparkSession, data_dir: str) -> DataFrame:
         "dlq_id",
         "form",
         F.size("msg_fields").cast("bigint").alias("field_count"),
-        compact_json(F.col("msg_fields")).alias("fields_json"),
+        compact_json("msg_fields").alias("fields_json"),
     )
 
 
@@ -75,7 +75,7 @@ def dlq_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: warehouse.replays.append(replays, "imported"),
         lambda: import_claims(claims, warehouse),
     )
-    fields_json = compact_json(F.col("msg_fields")).alias("fields_json")
+    fields_json = compact_json("msg_fields").alias("fields_json")
     return replay(requests, warehouse).select("request_id", "dlq_id", "status", "target_stream", fields_json, "new_id")
 
 

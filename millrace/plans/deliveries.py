@@ -34,7 +34,7 @@ def retries_due(spark: SparkSession, data_dir: str) -> DataFrame:
         "failures",
         "next_attempt_at",
         "overdue_s",
-        compact_json(F.col("msg_fields")).alias("fields_json"),
+        compact_json("msg_fields").alias("fields_json"),
     )
 
 

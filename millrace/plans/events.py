@@ -63,7 +63,7 @@ def flatten_output(spark: SparkSession, data_dir: str) -> DataFrame:
     flat = flatten(processed_events(transform(read_messages(spark, data_dir))))
     return flat.select(
         "msg_id",
-        compact_json(F.col("msg_fields"), without=["processed_at"]).alias("fields_json"),
+        compact_json("msg_fields", without=["processed_at"]).alias("fields_json"),
         (F.size("msg_fields") - 1).cast("bigint").alias("field_count"),
         "msg_fields.processed_at",
     )

@@ -10,7 +10,7 @@ from millrace.models import anomalies, arrivals, error_clusters, failure_risk, t
 from millrace.models.holdout import holdout_start_s
 from millrace.operators.transform import normalize
 from millrace.sources.catalog import read_messages, read_table, read_tables
-from millrace.sources.folders import stored
+from millrace.sources.folders import scratch_folder, stored
 
 HOLDOUT_DAYS = 2
 
@@ -24,7 +24,8 @@ def predict_delivery_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = read_messages(spark, data_dir)
     is_held_out = _is_held_out(messages)
     results = failure_risk.first_results(read_table(spark, data_dir, "delivery_attempts"))
-    model = failure_risk.train(messages.where(~is_held_out).join(results, "msg_id"))
+    labelled = messages.where(~is_held_out).join(results, "msg_id")
+    model = failure_risk.train(labelled, scratch_folder(spark, "failure-model").uri)
     scored = failure_risk.score(messages.where(is_held_out), model)
     return scored.join(results, "msg_id", "left").select("msg_id", "failed", "failure_probability")
 

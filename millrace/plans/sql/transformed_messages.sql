@@ -3,9 +3,11 @@ WITH normalized AS (
     SELECT *,
            coalesce(fields['eventId'], fields['event_id'], fields['id']) AS event_id,
            coalesce(fields['eventType'], fields['event_type'], fields['type']) AS raw_type,
-           translate(lower(regexp_replace(
-               regexp_replace(raw_type, '([A-Z])([A-Z][a-z])', '\1_\2', 'g'),
-               '([a-z\p{Nd}])([A-Z])', '\1_\2', 'g')), '- ', '__') AS event_type,
+           regexp_replace(regexp_replace(raw_type, '([A-Z])([A-Z][a-z])', '\1_\2', 'g'),
+                          '([a-z\p{Nd}])([A-Z])', '\1_\2', 'g') AS divided_type,
+           -- Unicode gives a sigma that ends a word its own small form, which lower() does not know.
+           translate(lower(regexp_replace(divided_type, '(\p{L})Σ($|\P{L})', '\1ς\2', 'g')), '- ', '__')
+               AS event_type,
            coalesce(fields['body'], fields['data'], fields['payload']) AS data,
            coalesce(fields['origin'], fields['source']) AS source,
            coalesce(fields['created_at'], fields['timestamp'], fields['ts']) AS source_timestamp,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -51,15 +53,21 @@ class SchemaError(ValueError):
     """An input lacks a column that a job needs, or holds it with another type."""
 
 
+@cache
+def parse_schema(schema: str) -> StructType:
+    """A schema written as DDL, as a type."""
+    return StructType.fromDDL(schema)
+
+
 def column_names(schema: str) -> list[str]:
     """The column names of a schema written as DDL."""
-    return StructType.fromDDL(schema).fieldNames()
+    return parse_schema(schema).fieldNames()
 
 
 def require_schema(rows: DataFrame, schema: str) -> DataFrame:
     """The declared columns of ``rows``. Raises a ``SchemaError`` that names every mismatch."""
     found = dict(rows.dtypes)
-    wanted = {column.name: column.dataType.simpleString() for column in StructType.fromDDL(schema)}
+    wanted = {column.name: column.dataType.simpleString() for column in parse_schema(schema)}
     problems = [
         f"{name} should be {kind} but is {found.get(name, 'missing')}"
         for name, kind in wanted.items()

@@ -17,6 +17,9 @@ FIELD_ALIASES = {
     "source_timestamp": ("created_at", "timestamp", "ts"),
 }
 
+# Fields that change when an event is sent again, and so are not part of its content.
+VOLATILE_FIELDS = ("retry_count", "timestamp")
+
 # Event types that only show that a producer is alive.
 NOISE_TYPES = ("heartbeat", "ping", "health_check", "test_event")
 
@@ -34,7 +37,7 @@ PRIORITY_PREFIXES = {
 }
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class EventRules:
     """How raw fields become an event. Among prefixes, the first label that matches wins."""
 
@@ -46,6 +49,11 @@ class EventRules:
     default_priority: str = "normal"
     required: tuple[str, ...] = ("event_type",)
 
+    def __post_init__(self) -> None:
+        for name in ("event_type", "data", *self.required):
+            if name not in self.aliases or set(self.aliases[name]) & set(VOLATILE_FIELDS):
+                raise ValueError(f"{name} decides outcomes, so it needs aliases on which all copies agree")
+
 
 @dataclass(frozen=True)
 class RetryPolicy:

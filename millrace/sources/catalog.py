@@ -22,7 +22,7 @@ TABLE_SCHEMAS = {
 }
 
 SPLIT_BYTES = 128 * 2**20
-_MIN_BYTES_PER_TASK = 2**19
+_MIN_ROWS_PER_TASK = 10_000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -41,18 +41,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def spread(rows: DataFrame, path: str, key: str) -> DataFrame:
-    """Deal the rows read from ``path`` out to all cores if its few files would leave most idle.
+    """Deal out the rows of a single Parquet file whose few row groups would leave most cores idle.
 
-    Hashing and parsing cost far more per row than reading, so this pays off for a small input. One
-    with enough files or bytes to occupy every core is returned as it is, without a shuffle.
+    Spark cannot split a row group, and hashing or parsing costs far more per row than reading. Any
+    other input is returned as it is, without a shuffle.
     """
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files, size = Location(spark, path).usage()
-    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-    if tasks < 2 * max(files, size // SPLIT_BYTES, 1):
-        return rows
-    return rows.repartition(tasks, key)
+    row_groups = Location(spark, path).parquet_row_groups()
+    tasks = min(spark.sparkContext.defaultParallelism, sum(row_groups) // _MIN_ROWS_PER_TASK)
+    return rows.repartition(tasks, key) if tasks > 2 * len(row_groups) else rows
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,10 +29,17 @@ class Location:
         """Whether anything is stored here."""
         return self._fs.exists(self._path)
 
-    def usage(self) -> tuple[int, int]:
-        """The number of files and of bytes stored here, subfolders included."""
-        summary = self._fs.getContentSummary(self._path)
-        return summary.getFileCount(), summary.getLength()
+    def size(self) -> int:
+        """The bytes stored here, subfolders included."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def parquet_row_groups(self) -> list[int]:
+        """The number of rows in each row group of the Parquet file here; none for a folder."""
+        if not self._fs.isFile(self._path):
+            return []
+        files = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        footer = files.readFooter(self._fs.getConf(), self._path)
+        return [group.getRowCount() for group in footer.getBlocks().toArray()]
 
     def names(self, prefix: str) -> list[str]:
         """The sorted names in this folder that begin with ``prefix``; none if it does not exist."""

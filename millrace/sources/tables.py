@@ -2,8 +2,8 @@
 
 Every write goes to a hidden folder and becomes visible through one rename, so readers see all of a
 batch or none of it. A batch may carry a name; writing a name that is already there does nothing.
-Nothing is overwritten or deleted. A table has one writer at a time, and needs a file system with
-atomic folder renames, as Spark's own streaming checkpoints do.
+Nothing is overwritten or deleted. The file system must rename folders atomically, as it must for
+Spark's own streaming checkpoints.
 """
 
 from __future__ import annotations
@@ -16,23 +16,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.schemas import parse_schema
 from millrace.sources.folders import Location
 
+# The kinds of version of a keyed table. Among versions of one number, a full one sorts last.
+_CHANGES, _DELETES, _FULL = "changes", "deletes", "full"
+
 
 class _ParquetTable:
     def __init__(self, folder: Location, schema: str | StructType) -> None:
         self.folder = folder
         self.spark = folder.spark
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = parse_schema(schema) if isinstance(schema, str) else schema.toNullable()
 
     def _no_rows(self) -> DataFrame:
-        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-        return self.spark.range(1).select(*nulls).limit(0)
+        return self.spark.sql("SELECT 1 LIMIT 0").to(self.schema)
 
-    def _commit(self, rows: DataFrame, name: str) -> None:
+    def _stage(self, rows: DataFrame) -> Location:
         pending = self.folder / f"_pending-{uuid.uuid4().hex}"
-        rows.to(self.schema.toNullable()).write.parquet(pending.uri)
-        pending.rename(self.folder / name)
+        rows.select(*self.schema.names).to(self.schema).write.parquet(pending.uri)
+        return pending
 
 
 class AppendTable(_ParquetTable):
@@ -57,11 +60,13 @@ class AppendTable(_ParquetTable):
         """Add ``rows`` unless the named batch is already there, and return the batch's name."""
         batch = batch or f"run-{uuid.uuid4().hex}"
         if not self.has(batch):
-            self._commit(rows, f"batch={batch}")
+            self._stage(rows).rename(self.folder / f"batch={batch}")
         return batch
 
     def unseen(self, rows: DataFrame, *key: str) -> DataFrame:
         """Those of ``rows`` whose key is not in the table."""
+        if not self.folder.exists():
+            return rows
         seen = self.read().select(*key).distinct()
         return rows.join(seen, list(key), "left_anti").select(*rows.columns)
 
@@ -88,9 +93,9 @@ class _Version(NamedTuple):
 class KeyedTable(_ParquetTable):
     """A table with one current row per key.
 
-    It is stored as a full version followed by the rows that changed since, so that an upsert costs
-    what it changes rather than what the table holds. Once a read would have to merge more than
-    ``max_versions``, they are compacted into a new full version.
+    It is stored as a full version followed by the rows changed and the keys deleted since, so a
+    write costs what it changes rather than what the table holds, and does not undo that of another
+    job. Once a read would have to merge more than ``max_versions``, they are compacted into one.
     """
 
     def __init__(
@@ -104,54 +109,71 @@ class KeyedTable(_ParquetTable):
         """The names of the batches written so far, oldest first."""
         return [version.batch for version in self._versions()]
 
-    def has(self, batch: str) -> bool:
+    def has(self, batch: str | None) -> bool:
         """Whether the named batch has been written."""
-        return batch in self.batches()
+        return batch is not None and batch in self.batches()
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows: all of them, or only those whose key occurs in ``keys``."""
-        versions = self._current_versions()
-        if not versions:
-            return self._no_rows()
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.uri)
-        rows = reader.parquet(*(f"{self.folder.uri}/{version.folder_name}" for version in versions))
-        if keys is not None:
-            rows = rows.join(keys.select(*self.key).distinct(), self.key, "left_semi")
-        if len(versions) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.select(*self.schema.names)
+        return self._merge(self._current_versions(), keys)
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         """Make ``rows`` the whole table, unless the named batch is already there."""
-        self._write(rows, "full", batch)
+        self._add_version(rows, _FULL, batch)
 
     def upsert(self, rows: DataFrame, batch: str | None = None, keep: Column | None = None) -> None:
         """Insert or update one row per key, unless the named batch is already there.
 
         Rows that fail ``keep`` are dropped whenever the table is compacted.
         """
-        self._write(rows, "changes", batch)
+        self._add_version(rows, _CHANGES, batch)
         if len(self._current_versions()) > self.max_versions:
-            self.replace(self.read() if keep is None else self.read().where(keep))
+            self.compact(keep)
+
+    def delete(self, keys: DataFrame) -> None:
+        """Remove the rows with these keys."""
+        bare_keys = self._no_rows().unionByName(keys.select(*self.key).distinct(), allowMissingColumns=True)
+        self._add_version(bare_keys, _DELETES, None)
+
+    def compact(self, keep: Column | None = None) -> None:
+        """Rewrite the current rows that pass ``keep`` as one version, in the place of their last."""
+        versions = self._current_versions()
+        if versions:
+            rows = self._merge(versions).where(F.lit(True) if keep is None else keep)
+            self._stage(rows).rename(self.folder / _Version(versions[-1].number, _FULL, "compacted").folder_name)
 
     def superseded(self) -> list[str]:
-        """The folders that no read uses any more, whose files a retention job may remove."""
+        """The folders that no read uses any more, which a retention job may remove in time."""
         current = self._current_versions()
-        old = [version for version in self._versions() if version not in current]
-        return [f"{self.folder.uri}/{version.folder_name}" for version in old]
+        return [self._uri(version) for version in self._versions() if version < current[0]]
+
+    def _uri(self, version: _Version) -> str:
+        return f"{self.folder.uri}/{version.folder_name}"
 
     def _versions(self) -> list[_Version]:
         return [_Version.parse(name) for name in self.folder.names("version=")]
 
     def _current_versions(self) -> list[_Version]:
         versions = self._versions()
-        since = max((version.number for version in versions if version.kind == "full"), default=0)
-        return [version for version in versions if version.number >= since]
+        last_full = max((i for i, version in enumerate(versions) if version.kind == _FULL), default=0)
+        return versions[last_full:]
 
-    def _write(self, rows: DataFrame, kind: str, batch: str | None) -> None:
-        versions = self._versions()
-        if any(version.batch == batch for version in versions):
-            return
-        number = versions[-1].number + 1 if versions else 0
-        self._commit(rows, _Version(number, kind, batch or "unnamed").folder_name)
+    def _merge(self, versions: Sequence[_Version], keys: DataFrame | None = None) -> DataFrame:
+        if not versions:
+            return self._no_rows()
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.uri)
+        rows = reader.parquet(*map(self._uri, versions))
+        if keys is not None:
+            rows = rows.join(keys.select(*self.key).distinct(), self.key, "left_semi")
+        if len(versions) > 1:
+            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"))
+            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        if any(version.kind == _DELETES for version in versions):
+            rows = rows.where(f"split_part(version, '_', 2) <> '{_DELETES}'")
+        return rows.select(*self.schema.names)
+
+    def _add_version(self, rows: DataFrame, kind: str, batch: str | None) -> None:
+        if not self.has(batch):
+            pending = self._stage(rows)
+            number = max((version.number for version in self._versions()), default=-1) + 1
+            pending.rename(self.folder / _Version(number, kind, batch or "unnamed").folder_name)

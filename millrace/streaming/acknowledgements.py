@@ -1,15 +1,21 @@
-"""Report messages that no worker acknowledged in time."""
+"""Report messages that no worker acknowledged in time.
+
+The job keeps its own state instead of using a stream-stream join. Spark forgets on a restart how far
+each of two streams had come, which holds back every verdict until both deliver again, and it drops
+messages that are read late. Here each stream's progress is stored, and no message is ever dropped.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.functions.clock import plus_seconds
+from millrace.functions.clock import period_number, plus_seconds
 from millrace.operators.attempts import is_ok
 from millrace.settings import DEFAULT_SETTINGS, Settings
-from millrace.sources.tables import AppendTable
+from millrace.sources.folders import cached
+from millrace.sources.tables import AppendTable, KeyedTable
 from millrace.sources.warehouse import Warehouse
 from millrace.streaming.batches import start_batches
 
@@ -17,51 +23,78 @@ ACK_TIMEOUT_S = 300
 
 OVERDUE = "msg_id string, stream_name string, arrived_at timestamp, deadline timestamp"
 
+# Rows are open messages, acknowledgements that may yet find their message, and one row without an id
+# that holds the latest time seen on each stream.
+_STATE = f"{OVERDUE}, acked_at timestamp"
+
 
 def overdue_table(warehouse: Warehouse) -> AppendTable:
     """The messages whose deadline passed without an acknowledgement."""
     return warehouse.append_table("overdue_messages", OVERDUE)
 
 
+def _state_table(warehouse: Warehouse) -> KeyedTable:
+    return warehouse.keyed_table("ack_watch_state", _STATE, ["msg_id", "acked_at"])
+
+
+def _messages_in(rows: DataFrame) -> DataFrame:
+    return rows.where("deadline IS NOT NULL").drop("acked_at")
+
+
+def _deciding_acks(rows: DataFrame, timeout_s: int) -> DataFrame:
+    """The first and last acknowledgement of each message in each period of one timeout.
+
+    Any span of that length which holds an acknowledgement also holds one of these, so a message that
+    is acknowledged over and over is no hot key.
+    """
+    return (
+        rows.where("msg_id IS NOT NULL AND acked_at IS NOT NULL")
+        .groupBy(F.col("msg_id").alias("acked_id"), period_number("acked_at", timeout_s))
+        .agg(F.expr("array_distinct(array(min(acked_at), max(acked_at))) AS ends"))
+        .select("acked_id", F.explode("ends").alias("acked_at"))
+    )
+
+
 def start_ack_watch(
     messages: DataFrame,
     attempts: DataFrame,
     warehouse: Warehouse,
     settings: Settings = DEFAULT_SETTINGS,
     timeout_s: int = ACK_TIMEOUT_S,
-    max_lateness: str = "1 minute",
+    max_lateness_s: int = 60,
 ) -> StreamingQuery:
-    """Append a message to the overdue table once both streams have moved past its deadline.
-
-    Either stream may run ahead of the other, and each may be out of order by ``max_lateness``.
+    """Append a message to the overdue table once the acknowledgements have passed its deadline.
 
-    A join would have to keep every acknowledgement. Instead a message is judged in the window of two
-    timeouts whose first half holds its arrival. It is on time if the last acknowledgement of that
-    half is not before the arrival, or the first of the other half is not after the deadline. So the
-    state is two timestamps however many there are, and the verdict comes when that window closes.
+    Either stream may run ahead of the other, and each may be out of order by ``max_lateness_s``.
     """
-    arrivals = messages.select("msg_id", "stream_name", "arrived_at", F.col("arrived_at").alias("at"))
-    acks = attempts.where(is_ok() & F.isnotnull("finished_at")).select("msg_id", F.col("finished_at").alias("at"))
-    both = arrivals.withWatermark("at", max_lateness).unionByName(
-        acks.withWatermark("at", max_lateness), allowMissingColumns=True
-    )
-    is_ack = F.isnull("arrived_at")
-    in_first_half = F.col("at") < plus_seconds("window.start", timeout_s)
-    on_time = (F.col("early_ack") >= F.col("arrived_at")) | (F.col("late_ack") <= F.col("deadline"))
-    overdue = (
-        both.withColumn("window", F.window("at", f"{2 * timeout_s} seconds", f"{timeout_s} seconds"))
-        .where(is_ack | in_first_half)
-        .groupBy("msg_id", "window")
-        .agg(
-            F.max("stream_name").alias("stream_name"),
-            F.max("arrived_at").alias("arrived_at"),
-            F.max(F.when(is_ack & in_first_half, F.col("at"))).alias("early_ack"),
-            F.min(F.when(is_ack & ~in_first_half, F.col("at"))).alias("late_ack"),
-        )
-        .withColumn("deadline", plus_seconds("arrived_at", timeout_s))
-        .where(F.isnotnull("arrived_at") & ~on_time.eqNullSafe(True))
-    )
-    table = overdue_table(warehouse)
-    return start_batches(
-        overdue, "ack-watch", table.append, written_last=table, warehouse=warehouse, settings=settings
+    state = _state_table(warehouse)
+
+    def handle(new_rows: DataFrame, batch: str) -> None:
+        with cached(state.read().unionByName(new_rows)) as rows:
+            progress = rows.agg(F.max("arrived_at").alias("arrived_at"), F.max("acked_at").alias("acked_at"))
+
+            def is_behind(time: str, stream_time: str) -> Column:
+                reached = progress.select(stream_time).scalar()
+                return (plus_seconds(time, max_lateness_s) < reached).eqNullSafe(True)
+
+            acks = _deciding_acks(rows, timeout_s)
+            in_time = F.expr("acked_id = msg_id AND acked_at BETWEEN arrived_at AND deadline")
+            unanswered = _messages_in(rows).join(acks, in_time, "left_anti")
+            is_overdue = is_behind("deadline", "acked_at")
+            overdue_table(warehouse).append(unanswered.where(is_overdue), batch)
+            early_acks = acks.where(~is_behind("acked_at", "arrived_at")).toDF("msg_id", "acked_at")
+            undecided = unanswered.where(~is_overdue).unionByName(early_acks, allowMissingColumns=True)
+            state.replace(undecided.unionByName(progress, allowMissingColumns=True), batch)
+
+    deadline = plus_seconds("arrived_at", timeout_s).alias("deadline")
+    feed = messages.select("msg_id", "stream_name", "arrived_at", deadline).unionByName(
+        attempts.where(is_ok()).selectExpr("msg_id", "finished_at AS acked_at"), allowMissingColumns=True
     )
+    return start_batches(feed, "ack-watch", handle, written_last=state, warehouse=warehouse, settings=settings)
+
+
+def close_ack_watch(warehouse: Warehouse) -> DataFrame:
+    """Once the input has ended, let every open deadline pass, and return all overdue messages."""
+    overdue = overdue_table(warehouse)
+    overdue.append_unseen(_messages_in(_state_table(warehouse).read()), "msg_id")
+    return overdue.read()

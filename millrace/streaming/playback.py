@@ -54,7 +54,7 @@ class Playback:
         A batch holds at most one split of the table for each core.
         """
         rows = self.table(name) if rows is None else rows
-        _, size = Location(self.spark, table_path(self.data_dir, name)).usage()
+        size = Location(self.spark, table_path(self.data_dir, name)).size()
         per_batch = files_per_batch(self.spark)
         batches = max(_MIN_BATCHES, math.ceil(size / (per_batch * SPLIT_BYTES)))
         log = self.logs / name
