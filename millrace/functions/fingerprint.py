@@ -40,8 +40,9 @@ def _as_object(entries_json: Column) -> Column:
 
     Quotes inside strings are escaped, so plain text replacement finds just the two quoted names.
     """
-    opening = '[{"key":'
-    inner = F.substr(entries_json.cast("binary"), F.lit(len(opening) + 1), F.octet_length(entries_json) - len(opening + "}]"))
+    opening, closing = '[{"key":', "}]"
+    inner_bytes = F.octet_length(entries_json) - len(opening + closing)
+    inner = F.substr(entries_json.cast("binary"), F.lit(len(opening) + 1), inner_bytes)
     members = F.replace(inner.cast("string"), F.lit(',"value":'), F.lit(": "))
     return F.concat(F.lit("{"), F.replace(members, F.lit('},{"key":'), F.lit(", ")), F.lit("}"))
 

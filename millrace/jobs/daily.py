@@ -8,12 +8,13 @@ from datetime import UTC, date, datetime, time, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.clock import utc_day
-from millrace.jobs.outputs import write_batch
-from millrace.operators.claims import claims_made, flag_against_claims, merge_claims, with_fingerprint
+from millrace.jobs.days import split_by_day
+from millrace.jobs.outputs import write_batch, write_together
+from millrace.operators.claims import claims_made, flag_against_claims, with_fingerprint
 from millrace.operators.routing import count_outcomes, route_flagged
 from millrace.settings import DEFAULT_SETTINGS, Settings
 from millrace.sources.folders import cached, temporary_folder
+from millrace.sources.tables import AppendTable
 from millrace.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -23,6 +24,13 @@ DAILY_RUNS = (
     "dead_lettered bigint, successes bigint, claims_kept bigint"
 )
 
+_BATCH_PREFIX = "day-"
+
+
+def daily_runs_table(warehouse: Warehouse) -> AppendTable:
+    """For each processed day, the counts of its outcomes and of the claims kept after it."""
+    return warehouse.append_table("daily_runs", DAILY_RUNS)
+
 
 def _start_of(day: date) -> datetime:
     return datetime.combine(day, time.min, UTC)
@@ -32,36 +40,26 @@ def _end_of(day: date) -> datetime:
     return _start_of(day) + timedelta(days=1)
 
 
-def _days_due(messages: DataFrame, last_done: date | None, before: date | None) -> list[date]:
-    if last_done:
-        messages = messages.where(F.col("arrived_at") >= _end_of(last_done))
-    if before:
-        messages = messages.where(F.col("arrived_at") < _start_of(before))
-    return sorted(day for (day,) in messages.select(utc_day("arrived_at")).distinct().collect())
-
-
-def _process_day(messages: DataFrame, day: date, warehouse: Warehouse, settings: Settings) -> None:
-    """Write a day's outputs and then its claims, so a repeat starts from the same store."""
-    arrived_at, batch = F.col("arrived_at"), day.isoformat()
-    todays = messages.where((arrived_at >= _start_of(day)) & (arrived_at < _end_of(day)))
-    claims = warehouse.claims.read()
-    with (
-        temporary_folder(warehouse.spark),
-        cached(with_fingerprint(todays)) as fingerprinted,
-        cached(flag_against_claims(fingerprinted, claims, settings.dedup_ttl_s)) as flagged,
-    ):
-        write_batch(route_flagged(flagged, settings.rules), warehouse, batch)
-        merged = merge_claims(claims, claims_made(flagged))
-        warehouse.claims.replace(merged.where(F.col("expires_at") > _end_of(day)), batch)
-
-
-def _summary(day: date, warehouse: Warehouse) -> DataFrame:
-    claims_kept = warehouse.claims.read().agg(F.count("*")).scalar()
-    return (
-        warehouse.outcomes.read(day.isoformat())
-        .agg(F.count("*").alias("messages"), *count_outcomes())
-        .withColumns({"arrival_day": F.lit(day), "claims_kept": claims_kept})
+def _last_finished_day(warehouse: Warehouse) -> date | None:
+    days = [name.removeprefix(_BATCH_PREFIX) for name in warehouse.claims.batches() if name.startswith(_BATCH_PREFIX)]
+    return max(map(date.fromisoformat, days), default=None)
+
+
+def _finish_day(routed: DataFrame, day: date, warehouse: Warehouse) -> None:
+    """Write a day's outputs and summary, and last its claims, which marks the day as finished."""
+    batch = f"{_BATCH_PREFIX}{day}"
+    # A claim is only ever replaced once it has expired, so dropping the expired ones leaves one per fingerprint.
+    claims = warehouse.claims.read().unionByName(claims_made(routed)).where(F.col("expires_at") > _end_of(day))
+    summary = routed.agg(F.count("*").alias("messages"), *count_outcomes()).withColumns(
+        {"arrival_day": F.lit(day), "claims_kept": claims.agg(F.count("*")).scalar()}
+    )
+    write_together(
+        warehouse.spark,
+        lambda: write_batch(routed, warehouse, batch),
+        lambda: daily_runs_table(warehouse).append(summary, batch),
     )
+    warehouse.claims.replace(claims, batch)
+    logger.info("finished %s", day)
 
 
 def process_new_days(
@@ -70,16 +68,20 @@ def process_new_days(
     settings: Settings = DEFAULT_SETTINGS,
     before: date | None = None,
 ) -> DataFrame:
-    """Process each day after the last finished one, and return the summaries of all finished days.
+    """Process each day after the last finished one, and return the summaries of all days so far.
 
-    A day is done once, so on a growing log pass today as ``before``. A day is finished when its
-    summary is stored; an interrupted one resumes at the first table that it had not written.
+    A day is done once, so on a growing log pass today as ``before``. An interrupted day starts again
+    from the same claims and skips the tables that it has already written. Midnight changes no
+    outcome, so when several days are due they are routed in one pass and then finished in order.
     """
-    runs = warehouse.append_table("daily_runs", DAILY_RUNS)
-    last_done = max(map(date.fromisoformat, runs.batches()), default=None)
-    for day in _days_due(messages, last_done, before):
-        if not warehouse.claims.has(day.isoformat()):
-            _process_day(messages, day, warehouse, settings)
-        runs.append(_summary(day, warehouse), day.isoformat())
-        logger.info("finished %s", day)
-    return runs.read()
+    if last_finished := _last_finished_day(warehouse):
+        messages = messages.where(F.col("arrived_at") >= _end_of(last_finished))
+    if before:
+        messages = messages.where(F.col("arrived_at") < _start_of(before))
+    with temporary_folder(warehouse.spark):
+        with cached(with_fingerprint(messages)) as fingerprinted:
+            flagged = flag_against_claims(fingerprinted, warehouse.claims.read(), settings.dedup_ttl_s)
+            days = split_by_day(route_flagged(flagged, settings.rules), "arrived_at")
+        for day, routed in days.items():
+            _finish_day(routed, day, warehouse)
+    return daily_runs_table(warehouse).read()

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.clock import utc_day
+from millrace.jobs.days import split_by_day
 from millrace.jobs.outputs import write_together
 from millrace.operators.payloads import (
     PAYLOAD_SCHEMAS,
@@ -77,9 +77,7 @@ def current_orders(warehouse: Warehouse) -> DataFrame:
 
 def merge_orders_by_day(events: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge whole days of accepted events, each as one batch, and return the current orders."""
-    day = utc_day("last_seen_at")
     with temporary_folder(warehouse.spark):
-        changes = stored(order_changes(events).withColumn("day", day), "order-changes", partition_by="day")
-        for row in sorted(changes.select("day").distinct().collect()):
-            merge_orders(changes.where(F.col("day") == row.day).drop("day"), warehouse, row.day.isoformat())
+        for day, changes in split_by_day(order_changes(events), "last_seen_at").items():
+            merge_orders(changes, warehouse, f"day-{day}")
     return current_orders(warehouse)

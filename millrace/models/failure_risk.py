@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.attempts import is_concluded, is_failure
 from millrace.operators.transform import normalize, screen
 from millrace.schemas import ATTEMPT_ORDER
 from millrace.settings import DEFAULT_RULES, EventRules
-from millrace.sources.folders import cached
+from millrace.sources.folders import stored
 
 # Features are hashed, so the model's size is fixed however many streams and sources there are.
 HASHED_FEATURES = 2**15
@@ -53,19 +53,15 @@ def train(labelled: DataFrame, path: str, rules: EventRules = DEFAULT_RULES) ->
 
     Messages with equal features and label are counted first, so each iteration reads their counts.
     """
-    counted = _with_features(labelled, rules).groupBy(*_FEATURES, F.col("failed").cast("double").alias("label")).count()
-    with cached(counted) as examples:
-        (messages,) = examples.agg(F.sum("count")).first()
-        if not messages:
-            return None
-        regression = LogisticRegression(
-            weightCol="count",
-            family="binomial",
-            regParam=PRIOR_STRENGTH / messages,
-            standardization=False,
-            maxIter=30,
-        )
-        regression.fit(_hashed(examples)).save(path)
+    label = F.col("failed").cast("double").alias("label")
+    examples = stored(_with_features(labelled, rules).groupBy(*_FEATURES, label).count(), "examples")
+    (messages,) = examples.agg(F.sum("count")).first()
+    if not messages:
+        return None
+    regression = LogisticRegression(
+        weightCol="count", family="binomial", regParam=PRIOR_STRENGTH / messages, standardization=False, maxIter=30
+    )
+    regression.fit(_hashed(examples)).save(path)
     return LogisticRegressionModel.load(path)
 
 

@@ -10,6 +10,7 @@ from millrace.functions.clock import hour_start, utc_day
 from millrace.functions.fields import type_label
 from millrace.functions.fingerprint import content_key
 from millrace.functions.json_text import compact_json, is_json, json_members, members_as_fields
+from millrace.operators.attempts import is_ok
 from millrace.operators.graph import find_roots
 from millrace.operators.retries import final_failures
 from millrace.operators.routing import route_flagged
@@ -172,6 +173,28 @@ def grade_growth(entries: DataFrame) -> DataFrame:
     )
 
 
+def judge_replays(entries: DataFrame, replays: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Per pattern of the original error, how many replays were acknowledged and how many came back.
+
+    A replay that is in the queue again has failed, whatever else was logged about it.
+    """
+    requeued = entries.selectExpr("original_id AS new_id", "true AS came_back")
+    acknowledged = attempts.where(is_ok()).selectExpr("msg_id AS new_id", "false AS came_back")
+    fates = requeued.unionByName(acknowledged).groupBy("new_id").agg(F.bool_or("came_back").alias("came_back"))
+    return (
+        entries.select("dlq_id", error_pattern(F.col("error_message")).alias("error_pattern"))
+        .join(replays.select("dlq_id", "new_id").distinct(), "dlq_id")
+        .join(fates, "new_id", "left")
+        .groupBy("error_pattern")
+        .agg(
+            F.count("*").alias("replays"),
+            F.count_if(~F.col("came_back")).alias("acknowledged"),
+            F.count_if("came_back").alias("failed_again"),
+            F.count_if(F.isnull("came_back")).alias("unresolved"),
+        )
+    )
+
+
 def trace_lineage(entries: DataFrame, replays: DataFrame) -> DataFrame:
     """Follow each entry back through earlier replays to the first failure of its event."""
     parents = entries.join(replays.select("dlq_id", "new_id").distinct(), "dlq_id").select(

@@ -21,21 +21,24 @@ from millrace.settings import DEDUP_TTL_S
 from millrace.sources.folders import stored
 
 # A content with more copies than this is a flood, and is spread over many tasks.
-FLOOD_COPIES = 50_000
+FLOOD_COPIES = 20_000
 
 SWEEP_TTLS_S = (60, 3_600, 21_600, 86_400, 259_200)
 
-
 # A stored claim leads a content's sorted copies, as a copy without an id.
 _WITH_STORED_CLAIM = """
     if(held_us IS NULL, copies, array_prepend(copies, named_struct(
         'at_us', held_us - ttl_us, 'seq', 0L, 'msg_id', string(NULL), 'carried', copies[0].carried
     )))
 """
+
+# The first copy is kept, and so is each that comes a whole time limit after the last one kept.
 _KEPT_INDEXES = """
     aggregate(sequence(1, size(copies) - 1), array(0), (kept, i) ->
         if(copies[i].at_us >= copies[element_at(kept, -1)].at_us + ttl_us, kept || array(i), kept))
 """
+
+# One row per kept copy, with the copies between it and the next kept one.
 _EACH_CLAIM = """
     inline(transform(kept, (i, n) -> named_struct(
         'kept_msg_id', copies[i].msg_id,
@@ -55,6 +58,7 @@ def _ordinary_duplicates(copies: DataFrame, held: DataFrame | None, each_ttl: Co
         .where("recurs")
         .groupBy("content")
         .agg(F.expr("sort_array(collect_list(copy)) AS copies"), F.expr("max(held_us) AS held_us"))
+        .where("size(copies) > 0")
         .withColumn("ttl_us", each_ttl)
         .selectExpr("ttl_us", f"{_WITH_STORED_CLAIM} AS copies")
         .selectExpr("*", f"{_KEPT_INDEXES} AS kept")

@@ -31,7 +31,7 @@ ORDER_TYPES = ("order_created", "order_updated")
 PAYMENT_TYPES = ("payment_received",)
 PAGEVIEW_TYPES = ("analytics_pageview", "user_pageview")
 VISIT_GAP_S = 1_800
-MAX_PAYMENT = 1e12
+MAX_PAYMENT = 10**12
 
 
 def with_members(events: DataFrame, *event_types: str) -> DataFrame:
@@ -133,10 +133,12 @@ def combine_order_states(states: DataFrame) -> DataFrame:
 
 def daily_payments(events: DataFrame) -> DataFrame:
     """Exact totals of the received payments per day and currency, each payment counted once."""
-    amount = member_number(F.col("members")["amount"])
+    written = member_number(F.col("members")["amount"])
+    # Rounding a number such as 1e-999999999 as a decimal would take a task hours.
+    amount = F.when(F.abs(written.try_cast("double")) < 0.001, "0").otherwise(written)
     payments = (
         with_members(events, *PAYMENT_TYPES)
-        .where(F.abs(amount.try_cast("double")) < MAX_PAYMENT)
+        .where(F.abs(amount.try_cast("decimal(38,18)")) < MAX_PAYMENT)
         .select(
             *LOG_ORDER,
             typed_member("payment_id"),

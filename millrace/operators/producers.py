@@ -48,6 +48,7 @@ def drifting_fields(messages: DataFrame, rules: EventRules = DEFAULT_RULES) -> D
         .groupBy("source", "day", "field_name")
         .agg(F.count("*").alias("messages"))
     )
+    usage = stored(usage, "field-usage")
     calendar = Window.partitionBy("source").orderBy("day")
     neighbours = (
         usage.select("source", "day")

@@ -12,6 +12,7 @@ from millrace.functions.fields import is_blank, type_label
 from millrace.functions.fingerprint import content_key
 from millrace.operators.attempts import TRANSFORMATION_ERROR
 from millrace.operators.dedup import drop_duplicates, find_duplicates
+from millrace.operators.skew import exact_percentiles
 from millrace.operators.transform import (
     DEAD_LETTERED,
     DUPLICATE,
@@ -101,6 +102,13 @@ def volume_by_class(events: DataFrame) -> DataFrame:
     )
 
 
+def payload_sizes(events: DataFrame) -> DataFrame:
+    """Per event type, the events that have data, and exact percentiles of its size."""
+    sized = events.where(F.isnotnull("data_size_bytes"))
+    names = {"rows": "events", "p50": "p50_size", "p99": "p99_size", "p100": "max_size"}
+    return exact_percentiles(sized, ["event_type"], "data_size_bytes", (50, 99, 100)).withColumnsRenamed(names)
+
+
 def repeated_event_ids(events: DataFrame) -> DataFrame:
     """Event ids accepted more than once, because a claim expired, the content changed, or both."""
     copies, contents = F.col("copies"), F.col("contents")

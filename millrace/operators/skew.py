@@ -110,7 +110,7 @@ def exact_percentiles(
     few buckets that hold a wanted rank are sorted.
     """
     bucket = F.floor(F.log1p(value) * _BUCKETS_PER_E_FOLD).alias("bucket")
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("n")).select("*", bucket)
+    counts = stored(rows.groupBy(*keys, value).agg(F.count("*").alias("n")).select("*", bucket), "value-counts")
     group = Window.partitionBy(*keys)
     wanted = (
         counts.groupBy(*keys, "bucket")

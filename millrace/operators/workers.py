@@ -1,11 +1,11 @@
-"""Which workers were running when, from the log of their starts and stops."""
+"""Which workers were running when, and how much each of them did."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.clock import period_number, tick_after
+from millrace.functions.clock import period_number, tick_after, utc_day
 from millrace.operators.attempts import distinct_attempts, is_failure
 from millrace.operators.skew import with_preceding
 
@@ -93,3 +93,23 @@ def sessions(worker_events: DataFrame, attempts: DataFrame) -> DataFrame:
         .fillna(0, counts)
         .select(*ASSIGNMENT, "started_at", "ended_at", ending.alias("ending"), *counts)
     )
+
+
+def load_balance(attempts: DataFrame) -> DataFrame:
+    """Per stream and day, how evenly its attempts were shared among the workers that took any.
+
+    ``imbalance`` is the busiest worker's attempts over the mean, so 1 is perfectly even.
+    """
+    busiest = F.min(F.struct(-F.col("count"), "worker"))
+    return (
+        distinct_attempts(attempts, *ASSIGNMENT, utc_day("delivered_at").alias("delivery_day"))
+        .groupBy(*ASSIGNMENT, "delivery_day")
+        .count()
+        .groupBy("stream_name", "delivery_day")
+        .agg(
+            F.count("*").alias("workers"),
+            F.sum("count").alias("attempts"),
+            busiest["worker"].alias("busiest_worker"),
+            (F.max("count") / F.avg("count")).alias("imbalance"),
+        )
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.jobs.payloads import merge_orders_by_day, split_payloads
 from millrace.operators import payloads, producers
-from millrace.operators.routing import accepted_events, route
+from millrace.operators.routing import accepted_events, payload_sizes, route
 from millrace.sources.catalog import read_messages, read_table
 from millrace.sources.warehouse import Warehouse
 
@@ -26,6 +26,11 @@ def source_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return producers.lateness_by_source(read_messages(spark, data_dir))
 
 
+def payload_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typical and the extreme payload sizes of each event type that reaches the output."""
+    return payload_sizes(accepted_events(read_messages(spark, data_dir)))
+
+
 def payload_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members that each event type's payloads carry, and with which JSON types."""
     return payloads.profile_members(accepted_events(read_messages(spark, data_dir)))

@@ -11,7 +11,7 @@ from millrace.jobs.dead_letters import dead_letter_given_up, dead_letter_invalid
 from millrace.jobs.outputs import write_together
 from millrace.jobs.replay import replay
 from millrace.operators import dead_letters as queue
-from millrace.sources.catalog import read_messages, read_table, read_tables
+from millrace.sources.catalog import read_table, read_tables
 from millrace.sources.warehouse import Warehouse
 
 _QUEUE = ("dead_letters", "dlq_replays")
@@ -92,3 +92,8 @@ def dlq_escalation(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry traced back to its first failure, to expose events that loop through the queue."""
     return queue.trace_lineage(*read_tables(spark, data_dir, *_QUEUE))
+
+
+def replay_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each pattern of error, whether replaying its entries has helped or only sent them round again."""
+    return queue.judge_replays(*read_tables(spark, data_dir, *_QUEUE, "delivery_attempts"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from millrace.functions.json_text import compact_json
 from millrace.jobs.recovery import recover
@@ -57,7 +56,7 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def queue_wait_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of how long messages wait for a worker, per stream and priority."""
-    return reconcile.queue_waits(*read_tables(spark, data_dir, *_BOTH_LOGS))
+    return reconcile.queue_waits(read_messages(spark, data_dir), read_table(spark, data_dir, "delivery_attempts"))
 
 
 def worker_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +64,11 @@ def worker_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return workers.sessions(*read_tables(spark, data_dir, "worker_events", "delivery_attempts"))
 
 
+def worker_load_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly each stream's work is shared among its workers, day by day."""
+    return workers.load_balance(read_table(spark, data_dir, "delivery_attempts"))
+
+
 def trim_finished_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the finished beginning of each stream, and count what was archived and kept."""
     return trim(*read_tables(spark, data_dir, *_BOTH_LOGS), Warehouse.scratch(spark, "trim"))

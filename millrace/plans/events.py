@@ -27,7 +27,7 @@ def ingest_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each row of the table ``events`` as a message, and show the stored fields."""
     path = table_path(data_dir, "events")
-    rows = spread(spark.read.parquet(path), path, "event_id")
+    rows = spread(spark.read.parquet(path), path)
     return publish(rows, Warehouse.scratch(spark, "publish")).select(
         "msg_id",
         "stream_name",

@@ -40,7 +40,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def spread(rows: DataFrame, path: str, key: str) -> DataFrame:
+def spread(rows: DataFrame, path: str, *unique_key: str) -> DataFrame:
     """Deal out the rows of a single Parquet file whose few row groups would leave most cores idle.
 
     Spark cannot split a row group, and hashing or parsing costs far more per row than reading. Any
@@ -49,7 +49,7 @@ def spread(rows: DataFrame, path: str, key: str) -> DataFrame:
     spark = rows.sparkSession
     row_groups = Location(spark, path).parquet_row_groups()
     tasks = min(spark.sparkContext.defaultParallelism, sum(row_groups) // _MIN_ROWS_PER_TASK)
-    return rows.repartition(tasks, key) if tasks > 2 * len(row_groups) else rows
+    return rows.repartition(tasks, *unique_key) if tasks > 2 * len(row_groups) else rows
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:

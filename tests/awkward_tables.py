@@ -43,7 +43,7 @@ ODD_JSON = (
     '{"type":"first","id":"7:","type":":second","body":{"k":"\\ud83d\\ude00 \\\\uD83D"},"ok":true}',
     '{"data":"only data","😀":"1","￿":"2","timestamp":"1"}',
 )
-AMOUNTS = ("1.005", "-2.675", "10", "1e2", "0.004", "12.5E-1", "999999999999.995", "1e12", '"3"', "null")
+AMOUNTS = ("1.005", "-2.675", "10", "1e2", "0.004", "12.5E-1", "999999999999.99999", "1e12", "1e-999999", '"3"', "null")
 
 
 def _payload(rng):

@@ -32,7 +32,7 @@ def test_running_totals_cross_block_borders(spark):
 
 
 def test_group_totals_reach_every_row_of_a_hot_or_null_group(spark):
-    rows = spark.range(1_000).selectExpr("id", "CASE WHEN id < 600 THEN 'hot' WHEN id < 999 THEN NULL ELSE 'one' END AS key")
+    rows = spark.range(1_000).selectExpr("id", "CASE WHEN id < 600 THEN 'hot' WHEN id = 999 THEN 'one' END AS key")
     totals = skew.with_group_totals(rows, "key", "id", {"size": (F.sum, F.lit(1)), "least": (F.min, F.col("id"))})
     got = {tuple(row) for row in totals.groupBy("key", "size", "least").count().collect()}
     assert got == {("hot", 600, 0, 600), (None, 399, 600, 399), ("one", 1, 999, 1)}

@@ -218,8 +218,8 @@ def test_delivery_backs_off_retries_and_gives_up(spark, warehouse):
             pass
 
         errors = {"m1": TimeoutError("slow"), "m2": TimeoutError("down"), "m3": TransformationError("bad")}
-        offers = zip(events["msg_id"], events["attempt"])
-        return {msg_id: errors[msg_id] for msg_id, attempt in offers if msg_id in errors and (msg_id, attempt) != ("m1", 2)}
+        offers = set(zip(events["msg_id"], events["attempt"])) - {("m1", 2)}
+        return {msg_id: errors[msg_id] for msg_id, _ in offers if msg_id in errors}
 
     events = transform(frame(spark, [message(n, n, type="a") for n in range(4)], schemas.MESSAGES))
     with stopped_before_writing("delivery_log", "all-3"):

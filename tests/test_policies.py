@@ -47,10 +47,8 @@ def test_an_alert_is_pending_for_its_hold_time_and_then_fires(spark):
 def test_backlog_history_covers_quiet_ticks_in_every_state(spark):
     flows = [(0, 1000, 0), (10, 1, 0), (35, 5000, 0), (40, 0, 5000), (50, 0, 1001)]
     history = backlog_alert_history(frame(spark, flows, "tick bigint, arrived bigint, finished bigint"))
-    got = [
-        (row["severity"], row["first_tick"].timestamp() / 15, row["last_tick"].timestamp() / 15, row["state"], row["peak_backlog"])
-        for row in records(history.orderBy("severity", "first_tick"))
-    ]
+    ticks = [f"unix_seconds({name}) DIV 15" for name in ("first_tick", "last_tick")]
+    got = sorted(history.selectExpr("severity", *ticks, "state", "peak_backlog").collect())
     assert got == [
         ("critical", 0, 34, "inactive", 1001),
         ("critical", 35, 39, "pending", 6001),

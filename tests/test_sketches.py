@@ -42,7 +42,8 @@ def test_rolling_event_ids(spark, data_dir):
 
 def test_latency_quantiles(spark, data_dir):
     attempts = [row for history in Tables(data_dir).histories.values() for row in history]
-    timed = [a for a in attempts if a["status"] == "ok" and a["latency_s"] is not None and 0 <= a["latency_s"] < float("inf")]
+    successes = [row for row in attempts if row["status"] == "ok" and row["latency_s"] is not None]
+    timed = [row for row in successes if 0 <= row["latency_s"] < float("inf")]
     by_type = grouped(timed, lambda row: "unknown" if row["raw_event_type"] is None else row["raw_event_type"])
     for row in records(metrics.approx_latency_quantiles(spark, data_dir)):
         latencies = sorted(attempt["latency_s"] for attempt in by_type.pop(row["event_type"]))

@@ -144,7 +144,9 @@ def test_retry_tracker(warehouse, table, streamed, assert_result):
 
 
 @pytest.mark.parametrize(("message_batches", "attempt_batches"), [(1, 4), (4, 1)])
-def test_ack_watch_whichever_stream_runs_ahead(warehouse, table, streamed, assert_result, message_batches, attempt_batches):
+def test_ack_watch_whichever_stream_runs_ahead(
+    warehouse, table, streamed, assert_result, message_batches, attempt_batches
+):
     run_with_a_crash(
         acknowledgements.start_ack_watch,
         streamed("messages", table("stream_messages"), LOG_ORDER, message_batches),
