@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace import schemas
-from millrace.jobs.outputs import write_unseen
-from millrace.operators.routing import route
+from millrace.functions.fingerprint import content_key
+from millrace.jobs.outputs import transform_for_output, write_unseen
+from millrace.operators.dedup import find_duplicates, with_duplicates
+from millrace.operators.routing import overrule_duplicates
 from millrace.settings import DEFAULT_SETTINGS, Settings
 from millrace.sources.catalog import spread
-from millrace.sources.folders import temporary_folder
+from millrace.sources.folders import stored, temporary_folder
 from millrace.sources.warehouse import Warehouse
 
 
@@ -19,10 +21,13 @@ def backfill(
     """Route the messages at ``input_path`` into the warehouse at ``output_root``.
 
     Returns the stored ledger. Raises ``SchemaError``, before writing anything, unless the input is
-    a message log. A rerun adds only what an earlier run did not get to write.
+    a message log. The input is read once, and a rerun adds only what an earlier run did not get to write.
     """
     messages = schemas.require_schema(spark.read.parquet(input_path), schemas.MESSAGES)
     warehouse = Warehouse(spark, output_root)
     with temporary_folder(spark):
-        write_unseen(route(spread(messages, input_path, "msg_id"), settings), warehouse)
+        keyed = spread(messages, input_path, "msg_id").withColumn("content", content_key())
+        events = stored(transform_for_output(keyed, settings.rules), "events")
+        duplicates = stored(find_duplicates(events, [settings.dedup_ttl_s], content="content"), "duplicates")
+        write_unseen(overrule_duplicates(with_duplicates(events, duplicates, settings.dedup_ttl_s)), warehouse)
     return warehouse.outcomes.read()

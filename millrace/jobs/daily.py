@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.jobs.days import split_by_day
-from millrace.jobs.outputs import write_batch, write_together
+from millrace.jobs.outputs import transform_for_output, write_batch, write_together
 from millrace.operators.claims import claims_made, flag_against_claims, with_fingerprint
-from millrace.operators.routing import count_outcomes, route_flagged
+from millrace.operators.routing import count_outcomes, overrule_duplicates
 from millrace.settings import DEFAULT_SETTINGS, Settings
-from millrace.sources.folders import cached, temporary_folder
+from millrace.sources.folders import stored, temporary_folder
 from millrace.sources.tables import AppendTable
 from millrace.sources.warehouse import Warehouse
 
@@ -79,9 +79,8 @@ def process_new_days(
     if before:
         messages = messages.where(F.col("arrived_at") < _start_of(before))
     with temporary_folder(warehouse.spark):
-        with cached(with_fingerprint(messages)) as fingerprinted:
-            flagged = flag_against_claims(fingerprinted, warehouse.claims.read(), settings.dedup_ttl_s)
-            days = split_by_day(route_flagged(flagged, settings.rules), "arrived_at")
-        for day, routed in days.items():
+        events = stored(transform_for_output(with_fingerprint(messages), settings.rules), "events")
+        flagged = flag_against_claims(events, warehouse.claims.read(), settings.dedup_ttl_s)
+        for day, routed in split_by_day(overrule_duplicates(flagged), "arrived_at").items():
             _finish_day(routed, day, warehouse)
     return daily_runs_table(warehouse).read()

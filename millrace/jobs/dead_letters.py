@@ -10,7 +10,7 @@ from millrace.operators.dead_letters import entries_for, given_up_messages, inva
 from millrace.operators.dedup import drop_duplicates
 from millrace.operators.transform import DEAD_LETTERED, transform
 from millrace.settings import DEFAULT_RETRY, DEFAULT_SETTINGS, RetryPolicy, Settings
-from millrace.sources.folders import cached, temporary_folder
+from millrace.sources.folders import cached, stored, temporary_folder
 from millrace.sources.warehouse import Warehouse
 
 
@@ -21,7 +21,7 @@ def dead_letter_invalid(
     queue = warehouse.dead_letters
     with temporary_folder(warehouse.spark):
         invalid = transform(messages, settings.rules).where(F.col("outcome") == DEAD_LETTERED)
-        entries = invalid_event_entries(drop_duplicates(invalid, settings.dedup_ttl_s))
+        entries = invalid_event_entries(drop_duplicates(stored(invalid, "invalid"), settings.dedup_ttl_s))
         return queue.read(queue.append_unseen(entries, "dlq_id"))
 
 

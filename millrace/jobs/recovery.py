@@ -20,7 +20,7 @@ def recover(
     Outcomes are judged against the whole log, so a message is never taken for a duplicate of its own
     interrupted attempt. Messages already in the ledger are skipped, so a second recovery is empty.
     """
-    pending = warehouse.outcomes.unseen(abandoned_deliveries(attempts, settings.retry), "msg_id")
-    recovered = stored(route(messages, settings).join(pending, "msg_id"), "recovered")
+    pending = stored(warehouse.outcomes.unseen(abandoned_deliveries(attempts, settings.retry), "msg_id"), "pending")
+    recovered = stored(route(messages.join(pending, "msg_id"), settings, history=messages), "recovered")
     write_unseen(recovered, warehouse)
     return recovered

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.binding import once
+from millrace.functions.binding import let
 from millrace.functions.clock import hour_start, utc_day
 from millrace.functions.fields import type_label
 from millrace.functions.fingerprint import content_key
@@ -13,10 +13,11 @@ from millrace.functions.json_text import compact_json, is_json, json_members, me
 from millrace.operators.attempts import is_ok
 from millrace.operators.graph import find_roots
 from millrace.operators.retries import final_failures
-from millrace.operators.routing import route_flagged
-from millrace.operators.skew import first_rows, with_group_totals
-from millrace.operators.transform import DEAD_LETTERED, classification
+from millrace.operators.routing import overrule_duplicates
+from millrace.operators.skew import with_group_totals
+from millrace.operators.transform import DEAD_LETTERED, classification, transform
 from millrace.settings import DEFAULT_RETRY, DEFAULT_RULES, DEFAULT_STREAM, EventRules, RetryPolicy
+from millrace.sources.folders import stored
 
 QUEUE_ORDER = ("dead_lettered_at", "dlq_id")
 
@@ -66,18 +67,18 @@ def decode(entries: DataFrame) -> DataFrame:
 
     Text that is not one JSON object is kept whole in a field named ``raw``.
     """
-    text, members = F.col("event_data"), F.col("_members")
-    form = F.when(text.isNull(), "missing").when(members.isNull(), "raw").otherwise("object")
-    fields = (
-        F.when(text.isNull(), F.create_map().cast("map<string,string>"))
-        .when(members.isNull(), F.create_map(F.lit("raw"), text))
-        .otherwise(members_as_fields(members))
-    )
-    return (
-        entries.withColumn("_members", once(json_members(text)))
-        .withColumns({"form": form, "msg_fields": fields})
-        .drop("_members")
-    )
+    text = F.col("event_data")
+
+    def read(members: Column) -> Column:
+        form = F.when(text.isNull(), "missing").when(members.isNull(), "raw").otherwise("object")
+        fields = (
+            F.when(text.isNull(), F.create_map().cast("map<string,string>"))
+            .when(members.isNull(), F.create_map(F.lit("raw"), text))
+            .otherwise(members_as_fields(members))
+        )
+        return F.struct(form.alias("form"), fields.alias("msg_fields"))
+
+    return entries.select("*", F.inline(F.array(let(json_members(text), read))))
 
 
 def oldest_entries(entries: DataFrame, replays: DataFrame, count: int = 100) -> DataFrame:
@@ -136,13 +137,12 @@ def triage(entries: DataFrame) -> DataFrame:
 
 def preview_replay(entries: DataFrame, rules: EventRules = DEFAULT_RULES) -> DataFrame:
     """What would become of each entry if all were republished at one instant."""
-    decoded = decode(entries)
-    contents = decoded.select(content_key().alias("content"), *QUEUE_ORDER)
-    firsts = first_rows(contents, ["content"], QUEUE_ORDER, 1)
-    flagged = decoded.join(
-        firsts.select("dlq_id", F.lit(False).alias("is_duplicate")), "dlq_id", "left"
-    ).fillna(True, ["is_duplicate"])
-    return route_flagged(flagged, rules).select("dlq_id", *classification())
+    alone = transform(decode(entries), rules).select(content_key().alias("content"), *QUEUE_ORDER, *classification())
+    first = {"first": (F.min, F.struct(*QUEUE_ORDER))}
+    flagged = with_group_totals(stored(alone, "preview"), "content", "dlq_id", first).withColumn(
+        "is_duplicate", F.col("dlq_id") != F.col("first.dlq_id")
+    )
+    return overrule_duplicates(flagged).select("dlq_id", *classification())
 
 
 def daily_counts(entries: DataFrame) -> DataFrame:

@@ -85,22 +85,22 @@ def find_duplicates(
     messages: DataFrame,
     ttls_s: Sequence[int],
     *,
-    content: Column | None = None,
+    content: str | None = None,
     claims: DataFrame | None = None,
     carry: str | None = None,
     flood_copies: int = FLOOD_COPIES,
 ) -> DataFrame:
     """One row per time limit and duplicate: ``ttl_s``, ``msg_id``, ``kept_msg_id``, ``expires_at``.
 
-    ``content`` says which messages are equal, and ``carry`` names a further column to return.
-    ``claims`` holds earlier claims by ``fingerprint``, which is matched against ``content``; their
-    duplicates have no ``kept_msg_id``.
+    ``content`` names a stored column that identifies equal messages; without it, the raw fields are
+    hashed, once. ``claims`` holds earlier claims whose ``fingerprint`` is matched against that column;
+    their duplicates have no ``kept_msg_id``. ``carry`` names a further column to return.
 
     Payloads are never shuffled. The copies of a content are gathered in one task only if they are
     few; floods are found beforehand and take a distributed route to the same result.
     """
     copies = messages.select(
-        content_key() if content is None else content,
+        content or content_key(),
         F.unix_micros("arrived_at"),
         "seq",
         "msg_id",
@@ -115,7 +115,8 @@ def find_duplicates(
         duplicates = _ordinary_duplicates(copies, held, each_ttl)
     else:
         copies = copies.join(floods, "content", "left").withColumn("floods", F.isnotnull("span_us"))
-        copies = stored(copies, "copies", partition_by="floods")
+        if content is None:
+            copies = stored(copies, "copies", partition_by="floods")
         ordinary = _ordinary_duplicates(copies.where("NOT floods"), held, each_ttl)
         flooded = _flooded_duplicates(copies.where("floods"), floods, held, each_ttl)
         duplicates = ordinary.unionByName(flooded.select(*ordinary.columns))
@@ -136,20 +137,22 @@ def drop_duplicates(messages: DataFrame, ttl_s: int = DEDUP_TTL_S) -> DataFrame:
     return messages.join(find_duplicates(messages, [ttl_s]), "msg_id", "left_anti")
 
 
-def flag_duplicates(
-    messages: DataFrame, ttl_s: int = DEDUP_TTL_S, flood_copies: int = FLOOD_COPIES
-) -> DataFrame:
-    """Add ``is_duplicate``, the ``kept_msg_id`` that holds the claim, and its ``expires_at``."""
-    duplicates = find_duplicates(messages, [ttl_s], flood_copies=flood_copies).drop("ttl_s")
-    return messages.join(duplicates, "msg_id", "left").withColumns(
+def with_duplicates(messages: DataFrame, duplicates: DataFrame, ttl_s: int) -> DataFrame:
+    """Add ``is_duplicate``, and the ``kept_msg_id`` and ``expires_at`` of the claim that each met or made."""
+    return messages.join(duplicates.drop("ttl_s"), "msg_id", "left").withColumns(
         {
-            "is_duplicate": F.col("kept_msg_id").isNotNull(),
-            "kept_msg_id": F.coalesce("kept_msg_id", "msg_id"),
+            "is_duplicate": F.isnotnull("expires_at"),
+            "kept_msg_id": F.expr("if(expires_at IS NULL, msg_id, kept_msg_id)"),
             "expires_at": F.coalesce("expires_at", plus_seconds("arrived_at", ttl_s)),
         }
     )
 
 
+def flag_duplicates(messages: DataFrame, ttl_s: int = DEDUP_TTL_S) -> DataFrame:
+    """A whole history ``with_duplicates``, with no claims known beforehand."""
+    return with_duplicates(messages, find_duplicates(messages, [ttl_s]), ttl_s)
+
+
 def compare_time_limits(messages: DataFrame, ttls_s: Sequence[int] = SWEEP_TTLS_S) -> DataFrame:
     """Per time limit and stream, the messages that would be kept and dropped, from one shuffle."""
     dropped = (

@@ -8,20 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.clock import hour_start
-from millrace.functions.fields import is_blank, type_label
+from millrace.functions.fields import is_blank
 from millrace.functions.fingerprint import content_key
 from millrace.operators.attempts import TRANSFORMATION_ERROR
-from millrace.operators.dedup import drop_duplicates, find_duplicates
+from millrace.operators.dedup import drop_duplicates, find_duplicates, with_duplicates
 from millrace.operators.skew import exact_percentiles
-from millrace.operators.transform import (
-    DEAD_LETTERED,
-    DUPLICATE,
-    ENRICHED_COLUMNS,
-    FILTERED,
-    SUCCESS,
-    transform,
-)
-from millrace.settings import DEFAULT_RULES, DEFAULT_SETTINGS, EventRules, Settings
+from millrace.operators.transform import DEAD_LETTERED, DUPLICATE, ENRICHED_COLUMNS, FILTERED, SUCCESS, transform
+from millrace.settings import DEFAULT_SETTINGS, Settings
 
 OUTCOME_COUNTS = {
     "successes": SUCCESS,
@@ -31,30 +24,21 @@ OUTCOME_COUNTS = {
 }
 
 
-def _classified(messages: DataFrame, rules: EventRules) -> DataFrame:
-    return transform(messages.withColumn("raw_event_type", type_label(F.col("msg_fields"))), rules)
-
-
-def _overrule_duplicates(events: DataFrame) -> DataFrame:
-    """Being a duplicate outranks every other outcome."""
-    cleared = {name: F.expr(f"if(is_duplicate, NULL, {name})") for name in ("reason", *ENRICHED_COLUMNS)}
+def overrule_duplicates(events: DataFrame) -> DataFrame:
+    """Give transformed events whose ``is_duplicate`` is true that outcome, which outranks all others."""
+    by_outcome = [name for name in events.columns if name in ("reason", *ENRICHED_COLUMNS)]
+    cleared = {name: F.expr(f"if(is_duplicate, NULL, {name})") for name in by_outcome}
     return events.withColumns(cleared | {"outcome": F.expr(f"if(is_duplicate, '{DUPLICATE}', outcome)")})
 
 
-def route_flagged(flagged: DataFrame, rules: EventRules = DEFAULT_RULES) -> DataFrame:
-    """Transform messages that already carry ``is_duplicate``."""
-    return _overrule_duplicates(_classified(flagged, rules))
-
-
-def route(messages: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Deduplicate and transform a whole history, with no claims known beforehand.
+def route(messages: DataFrame, settings: Settings = DEFAULT_SETTINGS, history: DataFrame | None = None) -> DataFrame:
+    """Transform ``messages`` and deduplicate them, among themselves or within the ``history`` they are part of.
 
     Messages are transformed before they meet the duplicates, so that join moves only those columns
     that the caller goes on to use.
     """
-    duplicates = find_duplicates(messages, [settings.dedup_ttl_s]).selectExpr("msg_id", "true AS is_duplicate")
-    flagged = _classified(messages, settings.rules).join(duplicates, "msg_id", "left")
-    return _overrule_duplicates(flagged).drop("is_duplicate")
+    duplicates = find_duplicates(messages if history is None else history, [settings.dedup_ttl_s])
+    return overrule_duplicates(with_duplicates(transform(messages, settings.rules), duplicates, settings.dedup_ttl_s))
 
 
 def accepted_events(

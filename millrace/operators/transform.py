@@ -23,6 +23,7 @@ from millrace.functions.fields import (
     priority,
     snake_case,
     standard_field,
+    type_label,
 )
 from millrace.settings import DEFAULT_RULES, EventRules
 
@@ -46,11 +47,14 @@ def _standard_columns(rules: EventRules) -> dict[str, Column]:
     fields = F.col("msg_fields")
     columns = {name: standard_field(fields, name, rules) for name in rules.aliases}
     columns["event_type"] = once(snake_case(columns["event_type"]))
-    return columns | {"metadata": metadata_json(fields, rules)}
+    return columns | {"metadata": metadata_json(fields, rules), "raw_event_type": type_label(fields)}
 
 
 def normalize(messages: DataFrame, rules: EventRules = DEFAULT_RULES) -> DataFrame:
-    """Fold the aliases in ``msg_fields`` into the standard columns, and the rest into metadata."""
+    """Fold the aliases in ``msg_fields`` into the standard columns, and the rest into ``metadata``.
+
+    ``raw_event_type`` keeps the type as it was sent, which is how metrics label it.
+    """
     return messages.withColumns(_standard_columns(rules))
 
 

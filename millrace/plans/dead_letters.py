@@ -11,12 +11,16 @@ from millrace.jobs.dead_letters import dead_letter_given_up, dead_letter_invalid
 from millrace.jobs.outputs import write_together
 from millrace.jobs.replay import replay
 from millrace.operators import dead_letters as queue
-from millrace.sources.catalog import read_table, read_tables
+from millrace.sources.catalog import read_spread, read_table, read_tables
 from millrace.sources.warehouse import Warehouse
 
 _QUEUE = ("dead_letters", "dlq_replays")
 
 
+def _entries_to_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_spread(spark, data_dir, "dead_letters", "dlq_id")
+
+
 def _by_original_id(entries: DataFrame) -> DataFrame:
     return entries.select("original_id", *entries.drop("original_id").columns)
 
@@ -42,7 +46,7 @@ def dlq_list(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
 
 def dlq_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message fields that each entry's stored text stands for."""
-    return queue.decode(read_table(spark, data_dir, "dead_letters")).select(
+    return queue.decode(_entries_to_decode(spark, data_dir)).select(
         "dlq_id",
         "form",
         F.size("msg_fields").cast("bigint").alias("field_count"),
@@ -62,7 +66,8 @@ def dlq_error_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dlq_replay_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """What would become of each waiting entry if the whole queue were replayed."""
-    return queue.preview_replay(queue.live_entries(*read_tables(spark, data_dir, *_QUEUE)))
+    replays = read_table(spark, data_dir, "dlq_replays")
+    return queue.preview_replay(queue.live_entries(_entries_to_decode(spark, data_dir), replays))
 
 
 def dlq_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +86,7 @@ def dlq_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_letter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events ever dead-lettered per type label and day."""
-    return queue.daily_counts(read_table(spark, data_dir, "dead_letters"))
+    return queue.daily_counts(_entries_to_decode(spark, data_dir))
 
 
 def dlq_escalation(spark: SparkSession, data_dir: str) -> DataFrame:

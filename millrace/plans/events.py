@@ -13,14 +13,14 @@ from millrace.jobs.ingest import ingest_lines
 from millrace.jobs.publish import publish
 from millrace.operators.routing import accepted_events, hourly_outcomes, ledger, route, volume_by_class
 from millrace.operators.transform import catalogue_types, flatten, normalize, processed_events, transform
-from millrace.sources.catalog import read_messages, read_table, spread, table_path
+from millrace.sources.catalog import read_messages, read_spread, read_table, spread, table_path
 from millrace.sources.folders import scratch_folder
 from millrace.sources.warehouse import Warehouse
 
 
 def ingest_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load producers' JSON lines onto a stream, and say for each line what became of it."""
-    lines = read_table(spark, data_dir, "intake_lines")
+    lines = read_spread(spark, data_dir, "intake_lines", "line_id")
     return ingest_lines(lines, Warehouse.scratch(spark, "ingest")).drop("file_name")
 
 
