@@ -35,10 +35,18 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return schemas.require_schema(spark.read.parquet(path), schema)
 
 
+def _existing_warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    """The named warehouse, for commands to which a mistyped path would look like an empty queue."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if not warehouse.root.exists():
+        raise FileNotFoundError(f"there is no warehouse at {args.warehouse}")
+    return warehouse
+
+
 def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.messages:
         return _read(spark, args.messages, schemas.MESSAGES)
-    return Warehouse(spark, args.warehouse).messages.read()
+    return _existing_warehouse(spark, args).messages.read()
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -89,14 +97,14 @@ def _recover(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _dlq_list(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the entries that have waited longest in the dead-letter queue."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _existing_warehouse(spark, args)
     oldest = oldest_entries(warehouse.dead_letters.read(), warehouse.replays.read(), args.count)
     return oldest.select("dlq_id", "raw_event_type", "error_message", "retry_count", "dead_lettered_at")
 
 
 def _dlq_replay(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Republish entries of the dead-letter queue and take them out of it."""
-    decisions = replay_ids(args.dlq_ids, Warehouse(spark, args.warehouse), args.stream)
+    decisions = replay_ids(args.dlq_ids, _existing_warehouse(spark, args), args.stream)
     return decisions.orderBy("request_id").select("dlq_id", "status", "target_stream", "new_id")
 
 
@@ -117,7 +125,7 @@ def _claims_import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _claims_release(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Apply a table of releases to the deduplication store."""
     releases = _read(spark, args.table, schemas.RELEASES)
-    return release(releases, Warehouse(spark, args.warehouse)).selectExpr("count(*) AS claims")
+    return release(releases, _existing_warehouse(spark, args)).selectExpr("count(*) AS claims")
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
@@ -206,7 +214,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("millrace").setLevel(logging.INFO)
     try:
         result = args.run(spark or get_session(), args)
-    except (schemas.SchemaError, AnalysisException) as error:
+    except (schemas.SchemaError, FileNotFoundError, AnalysisException) as error:
         print(f"millrace: {str(error).splitlines()[0]}", file=sys.stderr)
         return 1
     if result is not None:

@@ -25,7 +25,7 @@ def floor_div(number: Column, divisor: Column | int) -> Column:
 
 def period_number(at: Column | str, length_s: Column | int) -> Column:
     """How many whole periods of ``length_s`` seconds lie between the epoch and ``at``."""
-    return floor_div(F.unix_seconds(at), length_s)
+    return F.floor(F.unix_seconds(at) / length_s)
 
 
 def period_start(at: Column | str, length_s: int) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.binding import once
-from millrace.functions.clock import HOUR_S, parse_source_time, period_number, seconds_between, utc_day
+from millrace.functions.clock import HOUR_S, parse_source_time, seconds_between, utc_day
 from millrace.functions.fields import has_alias_conflict, is_blank, standard_field
 from millrace.operators.graph import connected_components, relabel
 from millrace.operators.routing import count_outcomes
@@ -19,8 +19,6 @@ from millrace.schemas import LOG_ORDER
 from millrace.settings import DEFAULT_RULES, EventRules
 from millrace.sources.folders import stored
 
-_BLOCK_S = 600
-
 
 def source_label(rules: EventRules = DEFAULT_RULES) -> Column:
     """``source``: the producer of a raw message, or the empty string if it names none."""
@@ -80,13 +78,7 @@ def lateness_by_source(messages: DataFrame, rules: EventRules = DEFAULT_RULES) -
         standard_field(F.col("msg_fields"), "source_timestamp", rules).alias("sent_at"),
     ).withColumn("sent_at", once(parse_source_time(F.col("sent_at"))))
     ordered = with_preceding(
-        stamped,
-        "newest_before",
-        F.max,
-        F.col("sent_at"),
-        keys=["source"],
-        block=period_number("arrived_at", _BLOCK_S),
-        order=LOG_ORDER,
+        stored(stamped, "source-times"), "newest_before", F.max, F.col("sent_at"), keys=["source"], order=LOG_ORDER
     )
     lag_s = seconds_between("sent_at", "arrived_at")
     return ordered.groupBy("source").agg(

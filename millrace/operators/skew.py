@@ -50,24 +50,21 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count
 
 
 def with_preceding(
-    rows: DataFrame,
-    name: str,
-    combine: Combine,
-    value: Column,
-    *,
-    keys: Sequence[str],
-    block: Column,
-    order: Sequence[Column | str],
+    rows: DataFrame, name: str, combine: Combine, value: Column, *, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Add ``name``: ``combine`` of ``value`` over the key's earlier rows.
+    """Add ``name``: ``combine`` of ``value`` over the key's earlier rows. Nulls come first in ``order``.
 
-    A plain window would sort all of a key's rows in one task. Here they are cut into blocks, which
-    must rise along ``order``, and each block is seeded with the total of the blocks before it.
+    A plain window would sort all of a key's rows in one task. Here the rows are cut into consecutive
+    blocks of equal size, and each block is seeded with the total of the key's blocks before it.
     """
     earlier = (Window.unboundedPreceding, -1)
     across_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*earlier)
     in_block = Window.partitionBy(*keys, "_block").orderBy("_is_row", *order).rowsBetween(*earlier)
-    blocked = rows.withColumns({"_block": block, "_value": value, "_is_row": F.lit(True)})
+    blocked = rows.repartitionByRange(*keys, *order).withColumns(
+        {"_block": F.spark_partition_id(), "_value": value, "_is_row": F.lit(True)}
+    )
+    # The borders come from a sample, so they have to be fixed before the blocks are read twice.
+    blocked = stored(blocked, "blocks")
     seeds = (
         blocked.groupBy(*keys, "_block")
         .agg(combine("_value").alias("_value"))

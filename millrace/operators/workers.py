@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.clock import period_number, tick_after, utc_day
+from millrace.functions.clock import tick_after, utc_day
 from millrace.operators.attempts import distinct_attempts, is_failure
 from millrace.operators.skew import with_preceding
 
 ASSIGNMENT = ("worker", "stream_name")
 
-_BLOCK_S = 600
-
 
 def _is_start() -> Column:
     return F.col("delta") > 0
@@ -70,8 +68,7 @@ def sessions(worker_events: DataFrame, attempts: DataFrame) -> DataFrame:
         F.max,
         F.when(~is_attempt, F.struct("at", "starts")),
         keys=ASSIGNMENT,
-        block=period_number("at", _BLOCK_S),
-        order=["at", is_attempt],
+        order=["at", "attempt_id"],
     )
     contents = (
         timeline.where("opening.starts")

@@ -25,8 +25,6 @@ def read_line_files(spark: SparkSession, path: str) -> DataFrame:
             F.col("value").alias("line_text"),
         )
     )
-    numbered = with_preceding(
-        lines, "lines_before", F.sum, F.lit(1), keys=["file_name"], block=F.col("split"), order=["position"]
-    )
+    numbered = with_preceding(lines, "lines_before", F.sum, F.lit(1), keys=["file_name"], order=["split", "position"])
     line_id = F.coalesce("lines_before", F.lit(0)) + 1
     return numbered.select(line_id.alias("line_id"), "file_name", "received_at", "line_text")

@@ -56,8 +56,7 @@ class _Watch:
 
     def add(self, chunk: pd.DataFrame) -> None:
         """Take in more scrapes, keeping only the latest, then largest, before each tick."""
-        latest = chunk.sort_values(_SCRAPE).drop_duplicates("tick", keep="last")
-        merged = sorted(self.scrapes + latest[_SCRAPE].to_dict("split")["data"])
+        merged = sorted(self.scrapes + chunk[_SCRAPE].to_dict("split")["data"])
         self.scrapes = list({scrape[0]: scrape for scrape in merged}.values())
 
     def advance(self, through: int, tests: Sequence[_Test]) -> list[tuple]:
@@ -86,6 +85,12 @@ class _Watch:
         return (test.alert, first, RESOLVED, level) if has_fired else None
 
 
+def _latest_per_tick(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Drop overtaken scrapes before the shuffle, so that a worker that floods them is no hot key."""
+    for chunk in chunks:
+        yield chunk.sort_values(_SCRAPE).drop_duplicates(["worker", "tick"], keep="last")
+
+
 def _watch_worker(
     tests: Sequence[_Test], key: tuple[str], chunks: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
@@ -125,15 +130,15 @@ def start_backlog_notifications(
         _Test(rule.name, COMPARISONS[rule.comparison], rule.threshold, math.ceil(rule.hold_s / TICK_S))
         for rule in rules
     ]
+    scrapes = finite_samples(samples.where(F.col("metric") == BACKLOG_SIZE)).select(
+        "worker",
+        tick_after("scraped_at").alias("tick"),
+        F.unix_micros("scraped_at").alias("at_us"),
+        F.col("sample_value").alias("value"),
+    )
     transitions = (
-        finite_samples(samples.where(F.col("metric") == BACKLOG_SIZE))
-        .select(
-            "worker",
-            "scraped_at",
-            tick_after("scraped_at").alias("tick"),
-            F.unix_micros("scraped_at").alias("at_us"),
-            F.col("sample_value").alias("value"),
-        )
+        scrapes.mapInPandas(_latest_per_tick, scrapes.schema)
+        .withColumn("scraped_at", F.timestamp_micros("at_us"))
         .withWatermark("scraped_at", max_lateness)
         .groupBy("worker")
         .applyInPandasWithState(

@@ -24,10 +24,11 @@ def test_hot_keys_are_found_from_a_sample(spark, monkeypatch, broadcast_limit):
 
 
 def test_running_totals_cross_block_borders(spark):
-    rows = spark.range(100).selectExpr("id", "id % 2 AS key")
-    totals = skew.with_preceding(
-        rows, "before", F.sum, F.col("id"), keys=["key"], block=F.expr("id DIV 7"), order=["id"]
-    )
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(100).selectExpr("id", "id % 2 AS key")
+    totals = skew.with_preceding(rows, "before", F.sum, F.col("id"), keys=["key"], order=["id"])
+    assert len(totals.inputFiles()) > 2
     assert column(totals.orderBy("id"), "before") == [None, None, *(sum(range(n % 2, n, 2)) for n in range(2, 100))]
 
 

@@ -50,3 +50,8 @@ def test_a_wrong_input_is_explained_in_one_line(spark, warehouse, awkward_dir, c
     arguments = ["backfill", "--warehouse", warehouse.root.uri, "--messages", f"{awkward_dir}/events.parquet"]
     assert main(arguments, spark) == 1
     assert "msg_id should be string but is missing" in capsys.readouterr().err
+
+
+def test_a_mistyped_warehouse_is_not_shown_as_an_empty_queue(spark, tmp_path, capsys):
+    assert main(["dlq-list", "--warehouse", str(tmp_path / "typo")], spark) == 1
+    assert "there is no warehouse" in capsys.readouterr().err
