@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.binding import let
 
+# The grammar of JSON strings and numbers, with possessive quantifiers so that long texts need no backtracking.
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
 _SCALAR = rf'(?s)"({_STRING_BODY})"?|(?<![0-9])({_NUMBER})(?=[ \t\r\n]*+[,\]}}])'
@@ -29,14 +30,17 @@ def _parse_before_marker(text: Column, marker: str, element_type: str) -> Column
     return F.from_json(F.concat(tagged, F.lit(f"{marker}]")), f"array<{element_type}>", _STRICT)
 
 
-def _last_of_each_key(entries: Column) -> Column:
-    def latest(keys: Column) -> Column:
-        return F.filter(
-            F.reverse(entries), lambda entry, i: F.array_position(keys, entry["key"]) == i + 1
-        )
+def _by_name(tagged_object: Column) -> Column:
+    """A parsed object with its names untagged, and of a repeated name only the last member."""
+
+    def numbered(entry: Column, position: Column) -> Column:
+        return F.struct(F.substr(entry["key"], F.lit(2)).alias("name"), position, entry["value"].alias("value"))
+
+    def last_of_each(members: Column) -> Column:
+        last = F.filter(members, lambda member, i: ~member["name"].eqNullSafe(F.get(members, i + 1)["name"]))
+        return F.map_from_entries(F.transform(last, lambda member: F.struct(member["name"], member["value"])))
 
-    all_distinct = F.size(F.array_distinct(entries["key"])) == F.size(entries)
-    return F.when(all_distinct, entries).otherwise(let(F.reverse(entries["key"]), latest))
+    return let(F.sort_array(F.transform(F.map_entries(tagged_object), numbered)), last_of_each)
 
 
 def _unescape_surrogate_pairs(text: Column) -> Column:
@@ -62,15 +66,8 @@ def json_members(text: Column) -> Column:
 
     The last of a repeated name wins. Read the values with the ``member_*`` functions.
     """
-
-    def members(objects: Column) -> Column:
-        entries = let(F.map_entries(F.get(objects, 0)), _last_of_each_key)
-        untagged = F.transform(
-            entries, lambda entry: F.struct(F.substr(entry["key"], F.lit(2)), entry["value"])
-        )
-        return F.when(F.get(objects, 1)["end"].isNotNull(), F.map_from_entries(untagged))
-
-    return let(_parse_before_marker(text, '{"end":""}', "map<string,string>"), members)
+    objects = _parse_before_marker(text, '{"end":""}', "map<string,string>")
+    return let(objects, lambda parsed: F.when(F.get(parsed, 1)["end"].isNotNull(), _by_name(F.get(parsed, 0))))
 
 
 def member_type(member: Column) -> Column:

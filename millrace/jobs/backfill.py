@@ -9,9 +9,9 @@ from millrace.functions.fingerprint import content_key
 from millrace.jobs.outputs import transform_for_output, write_unseen
 from millrace.operators.dedup import find_duplicates, with_duplicates
 from millrace.operators.routing import overrule_duplicates
+from millrace.scratch import stored, temporary_folder
 from millrace.settings import DEFAULT_SETTINGS, Settings
 from millrace.sources.catalog import spread
-from millrace.sources.folders import stored, temporary_folder
 from millrace.sources.warehouse import Warehouse
 
 

@@ -12,8 +12,8 @@ from millrace.jobs.days import split_by_day
 from millrace.jobs.outputs import transform_for_output, write_batch, write_together
 from millrace.operators.claims import claims_made, flag_against_claims, with_fingerprint
 from millrace.operators.routing import count_outcomes, overrule_duplicates
+from millrace.scratch import stored, temporary_folder
 from millrace.settings import DEFAULT_SETTINGS, Settings
-from millrace.sources.folders import stored, temporary_folder
 from millrace.sources.tables import AppendTable
 from millrace.sources.warehouse import Warehouse
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.clock import utc_day
-from millrace.sources.folders import stored
+from millrace.scratch import stored
 
 
 def split_by_day(rows: DataFrame, time_column: str) -> dict[date, DataFrame]:

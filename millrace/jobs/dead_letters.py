@@ -9,8 +9,8 @@ from millrace.operators.attempts import error_type, event_type
 from millrace.operators.dead_letters import entries_for, given_up_messages, invalid_event_entries
 from millrace.operators.dedup import drop_duplicates
 from millrace.operators.transform import DEAD_LETTERED, transform
+from millrace.scratch import cached, stored, temporary_folder
 from millrace.settings import DEFAULT_RETRY, DEFAULT_SETTINGS, RetryPolicy, Settings
-from millrace.sources.folders import cached, stored, temporary_folder
 from millrace.sources.warehouse import Warehouse
 
 

@@ -9,8 +9,8 @@ from millrace.functions.binding import once
 from millrace.functions.fields import standard_field
 from millrace.functions.json_text import is_json, json_members, member_string, members_as_fields
 from millrace.jobs.outputs import write_together
+from millrace.scratch import cached
 from millrace.settings import DEFAULT_RULES, DEFAULT_STREAM, EventRules
-from millrace.sources.folders import cached
 from millrace.sources.line_files import read_line_files
 from millrace.sources.warehouse import Warehouse
 

@@ -14,8 +14,8 @@ from millrace.operators.routing import ledger, route
 from millrace.operators.sample_alerts import ALERT_KEY, evaluate_rules, rule_problem
 from millrace.operators.samples import SERIES, hourly_rollup
 from millrace.operators.sketches import hourly_id_sketches
+from millrace.scratch import stored, temporary_folder
 from millrace.settings import DEFAULT_RULES, DEFAULT_SETTINGS, EventRules, Settings
-from millrace.sources.folders import stored, temporary_folder
 from millrace.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)

@@ -17,7 +17,7 @@ from millrace.operators.payloads import (
     order_changes,
     typed_payloads,
 )
-from millrace.sources.folders import stored, temporary_folder
+from millrace.scratch import stored, temporary_folder
 from millrace.sources.tables import KeyedTable
 from millrace.sources.warehouse import Warehouse
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from millrace.jobs.outputs import write_unseen
 from millrace.operators.reconcile import abandoned_deliveries
 from millrace.operators.routing import route
+from millrace.scratch import stored
 from millrace.settings import DEFAULT_SETTINGS, Settings
-from millrace.sources.folders import stored
 from millrace.sources.warehouse import Warehouse
 
 

@@ -19,7 +19,7 @@ from millrace.operators.alert_rules import (
 from millrace.operators.sample_alerts import rule_readings
 from millrace.operators.samples import LABELS
 from millrace.operators.spans import each_tick, merge_runs, with_run_start
-from millrace.sources.folders import stored
+from millrace.scratch import stored
 
 WATCHED_RULES = (BACKLOG_HIGH, HIGH_ERROR_RATE, HIGH_LATENCY)
 
@@ -28,7 +28,7 @@ MIN_SCORE = 3.5
 MIN_TICKS = 4
 
 # Readings below this share of their rule's threshold are alike, and no spread is below 20%.
-_NEGLIGIBLE = 0.01
+_NEGLIGIBLE = 0.1
 _MIN_SPREAD = 0.2
 
 _QUARTILE_IN_DEVIATIONS = 0.6745
@@ -41,13 +41,13 @@ def _log_scale(value: Column) -> Column:
 def learn_baselines(readings: DataFrame) -> DataFrame:
     """Per watched rule, the fleet's ``typical_value`` and the ``spread`` of its logarithm.
 
-    Trouble only ever raises these readings, so the spread is taken from the lower half, which stays
-    clean even if much of the history is trouble.
+    Ticks that the rule itself objects to are not learned from. Lesser trouble only ever raises these
+    readings, so the spread is taken from the lower half, which it leaves clean.
     """
     lower, median = F.col("quartiles")[0], F.col("quartiles")[1]
     spread = (_log_scale(median) - _log_scale(lower)) / _QUARTILE_IN_DEVIATIONS
     return (
-        each_tick(readings)
+        each_tick(readings.where(~condition_holds()))
         .groupBy("alert", "threshold")
         .agg(F.percentile_approx("alert_value", [0.25, 0.5]).alias("quartiles"))
         .select("alert", median.alias("typical_value"), F.greatest(spread, F.lit(_MIN_SPREAD)).alias("spread"))

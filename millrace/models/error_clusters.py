@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from millrace.operators.attempts import distinct_attempts, ended_at, is_failure
 from millrace.operators.graph import connected_components, relabel
 from millrace.operators.skew import with_group_totals
-from millrace.sources.folders import stored
+from millrace.scratch import stored
 
 # In a shorter template, one word is too much of the meaning to be taken for a variable.
 MIN_WORDS_TO_VARY = 5

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from millrace.operators.attempts import is_concluded, is_failure
 from millrace.operators.transform import normalize, screen
 from millrace.schemas import ATTEMPT_ORDER
+from millrace.scratch import stored
 from millrace.settings import DEFAULT_RULES, EventRules
-from millrace.sources.folders import stored
 
 # Features are hashed, so the model's size is fixed however many streams and sources there are.
 HASHED_FEATURES = 2**15

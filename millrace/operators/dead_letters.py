@@ -16,8 +16,8 @@ from millrace.operators.retries import final_failures
 from millrace.operators.routing import overrule_duplicates
 from millrace.operators.skew import with_group_totals
 from millrace.operators.transform import DEAD_LETTERED, classification, transform
+from millrace.scratch import stored
 from millrace.settings import DEFAULT_RETRY, DEFAULT_RULES, DEFAULT_STREAM, EventRules, RetryPolicy
-from millrace.sources.folders import stored
 
 QUEUE_ORDER = ("dead_lettered_at", "dlq_id")
 

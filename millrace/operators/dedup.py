@@ -17,8 +17,8 @@ from millrace.functions.clock import HOUR_S, MICROS, period_number, plus_seconds
 from millrace.functions.fingerprint import content_key
 from millrace.operators.floods import flood_duplicates
 from millrace.operators.skew import hot_keys
+from millrace.scratch import stored
 from millrace.settings import DEDUP_TTL_S
-from millrace.sources.folders import stored
 
 # A content with more copies than this is a flood, and is spread over many tasks.
 FLOOD_COPIES = 20_000

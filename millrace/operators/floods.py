@@ -10,7 +10,8 @@ that some band holds in some period. This gives three distributed steps:
 2. The runs, reduced to their two ends, are chained per content to find those that really happen.
 3. Each band replays these runs to name the kept copies.
 
-With n copies over p periods, a task sees on the order of sqrt(n * p) timestamps.
+With n copies over p periods, no step brings together much more than sqrt(n * p) timestamps
+of an even flood, and copies of one instant count as one.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.clock import floor_div
-from millrace.sources.folders import stored
+from millrace.scratch import stored
 
 # Tasks carry this module's functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

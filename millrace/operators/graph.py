@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.sources.folders import stored
+from millrace.scratch import stored
 
 
 def find_roots(links: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ def fleet_rates(attempts: DataFrame, range_s: int = RATE_RANGE_S) -> DataFrame:
     )
 
 
-def _sample(metric: Column | str, value: str, **labels: str) -> Column:
+def _sample(metric: str, value: str, **labels: str) -> Column:
     """One exported sample. ``labels`` names the column behind each label that the metric uses."""
     return F.struct(
         F.lit(metric).alias("metric"),
@@ -95,7 +95,7 @@ def _sample(metric: Column | str, value: str, **labels: str) -> Column:
     )
 
 
-def _count_as(metric: Column | str, rows: DataFrame, **labels: str) -> DataFrame:
+def _count_as(metric: str, rows: DataFrame, **labels: str) -> DataFrame:
     return rows.groupBy(*labels.values()).count().select(F.inline(F.array(_sample(metric, "count", **labels))))
 
 

@@ -10,7 +10,7 @@ from millrace.functions.clock import period_number, seconds_between, utc_day
 from millrace.functions.json_text import json_members, member_number, member_string, member_type
 from millrace.operators.skew import first_rows
 from millrace.schemas import LOG_ORDER
-from millrace.sources.folders import stored
+from millrace.scratch import stored
 
 # The members that each known event type must carry, with their column types.
 PAYLOAD_SCHEMAS = {

@@ -16,8 +16,8 @@ from millrace.operators.routing import count_outcomes
 from millrace.operators.skew import with_group_totals, with_preceding
 from millrace.operators.transform import SUCCESS, normalize
 from millrace.schemas import LOG_ORDER
+from millrace.scratch import stored
 from millrace.settings import DEFAULT_RULES, EventRules
-from millrace.sources.folders import stored
 
 
 def source_label(rules: EventRules = DEFAULT_RULES) -> Column:

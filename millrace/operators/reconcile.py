@@ -24,8 +24,8 @@ from millrace.operators.retries import backoff_s
 from millrace.operators.skew import exact_percentiles, first_rows
 from millrace.operators.transform import normalize
 from millrace.schemas import ATTEMPT_ORDER, LOG_ORDER
+from millrace.scratch import stored
 from millrace.settings import DEFAULT_RETRY, DEFAULT_RULES, EventRules, RetryPolicy
-from millrace.sources.folders import stored
 
 ATTEMPT_COUNTS = ["attempts", "ok_attempts", "failed_attempts"]
 

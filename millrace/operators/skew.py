@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.clock import floor_div
-from millrace.sources.folders import stored
+from millrace.scratch import stored
 
 MAX_BROADCAST_KEYS = 10_000
 

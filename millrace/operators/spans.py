@@ -10,6 +10,7 @@ by the calendar, at 5,760 ticks a day, whatever share of the raw rows the series
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,12 +40,13 @@ def trailing_sums(
     block, tick = F.col("block"), F.col("first_tick")
     next_block = block + 1
     next_block_opens = tick_after(F.timestamp_seconds(next_block * range_s))
-    changes = F.stack(
-        F.lit(3),
-        *(F.lit("enters"), block, tick_after("at")),
-        *(F.lit("stays"), next_block, next_block_opens),
-        *(F.lit("leaves"), next_block, tick_after(plus_seconds("at", range_s))),
-    )
+    # A point enters the range in its own block, is still in it when the next one opens, and leaves it there.
+    roles = [
+        (F.lit("enters"), block, tick_after("at")),
+        (F.lit("stays"), next_block, next_block_opens),
+        (F.lit("leaves"), next_block, tick_after(plus_seconds("at", range_s))),
+    ]
+    changes = F.stack(F.lit(len(roles)), *chain(*roles))
     in_block = Window.partitionBy(*keys, "block")
     so_far = in_block.orderBy(tick)
     still_to_come = in_block.orderBy(tick.desc()).rangeBetween(Window.unboundedPreceding, -1)

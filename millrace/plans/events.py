@@ -13,8 +13,8 @@ from millrace.jobs.ingest import ingest_lines
 from millrace.jobs.publish import publish
 from millrace.operators.routing import accepted_events, hourly_outcomes, ledger, route, volume_by_class
 from millrace.operators.transform import catalogue_types, flatten, normalize, processed_events, transform
+from millrace.scratch import scratch_folder
 from millrace.sources.catalog import read_messages, read_spread, read_table, spread, table_path
-from millrace.sources.folders import scratch_folder
 from millrace.sources.warehouse import Warehouse
 
 

@@ -9,8 +9,8 @@ from millrace.functions.fields import is_blank
 from millrace.models import anomalies, arrivals, error_clusters, failure_risk, type_inference
 from millrace.models.holdout import holdout_start_s
 from millrace.operators.transform import normalize
+from millrace.scratch import scratch_folder, stored
 from millrace.sources.catalog import read_messages, read_table, read_tables
-from millrace.sources.folders import scratch_folder, stored
 
 HOLDOUT_DAYS = 2
 

@@ -1,16 +1,14 @@
-"""Folders on any file system that Spark can reach, and shared scratch space."""
+"""Files and folders on any file system that Spark can reach."""
 
 from __future__ import annotations
 
-import tempfile
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
-
-_open_temporary_folder: ContextVar[Location | None] = ContextVar("temporary_folder", default=None)
+from py4j.java_gateway import JavaClass
+from pyspark.sql import SparkSession
 
 
 class Location:
@@ -19,7 +17,7 @@ class Location:
     def __init__(self, spark: SparkSession, uri: str) -> None:
         self.spark = spark
         self.uri = uri.rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+        self._path = self._java("org.apache.hadoop.fs.Path")(self.uri)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -37,16 +35,17 @@ class Location:
         """The number of rows in each row group of the Parquet file here; none for a folder."""
         if not self._fs.isFile(self._path):
             return []
-        files = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        footer = files.readFooter(self._fs.getConf(), self._path)
+        footer = self._java("org.apache.parquet.hadoop.ParquetFileReader").readFooter(self._fs.getConf(), self._path)
         return [group.getRowCount() for group in footer.getBlocks().toArray()]
 
     def names(self, prefix: str) -> list[str]:
         """The sorted names in this folder that begin with ``prefix``; none if it does not exist."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
-        return sorted(name for name in names if name.startswith(prefix))
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        # As the text "{path,path}", a listing costs one call to the JVM instead of three for each entry.
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(re.findall(rf"/({re.escape(prefix)}[^/,]*)[,}}]", listing))
 
     def create(self) -> Location:
         """Make this folder unless it exists."""
@@ -62,61 +61,14 @@ class Location:
         """Set the modification time, by which a file stream orders its input."""
         self._fs.setTimes(self._path, epoch_ms, -1)
 
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``, which outlives any executor.
-
-    A local session without one gets a temporary folder. A cluster has to name one, since a
-    temporary folder would exist on a single machine only.
-    """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root is None:
-        if context.master != "local" and not context.master.startswith("local["):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-"))
-        root = context.getCheckpointDir()
-    return root
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> Location:
-    """A new, unused location in the shared checkpoint folder."""
-    return Location(spark, checkpoint_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
-
-
-@contextmanager
-def temporary_folder(spark: SparkSession) -> Iterator[Location]:
-    """A scratch folder that is made on entry and removed on exit.
-
-    It also receives whatever is ``stored`` meanwhile, so a job that runs inside one leaves no
-    intermediate results behind.
-    """
-    folder = scratch_folder(spark, "temporary").create()
-    token = _open_temporary_folder.set(folder)
-    try:
-        yield folder
-    finally:
-        _open_temporary_folder.reset(token)
-        folder._fs.delete(folder._path, True)
-
-
-def stored(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
-    """``rows`` computed once into a scratch table.
-
-    This cuts their lineage, survives the loss of executors, and gives later joins their true size.
-    """
-    spark = rows.sparkSession
-    parent = _open_temporary_folder.get() or Location(spark, checkpoint_root(spark))
-    folder = parent / f"{purpose}-{uuid.uuid4().hex}"
-    rows.write.parquet(folder.uri, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(folder.uri)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """``rows`` kept on the executors while several actions read them. Lost parts are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[Location]:
+        """A new folder inside this one, which is removed with its contents on exit."""
+        folder = (self / f"temporary-{uuid.uuid4().hex}").create()
+        try:
+            yield folder
+        finally:
+            self._fs.delete(folder._path, True)
+
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self.spark._jvm, class_name)

@@ -8,6 +8,7 @@ Spark's own streaming checkpoints.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -23,6 +24,12 @@ from millrace.sources.folders import Location
 _CHANGES, _DELETES, _FULL = "changes", "deletes", "full"
 
 
+def _checked(batch: str) -> str:
+    if not re.fullmatch(r"[\w.-]+", batch):
+        raise ValueError(f"a batch name may hold only letters, digits, '_', '.' and '-', unlike {batch!r}")
+    return batch
+
+
 class _ParquetTable:
     def __init__(self, folder: Location, schema: str | StructType) -> None:
         self.folder = folder
@@ -41,13 +48,9 @@ class _ParquetTable:
 class AppendTable(_ParquetTable):
     """A table that only grows. Any Parquet reader can read it, partitioned by ``batch``."""
 
-    def batches(self) -> list[str]:
-        """The names of the batches written so far."""
-        return [name.removeprefix("batch=") for name in self.folder.names("batch=")]
-
     def has(self, batch: str) -> bool:
         """Whether the named batch has been written."""
-        return (self.folder / f"batch={batch}").exists()
+        return (self.folder / f"batch={_checked(batch)}").exists()
 
     def read(self, batch: str | None = None) -> DataFrame:
         """The rows stored at this moment, or those of one batch."""
@@ -111,7 +114,7 @@ class KeyedTable(_ParquetTable):
 
     def has(self, batch: str | None) -> bool:
         """Whether the named batch has been written."""
-        return batch is not None and batch in self.batches()
+        return batch is not None and _checked(batch) in self.batches()
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows: all of them, or only those whose key occurs in ``keys``."""
@@ -143,7 +146,7 @@ class KeyedTable(_ParquetTable):
             self._stage(rows).rename(self.folder / _Version(versions[-1].number, _FULL, "compacted").folder_name)
 
     def superseded(self) -> list[str]:
-        """The folders that no read uses any more, which a retention job may remove in time."""
+        """The folders whose files no read needs any more. Their names still record the batches written."""
         current = self._current_versions()
         return [self._uri(version) for version in self._versions() if version < current[0]]
 

@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from millrace import schemas
-from millrace.sources.folders import Location, scratch_folder
+from millrace.scratch import scratch_folder
+from millrace.sources.folders import Location
 from millrace.sources.tables import AppendTable, KeyedTable
 
 

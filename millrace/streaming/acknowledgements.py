@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.clock import period_number, plus_seconds
 from millrace.operators.attempts import is_ok
+from millrace.scratch import cached
 from millrace.settings import DEFAULT_SETTINGS, Settings
-from millrace.sources.folders import cached
 from millrace.sources.tables import AppendTable, KeyedTable
 from millrace.sources.warehouse import Warehouse
 from millrace.streaming.batches import start_batches

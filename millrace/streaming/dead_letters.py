@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace import schemas
 from millrace.operators.dead_letters import live_entries
+from millrace.scratch import cached
 from millrace.settings import DEFAULT_SETTINGS, Settings
-from millrace.sources.folders import cached
 from millrace.sources.tables import KeyedTable
 from millrace.sources.warehouse import Warehouse
 from millrace.streaming.batches import start_batches

@@ -10,8 +10,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.scratch import temporary_folder
 from millrace.sources.catalog import SPLIT_BYTES, TABLE_SCHEMAS, read_table, table_path
-from millrace.sources.folders import Location, temporary_folder
+from millrace.sources.folders import Location
 from millrace.sources.log import append_to_log, files_per_batch, read_log
 from millrace.sources.warehouse import Warehouse
 

@@ -102,6 +102,24 @@ def test_an_unusual_backlog_is_flagged_even_below_the_fixed_threshold(spark):
     )
 
 
+def test_a_burst_of_errors_stands_out_from_the_occasional_one(spark):
+    def errors_so_far(worker, scrape):
+        return scrape // 30 + (min(max(scrape - 100, 0), 24) if worker == "bursting" else 0)
+
+    samples = [
+        ("events_errors_total", worker, "a", "b", "", at(15 * n), float(errors_so_far(worker, n)))
+        for worker in ("calm", "bursting")
+        for n in range(300)
+    ]
+    got = find_anomalies(frame(spark, samples, schemas.METRIC_SAMPLES))
+    assert got.select("worker", "missed_by_rule").collect() == [("bursting", True)]
+
+
+def test_each_watched_metric_has_anomalies_that_its_rule_misses(spark, large_dir):
+    missed = predictions.detect_metric_anomalies(spark, large_dir).where("missed_by_rule")
+    assert missed.select("metric").distinct().count() == 3
+
+
 def test_errors_cluster_by_cause_and_not_by_wording(spark):
     # These error texts are made up for the test.
     causes = [

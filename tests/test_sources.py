@@ -9,8 +9,8 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.scratch import checkpoint_root, stored, temporary_folder
 from millrace.sources.catalog import read_messages
-from millrace.sources.folders import checkpoint_root, stored, temporary_folder
 from millrace.sources.line_files import read_line_files
 from millrace.sources.tables import KeyedTable
 from tests.helpers import column, frame, records, stopped_before_writing
@@ -39,6 +39,11 @@ def test_a_missing_column_is_an_error_and_not_a_null(warehouse, pairs):
         warehouse.append_table("pairs", PAIRS).append(pairs(a=1).drop("value"))
 
 
+def test_a_batch_name_cannot_lead_out_of_its_table(warehouse, pairs):
+    with pytest.raises(ValueError, match="batch name"):
+        warehouse.append_table("pairs", PAIRS).append(pairs(a=1), "../../elsewhere")
+
+
 def test_a_keyed_table_shows_the_latest_row_of_each_key(warehouse, pairs):
     table = warehouse.keyed_table("pairs", PAIRS, ["key"])
     table.upsert(pairs(gone=0))
