@@ -22,5 +22,6 @@ def recover(
     """
     pending = stored(warehouse.outcomes.unseen(abandoned_deliveries(attempts, settings.retry), "msg_id"), "pending")
     recovered = stored(route(messages.join(pending, "msg_id"), settings, history=messages), "recovered")
-    write_unseen(recovered, warehouse)
+    if not recovered.isEmpty():
+        write_unseen(recovered, warehouse)
     return recovered

@@ -34,7 +34,7 @@ from millrace.operators.attempts import (
 from millrace.operators.metrics import finish_tick_start
 from millrace.operators.retries import final_failures
 from millrace.operators.samples import LABELS, trailing_quantiles
-from millrace.operators.spans import each_tick, hold_until_next, trailing_sums, with_run_start
+from millrace.operators.spans import hold_until_next, trailing_sums, with_run_start
 from millrace.settings import DEFAULT_RETRY, RetryPolicy
 
 _WORKER_AND_TYPE = ("worker", "event_type")
@@ -98,17 +98,19 @@ def backlog_alert_history(flows: DataFrame, rules: Sequence[AlertRule] = BACKLOG
     )
     spans = hold_until_next(backlog, ["alert"], F.max("tick").over(Window.partitionBy("alert")))
     runs = with_run_start(spans.withColumn("holds", condition_holds()), ["alert", "holds"])
-    state = (
-        F.when(~F.col("holds"), INACTIVE)
-        .when(F.col("tick") >= firing_tick("run_start"), FIRING)
-        .otherwise(PENDING)
-    )
+    first, last, fires_at = F.col("first_tick"), F.col("last_tick"), firing_tick("run_start")
+
+    def part(state: str, begins: Column, ends: Column) -> Column:
+        return F.struct(F.lit(state).alias("state"), begins.alias("begins"), ends.alias("ends"))
+
+    held = F.array(part(PENDING, first, F.least(last, fires_at - 1)), part(FIRING, F.greatest(first, fires_at), last))
     return (
-        each_tick(runs)
-        .groupBy("alert", "severity", "run_start", state.alias("state"))
+        runs.select("*", F.inline(F.when(F.col("holds"), held).otherwise(F.array(part(INACTIVE, first, last)))))
+        .where("begins <= ends")
+        .groupBy("alert", "severity", "run_start", "state")
         .agg(
-            tick_time(F.min("tick")).alias("first_tick"),
-            tick_time(F.max("tick")).alias("last_tick"),
+            tick_time(F.min("begins")).alias("first_tick"),
+            tick_time(F.max("ends")).alias("last_tick"),
             F.max("alert_value").alias("peak_backlog"),
         )
         .select("alert", "first_tick", "last_tick", "severity", "state", "peak_backlog")

@@ -16,7 +16,7 @@ MAX_BROADCAST_KEYS = 10_000
 Combine = Callable[[Column | str], Column]
 
 _SIGHTINGS_OF_A_HOT_KEY = 64
-_SALTS_PER_CORE = 4
+_SALTS_PER_PARTITION = 4
 _BUCKETS_PER_E_FOLD = 256
 
 
@@ -86,7 +86,7 @@ def with_group_totals(
     Groups are salted by ``row_id``, so neither the aggregate nor the join that brings the totals
     back has a hot key.
     """
-    salts = _SALTS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(salts)))
     group = Window.partitionBy("_group")
     parts = (

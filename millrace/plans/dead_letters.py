@@ -100,5 +100,5 @@ def replay_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each pattern of error, whether replaying its entries has helped or only sent them round again."""
+    """For each pattern of error, whether replaying its entries has helped or only brought them back."""
     return queue.judge_replays(*read_tables(spark, data_dir, *_QUEUE, "delivery_attempts"))

@@ -9,7 +9,7 @@ import re
 from importlib.resources import files
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The statement in ``<name>.sql``, with those that it builds on filled in as subqueries."""
     text = files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{reference_sql(match[1])})", text)
+    return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{expected_sql(match[1])})", text)

@@ -33,15 +33,15 @@ SOURCE_TIMES = (
     *("2025-03-01T00:00:00.1234567", " 2025-03-01T00:00:00", "0001-01-02T00:00:00", "2024-02-29 00:00:60"),
 )
 BROKEN_JSON = (
-    *("", " ", "\t\r\n", " ", "oops", "null", "12", '"text"', '"open', "[1]", '[{"a":1}]', "{"),
+    *("", " ", "\t\r\n", "\u00a0", "oops", "null", "12", '"text"', '"open', "[1]", '[{"a":1}]', "{"),
     *("{}{}", '{"a":1},{"b":2}', '{"a":1}]', "{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', "{1:2}"),
-    *('{"a":"\t"}', '{"a":"\\x"}', '{"a":1} x', '﻿{"a":1}', '{"a":.5}', '{"a":1/**/}'),
+    *('{"a":"\t"}', '{"a":"\\x"}', '{"a":1} x', '\ufeff{"a":1}', '{"a":.5}', '{"a":1/**/}'),
 )
 ODD_JSON = (
     *("{}", ' {"a" : null}\n', '{"type":"a","type":null,"id":7}', '{"":"","type":"PING"}'),
     '{"eventType":null,"event_type":7,"type":"x","data":{"z": [1.50, 1E+2, -0], "a": "\\u00e9\\/"}}',
     '{"type":"first","id":"7:","type":":second","body":{"k":"\\ud83d\\ude00 \\\\uD83D"},"ok":true}',
-    '{"data":"only data","😀":"1","￿":"2","timestamp":"1"}',
+    '{"data":"only data","😀":"1","\uffff":"2","timestamp":"1"}',
 )
 AMOUNTS = ("1.005", "-2.675", "10", "1e2", "0.004", "12.5E-1", "999999999999.99999", "1e12", "1e-999999", '"3"', "null")
 
@@ -75,7 +75,7 @@ def _content(rng):
         rng.choice(("eventId", "event_id", "id")): rng.choice((f"e{rng.randrange(150)}", "", None)),
         rng.choice(("created_at", "timestamp", "ts")): rng.choice(SOURCE_TIMES),
     }
-    extra = rng.choice(("zone", "Type", "😀", "￿", "", "type", "id", "payload"))
+    extra = rng.choice(("zone", "Type", "😀", "\uffff", "", "type", "id", "payload"))
     return {extra: rng.choice(("x", "", None))} | fields
 
 

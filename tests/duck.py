@@ -1,4 +1,4 @@
-"""Run the reference SQL in DuckDB."""
+"""Run the SQL statements of the queries in DuckDB."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from importlib.resources import files
 import duckdb
 
 from millrace.plans import QUERIES
-from millrace.plans.sql import reference_sql
+from millrace.plans.sql import expected_sql
 from millrace.sources.catalog import TABLE_SCHEMAS, table_path
 
 QUERIES_WITH_SQL = [name for name in QUERIES if files("millrace.plans.sql").joinpath(f"{name}.sql").is_file()]
@@ -17,5 +17,5 @@ def sql_rows(name, data_dir):
     with duckdb.connect() as database:
         for table in TABLE_SCHEMAS:
             database.read_parquet(table_path(data_dir, table)).create_view(table)
-        result = database.sql(reference_sql(name))
+        result = database.sql(expected_sql(name))
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
