@@ -8,7 +8,6 @@ from millrace import schemas
 from millrace.functions.fingerprint import content_key
 from millrace.jobs.outputs import transform_for_output, write_unseen
 from millrace.operators.dedup import find_duplicates, with_duplicates
-from millrace.operators.routing import overrule_duplicates
 from millrace.scratch import stored, temporary_folder
 from millrace.settings import DEFAULT_SETTINGS, Settings
 from millrace.sources.catalog import spread
@@ -29,5 +28,5 @@ def backfill(
         keyed = spread(messages, input_path, "msg_id").withColumn("content", content_key())
         events = stored(transform_for_output(keyed, settings.rules), "events")
         duplicates = stored(find_duplicates(events, [settings.dedup_ttl_s], content="content"), "duplicates")
-        write_unseen(overrule_duplicates(with_duplicates(events, duplicates, settings.dedup_ttl_s)), warehouse)
+        write_unseen(with_duplicates(events, duplicates, settings.dedup_ttl_s), warehouse)
     return warehouse.outcomes.read()

@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.binding import once
 from millrace.functions.clock import HOUR_S, parse_source_time, seconds_between, utc_day
 from millrace.functions.fields import has_alias_conflict, is_blank, standard_field
-from millrace.operators.graph import connected_components, relabel
 from millrace.operators.routing import count_outcomes
-from millrace.operators.skew import with_group_totals, with_preceding
-from millrace.operators.transform import SUCCESS, normalize
+from millrace.operators.skew import with_preceding
+from millrace.operators.transform import SUCCESS
 from millrace.schemas import LOG_ORDER
 from millrace.scratch import stored
 from millrace.settings import DEFAULT_RULES, EventRules
@@ -89,42 +85,3 @@ def lateness_by_source(messages: DataFrame, rules: EventRules = DEFAULT_RULES) -
         F.max(lag_s).alias("max_lag_s"),
         F.count_if(F.col("sent_at") < F.col("newest_before")).alias("out_of_order"),
     )
-
-
-def group_resends(messages: DataFrame, rules: EventRules = DEFAULT_RULES) -> DataFrame:
-    """Group the messages that chains of equal event ids or equal normalized contents connect.
-
-    The graph's nodes are ids and contents, not messages, so a million copies make one edge. Only
-    contents that were sent under several ids can join anything, and only those are iterated on.
-    """
-
-    def node(kind: str, *columns: str) -> Column:
-        is_complete = reduce(and_, (F.col(name) != "" for name in columns))
-        return F.when(is_complete, F.unhex(F.sha2(F.to_json(F.array(F.lit(kind), *columns)), 256)))
-
-    linked = normalize(messages, rules).select(
-        *LOG_ORDER,
-        node("id", "event_id").alias("id_node"),
-        node("content", "source", "event_type", "data", "source_timestamp").alias("content_node"),
-    )
-    linked = stored(linked, "resends")
-    least_id = F.min("id_node")
-    anchors = (
-        linked.where(F.isnotnull("content_node"))
-        .groupBy("content_node")
-        .agg(least_id.alias("anchor"), ((least_id != F.max("id_node")) | F.bool_or(F.isnull("id_node"))).alias("links"))
-        .where("links AND anchor IS NOT NULL")
-        .drop("links")
-    )
-    anchors = stored(anchors, "anchors")
-    bridges = linked.join(anchors, "content_node").select("id_node", "anchor").dropna()
-    components = connected_components(bridges.toDF("a", "b"))
-
-    groups = linked.select(
-        *LOG_ORDER, F.coalesce("id_node", "content_node", node("message", "msg_id")).alias("group")
-    )
-    groups = relabel(relabel(groups, "group", anchors), "group", components)
-    totals = {"first": (F.min, F.struct(*LOG_ORDER)), "group_size": (F.sum, F.lit(1))}
-    return with_group_totals(groups, "group", "msg_id", totals).select(
-        "msg_id", F.col("first.msg_id").alias("first_msg_id"), "group_size"
-    )

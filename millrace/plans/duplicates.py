@@ -9,7 +9,7 @@ from millrace.jobs.monitoring import sketch_event_ids
 from millrace.operators import sketches
 from millrace.operators.claims import with_fingerprint
 from millrace.operators.dedup import compare_time_limits, flag_duplicates, hourly_store_size
-from millrace.operators.producers import group_resends
+from millrace.operators.resends import group_resends
 from millrace.operators.routing import accepted_events, repeated_event_ids
 from millrace.sources.catalog import read_messages, read_table
 from millrace.sources.warehouse import Warehouse
