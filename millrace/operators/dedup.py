@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from millrace.functions.clock import HOUR_S, MICROS, period_number, plus_seconds
 from millrace.functions.fingerprint import content_key
 from millrace.operators.floods import flood_duplicates
-from millrace.operators.skew import hot_keys
+from millrace.operators.skew import hot_keys, lookup_table
 from millrace.scratch import stored
 from millrace.settings import DEDUP_TTL_S
 
@@ -75,7 +75,7 @@ def _flooded_duplicates(
     if held is None:
         return flood_duplicates(flooded)
     claims = held.join(floods, "content", "left_semi").withColumnRenamed("held_us", "expires_us")
-    flooded = flooded.join(stored(claims, "held-floods"), "content", "left")
+    flooded = flooded.join(lookup_table(claims, "held-floods"), "content", "left")
     is_held = (F.col("at_us") < F.col("expires_us")).eqNullSafe(True)
     free = flooded.where(~is_held).drop("expires_us")
     return flood_duplicates(free).unionByName(flooded.where(is_held), allowMissingColumns=True)

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.clock import floor_div
-from millrace.scratch import stored
+from millrace.operators.skew import lookup_table
 
 # Tasks carry this module's functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -109,7 +109,7 @@ def flood_duplicates(copies: DataFrame) -> DataFrame:
     at, ttl = F.col("at_us"), F.col("ttl_us")
     period = floor_div(at, ttl)
     claims = (
-        copies.join(stored(_claim_starts(copies), "claim-starts"), [*_CONTENT, "at_us"])
+        copies.join(lookup_table(_claim_starts(copies), "claim-starts"), [*_CONTENT, "at_us"])
         .groupBy(*_CONTENT, "at_us")
         .agg(F.expr("min(struct(seq, msg_id)).msg_id AS kept_msg_id"))
         .withColumns({"expires_us": at + ttl, "period": F.explode(F.array(period, period + 1))})
@@ -117,7 +117,7 @@ def flood_duplicates(copies: DataFrame) -> DataFrame:
     )
     return (
         copies.withColumn("period", period)
-        .join(stored(claims, "flood-claims"), [*_CONTENT, "period"])
+        .join(lookup_table(claims, "flood-claims"), [*_CONTENT, "period"])
         .where("expires_us - at_us BETWEEN 1 AND ttl_us AND msg_id <> kept_msg_id")
         .drop("period")
     )

@@ -26,13 +26,13 @@ def find_roots(links: DataFrame) -> DataFrame:
     paths = stored(paths, "paths")
     while not paths.where("climbing").isEmpty():
         onward = paths.toDF("root", "next_root", "next_depth", "next_climbing")
-        extended = paths.join(onward, "root", "left").select(
+        extended = paths.where("climbing").join(onward, "root", "left").select(
             "node",
             F.coalesce("next_root", "root").alias("root"),
             (F.col("depth") + F.coalesce("next_depth", F.lit(0))).alias("depth"),
             F.coalesce("next_climbing", F.lit(False)).alias("climbing"),
         )
-        paths = stored(extended, "paths")
+        paths = stored(extended.unionByName(paths.where("NOT climbing")), "paths")
     return paths.drop("climbing")
 
 

@@ -1,8 +1,7 @@
 """Reconcile the message log with the workers' log: what is finished, what is owed, what is odd.
 
 Attempts are always reduced to one row per message before they meet the messages, so that join has
-no hot key, however often one message was tried. Facts about whole streams are stored before they are
-joined back: Spark then broadcasts them if they prove small, and otherwise splits a hot stream.
+no hot key, however often one message was tried.
 """
 
 from __future__ import annotations
@@ -21,10 +20,9 @@ from millrace.operators.attempts import (
     is_permanent_failure,
 )
 from millrace.operators.retries import backoff_s
-from millrace.operators.skew import exact_percentiles, first_rows
+from millrace.operators.skew import exact_percentiles, first_rows, lookup_table
 from millrace.operators.transform import normalize
 from millrace.schemas import ATTEMPT_ORDER, LOG_ORDER
-from millrace.scratch import stored
 from millrace.settings import DEFAULT_RETRY, DEFAULT_RULES, EventRules, RetryPolicy
 
 ATTEMPT_COUNTS = ["attempts", "ok_attempts", "failed_attempts"]
@@ -137,7 +135,7 @@ def audit_deliveries(
     }
     finding = F.explode(F.array(*(F.when(holds, name) for name, holds in findings.items())))
     return (
-        messages.join(stored(furthest, "furthest-taken"), "stream_name", "left")
+        messages.join(lookup_table(furthest, "furthest-taken"), "stream_name", "left")
         .select("msg_id", (position < F.col("furthest_taken")).eqNullSafe(True).alias("is_overtaken"))
         .join(delivery_history(attempts, policy), "msg_id", "full")
         .fillna(0, ATTEMPT_COUNTS)
@@ -157,7 +155,7 @@ def mark_archivable(
         .agg(F.min(position).alias("first_unfinished"), F.count("*").alias("unfinished_in_stream"))
     )
     return (
-        messages.join(stored(blockers, "first-unfinished"), "stream_name", "left")
+        messages.join(lookup_table(blockers, "first-unfinished"), "stream_name", "left")
         .withColumn("is_archivable", F.isnull("first_unfinished") | (position < F.col("first_unfinished")))
         .fillna(0, ["unfinished_in_stream"])
         .drop("first_unfinished")

@@ -45,8 +45,8 @@ def _group_names(linked: DataFrame) -> DataFrame:
         .drop("connects")
     )
     anchors = stored(anchors, "anchors")
-    bridges = linked.join(anchors, "content_node").select("id_node", "anchor").dropna()
-    ids = connected_components(bridges.toDF("a", "b"))
+    bridges = linked.select("content_node", "id_node").dropna().distinct().join(anchors, "content_node")
+    ids = connected_components(bridges.select("id_node", "anchor").toDF("a", "b"))
     return stored(ids.union(relabel(anchors, "anchor", ids)), "group-names")
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from millrace.functions.clock import floor_div
 from millrace.scratch import stored
 
-MAX_BROADCAST_KEYS = 10_000
+MAX_COLLECTED_KEYS = 10_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 # An aggregate that can be applied to its own results again: max, min or sum.
 Combine = Callable[[Column | str], Column]
@@ -20,6 +21,16 @@ _SALTS_PER_PARTITION = 4
 _BUCKETS_PER_E_FOLD = 256
 
 
+def lookup_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Narrow ``rows`` stored for a join whose other side has hot keys.
+
+    They are counted, and marked for broadcast if they are few, so that the hot side is not shuffled at
+    all. Beyond that the join shuffles, and adaptive execution splits its hot partitions.
+    """
+    rows = stored(rows, purpose)
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
 def hot_keys(
     rows: DataFrame, key: str, row_id: str, min_rows: int, *summaries: Column
 ) -> DataFrame | None:
@@ -35,12 +46,12 @@ def hot_keys(
         .agg((F.count("*") / fraction).alias("estimated_rows"), *summaries)
         .where(F.col("estimated_rows") >= min_rows)
     )
-    seen = hot.limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    seen = hot.limit(MAX_COLLECTED_KEYS + 1).toArrow()
     if seen.num_rows == 0:
         return None
-    if seen.num_rows <= MAX_BROADCAST_KEYS:
+    if seen.num_rows <= MAX_COLLECTED_KEYS:
         return F.broadcast(rows.sparkSession.createDataFrame(seen))
-    return stored(hot, "hot-keys")
+    return lookup_table(hot, "hot-keys")
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,9 +39,20 @@ RETRY_STATES = (
 )
 
 
-def _finished_once(attempts: DataFrame, max_lateness: str | None) -> DataFrame:
-    """The attempts that have finished, each only the first time that it is shipped."""
-    finished = attempts.where(F.isnotnull("finished_at"))
+def _finished_once(attempts: DataFrame, max_lateness: str | None, *columns: Column | str) -> DataFrame:
+    """``columns`` of the attempts that have finished, each only the first time that it is shipped.
+
+    On a stream, ``dropDuplicates`` shuffles every row and so would send a flood of copies to one task.
+    Each task therefore thins out its own rows first.
+    """
+
+    def thin_out(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            _, firsts = np.unique(chunk["attempt_id"].to_numpy(), return_index=True)
+            yield chunk.take(firsts)
+
+    finished = attempts.where(F.isnotnull("finished_at")).select("attempt_id", "finished_at", *columns)
+    finished = finished.mapInArrow(thin_out, finished.schema)
     if max_lateness is not None:
         finished = finished.withWatermark("finished_at", max_lateness)
     return finished.dropDuplicates(["attempt_id", "finished_at"])
@@ -69,7 +84,7 @@ def start_tick_totals(
     """
     latency_s = F.when(is_timed_success(), F.col("latency_s"))
     totals = (
-        _finished_once(attempts.where(is_concluded()), max_lateness)
+        _finished_once(attempts.where(is_concluded()), max_lateness, "worker", "status", "latency_s")
         .groupBy("worker", F.window("finished_at", f"{TICK_S} seconds"))
         .agg(
             F.count_if(is_ok()).alias("ok_attempts"),
@@ -96,8 +111,8 @@ def start_error_rates(
     """Keep the trailing error rates current. ``max_lateness`` is as for the tick totals."""
     trailing = F.window("finished_at", f"{RATE_RANGE_S} seconds", f"{TICK_S} seconds")
     rates = (
-        _finished_once(attempts.where(is_failure()), max_lateness)
-        .groupBy("stream_name", error_type(settings.retry), trailing)
+        _finished_once(attempts.where(is_failure()), max_lateness, "stream_name", error_type(settings.retry))
+        .groupBy("stream_name", "error_type", trailing)
         .agg(F.count("*").alias("errors"))
         .withColumns({"tick": F.col("window.end"), "errors_per_s": F.col("errors") / RATE_RANGE_S})
     )

@@ -15,14 +15,21 @@ from millrace.operators.spans import each_tick, trailing_sums
 from tests.helpers import START, at, column, frame, records
 
 
-@pytest.mark.parametrize("broadcast_limit", [1, skew.MAX_BROADCAST_KEYS])
-def test_hot_keys_are_found_from_a_sample(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", broadcast_limit)
+@pytest.mark.parametrize("collect_limit", [1, skew.MAX_COLLECTED_KEYS])
+def test_hot_keys_are_found_from_a_sample(spark, monkeypatch, collect_limit):
+    monkeypatch.setattr(skew, "MAX_COLLECTED_KEYS", collect_limit)
     rows = spark.range(90_000).selectExpr("id", "if(id < 60000, id % 2, id) AS key")
     assert sorted(column(skew.hot_keys(rows, "key", "id", 10_000), "key")) == [0, 1]
     assert skew.hot_keys(rows, "key", "id", 80_000) is None
 
 
+@pytest.mark.parametrize(("rows", "is_broadcast"), [(10, True), (11, False)])
+def test_a_lookup_table_is_broadcast_only_up_to_its_limit(spark, monkeypatch, capsys, rows, is_broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 10)
+    skew.lookup_table(spark.range(rows), "numbers").explain(extended=True)
+    assert ("strategy=broadcast" in capsys.readouterr().out) == is_broadcast
+
+
 def test_running_totals_cross_block_borders(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
