@@ -28,7 +28,7 @@ def trim(
     """Archive each stream up to its first unfinished message, and return the counts per stream.
 
     The trimmed log is written after the archive, so a stop in between loses nothing, and after a
-    rerun each message is in exactly one of the two. The input is left as it is.
+    rerun each message is in exactly one of the two. ``messages`` is the whole log, and is left as it is.
     """
     archive, is_archivable = archive_table(warehouse), F.col("is_archivable")
     marked = mark_archivable(messages, attempts, policy)

@@ -12,14 +12,15 @@ def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the plain or compressed text files at ``path``, readable or not.
 
     ``line_id`` numbers a file's lines from 1, and does not depend on how Spark splits the file, so
-    loading it again gives the same ids. ``received_at`` is the file's modification time.
+    loading it again gives the same ids. ``received_at`` is the time of loading: with the file's own
+    date, its lines could land in a day that has already been processed.
     """
     lines = (
         spark.read.schema("value string")
         .text(path)
         .select(
             F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_modification_time").alias("received_at"),
+            F.current_timestamp().alias("received_at"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line_text"),

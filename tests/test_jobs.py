@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from datetime import date
 
 import pytest
@@ -109,6 +110,16 @@ def test_ingest_quarantines_bad_lines_and_loads_each_file_once(warehouse, tmp_pa
     ]
 
 
+def test_an_old_file_loaded_late_is_still_picked_up_by_a_daily_run(warehouse, messages, tmp_path):
+    process_new_days(messages, warehouse)
+    old_file = tmp_path / "old.jsonl"
+    old_file.write_text('{"type": "late"}\n')
+    os.utime(old_file, (at(0).timestamp(),) * 2)
+    ingest_files(str(old_file), warehouse)
+    process_new_days(warehouse.messages.read(), warehouse)
+    assert "late" in column(warehouse.processed.read(), "event_type")
+
+
 def test_publishing_appends_after_the_messages_already_there(spark, warehouse, messages):
     warehouse.messages.append(messages)
     rows = frame(spark, [(1, "a", at(0), 2)] * 3, "event_id bigint, event_type string, ts timestamp, n bigint")
