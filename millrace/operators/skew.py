@@ -12,23 +12,48 @@ from millrace.scratch import stored
 
 MAX_COLLECTED_KEYS = 10_000
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 # An aggregate that can be applied to its own results again: max, min or sum.
 Combine = Callable[[Column | str], Column]
 
+_BYTES_PER_CELL = 16
 _SIGHTINGS_OF_A_HOT_KEY = 64
 _SALTS_PER_PARTITION = 4
 _BUCKETS_PER_E_FOLD = 256
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows``, of fixed-width and text columns, are measured to be few and short enough to broadcast."""
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    width = sum(texts, F.lit(_BYTES_PER_CELL * len(rows.columns)).cast("bigint"))
+    count, size = rows.agg(F.count("*"), F.sum(width)).first()
+    return count <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES
+
+
 def lookup_table(rows: DataFrame, purpose: str) -> DataFrame:
-    """Narrow ``rows`` stored for a join whose other side has hot keys.
+    """Narrow ``rows`` stored for a join, and marked for broadcast if they are measured to be small."""
+    rows = stored(rows, purpose)
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def _salt(rows: DataFrame, row_id: Column | str) -> Column:
+    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.pmod(F.xxhash64(row_id), F.lit(salts))
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Column | str) -> DataFrame:
+    """Left-join a narrow ``table`` to ``rows``, of which one key may hold any share.
 
-    They are counted, and marked for broadcast if they are few, so that the hot side is not shuffled at
-    all. Beyond that the join shuffles, and adaptive execution splits its hot partitions.
+    A table that is measured to be small is broadcast. Otherwise the rows are salted by ``row_id``, and
+    each entry is copied to those salts that its key occurs with, so only hot entries multiply.
     """
-    rows = stored(rows, purpose)
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+    table = stored(table, "lookup")
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), "left")
+    salted = rows.withColumn("_salt", _salt(rows, row_id))
+    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
 def hot_keys(
@@ -97,8 +122,7 @@ def with_group_totals(
     Groups are salted by ``row_id``, so neither the aggregate nor the join that brings the totals
     back has a hot key.
     """
-    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(salts)))
+    salted = rows.withColumn("_salt", _salt(rows, row_id))
     group = Window.partitionBy("_group")
     parts = (
         salted.groupBy(F.col(key).alias("_group"), F.col("_salt").alias("_part"))
