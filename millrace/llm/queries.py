@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import language, minhash, pieces, simhash, substrings
+from millrace.llm import (
+    decontamination,
+    language,
+    licenses,
+    main_text,
+    minhash,
+    pieces,
+    simhash,
+    substrings,
+    suffix_tree,
+    toxicity,
+)
 from millrace.llm.documents import in_fold, text_or_empty
 from millrace.llm.neighbours import with_next
 from millrace.sources.catalog import table_path
@@ -66,3 +77,41 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a suffix tree and under word counts, both learned from six sevenths."""
+    docs = _documents(spark, data_dir).withColumn("held_out", in_fold(7, 2))
+    model = suffix_tree.fit_word_model(docs.where("NOT held_out"))
+    scored = suffix_tree.score_texts(docs, model).withColumn("train_tokens", F.lit(model.tokens).cast("bigint"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a model that has not seen the labels of the third that is held out."""
+    docs = _documents(spark, data_dir)
+    model = toxicity.fit_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~in_fold(3, 1)))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", in_fold(3, 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    classifier = main_text.fit_block_classifier(main_text.standard_examples(spark))
+    articles = main_text.extract_main_text(read_corpus_table(spark, data_dir, "pages"), classifier)
+    return articles.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document gives away a benchmark item, and which one most."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    flagged = decontamination.flag_contaminated(_documents(spark, data_dir), benchmark)
+    return flagged.select("doc_id", "contaminated", "leaked_items", "item_id", "overlap")
+
+
+def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that each document states most clearly, if any, and all that it states."""
+    stated = F.array_join(F.array_sort(F.array_distinct("findings.license")), ",")
+    scanned = licenses.scan_licenses(_documents(spark, data_dir))
+    return scanned.select("doc_id", "license", "family", "coverage", stated.alias("all_licenses"))
