@@ -6,7 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import accumulate
+from itertools import accumulate, compress
 
 FEATURES = (
     "words",
@@ -32,7 +32,7 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _NOT_PROSE = set(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
-_CLOSED_BY_THEIR_LIKE = {"a": "a", "li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
+_IMPLIED_ENDS = {"a": "a", "li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
 
 # Elements, roles and words in class names or ids that mark what surrounds an article.
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
@@ -50,7 +50,10 @@ _IN_NAMED_CONTENT, _IN_ARTICLE = 1, 2
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-_WRAPPER_SHARE = 0.5
+# Python refuses to read thousands of digits, and eight already lie beyond every character.
+_OVERLONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
+_WRAPPER_SHARE = 0.9
 _DECLARED_SHARE = 0.2
 _DENSEST_SHARE = 0.6
 
@@ -95,7 +98,8 @@ class _Flattener(HTMLParser):
     def _end_block(self) -> None:
         if self._owner:
             words = "".join(self._pieces).split()
-            self.blocks.append(_Block(" ".join(words), len(words), min(self._linked_words / len(words), 1), self._owner))
+            link_density = min(self._linked_words / len(words), 1)
+            self.blocks.append(_Block(" ".join(words), len(words), link_density, self._owner))
         self._pieces, self._linked_words, self._owner = [], 0, None
 
     def _read_attributes(self, element: _Element, attributes: dict[str, str | None]) -> None:
@@ -117,7 +121,7 @@ class _Flattener(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS and self._open[-1].nearest_block == "p":
             self.handle_endtag("p")
-        for like in _CLOSED_BY_THEIR_LIKE.get(tag, "").split():
+        for like in _IMPLIED_ENDS.get(tag, "").split():
             if like in (self._open[-1].tag, self._open[-1].nearest_block):
                 self.handle_endtag(like)
         if tag == "hr":
@@ -179,25 +183,38 @@ class _Flattener(HTMLParser):
 
 
 def _furniture_flags(page: _Flattener, plain_words: list[float]) -> list[bool]:
-    """Whether each block lies in furniture. An element around the title and most of the text is a mere wrapper."""
-    words_before = [0, *accumulate(plain_words)]
-    titles_before = [0, *accumulate(block.element.titular for block in page.blocks)]
-
-    def is_furniture(element: _Element) -> bool:
-        first, end = element.first_block, element.end_block
-        holds_title = titles_before[end] > titles_before[first] and not element.titular
-        return not (holds_title and words_before[end] - words_before[first] > _WRAPPER_SHARE * words_before[-1])
-
-    numbers = (block.element.furniture for block in page.blocks)
-    return [number is not None and is_furniture(page.containers[number]) for number in numbers]
-
-
-def _declared_content(page: _Flattener, prose_words: list[float]) -> list[int]:
+    """Whether each block lies in furniture.
+
+    A form, or an element named like ``has-sidebar``, may merely wrap the article. It is taken to if it holds
+    the title, or declared content and nearly the whole page, and has more words than lie outside all furniture.
+    """
+    own_words, titled, with_content = Counter(), set(), set()
+    for block, words in zip(page.blocks, plain_words):
+        own_words[block.element.furniture] += words
+        if block.element.titular:
+            titled.add(block.element.furniture)
+        if block.element.content:
+            with_content.add(block.element.furniture)
+    before = [0, *accumulate(plain_words)]
+
+    def is_wrapper(number: int) -> bool:
+        element = page.containers[number]
+        is_all = before[element.end_block] - before[element.first_block] >= _WRAPPER_SHARE * before[-1]
+        holds_article = not element.titular and (number in titled or number in with_content and is_all)
+        may_wrap = element.tag == "form" or element.tag not in _FURNITURE_TAGS
+        return may_wrap and holds_article and own_words[number] > own_words[None]
+
+    furniture = {number for number in own_words if number is not None and not is_wrapper(number)}
+    return [block.element.furniture in furniture for block in page.blocks]
+
+
+def _declared_content(page: _Flattener, furniture: list[bool], prose_words: list[float]) -> list[int]:
     """1 inside what the page declares as its content, -1 outside, and 0 if it declares nothing credible."""
+    elements = [block.element for block in page.blocks]
     for level in (_IN_ARTICLE, _IN_NAMED_CONTENT):
-        inside = [block.element.content >= level for block in page.blocks]
-        titled = any(flag and block.element.titular and block.element.heading for block, flag in zip(page.blocks, inside))
-        if titled or sum(words for words, flag in zip(prose_words, inside) if flag) > _DECLARED_SHARE * sum(prose_words):
+        inside = [element.content >= level and not flag for element, flag in zip(elements, furniture)]
+        has_title = any(element.titular and element.heading for element in compress(elements, inside))
+        if has_title or sum(compress(prose_words, inside)) > _DECLARED_SHARE * sum(prose_words):
             return [1 if flag else -1 for flag in inside]
     return [0] * len(page.blocks)
 
@@ -205,7 +222,7 @@ def _declared_content(page: _Flattener, prose_words: list[float]) -> list[int]:
 def _densest_element(page: _Flattener, prose_words: list[float]) -> range:
     """The blocks of the smallest container of several blocks that holds most of the prose."""
     before = [0, *accumulate(prose_words)]
-    spans = (range(element.first_block, element.end_block) for element in page.containers if element.tag not in _PARAGRAPHS)
+    spans = (range(each.first_block, each.end_block) for each in page.containers if each.tag not in _PARAGRAPHS)
     dense = (s for s in spans if len(s) > 1 and before[s.stop] - before[s.start] >= _DENSEST_SHARE * before[-1])
     return min(dense, key=len, default=range(len(page.blocks)))
 
@@ -213,12 +230,12 @@ def _densest_element(page: _Flattener, prose_words: list[float]) -> range:
 def text_blocks(html: str) -> list[tuple]:
     """``(text, *FEATURES)`` for each visible block in page order, with references decoded and spaces collapsed."""
     page = _Flattener()
-    page.feed(html)
+    page.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
     page.close()
     plain_words = [block.words * (1 - block.link_density) for block in page.blocks]
     furniture = _furniture_flags(page, plain_words)
     prose_words = [0 if flag else words for words, flag in zip(plain_words, furniture)]
-    declared, densest = _declared_content(page, prose_words), _densest_element(page, prose_words)
+    declared, densest = _declared_content(page, furniture, prose_words), _densest_element(page, prose_words)
     shapes = [(0, 0), *((block.words, block.link_density) for block in page.blocks), (0, 0)]
     contexts = ((b.element.heading, furniture[i], declared[i], i in densest) for i, b in enumerate(page.blocks))
     return [

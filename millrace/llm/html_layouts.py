@@ -5,6 +5,7 @@ Blocks are classified by their shape alone, so the filler word can carry the lab
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import product
 from random import Random
 
@@ -17,9 +18,12 @@ _LAYOUTS = (
     "<header>{line}<nav>{menu}</nav></header>{notice}<article>{story}</article><aside>{teasers}</aside>"
     "<footer>{notice}{menu}</footer>",
     "<nav>{menu}</nav><main>{line}<article>{story}</article><section>{remarks}</section></main>{notice}",
-    "<nav>{menu}</nav><article>{story}<div class=ad>{notice}</div>{passage}<aside>{remarks}</aside>{passage}{menu}"
+    "<nav>{menu}</nav><article>{story}<div class=ad>{notice}</div>{passage}<aside>{remarks}</aside>{passage}{links}"
     "<section class=comments>{remarks}<form>{line}</form></section><footer>{line}</footer></article>",
     "<div>{menu}</div>{notice}<article>{brief}</article><div>{remarks}</div><footer>{notice}</footer>",
+    "<article>{story}</article>",
+    "<nav>{menu}</nav><main>{brief}</main>",
+    "<article><header>{title}</header><div>{passage}{passage}</div>{ending}<footer>{line}</footer></article>",
     # Class names.
     "<div id=header>{line}{menu}</div><div class=cookie-notice>{notice}</div><div class=post>{story}</div>"
     "<div id=comments>{remarks}</div><div class=sidebar>{teasers}</div>{notice}",
@@ -28,6 +32,7 @@ _LAYOUTS = (
     "<div>{line}{menu}</div>{notice}<div>{story}{passage}</div><div>{teasers}</div><div>{menu}{notice}</div>",
     "<table><tr><td>{menu}<td>{story}{passage}<td>{teasers}</table>{line}",
     "{menu}{story}{passage}{menu}{line}",
+    "{menu}<div>{story}{passage}</div>",
 )
 
 
@@ -45,20 +50,23 @@ def _parts(random: Random) -> dict[str, str]:
             f"<p>{words(_MAIN, 2, 40)} {link(_MAIN, 1, 8)}</p>",
             f"<h2>{words(_MAIN, 1, 8)}</h2><p>{words(_MAIN, 20, 90)}</p>",
             f"<ul><li>{words(_MAIN, 1, 9)}<li>{words(_MAIN, 1, 4)} {link(_MAIN, 1, 4)}</ul>",
+            f"<p>{words(_MAIN, 9, 80)}</p><p>{link(_MAIN, 2, 12)}</p><p>{words(_MAIN, 9, 80)}</p>",
         ]
-        return random.choices(kinds, [5, 3, 2, 1, 1])[0]
+        return random.choices(kinds, [10, 6, 4, 2, 2, 1])[0]
 
-    def several(make, low: int, high: int) -> str:
+    def several(make: Callable[[], str], low: int, high: int) -> str:
         return "".join(make() for _ in range(random.randint(low, high)))
 
-    title = f"<h1>{words(_MAIN, 1, 12)}</h1>"
+    title = f"<h1>{random.choice([words, words, words, link])(_MAIN, 1, 12)}</h1>"
+    links = f"<ul>{several(lambda: '<li>' + link(_OTHER, 1, 8), 2, 5)}</ul>"
     return {
+        "title": title,
+        "ending": f"<p>{words(_MAIN, 1, 20)}</p>",
         "story": title + several(paragraph, 2, 8),
         "brief": title + paragraph(),
         "passage": f"<p>{words(_MAIN, 60, 150)}</p>{paragraph()}",
-        "menu": random.choice(
-            [f"<ul>{several(lambda: '<li>' + link(_OTHER, 1, 8), 2, 5)}</ul>", f"<div>{link(_OTHER, 4, 12)} |</div>"]
-        ),
+        "links": links,
+        "menu": random.choice([links, links, f"<div>{link(_OTHER, 4, 12)} |</div>"]),
         "line": f"<div>{words(_OTHER, 1, 9)}</div>",
         "notice": f"<div>{words(_OTHER, 5, 40)} {link(_OTHER, 0, 2)}</div>",
         "teasers": several(lambda: f"<h3>{link(_OTHER, 2, 9)}</h3><p>{words(_OTHER, 4, 20)}</p>", 1, 3),
@@ -66,7 +74,7 @@ def _parts(random: Random) -> dict[str, str]:
     }
 
 
-def labelled_blocks(pages_per_layout: int = 12) -> list[tuple]:
+def labelled_blocks(pages_per_layout: int = 16) -> list[tuple]:
     """``(is_main, *FEATURES)`` for the blocks of that many pages in each layout; always the same rows."""
     random = Random(0)
     pages = (layout.format(**_parts(random)) for layout, _ in product(_LAYOUTS, range(pages_per_layout)))

@@ -26,11 +26,11 @@ def standard_examples(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pandas(table)).coalesce(1)
 
 
-def fit_block_classifier(examples: DataFrame, depth: int = 6) -> DecisionTreeClassificationModel:
+def fit_block_classifier(examples: DataFrame, depth: int = 7) -> DecisionTreeClassificationModel:
     """Learn from a small table with the column ``is_main`` and one for each of the block features."""
     features = array_to_vector(F.array(*FEATURES).cast("array<double>"))
     examples = examples.select(features.alias("features"), F.col("is_main").cast("double").alias("label"))
-    return DecisionTreeClassifier(maxDepth=depth, maxBins=128, minInstancesPerNode=4, seed=1).fit(examples)
+    return DecisionTreeClassifier(maxDepth=depth, maxBins=128, minInstancesPerNode=8, seed=1).fit(examples)
 
 
 def with_blocks(pages: DataFrame, name: str = "blocks") -> DataFrame:

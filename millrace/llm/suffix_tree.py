@@ -124,30 +124,40 @@ class WordModel:
     types: int
 
 
-def _estimate_level(
-    edges: pd.Series, context: np.ndarray, inherited: np.ndarray, seen: np.ndarray, growth: TreeGrowth
-) -> tuple[np.ndarray, np.ndarray]:
-    """The edges' probabilities and the contexts' backoff factors. A context that fails the test changes nothing.
+@dataclass(frozen=True)
+class _Edges:
+    """The ``counts`` of one level's edges, the ``context`` of each, and how often each context was ``seen``."""
 
-    ``inherited`` is each edge's probability after its context's suffix, and ``seen`` each context's count.
-    """
+    counts: np.ndarray
+    context: np.ndarray
+    seen: np.ndarray
+
+    def _per_context(self, values: np.ndarray | None = None) -> np.ndarray:
+        return np.bincount(self.context, values, minlength=len(self.seen))
+
+    def _unlisted(self, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per context, the count of the symbols without an edge, and what ``shares`` leave for them."""
+        return self.seen - self._per_context(self.counts), np.maximum(1 - self._per_context(shares), 1e-12)
 
-    def per_context(values: np.ndarray | None) -> np.ndarray:
-        return np.bincount(context, values, minlength=len(seen))
+    def frequencies(self) -> np.ndarray:
+        """Each edge's share of its context."""
+        return self.counts / self.seen[self.context]
 
-    counts, seen = edges.to_numpy(), np.maximum(seen, 1)
-    listed = per_context(None)
-    rest, inherited_rest = seen - per_context(counts), np.maximum(1 - per_context(inherited), 1e-12)
-    evidence = per_context(counts * np.log(counts / (seen[context] * inherited)))
-    evidence += rest * np.log(np.maximum(rest, 1) / (seen * inherited_rest))
-    # Twice the evidence is the G statistic, whose degrees of freedom are the listed symbols.
-    significant = 2 * evidence >= listed + growth.significance * np.sqrt(2 * listed)
-    is_state = significant & (evidence >= growth.min_divergence * seen)
+    def diverge(self, expected: np.ndarray, growth: TreeGrowth) -> np.ndarray:
+        """Which contexts' frequencies depart from those ``expected`` after their suffixes."""
+        listed, (rest, expected_rest) = self._per_context(), self._unlisted(expected)
+        evidence = self._per_context(self.counts * np.log(self.frequencies() / expected))
+        evidence += rest * np.log(np.maximum(rest, 1) / (self.seen * expected_rest))
+        # Twice the evidence is the G statistic, whose degrees of freedom are the listed symbols.
+        significant = 2 * evidence >= listed + growth.significance * np.sqrt(2 * listed)
+        return significant & (evidence >= growth.min_divergence * self.seen)
 
-    prior, total = growth.prior_weight + growth.discount * listed, seen + growth.prior_weight
-    smoothed = (counts - growth.discount + prior[context] * inherited) / total[context]
-    backoff = (rest / inherited_rest + prior) / total
-    return np.where(is_state[context], smoothed, inherited), np.where(is_state, backoff, 1.0)
+    def smoothed(self, inherited: np.ndarray, growth: TreeGrowth) -> tuple[np.ndarray, np.ndarray]:
+        """The edges' probabilities and the contexts' backoff factors, drawn towards the ``inherited`` ones."""
+        rest, inherited_rest = self._unlisted(inherited)
+        prior, total = growth.prior_weight + growth.discount * self._per_context(), self.seen + growth.prior_weight
+        probability = (self.counts - growth.discount + prior[self.context] * inherited) / total[self.context]
+        return probability, (rest / inherited_rest + prior) / total
 
 
 def _at_least(counts: DataFrame, minimum: float) -> pd.Series:
@@ -165,21 +175,28 @@ def _count_edges(texts: DataFrame, tree: SuffixTree, is_context: np.ndarray) ->
 
 
 def _grow(texts: DataFrame, tree: SuffixTree, seen: np.ndarray, growth: TreeGrowth) -> SuffixTree:
-    tokens, alphabet = seen.sum(), len(tree.masses)
-    probability, suffix, extensible = tree.masses / tree.masses.sum(), None, True
+    """Add levels while there are frequent contexts. One that is no state passes on its suffix's distribution."""
+    tokens, alphabet = max(seen.sum(), 1), len(tree.masses)
+    frequency, probability = seen / tokens, tree.masses / tree.masses.sum()
+    suffix, extensible = None, True
     for _ in range(growth.max_depth):
         is_context = np.append(extensible & (seen >= max(growth.min_count, tokens * growth.context_share)), False)
         if not is_context.any():
             break
-        edges = _at_least(_count_edges(texts, tree, is_context), max(growth.min_count, tokens * growth.edge_share))
-        if edges.empty:
+        counts = _at_least(_count_edges(texts, tree, is_context), max(growth.min_count, tokens * growth.edge_share))
+        if counts.empty:
             break
-        context, symbol = np.divmod(edges.index.to_numpy(), alphabet)
+        context, symbol = np.divmod(counts.index.to_numpy(), alphabet)
+        edges = _Edges(counts.to_numpy(), context, np.maximum(seen, 1))
         # An edge's suffix is at least as frequent as the edge, so the level before has it.
         suffix = tree.levels[-1].edges.get_indexer(suffix[context] * alphabet + symbol) if tree.levels else symbol
-        probability, backoff = _estimate_level(edges, context, probability[suffix], seen, growth)
-        level = _Level(is_context, np.append(backoff, 1.0), edges.index, np.append(probability, 0.0))
-        tree, seen, extensible = replace(tree, levels=(*tree.levels, level)), edges.to_numpy(), symbol != _END
+        is_state = edges.diverge(frequency[suffix], growth)
+        smoothed, backoff = edges.smoothed(probability[suffix], growth)
+        frequency = np.where(is_state[context], edges.frequencies(), frequency[suffix])
+        probability = np.where(is_state[context], smoothed, probability[suffix])
+        backoff = np.where(is_state, backoff, 1.0)
+        level = _Level(is_context, np.append(backoff, 1.0), counts.index, np.append(probability, 0.0))
+        tree, seen, extensible = replace(tree, levels=(*tree.levels, level)), edges.counts, symbol != _END
     return tree
 
 
