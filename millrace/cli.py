@@ -4,29 +4,36 @@ from __future__ import annotations
 
 import argparse
 import logging
+import re
 import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from pkgutil import resolve_name
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace import schemas
-from millrace.jobs.backfill import backfill
+from millrace.jobs.backfill import backfill_messages
 from millrace.jobs.claims import import_claims, release
 from millrace.jobs.daily import process_new_days
-from millrace.jobs.dead_letters import dead_letter_given_up, park
-from millrace.jobs.ingest import ingest_files
+from millrace.jobs.dead_letters import dead_letter_given_up
+from millrace.jobs.ingest import ingest_lines
+from millrace.jobs.monitoring import monitor_worker
+from millrace.jobs.parking import park_ids
 from millrace.jobs.publish import DEFAULT_SOURCE, envelope, publish
 from millrace.jobs.recovery import recover
 from millrace.jobs.replay import replay_ids
+from millrace.jobs.trim import trim
 from millrace.operators.dead_letters import oldest_entries
 from millrace.plans import QUERIES
 from millrace.session import get_session
-from millrace.settings import DEDUP_TTL_S, DEFAULT_RETRY, DEFAULT_STREAM, RetryPolicy, Settings
+from millrace.settings import DEDUP_TTL_S, DEFAULT_RETRY, DEFAULT_STREAM, DEFAULT_WORKER, RetryPolicy, Settings
+from millrace.sources.line_files import read_line_files, read_shipped_lines
 from millrace.sources.log import read_log
+from millrace.sources.sinks import Sink, function_sink
 from millrace.sources.warehouse import Warehouse
-from millrace.streaming.worker import start_worker
+from millrace.streaming.worker import OutOfOrderError, redrive, run_worker
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -58,25 +65,60 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load JSON-lines files onto a stream, and quarantine unreadable lines."""
-    return ingest_files(args.files, Warehouse(spark, args.warehouse), args.stream).groupBy("status").count()
+    lines = (read_shipped_lines if args.shipped else read_line_files)(spark, args.files)
+    return ingest_lines(lines, Warehouse(spark, args.warehouse), args.stream).groupBy("status").count()
 
 
-def _start(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run the worker on the message log, from where it last stopped."""
-    warehouse = Warehouse(spark, args.warehouse)
-    settings = Settings(
+def _log_import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Copy a table of messages, stored in any order, to the warehouse's log."""
+    log = Warehouse(spark, args.warehouse).messages
+    return log.read(log.append_unseen(_read(spark, args.table, schemas.MESSAGES), "msg_id")).groupBy("stream_name").count()
+
+
+def _worker_settings(args: argparse.Namespace, poll_interval_s: int | None = None) -> Settings:
+    return Settings(
+        retry=RetryPolicy(args.max_attempts),
         dedup_ttl_s=args.ttl,
         files_per_batch=args.files_per_batch,
-        poll_interval_s=None if args.catch_up else args.poll,
+        poll_interval_s=poll_interval_s,
+        accept_late=args.accept_late,
+        worker=args.worker,
+        flat_output=args.flat_output,
     )
-    log = read_log(spark, args.messages or warehouse.messages.folder.create().uri, schemas.MESSAGES, settings)
-    start_worker(log, warehouse, settings).awaitTermination()
+
+
+def _start(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run the worker on the message log, from where it last stopped."""
+    warehouse, settings = Warehouse(spark, args.warehouse), _worker_settings(args, None if args.catch_up else args.poll)
+    if args.messages:
+        log = read_log(spark, args.messages, schemas.MESSAGES, settings)
+    else:
+        log = warehouse.messages.stream(settings)
+    run_worker(log, warehouse, settings, args.sink)
+
+
+def _redrive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Replay the whole dead-letter queue and process it, while the worker is stopped."""
+    return redrive(_existing_warehouse(spark, args), _worker_settings(args), args.sink).groupBy("outcome").count()
+
+
+def _monitor(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store the metrics and alerts that follow from the worker's own records."""
+    metrics = monitor_worker(_messages(spark, args), _existing_warehouse(spark, args))
+    return metrics.where("le = ''").groupBy("metric").sum("metric_value").toDF("metric", "total").orderBy("metric")
+
+
+def _trim(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Move the finished beginning of each stream from the log to the archive."""
+    warehouse = _existing_warehouse(spark, args)
+    attempts = _read(spark, args.attempts, schemas.ATTEMPTS) if args.attempts else warehouse.attempts.read()
+    return trim(attempts, warehouse, RetryPolicy(args.max_attempts))
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Process the whole message log in one run."""
-    path = args.messages or Warehouse(spark, args.warehouse).messages.folder.uri
-    return backfill(spark, path, args.warehouse, Settings(dedup_ttl_s=args.ttl)).groupBy("outcome").count()
+    warehouse, settings = Warehouse(spark, args.warehouse), Settings(dedup_ttl_s=args.ttl)
+    return backfill_messages(_messages(spark, args), warehouse, settings).groupBy("outcome").count()
 
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -110,9 +152,8 @@ def _dlq_replay(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _dlq_park(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Put messages into the dead-letter queue by hand."""
-    messages = _messages(spark, args)
-    chosen = messages.where(messages["msg_id"].isin(args.msg_ids))
-    return park(chosen, args.reason, Warehouse(spark, args.warehouse)).select("original_id", "dlq_id")
+    decisions = park_ids(args.msg_ids, args.reason, _messages(spark, args), Warehouse(spark, args.warehouse))
+    return decisions.orderBy("request_id").select("msg_id", "status", "dlq_id")
 
 
 def _claims_import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -143,6 +184,13 @@ def _positive(text: str) -> int:
     return int(text)
 
 
+def _sink(name: str) -> Sink:
+    try:
+        return function_sink(resolve_name(name))
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _option(*names: str, **details: object) -> argparse.ArgumentParser:
     """A parser with a single argument, for subcommands to inherit."""
     parser = argparse.ArgumentParser(add_help=False)
@@ -162,17 +210,27 @@ def _commands() -> dict[str, tuple[Command, list[argparse.ArgumentParser]]]:
         _option("--type-column", default="event_type"),
         _option("--time-column", default="ts"),
     ]
-    pacing = [
+    max_attempts = _option("--max-attempts", type=_positive, default=DEFAULT_RETRY.max_attempts)
+    loading = [
+        _option("files", help="a file, folder or pattern"),
+        _option("--shipped", action="store_true", help="each line is wrapped in a record with its id and origin"),
+    ]
+    working = [
+        max_attempts,
         _option("--files-per-batch", type=_positive, help="default: one per core"),
+        _option("--sink", type=_sink, metavar="MODULE:FUNCTION", help="sends a batch of events, returns their errors"),
+        _option("--worker", default=DEFAULT_WORKER, help="the name in the worker's own records"),
+        _option("--flat-output", action="store_true", help="also write accepted events as all-text messages"),
+        _option("--accept-late", action="store_true", help="judge messages read out of order as arriving now"),
+    ]
+    pacing = [
         _option("--poll", type=_positive, default=5, help="seconds between looks for new files"),
         _option("--catch-up", action="store_true", help="stop once the log has been read"),
     ]
     today = datetime.now(UTC).date()
     before = _option("--before", type=date.fromisoformat, default=today, help="the first day to leave")
-    retrying = [
-        _option("attempts", help="the workers' log, as Parquet"),
-        _option("--max-attempts", type=_positive, default=DEFAULT_RETRY.max_attempts),
-    ]
+    retrying = [_option("attempts", help="the workers' log, as Parquet"), max_attempts]
+    trimming = [_option("--attempts", help="the workers' log, if it is not the warehouse's own"), max_attempts]
     replaying = [_option("dlq_ids", nargs="+"), _option("--stream", help="default: where each came from")]
     parking = [_option("msg_ids", nargs="+"), _option("--reason", required=True)]
     querying = [
@@ -182,13 +240,17 @@ def _commands() -> dict[str, tuple[Command, list[argparse.ArgumentParser]]]:
     ]
     return {
         "publish": (_publish, [warehouse, table, stream, *envelope_options]),
-        "ingest": (_ingest, [warehouse, _option("files", help="a file, folder or pattern"), stream]),
-        "start": (_start, [warehouse, messages, ttl, *pacing]),
+        "ingest": (_ingest, [warehouse, *loading, stream]),
+        "log-import": (_log_import, [warehouse, table]),
+        "start": (_start, [warehouse, messages, ttl, *working, *pacing]),
+        "monitor": (_monitor, [warehouse, messages]),
+        "trim": (_trim, [warehouse, *trimming]),
         "backfill": (_backfill, [warehouse, messages, ttl]),
         "daily": (_daily, [warehouse, messages, ttl, before]),
         "recover": (_recover, [warehouse, messages, ttl, *retrying]),
         "dlq-list": (_dlq_list, [warehouse]),
         "dlq-replay": (_dlq_replay, [warehouse, *replaying]),
+        "dlq-redrive": (_redrive, [warehouse, ttl, *working]),
         "dlq-park": (_dlq_park, [warehouse, messages, *parking]),
         "claims-import": (_claims_import, [warehouse, table]),
         "claims-release": (_claims_release, [warehouse, table]),
@@ -217,6 +279,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except (schemas.SchemaError, FileNotFoundError, AnalysisException) as error:
         print(f"millrace: {str(error).splitlines()[0]}", file=sys.stderr)
         return 1
+    except StreamingQueryException as error:
+        if not (disorder := re.search(rf"{OutOfOrderError.__name__}: (.*)", str(error))):
+            raise
+        print(f"millrace: {disorder[1]}", file=sys.stderr)
+        return 1
     if result is not None:
         result.show(args.count, truncate=False)
     return 0

@@ -5,6 +5,9 @@ string ``"1"`` from the number ``1``. So before parsing, one regular expression
 the string ``"abc"`` becomes ``":abc"`` and the number ``2.50`` becomes ``"2.50:"``. The first
 character of a parsed *member* then gives its JSON type, and its spelling is intact. An untagged
 end marker, which no tagged text can imitate, shows that exactly one value came before it.
+
+Spark's parser also refuses valid texts that nest over 1,000 deep or have very long member names. So a
+refused text that is long enough for either is read once more, token by token.
 """
 
 from __future__ import annotations
@@ -22,7 +25,14 @@ _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
 _SCALAR = rf'(?s)"({_STRING_BODY})"?|(?<![0-9])({_NUMBER})(?=[ \t\r\n]*+[,\]}}])'
 _TAGGED_SCALAR = rf'("):({_STRING_BODY}")|"([^":]++):"'
 _SURROGATE_PAIR = r"\\u(D[89AB]..)\\u(D[C-F]..)"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+
+_SHORTEST_BEYOND_LIMITS = 2_000
+_STRICT_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_TOKEN = rf'(?s)"{_STRING_BODY}"?|{_NUMBER}|true|false|null|[^ \t\r\n]'
+
+# In a text's shape, s stands for a string and v for any other value. This matches an innermost array or object.
+_FLAT_CONTAINER = r"\[(?:[sv](?:,[sv])*+)?\]|\{(?:s:[sv](?:,s:[sv])*+)?\}"
 
 
 def _parse_before_marker(text: Column, marker: str, element_type: str) -> Column:
@@ -30,7 +40,58 @@ def _parse_before_marker(text: Column, marker: str, element_type: str) -> Column
     return F.from_json(F.concat(tagged, F.lit(f"{marker}]")), f"array<{element_type}>", _STRICT)
 
 
-def _by_name(tagged_object: Column) -> Column:
+def _valid_tokens(text: Column) -> Column:
+    """The tokens of a long text that is one JSON value, else null. Its shape is reduced from the inside out."""
+
+    def kind(token: Column) -> Column:
+        return (
+            F.when(token.rlike(rf"\A{_STRICT_STRING}\z"), "s")
+            .when(token.rlike(rf"\A(?:{_NUMBER}|true|false|null)\z"), "v")
+            .when(token.rlike(r"\A[\[\]{}:,]\z"), token)
+            .otherwise("?")
+        )
+
+    def reduced(shape: Column, _: Column) -> Column:
+        is_reducible = shape.rlike(rf"{_FLAT_CONTAINER}|\A[sv]\z")
+        return F.when(is_reducible, F.regexp_replace(shape, _FLAT_CONTAINER, "v")).otherwise("?")
+
+    def if_valid(tokens: Column) -> Column:
+        return F.when(F.aggregate(tokens, F.array_join(F.transform(tokens, kind), ""), reduced).isin("s", "v"), tokens)
+
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    return F.when(F.octet_length(text) > _SHORTEST_BEYOND_LIMITS, let(tokens, if_valid))
+
+
+def _entries_from_tokens(tokens: Column) -> Column:
+    """The tagged entries that the parser would give for a valid object's tokens; null for any other value."""
+
+    def scalar(token: Column) -> Column:
+        return F.get(_parse_before_marker(token, "0", "string"), 0)
+
+    def respelled(token: Column) -> Column:
+        return F.when(token.rlike(r'\A["0-9-]'), F.btrim(F.to_json(F.array(scalar(token))), F.lit("[]"))).otherwise(token)
+
+    def walk(state: Column, place: Column) -> Column:
+        token = F.element_at(tokens, place)
+        depth = state["depth"] + token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        is_border = (place == 1) | (depth == 0) | (depth == 1) & (token == ",")
+        borders = F.when(is_border, F.array_append(state["borders"], place)).otherwise(state["borders"])
+        return F.struct(depth.alias("depth"), borders.alias("borders"))
+
+    def entry(before: Column, after: Column) -> Column:
+        nested = F.array_join(F.transform(F.slice(tokens, before + 3, after - before - 3), respelled), "")
+        value = F.when(after - before == 4, scalar(F.get(tokens, before + 2))).otherwise(nested)
+        return F.when(after - before >= 4, F.struct(scalar(F.get(tokens, before)).alias("key"), value.alias("value")))
+
+    def entries(state: Column) -> Column:
+        borders = state["borders"]
+        return F.array_compact(F.zip_with(borders, F.slice(borders, 2, F.size(borders)), entry))
+
+    start = F.expr("named_struct('depth', 0, 'borders', cast(array() AS array<int>))")
+    return F.when(F.get(tokens, 0) == "{", F.aggregate(F.sequence(F.lit(1), F.size(tokens)), start, walk, entries))
+
+
+def _by_name(tagged_entries: Column) -> Column:
     """A parsed object with its names untagged, and of a repeated name only the last member."""
 
     def numbered(entry: Column, position: Column) -> Column:
@@ -40,7 +101,7 @@ def _by_name(tagged_object: Column) -> Column:
         last = F.filter(members, lambda member, i: ~member["name"].eqNullSafe(F.get(members, i + 1)["name"]))
         return F.map_from_entries(F.transform(last, lambda member: F.struct(member["name"], member["value"])))
 
-    return let(F.sort_array(F.transform(F.map_entries(tagged_object), numbered)), last_of_each)
+    return let(F.sort_array(F.transform(tagged_entries, numbered)), last_of_each)
 
 
 def _unescape_surrogate_pairs(text: Column) -> Column:
@@ -58,7 +119,7 @@ def _unescape_surrogate_pairs(text: Column) -> Column:
 def is_json(text: Column) -> Column:
     """Whether ``text`` is exactly one strictly valid JSON value; false for null."""
     values = _parse_before_marker(text, '"end"', "string")
-    return F.get(values, 1).eqNullSafe("end")
+    return F.get(values, 1).eqNullSafe("end") | _valid_tokens(text).isNotNull()
 
 
 def json_members(text: Column) -> Column:
@@ -67,7 +128,8 @@ def json_members(text: Column) -> Column:
     The last of a repeated name wins. Read the values with the ``member_*`` functions.
     """
     objects = _parse_before_marker(text, '{"end":""}', "map<string,string>")
-    return let(objects, lambda parsed: F.when(F.get(parsed, 1)["end"].isNotNull(), _by_name(F.get(parsed, 0))))
+    parsed = let(objects, lambda both: F.when(F.get(both, 1)["end"].isNotNull(), F.map_entries(F.get(both, 0))))
+    return _by_name(F.coalesce(parsed, let(_valid_tokens(text), _entries_from_tokens)))
 
 
 def member_type(member: Column) -> Column:

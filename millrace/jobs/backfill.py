@@ -6,27 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace import schemas
 from millrace.functions.fingerprint import content_key
+from millrace.jobs.history import duplicates_in_history
 from millrace.jobs.outputs import transform_for_output, write_unseen
-from millrace.operators.dedup import find_duplicates, with_duplicates
+from millrace.operators.dedup import with_duplicates
 from millrace.scratch import stored, temporary_folder
 from millrace.settings import DEFAULT_SETTINGS, Settings
-from millrace.sources.catalog import spread
 from millrace.sources.warehouse import Warehouse
 
 
-def backfill(
-    spark: SparkSession, input_path: str, output_root: str, settings: Settings = DEFAULT_SETTINGS
-) -> DataFrame:
-    """Route the messages at ``input_path`` into the warehouse at ``output_root``.
+def backfill_messages(messages: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Route ``messages`` into the warehouse, and return the stored ledger.
 
-    Returns the stored ledger. Raises ``SchemaError``, before writing anything, unless the input is
-    a message log. The input is read once, and a rerun adds only what an earlier run did not get to write.
+    Raises ``SchemaError``, before writing anything, unless the input is a message log. The input is read
+    once, and a rerun adds only what an earlier run did not get to write.
     """
-    messages = schemas.require_schema(spark.read.parquet(input_path), schemas.MESSAGES)
-    warehouse = Warehouse(spark, output_root)
-    with temporary_folder(spark):
-        keyed = spread(messages, input_path, "msg_id").withColumn("content", content_key())
+    keyed = schemas.require_schema(messages, schemas.MESSAGES).withColumn("content", content_key())
+    with temporary_folder(warehouse.spark):
         events = stored(transform_for_output(keyed, settings.rules), "events")
-        duplicates = stored(find_duplicates(events, [settings.dedup_ttl_s], content="content"), "duplicates")
+        duplicates = duplicates_in_history(events, warehouse, settings.dedup_ttl_s)
         write_unseen(with_duplicates(events, duplicates, settings.dedup_ttl_s), warehouse)
     return warehouse.outcomes.read()
+
+
+def backfill(
+    spark: SparkSession, input_path: str, output_root: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """``backfill_messages`` from the Parquet at ``input_path`` into the warehouse at ``output_root``."""
+    return backfill_messages(spark.read.parquet(input_path), Warehouse(spark, output_root), settings)

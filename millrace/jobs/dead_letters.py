@@ -46,10 +46,3 @@ def dead_letter_given_up(
         )
         warehouse.outcomes.append_unseen(outcomes, "msg_id")
     return queue.read(batch)
-
-
-def park(messages: DataFrame, reason: str, warehouse: Warehouse) -> DataFrame:
-    """Queue messages on an operator's word, and return the entries that this run added."""
-    queue = warehouse.dead_letters
-    entries = entries_for(messages, F.lit(reason), F.lit(0), F.current_timestamp())
-    return queue.read(queue.append_unseen(entries, "dlq_id"))

@@ -4,23 +4,34 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.clock import tick_after
+from millrace.jobs.outputs import write_together
+from millrace.operators import log_alerts
 from millrace.operators.alert_rules import STANDARD_RULES, AlertRule
 from millrace.operators.metrics import METRIC_LABELS, service_metrics
-from millrace.operators.routing import ledger, route
+from millrace.operators.routing import route_narrowly
 from millrace.operators.sample_alerts import ALERT_KEY, evaluate_rules, rule_problem
-from millrace.operators.samples import SERIES, hourly_rollup
-from millrace.operators.sketches import hourly_id_sketches
-from millrace.scratch import stored, temporary_folder
+from millrace.operators.samples import LABELS, SERIES_HOUR, continued_rollup, hourly_rollup
+from millrace.operators.sketches import hourly_id_sketches, merge_id_sketches
+from millrace.operators.workers import staffing
+from millrace.scratch import cached, temporary_folder
 from millrace.settings import DEFAULT_RULES, DEFAULT_SETTINGS, EventRules, Settings
 from millrace.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 
+def _replace(name: str, key: Sequence[str], rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    table = warehouse.keyed_table(name, rows.schema, key)
+    table.replace(rows)
+    return table.read()
+
+
 def export_metrics(
     messages: DataFrame,
     attempts: DataFrame,
@@ -30,21 +41,40 @@ def export_metrics(
 ) -> DataFrame:
     """Replace the table ``metrics`` with the fleet's current values."""
     with temporary_folder(warehouse.spark):
-        outcomes = stored(ledger(route(messages, settings)), "outcomes")
-        metrics = service_metrics(outcomes, attempts, worker_events, settings.retry)
-        table = warehouse.keyed_table("metrics", metrics.schema, ["metric", *METRIC_LABELS])
-        table.replace(metrics)
-    return table.read()
+        outcomes = route_narrowly(messages, "raw_event_type", settings=settings)
+        metrics = service_metrics(messages, outcomes, attempts, worker_events, settings.retry)
+        return _replace("metrics", ["metric", *METRIC_LABELS], metrics, warehouse)
+
+
+def monitor_worker(messages: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """From the worker's own records, replace ``metrics`` and the tables of its three alerts; return the metrics.
+
+    ``messages`` is the log that it works on, of which the backlog is what it has not finished.
+    """
+    attempts, lifecycle = warehouse.attempts.read(), warehouse.worker_events.read()
+    alerts = [
+        ("error_rate_alerts", [*LABELS, "tick"], log_alerts.error_rate_alerts(attempts, policy=settings.retry)),
+        ("latency_alerts", ["worker", "event_type", "tick"], log_alerts.latency_alerts(attempts)),
+        ("worker_outages", ["stream_name", "active_since"], _outages_until_now(lifecycle, messages)),
+    ]
+    write_together(warehouse.spark, *(partial(_replace, *alert, warehouse) for alert in alerts))
+    metrics = service_metrics(messages, warehouse.outcomes.read(), attempts, lifecycle, settings.retry)
+    return _replace("metrics", ["metric", *METRIC_LABELS], metrics, warehouse)
+
+
+def _outages_until_now(lifecycle: DataFrame, messages: DataFrame) -> DataFrame:
+    """A stopped worker logs nothing more, so each stream's last count is carried on to the present."""
+    counts = staffing(lifecycle).select("stream_name", "tick", "active_workers")
+    now = F.greatest(tick_after(F.current_timestamp()), F.max("tick") + 1)
+    present = counts.groupBy("stream_name").agg(now, F.max_by("active_workers", "tick"))
+    return log_alerts.worker_outages(counts.union(present), messages)
 
 
 def record_alerts(
     samples: DataFrame, warehouse: Warehouse, rules: Sequence[AlertRule] = STANDARD_RULES
 ) -> DataFrame:
     """Replace the table ``alerts`` with every tick at which an alert was pending or firing."""
-    alerts = evaluate_rules(samples, rules)
-    table = warehouse.keyed_table("alerts", alerts.schema, ALERT_KEY)
-    table.replace(alerts)
-    return table.read()
+    return _replace("alerts", ALERT_KEY, evaluate_rules(samples, rules), warehouse)
 
 
 def report_skipped_rules(rules: DataFrame) -> DataFrame:
@@ -56,16 +86,27 @@ def report_skipped_rules(rules: DataFrame) -> DataFrame:
 
 
 def downsample(samples: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Upsert the hours that ``samples`` cover into ``hourly_metrics``. Other hours stay."""
+    """Bring the hours that ``samples`` touch up to date in ``hourly_metrics``. Other hours stay.
+
+    Runs over successive parts of the samples equal one run over all, and repeating a run changes nothing.
+    """
     hours = hourly_rollup(samples)
-    table = warehouse.keyed_table("hourly_metrics", hours.schema, [*SERIES, "hour_start"])
-    table.upsert(hours)
-    return table.read()
+    table = warehouse.keyed_table("hourly_metrics", hours.schema, SERIES_HOUR)
+    with temporary_folder(warehouse.spark):
+        table.upsert(continued_rollup(samples, table.read()) if table.batches() else hours)
+    return table.read().drop("first_at", "last_at")
+
 
+def sketch_event_ids(
+    messages: DataFrame, warehouse: Warehouse, rules: EventRules = DEFAULT_RULES, batch: str | None = None
+) -> DataFrame:
+    """Add ``messages``, which no other batch holds, to the hourly summaries in ``event_id_sketches``.
 
-def sketch_event_ids(messages: DataFrame, warehouse: Warehouse, rules: EventRules = DEFAULT_RULES) -> DataFrame:
-    """Upsert the hours that ``messages`` cover into ``event_id_sketches``. Other hours stay."""
-    hours = hourly_id_sketches(messages, rules)
-    table = warehouse.keyed_table("event_id_sketches", hours.schema, ["hour_start"])
-    table.upsert(hours)
+    A batch is added only once. Without a name it is known by a digest of its message ids.
+    """
+    if batch is None:
+        batch = "ids-{}-{}".format(*messages.agg(F.count("*"), F.bit_xor(F.xxhash64("msg_id"))).first())
+    with cached(hourly_id_sketches(messages, rules)) as hours:
+        table = warehouse.keyed_table("event_id_sketches", hours.schema, ["hour_start"])
+        table.upsert(merge_id_sketches(table.read(keys=hours).unionByName(hours)), batch)
     return table.read()

@@ -7,20 +7,11 @@ from pyspark.sql import functions as F
 
 from millrace.functions.clock import iso_text
 from millrace.settings import DEFAULT_STREAM
-from millrace.sources.tables import AppendTable
 from millrace.sources.warehouse import Warehouse
 
 DEFAULT_SOURCE = "test-producer"
 
 
-def with_log_position(messages: DataFrame, log: AppendTable) -> DataFrame:
-    """Add ``arrived_at`` and a ``seq`` beyond the log's end. Positions rise but have gaps."""
-    (end,) = log.read().agg(F.coalesce(F.max("seq"), F.lit(0))).first()
-    return messages.withColumns(
-        {"seq": F.monotonically_increasing_id() + (end + 1), "arrived_at": F.current_timestamp()}
-    )
-
-
 def envelope(
     rows: DataFrame,
     source: str = DEFAULT_SOURCE,
@@ -58,7 +49,4 @@ def publish(
     fields = envelope(rows) if fields is None else fields
     log = warehouse.messages
     wrapped = rows.select(F.lit(stream).alias("stream_name"), fields.alias("msg_fields"))
-    messages = with_log_position(wrapped, log).withColumn(
-        "msg_id", F.concat_ws("-", F.unix_millis("arrived_at"), "seq")
-    )
-    return log.read(log.append(messages))
+    return log.read(log.extend(wrapped, msg_id=F.concat_ws("-", F.unix_millis("arrived_at"), "seq")))

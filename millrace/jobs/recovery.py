@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from millrace.functions.fingerprint import content_key
+from millrace.jobs.history import copies_of, duplicates_in_history
 from millrace.jobs.outputs import write_unseen
+from millrace.operators.dedup import with_duplicates
 from millrace.operators.reconcile import abandoned_deliveries
-from millrace.operators.routing import route
+from millrace.operators.routing import overrule_duplicates
+from millrace.operators.transform import transform
 from millrace.scratch import stored
 from millrace.settings import DEFAULT_SETTINGS, Settings
 from millrace.sources.warehouse import Warehouse
@@ -17,11 +21,14 @@ def recover(
 ) -> DataFrame:
     """Process every message that was delivered but never finished, and return them as routed.
 
-    Outcomes are judged against the whole log, so a message is never taken for a duplicate of its own
+    Outcomes are judged against all copies in the log, so a message is never taken for a duplicate of its own
     interrupted attempt. Messages already in the ledger are skipped, so a second recovery is empty.
     """
-    pending = stored(warehouse.outcomes.unseen(abandoned_deliveries(attempts, settings.retry), "msg_id"), "pending")
-    recovered = stored(route(messages.join(pending, "msg_id"), settings, history=messages), "recovered")
-    if not recovered.isEmpty():
+    abandoned = warehouse.outcomes.unseen(abandoned_deliveries(attempts, settings.retry), "msg_id")
+    pending = messages.join(stored(abandoned, "abandoned"), "msg_id").withColumn("content", content_key())
+    pending = stored(transform(pending, settings.rules), "pending")
+    duplicates = duplicates_in_history(copies_of(pending, messages), warehouse, settings.dedup_ttl_s)
+    recovered = overrule_duplicates(with_duplicates(pending, duplicates, settings.dedup_ttl_s))
+    if not pending.isEmpty():
         write_unseen(recovered, warehouse)
     return recovered

@@ -7,38 +7,29 @@ from pyspark.sql import functions as F
 
 from millrace import schemas
 from millrace.operators.reconcile import mark_archivable
+from millrace.scratch import stored
 from millrace.settings import DEFAULT_RETRY, RetryPolicy
-from millrace.sources.tables import AppendTable, KeyedTable
 from millrace.sources.warehouse import Warehouse
 
 
-def archive_table(warehouse: Warehouse) -> AppendTable:
-    """The messages that have left the log."""
-    return warehouse.append_table("archived_messages", schemas.MESSAGES)
+def trim(attempts: DataFrame, warehouse: Warehouse, policy: RetryPolicy = DEFAULT_RETRY) -> DataFrame:
+    """Move each stream of the warehouse's log, up to its first unfinished message, to the archive.
 
-
-def trimmed_log(warehouse: Warehouse) -> KeyedTable:
-    """The messages that the latest trim has kept."""
-    return warehouse.keyed_table("trimmed_messages", schemas.MESSAGES, ["msg_id"])
-
-
-def trim(
-    messages: DataFrame, attempts: DataFrame, warehouse: Warehouse, policy: RetryPolicy = DEFAULT_RETRY
-) -> DataFrame:
-    """Archive each stream up to its first unfinished message, and return the counts per stream.
-
-    The trimmed log is written after the archive, so a stop in between loses nothing, and after a
-    rerun each message is in exactly one of the two. ``messages`` is the whole log, and is left as it is.
+    Returns the counts per stream. The trimmed log is written after the archive, so a stop in between loses
+    nothing, and after a rerun each message is in exactly one of the two. Messages may be appended meanwhile.
     """
-    archive, is_archivable = archive_table(warehouse), F.col("is_archivable")
+    is_archivable = F.col("is_archivable")
+    messages, batches = warehouse.messages.snapshot()
     marked = mark_archivable(messages, attempts, policy)
-    kept = archive.unseen(marked.where(~is_archivable), "msg_id")
-    archive.append_unseen(marked.where(is_archivable), "msg_id")
-    trimmed_log(warehouse).replace(kept)
     first_kept = F.min(F.when(~is_archivable, F.struct(*schemas.LOG_ORDER)))
-    return marked.groupBy("stream_name").agg(
+    counts = marked.groupBy("stream_name").agg(
         F.count_if(is_archivable).alias("archived"),
         F.count_if(~is_archivable).alias("kept"),
         F.max("unfinished_in_stream").alias("unfinished"),
         first_kept["msg_id"].alias("first_kept_id"),
     )
+    counts = stored(counts, "trim-counts")
+    kept = warehouse.archive.unseen(marked.where(~is_archivable), "msg_id")
+    warehouse.archive.append_unseen(marked.where(is_archivable), "msg_id")
+    warehouse.messages.keep_only(kept, batches)
+    return counts

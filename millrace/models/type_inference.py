@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.binding import let
+from millrace.operators.skew import join_stored
+from millrace.scratch import stored
 
 # Reliability is judged as if each signature had been wrong this many more times.
 DOUBT = 3
@@ -25,16 +27,21 @@ def _signatures(data: Column) -> Column:
             F.xxhash64(F.lit("wording"), F.regexp_replace(data, r"[^\p{L}]++", " ")),
             F.xxhash64(F.lit("members"), F.sort_array(F.array_distinct(names))),
             F.xxhash64(F.lit("first member"), F.get(names, 0)),
-            F.xxhash64(F.lit("anything")),
         )
 
-    return F.explode(let(F.regexp_extract_all(data, F.lit(_MEMBER_NAME), 1), describe)).alias("signature")
+    return let(F.regexp_extract_all(data, F.lit(_MEMBER_NAME), 1), describe)
+
+
+def _anything() -> Column:
+    """The signature that every payload has."""
+    return F.xxhash64(F.lit("anything"))
 
 
 def train(events: DataFrame) -> DataFrame:
     """From events with ``data`` and ``event_type``, each signature's ``best`` type and reliability."""
+    signatures = F.array_append(_signatures(F.col("data")), _anything())
     return (
-        events.select("event_type", _signatures(F.col("data")))
+        events.select("event_type", F.explode(signatures).alias("signature"))
         .groupBy("signature", "event_type")
         .count()
         .groupBy("signature")
@@ -48,10 +55,17 @@ def train(events: DataFrame) -> DataFrame:
 
 
 def suggest(events: DataFrame, model: DataFrame) -> DataFrame:
-    """Per ``msg_id``, its ``known_type`` and the ``suggested_type``, which depends on data alone."""
+    """Per ``msg_id``, its ``known_type`` and the ``suggested_type``, which depends on data alone.
+
+    What the model says of any payload at all is a single value, and takes no part in the join.
+    """
+    model = stored(model, "type-model")
+    fallback = model.where(F.col("signature") == _anything()).agg(F.max("best")).scalar()
+    signature = F.explode(_signatures(F.col("data"))).alias("signature")
+    described = events.select("msg_id", F.col("event_type").alias("known_type"), signature)
     return (
-        events.select("msg_id", F.col("event_type").alias("known_type"), _signatures(F.col("data")))
-        .join(model, "signature", "left")
+        join_stored(described, model.select("signature", "best.*"), ["signature"], "msg_id")
         .groupBy("msg_id", "known_type")
-        .agg(F.max("best")["event_type"].alias("suggested_type"))
+        .agg(F.max(F.struct("reliability", "event_type")).alias("best"))
+        .select("msg_id", "known_type", F.greatest("best", fallback)["event_type"].alias("suggested_type"))
     )

@@ -30,9 +30,9 @@ def _stream_name() -> Column:
     return F.coalesce("original_stream", F.lit(DEFAULT_STREAM)).alias("stream_name")
 
 
-def entries_for(messages: DataFrame, error: Column, failures: Column, at: Column) -> DataFrame:
-    """Queue entries for ``messages``. The id follows from the message, so reruns give the same."""
-    return messages.select(
+def entry_columns(error: Column, failures: Column, at: Column) -> list[Column]:
+    """A message as a queue entry. The id follows from the message, so reruns give the same."""
+    return [
         F.concat(F.lit("dlq-"), F.sha2("msg_id", 256)).alias("dlq_id"),
         F.col("stream_name").alias("original_stream"),
         F.col("msg_id").alias("original_id"),
@@ -40,7 +40,12 @@ def entries_for(messages: DataFrame, error: Column, failures: Column, at: Column
         error.alias("error_message"),
         failures.cast("bigint").alias("retry_count"),
         at.alias("dead_lettered_at"),
-    )
+    ]
+
+
+def entries_for(messages: DataFrame, error: Column, failures: Column, at: Column) -> DataFrame:
+    """Queue entries for ``messages``."""
+    return messages.select(*entry_columns(error, failures, at))
 
 
 def invalid_event_entries(routed: DataFrame) -> DataFrame:

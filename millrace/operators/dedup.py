@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.clock import HOUR_S, MICROS, period_number, plus_seconds
 from millrace.functions.fingerprint import content_key
-from millrace.operators.floods import flood_duplicates
+from millrace.operators.floods import even_band, flood_duplicates, milestones
 from millrace.operators.skew import hot_keys, lookup_table
 from millrace.scratch import stored
 from millrace.settings import DEDUP_TTL_S
@@ -70,8 +70,7 @@ def _ordinary_duplicates(copies: DataFrame, held: DataFrame | None, each_ttl: Co
 def _flooded_duplicates(
     copies: DataFrame, floods: DataFrame, held: DataFrame | None, each_ttl: Column
 ) -> DataFrame:
-    bands = F.expr("ceil(sqrt(estimated_rows / (span_us / ttl_us + 1)))")
-    flooded = copies.withColumn("ttl_us", each_ttl).withColumn("bands", bands)
+    flooded = copies.withColumn("ttl_us", each_ttl).withColumn("band", even_band()).drop("milestones")
     if held is None:
         return flood_duplicates(flooded)
     claims = held.join(floods, "content", "left_semi").withColumnRenamed("held_us", "expires_us")
@@ -110,13 +109,13 @@ def find_duplicates(
     if claims is not None:
         held = claims.selectExpr("fingerprint AS content", "unix_micros(expires_at) AS held_us")
     each_ttl = F.explode(F.lit([ttl_s * MICROS for ttl_s in ttls_s]).cast("array<bigint>"))
-    floods = hot_keys(copies, "content", "msg_id", flood_copies, F.expr("max(at_us) - min(at_us) AS span_us"))
+    floods = hot_keys(copies, "content", "msg_id", flood_copies, milestones())
     if floods is None:
         duplicates = _ordinary_duplicates(copies, held, each_ttl)
     else:
-        copies = copies.join(floods, "content", "left").withColumn("floods", F.isnotnull("span_us"))
         if content is None:
-            copies = stored(copies, "copies", partition_by="floods")
+            copies = stored(copies, "copies")
+        copies = copies.join(floods, "content", "left").withColumn("floods", F.isnotnull("estimated_rows"))
         ordinary = _ordinary_duplicates(copies.where("NOT floods"), held, each_ttl)
         flooded = _flooded_duplicates(copies.where("floods"), floods, held, each_ttl)
         duplicates = ordinary.unionByName(flooded.select(*ordinary.columns))

@@ -10,8 +10,8 @@ that some band holds in some period. This gives three distributed steps:
 2. The runs, reduced to their two ends, are chained per content to find those that really happen.
 3. Each band replays these runs to name the kept copies.
 
-With n copies over p periods, no step brings together much more than sqrt(n * p) timestamps
-of an even flood, and copies of one instant count as one.
+Bands are narrow where copies are dense. So with n copies over p periods, steady or in a burst, no step
+brings together much more than sqrt(n * p) timestamps, and copies of one instant count as one.
 """
 
 from __future__ import annotations
@@ -26,13 +26,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.clock import floor_div
-from millrace.operators.skew import lookup_table
+from millrace.operators.skew import look_up
 
 # Tasks carry this module's functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CONTENT = ["content", "ttl_us"]
 
+_STRETCHES = 32
+
+# The phases of a flood's milestones cut the period into stretches of similar load, and each is divided evenly.
+_EVEN_BAND = f"""
+    aggregate(
+        transform(milestones, at -> pmod(at, ttl_us)),
+        named_struct('low', 0L, 'high', ttl_us),
+        (ends, cut) -> if(
+            cut <= pmod(at_us, ttl_us),
+            named_struct('low', greatest(ends.low, cut), 'high', ends.high),
+            named_struct('low', ends.low, 'high', least(ends.high, cut))
+        ),
+        ends -> pmod(at_us, ttl_us) - (pmod(at_us, ttl_us) - ends.low) % ceil(
+            (ends.high - ends.low) * {_STRETCHES}
+            / sqrt(estimated_rows / ((element_at(milestones, -1) - milestones[0]) / ttl_us + 1))
+        )
+    )
+"""
+
+
+def milestones() -> Column:
+    """An aggregate of a flood's ``at_us``: the instants that part it into equal numbers of copies."""
+    shares = [stretch / _STRETCHES for stretch in range(_STRETCHES + 1)]
+    return F.expr(f"percentile_approx(at_us, array{tuple(shares)}, 1000) AS milestones")
+
+
+def even_band() -> Column:
+    """A copy's band, named by its first phase, from its flood's ``milestones`` and ``estimated_rows``."""
+    return F.expr(_EVEN_BAND)
+
 
 def _next_in_band(at: np.ndarray, ttl: int) -> np.ndarray:
     """For each of a band's sorted instants, the index of the next kept; its own at a run's end."""
@@ -59,11 +89,11 @@ def _possible_runs(at: np.ndarray, ttl: int) -> list[list[int]]:
     return np.column_stack([at[firsts], at[ends[firsts]]]).tolist()
 
 
-def _actual_starts(firsts: np.ndarray, lasts: np.ndarray, ttl: int) -> np.ndarray:
-    """The first instants of the runs that happen: each begins once the one before has expired."""
+def _actual_starts(firsts: np.ndarray, lasts: np.ndarray, bands: np.ndarray, ttl: int) -> list[list[int]]:
+    """The first instant and the band of the runs that happen: each begins once the one before has expired."""
     following = np.searchsorted(firsts, lasts + ttl)
     successors = np.where(following < len(firsts), following, np.arange(len(firsts)))
-    return firsts[_follow(successors, [0])]
+    return np.column_stack([firsts, bands])[_follow(successors, [0])].tolist()
 
 
 def _kept_instants(at: np.ndarray, starts: np.ndarray, ttl: int) -> np.ndarray:
@@ -79,45 +109,41 @@ def _each_of(function: Callable[..., Iterable], element_type: str, *columns: str
     return F.explode(F.pandas_udf(apply, f"array<{element_type}>")(*columns))
 
 
-def _band(at: str) -> Column:
-    return floor_div(F.pmod(at, "ttl_us"), F.expr("ceil(ttl_us / bands)")).alias("band")
-
-
 def _claim_starts(copies: DataFrame) -> DataFrame:
     """The instants ``at_us`` at which a copy of each content is kept."""
-    bands = copies.groupBy(*_CONTENT, "bands", _band("at_us")).agg(
-        F.expr("sort_array(collect_set(at_us)) AS instants")
-    )
+    bands = copies.groupBy(*_CONTENT, "band").agg(F.expr("sort_array(collect_set(at_us)) AS instants"))
+    start = _each_of(_actual_starts, "array<bigint>", "runs.first", "runs.last", "runs.band", "ttl_us")
     starts = (
         bands.withColumn("run", _each_of(_possible_runs, "array<bigint>", "instants", "ttl_us"))
-        .groupBy(*_CONTENT, "bands")
-        .agg(F.expr("sort_array(collect_list(struct(run[0] AS first, run[1] AS last))) AS runs"))
-        .withColumn("start", _each_of(_actual_starts, "bigint", "runs.first", "runs.last", "ttl_us"))
-        .groupBy(*_CONTENT, "bands", _band("start"))
-        .agg(F.collect_list("start").alias("starts"))
+        .groupBy(*_CONTENT)
+        .agg(F.expr("sort_array(collect_list(struct(run[0] AS first, run[1] AS last, band))) AS runs"))
+        .select(*_CONTENT, start.alias("start"))
+        .groupBy(*_CONTENT, F.expr("start[1] AS band"))
+        .agg(F.expr("collect_list(start[0]) AS starts"))
     )
     kept = _each_of(_kept_instants, "bigint", "instants", "starts", "ttl_us")
-    return bands.join(starts, [*_CONTENT, "bands", "band"]).select(*_CONTENT, kept.alias("at_us"))
+    return bands.join(starts, [*_CONTENT, "band"]).select(*_CONTENT, kept.alias("at_us"))
 
 
 def flood_duplicates(copies: DataFrame) -> DataFrame:
     """The duplicates among ``copies``, with the ``kept_msg_id`` and ``expires_us`` of their claim.
 
-    ``copies`` has ``content``, ``ttl_us``, ``at_us``, ``seq`` and ``msg_id``, and in ``bands`` the
-    number of bands to cut that content into. Any positive number gives the same result.
+    ``copies`` has ``content``, ``ttl_us``, ``at_us``, ``seq``, ``msg_id`` and ``band``. Any division of a
+    content's phases into intervals gives the same result.
     """
     at, ttl = F.col("at_us"), F.col("ttl_us")
     period = floor_div(at, ttl)
+    starts = _claim_starts(copies).withColumn("is_start", F.lit(True))
     claims = (
-        copies.join(lookup_table(_claim_starts(copies), "claim-starts"), [*_CONTENT, "at_us"])
+        look_up(copies, starts, [*_CONTENT, "at_us"], "msg_id")
+        .where("is_start")
         .groupBy(*_CONTENT, "at_us")
         .agg(F.expr("min(struct(seq, msg_id)).msg_id AS kept_msg_id"))
         .withColumns({"expires_us": at + ttl, "period": F.explode(F.array(period, period + 1))})
         .drop("at_us")
     )
     return (
-        copies.withColumn("period", period)
-        .join(lookup_table(claims, "flood-claims"), [*_CONTENT, "period"])
+        look_up(copies.withColumn("period", period), claims, [*_CONTENT, "period"], "msg_id")
         .where("expires_us - at_us BETWEEN 1 AND ttl_us AND msg_id <> kept_msg_id")
         .drop("period")
     )

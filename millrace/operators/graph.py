@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.skew import join_stored
 from millrace.scratch import stored
 
 
@@ -26,7 +27,7 @@ def find_roots(links: DataFrame) -> DataFrame:
     paths = stored(paths, "paths")
     while not paths.where("climbing").isEmpty():
         onward = paths.toDF("root", "next_root", "next_depth", "next_climbing")
-        extended = paths.where("climbing").join(onward, "root", "left").select(
+        extended = join_stored(paths.where("climbing"), onward, ["root"], "node").select(
             "node",
             F.coalesce("next_root", "root").alias("root"),
             (F.col("depth") + F.coalesce("next_depth", F.lit(0))).alias("depth"),
@@ -37,12 +38,9 @@ def find_roots(links: DataFrame) -> DataFrame:
 
 
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace ``column`` by its label wherever ``labels``, a frame of pairs, has one."""
-    return (
-        rows.join(labels.toDF(column, "_label"), column, "left")
-        .withColumn(column, F.coalesce("_label", column))
-        .select(*rows.columns)
-    )
+    """Replace ``column`` by its label wherever ``labels``, a stored frame of pairs, has one."""
+    labelled = join_stored(rows, labels.toDF(column, "_label"), [column], F.struct(*rows.columns))
+    return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -107,7 +107,21 @@ def _histogram_samples(buckets: DataFrame) -> DataFrame:
     return buckets.select(F.inline(F.when(is_last, F.array(bucket, count, total)).otherwise(F.array(bucket))))
 
 
+def _outcome_counters(outcomes: DataFrame) -> DataFrame:
+    """The three counters of outcomes from one pass. That of duplicates has no label, and is there even at 0."""
+    names = {SUCCESS: PROCESSED_TOTAL, DUPLICATE: DEDUPLICATED_TOTAL, DEAD_LETTERED: DEAD_LETTERED_TOTAL}
+    metric = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))[F.col("outcome")]
+    label = F.when(F.col("outcome") == DUPLICATE, "").otherwise(F.col("raw_event_type"))
+    zero = outcomes.sparkSession.sql(f"SELECT '{DEDUPLICATED_TOTAL}' AS metric, '' AS event_type, 0D AS metric_value")
+    return (
+        zero.union(outcomes.where(F.col("outcome").isin(*names)).select(metric, label, F.lit(1.0)))
+        .groupBy("metric", "event_type", F.lit("").alias("error_type"), F.lit("").alias("le"))
+        .agg(F.sum("metric_value").alias("metric_value"))
+    )
+
+
 def service_metrics(
+    messages: DataFrame,
     outcomes: DataFrame,
     attempts: DataFrame,
     worker_events: DataFrame,
@@ -115,20 +129,15 @@ def service_metrics(
 ) -> DataFrame:
     """The current value of all seven metrics for the whole fleet, one row per metric and labels.
 
-    ``outcomes`` is the ledger of all messages. It is read several times, so pass a stored table.
+    Of ``messages`` only the ids are read. Their ``outcomes`` are read twice, so base them on stored tables.
     """
-
-    def having(outcome: str) -> DataFrame:
-        return outcomes.where(F.col("outcome") == outcome)
-
+    successes = outcomes.where(F.col("outcome") == SUCCESS)
     failures = distinct_attempts(attempts.where(is_failure()), event_type(), error_type(policy))
     parts = [
-        _count_as(PROCESSED_TOTAL, having(SUCCESS), event_type="raw_event_type"),
+        _outcome_counters(outcomes),
         _count_as(ERRORS_TOTAL, failures, event_type="event_type", error_type="error_type"),
-        _count_as(DEDUPLICATED_TOTAL, having(DUPLICATE)),
-        _count_as(DEAD_LETTERED_TOTAL, having(DEAD_LETTERED), event_type="raw_event_type"),
-        _histogram_samples(latency_buckets(attempts.join(having(SUCCESS), "msg_id", "left_semi"))),
-        _count_as(BACKLOG_SIZE, unfinished_messages(outcomes, attempts, policy)),
+        _histogram_samples(latency_buckets(attempts.join(successes, "msg_id", "left_semi"))),
+        _count_as(BACKLOG_SIZE, unfinished_messages(messages, attempts, policy)),
         _count_as(ACTIVE_WORKERS, active_now(worker_events)),
     ]
     return reduce(DataFrame.unionByName, parts)

@@ -52,16 +52,19 @@ def typed_member(name: str, column_type: str = "string") -> Column:
     return number.try_cast(column_type).alias(name)
 
 
-def profile_members(events: DataFrame) -> DataFrame:
-    """Per event type, each member and JSON type that its payloads carry, how often and since when."""
-    described = F.transform(
-        F.map_entries("members"),
+def member_types() -> Column:
+    """``member_types``: the name and JSON type of each member of ``data``; null unless it is an object."""
+    return F.transform(
+        F.map_entries(json_members(F.col("data"))),
         lambda entry: F.struct(entry["key"].alias("name"), member_type(entry["value"]).alias("type")),
-    )
+    ).alias("member_types")
+
+
+def profile_members(events: DataFrame) -> DataFrame:
+    """Per event type, each of the ``member_types`` that its payloads carry, how often and since when."""
     # One extra, null element per payload counts the payloads themselves in the same pass.
     counts = (
-        with_members(events)
-        .select("event_type", "arrived_at", F.explode(F.array_append(described, None)).alias("member"))
+        events.select("event_type", "arrived_at", F.explode(F.array_append("member_types", None)).alias("member"))
         .groupBy(
             "event_type", F.col("member.name").alias("member_name"), F.col("member.type").alias("json_type")
         )

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from millrace.functions.binding import once
 from millrace.functions.clock import HOUR_S, parse_source_time, seconds_between, utc_day
 from millrace.functions.fields import has_alias_conflict, is_blank, standard_field
-from millrace.operators.routing import count_outcomes
+from millrace.operators.routing import count_outcomes, route_narrowly
 from millrace.operators.skew import with_preceding
 from millrace.operators.transform import SUCCESS
 from millrace.schemas import LOG_ORDER
 from millrace.scratch import stored
-from millrace.settings import DEFAULT_RULES, EventRules
+from millrace.settings import DEFAULT_RULES, DEFAULT_SETTINGS, EventRules, Settings
 
 
 def source_label(rules: EventRules = DEFAULT_RULES) -> Column:
@@ -21,14 +21,21 @@ def source_label(rules: EventRules = DEFAULT_RULES) -> Column:
     return F.coalesce(standard_field(F.col("msg_fields"), "source", rules), F.lit("")).alias("source")
 
 
-def quality_by_source(routed: DataFrame, rules: EventRules = DEFAULT_RULES) -> DataFrame:
+def quality_by_source(messages: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Per source, its messages' outcomes, and how many lack an id or contradict themselves."""
-    return routed.groupBy(source_label(rules)).agg(
+    routed = route_narrowly(
+        messages,
+        source_label(settings.rules),
+        is_blank(F.col("event_id")).alias("lacks_id"),
+        has_alias_conflict(F.col("msg_fields"), settings.rules).alias("has_conflict"),
+        settings=settings,
+    )
+    return routed.groupBy("source").agg(
         F.count("*").alias("messages"),
         *count_outcomes(),
         (F.count_if(F.col("outcome") == SUCCESS) / F.count("*")).alias("success_share"),
-        F.count_if(is_blank(F.col("event_id"))).alias("without_id"),
-        F.count_if(has_alias_conflict(F.col("msg_fields"), rules)).alias("alias_conflicts"),
+        F.count_if("lacks_id").alias("without_id"),
+        F.count_if("has_conflict").alias("alias_conflicts"),
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.fields import is_blank
 from millrace.operators.graph import connected_components, relabel
+from millrace.operators.skew import look_up
 from millrace.operators.transform import normalize
 from millrace.schemas import LOG_ORDER
 from millrace.scratch import stored
@@ -53,8 +54,7 @@ def _group_names(linked: DataFrame) -> DataFrame:
 def group_resends(messages: DataFrame, rules: EventRules = DEFAULT_RULES) -> DataFrame:
     """For each message, the ``first_msg_id`` and the ``group_size`` of all that chains of links reach.
 
-    Most messages stand alone, so only the larger groups are stored and joined back. Spark broadcasts
-    them if they prove few, and otherwise splits a hot one.
+    Most messages stand alone, so only the larger groups are stored and joined back.
     """
     linked = stored(_with_nodes(messages, rules), "resends")
     own_node = F.coalesce("id_node", "content_node", F.concat(F.lit("message:"), "msg_id"))
@@ -64,7 +64,7 @@ def group_resends(messages: DataFrame, rules: EventRules = DEFAULT_RULES) -> Dat
         .agg(F.min(F.struct(*LOG_ORDER))["msg_id"].alias("first_msg_id"), F.count("*").alias("group_size"))
         .where("group_size > 1")
     )
-    return members.join(stored(groups, "groups"), "group", "left").select(
+    return look_up(members, groups, ["group"], "msg_id").select(
         "msg_id",
         F.coalesce("first_msg_id", "msg_id").alias("first_msg_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

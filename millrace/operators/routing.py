@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ from millrace.operators.attempts import TRANSFORMATION_ERROR
 from millrace.operators.dedup import drop_duplicates, find_duplicates, with_duplicates
 from millrace.operators.skew import exact_percentiles
 from millrace.operators.transform import DEAD_LETTERED, DUPLICATE, ENRICHED_COLUMNS, FILTERED, SUCCESS, transform
+from millrace.schemas import LOG_ORDER
+from millrace.scratch import stored
 from millrace.settings import DEFAULT_SETTINGS, Settings
 
 OUTCOME_COUNTS = {
@@ -31,16 +33,36 @@ def overrule_duplicates(events: DataFrame) -> DataFrame:
     return events.withColumns(cleared | {"outcome": F.expr(f"if(is_duplicate, '{DUPLICATE}', outcome)")})
 
 
-def route(messages: DataFrame, settings: Settings = DEFAULT_SETTINGS, history: DataFrame | None = None) -> DataFrame:
-    """Transform ``messages`` and deduplicate them, among themselves or within the ``history`` they are part of.
+def route(messages: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Transform ``messages`` and deduplicate them.
 
     Messages are transformed before they meet the duplicates, so that join moves only those columns
     that the caller goes on to use.
     """
-    duplicates = find_duplicates(messages if history is None else history, [settings.dedup_ttl_s])
+    duplicates = find_duplicates(messages, [settings.dedup_ttl_s])
     return overrule_duplicates(with_duplicates(transform(messages, settings.rules), duplicates, settings.dedup_ttl_s))
 
 
+def _flag_narrowly(events: DataFrame, columns: Sequence[Column | str], ttl_s: int) -> DataFrame:
+    keyed = stored(events.select(content_key().alias("content"), *LOG_ORDER, *columns), "keyed-events")
+    return with_duplicates(keyed, find_duplicates(keyed, [ttl_s], content="content"), ttl_s)
+
+
+def route_narrowly(messages: DataFrame, *columns: Column | str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Each message's position, ``content`` and ``outcome``, and the given ``columns`` of its transformed form.
+
+    For reports: the payloads are read once, and all later steps work on a narrow stored table.
+    """
+    events = transform(messages, settings.rules)
+    return overrule_duplicates(_flag_narrowly(events, ["outcome", *columns], settings.dedup_ttl_s))
+
+
+def accept_narrowly(messages: DataFrame, *columns: Column | str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """As ``route_narrowly``, for only the messages that reach the output."""
+    events = transform(messages, settings.rules).where(F.col("outcome") == SUCCESS)
+    return _flag_narrowly(events, columns, settings.dedup_ttl_s).where("NOT is_duplicate")
+
+
 def accepted_events(
     messages: DataFrame, settings: Settings = DEFAULT_SETTINGS, event_types: Collection[str] = ()
 ) -> DataFrame:
@@ -94,7 +116,7 @@ def payload_sizes(events: DataFrame) -> DataFrame:
 
 
 def repeated_event_ids(events: DataFrame) -> DataFrame:
-    """Event ids accepted more than once, because a claim expired, the content changed, or both."""
+    """Event ids accepted more than once, because a claim expired, the ``content`` changed, or both."""
     copies, contents = F.col("copies"), F.col("contents")
     cause = F.when(contents == 1, "expired").when(contents == copies, "changed").otherwise("both")
     return (
@@ -102,7 +124,7 @@ def repeated_event_ids(events: DataFrame) -> DataFrame:
         .groupBy("event_id")
         .agg(
             F.count("*").alias("copies"),
-            F.count_distinct(content_key()).alias("contents"),
+            F.count_distinct("content").alias("contents"),
             F.min("arrived_at").alias("first_arrived_at"),
             F.max("arrived_at").alias("last_arrived_at"),
         )

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from millrace.functions.clock import HOUR_S, TICK_S, hour_start, period_start, tick_after
 from millrace.functions.histogram import BUCKET_LABELS, bucket_column, bucket_quantile
 from millrace.operators.spans import each_tick, hold_until_next, trailing_sums
+from millrace.scratch import stored
 
 LABELS = ("worker", "event_type", "error_type")
 SERIES = ("metric", *LABELS, "le")
+SERIES_HOUR = (*SERIES, "hour_start")
 
 # How long a sample stands for its series, and the range over which rates are taken.
 STALE_AFTER_S = 300
@@ -103,18 +105,51 @@ def trailing_quantiles(
     )
 
 
+def _hours(steps: DataFrame) -> DataFrame:
+    is_counter = F.col("metric").rlike(_COUNTER_NAME)
+    return steps.groupBy(*SERIES_HOUR).agg(
+        F.count("*").alias("samples"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.max_by("value", "at").alias("latest_value"),
+        F.when(is_counter, F.coalesce(F.sum("step"), F.lit(0.0))).alias("increase"),
+        F.when(is_counter, F.count_if(F.col("value") < F.col("previous"))).alias("resets"),
+        F.min("at").alias("first_at"),
+        F.max("at").alias("last_at"),
+    )
+
+
 def hourly_rollup(samples: DataFrame) -> DataFrame:
     """One row per series and hour. Counters also get their increase and their restarts."""
-    is_counter = F.col("metric").rlike(_COUNTER_NAME)
+    return _hours(counter_steps(samples).withColumn("hour_start", hour_start("at")))
+
+
+def continued_rollup(samples: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The rows of an ``earlier`` rollup that further ``samples`` add or change.
+
+    An hour whose whole span they cover is computed anew. Any other only takes on the samples after its last
+    one, and its latest value is what the next sample of a counter is compared with.
+    """
+    spans = finite_samples(samples).groupBy(*SERIES, hour_start("scraped_at").alias("hour_start"))
+    spans = spans.agg(F.min("scraped_at").alias("begins"), F.max("scraped_at").alias("ends"))
+    related = earlier.join(spans.select(*SERIES).distinct(), list(SERIES)).join(spans, list(SERIES_HOUR), "left")
+    standing = related.where("begins IS NULL OR begins > first_at OR ends < last_at").select(*earlier.columns)
+    standing = stored(standing, "standing-hours")
+
+    seeds = standing.selectExpr(*SERIES, "last_at AS scraped_at", "latest_value AS sample_value")
+    steps = counter_steps(samples.select(*seeds.columns).union(seeds)).withColumn("hour_start", hour_start("at"))
+    counted = standing.selectExpr(*SERIES_HOUR, "last_at AS counted_until")
+    added = _hours(steps.join(counted, list(SERIES_HOUR), "left").where("counted_until IS NULL OR at > counted_until"))
     return (
-        counter_steps(samples)
-        .groupBy(*SERIES, hour_start("at").alias("hour_start"))
+        added.withColumn("is_new", F.lit(True))
+        .unionByName(standing, allowMissingColumns=True)
+        .groupBy(*SERIES_HOUR)
         .agg(
-            F.count("*").alias("samples"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.max_by("value", "at").alias("latest_value"),
-            F.when(is_counter, F.coalesce(F.sum("step"), F.lit(0.0))).alias("increase"),
-            F.when(is_counter, F.count_if(F.col("value") < F.col("previous"))).alias("resets"),
+            *(F.sum(name).alias(name) for name in ("samples", "increase", "resets")),
+            *(F.min(name).alias(name) for name in ("min_value", "first_at")),
+            *(F.max(name).alias(name) for name in ("max_value", "last_at", "is_new")),
+            F.max_by("latest_value", "last_at").alias("latest_value"),
         )
+        .where("is_new")
+        .drop("is_new")
     )

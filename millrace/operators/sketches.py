@@ -12,6 +12,7 @@ from millrace.functions.clock import HOUR_S, hour_start, plus_seconds, utc_day
 from millrace.functions.fields import is_blank, standard_field
 from millrace.functions.json_text import sorted_entries
 from millrace.operators.attempts import distinct_attempts, event_type, is_timed_success
+from millrace.operators.skew import join_stored
 from millrace.settings import DEFAULT_RULES, VOLATILE_FIELDS, EventRules
 
 # HyperLogLog sketches with 2^14 registers: at most 16 kB, with a standard error of 0.8%.
@@ -23,7 +24,6 @@ QUANTILE_ACCURACY = 2_000
 # A split-block Bloom filter: each fingerprint sets one bit in each 64-bit word of one block.
 BLOOM_WORDS = 8
 BLOOM_BITS_PER_CLAIM = 16
-MAX_BROADCAST_BLOCKS = 1_000_000
 
 _MERGE_GROUPS = 256
 
@@ -47,6 +47,12 @@ def hourly_id_sketches(messages: DataFrame, rules: EventRules = DEFAULT_RULES) -
     )
 
 
+def merge_id_sketches(sketches: DataFrame) -> DataFrame:
+    """One summary per hour, from several that cover different messages."""
+    totals = F.sum("messages").alias("messages"), F.hll_union_agg("sketch").alias("sketch")
+    return sketches.groupBy("hour_start").agg(*totals)
+
+
 def rolling_distinct_ids(sketches: DataFrame) -> DataFrame:
     """For each sketched hour, the messages and different ids of the 24 hours that end with it."""
     return (
@@ -128,12 +134,7 @@ def screen_with_bloom(messages: DataFrame, bloom: DataFrame) -> DataFrame:
     """Add ``maybe_seen``, which is false only for fingerprints that the filter certainly lacks."""
     first = bloom.select("blocks").first()
     blocks = first["blocks"] if first else 1
-    words = bloom.select("block", "words")
-    if blocks <= MAX_BROADCAST_BLOCKS:
-        words = F.broadcast(words)
+    placed = messages.withColumn("block", _bloom_block(blocks))
     all_set = reduce(and_, (F.col("words")[i].bitwiseAND(bit) != 0 for i, bit in enumerate(_bloom_bits())))
-    return (
-        messages.withColumn("block", _bloom_block(blocks))
-        .join(words, "block", "left")
-        .select(*messages.columns, all_set.eqNullSafe(True).alias("maybe_seen"))
-    )
+    screened = join_stored(placed, bloom.select("block", "words"), ["block"], "msg_id")
+    return screened.select(*messages.columns, all_set.eqNullSafe(True).alias("maybe_seen"))

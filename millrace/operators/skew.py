@@ -42,18 +42,23 @@ def _salt(rows: DataFrame, row_id: Column | str) -> Column:
     return F.pmod(F.xxhash64(row_id), F.lit(salts))
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Column | str) -> DataFrame:
-    """Left-join a narrow ``table`` to ``rows``, of which one key may hold any share.
+def join_stored(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Column | str) -> DataFrame:
+    """Left-join a narrow, stored ``table`` to ``rows``, of which one key may hold any share.
 
     A table that is measured to be small is broadcast. Otherwise the rows are salted by ``row_id``, and
     each entry is copied to those salts that its key occurs with, so only hot entries multiply.
     """
-    table = stored(table, "lookup")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), "left")
-    salted = rows.withColumn("_salt", _salt(rows, row_id))
-    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
-    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+    salt = "_salt" + "_" * max(map(len, rows.columns))
+    salted = rows.withColumn(salt, _salt(rows, row_id))
+    copies = salted.select(*keys, salt).distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, salt], "left").drop(salt)
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Column | str) -> DataFrame:
+    """``join_stored`` for a table that has yet to be computed."""
+    return join_stored(rows, stored(table, "lookup"), keys, row_id)
 
 
 def hot_keys(

@@ -118,12 +118,12 @@ def classification() -> list[Column | str]:
     return ["outcome", accepted_type, "category", "priority"]
 
 
-def processed_events(events: DataFrame) -> DataFrame:
-    """The successes among transformed events, as rows of the processed table."""
+def processed_events(events: DataFrame, *extra: str) -> DataFrame:
+    """The successes among transformed events, as rows of the processed table with any ``extra`` columns."""
     return (
         events.where(F.col("outcome") == SUCCESS)
         .withColumn("output_stream", F.concat("stream_name", F.lit(OUTPUT_STREAM_SUFFIX)))
-        .select(*schemas.column_names(schemas.PROCESSED))
+        .select(*schemas.column_names(schemas.PROCESSED), *extra)
     )
 
 

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.jobs.payloads import merge_orders_by_day, split_payloads
 from millrace.operators import payloads, producers
-from millrace.operators.routing import accepted_events, payload_sizes, route
+from millrace.operators.routing import accept_narrowly, accepted_events, payload_sizes
 from millrace.sources.catalog import read_messages, read_table
 from millrace.sources.warehouse import Warehouse
 
 
 def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each producer's duplicates, noise, invalid events, missing ids and conflicting fields."""
-    return producers.quality_by_source(route(read_messages(spark, data_dir)))
+    return producers.quality_by_source(read_messages(spark, data_dir))
 
 
 def field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,12 +28,13 @@ def source_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical and the extreme payload sizes of each event type that reaches the output."""
-    return payload_sizes(accepted_events(read_messages(spark, data_dir)))
+    return payload_sizes(accept_narrowly(read_messages(spark, data_dir), "event_type", "data_size_bytes"))
 
 
 def payload_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members that each event type's payloads carry, and with which JSON types."""
-    return payloads.profile_members(accepted_events(read_messages(spark, data_dir)))
+    events = accept_narrowly(read_messages(spark, data_dir), "event_type", payloads.member_types())
+    return payloads.profile_members(events)
 
 
 def split_typed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

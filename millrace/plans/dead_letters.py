@@ -9,18 +9,15 @@ from millrace.functions.json_text import compact_json
 from millrace.jobs.claims import import_claims
 from millrace.jobs.dead_letters import dead_letter_given_up, dead_letter_invalid
 from millrace.jobs.outputs import write_together
+from millrace.jobs.parking import park
 from millrace.jobs.replay import replay
 from millrace.operators import dead_letters as queue
-from millrace.sources.catalog import read_spread, read_table, read_tables
+from millrace.sources.catalog import read_table, read_tables
 from millrace.sources.warehouse import Warehouse
 
 _QUEUE = ("dead_letters", "dlq_replays")
 
 
-def _entries_to_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_spread(spark, data_dir, "dead_letters", "dlq_id")
-
-
 def _by_original_id(entries: DataFrame) -> DataFrame:
     return entries.select("original_id", *entries.drop("original_id").columns)
 
@@ -39,6 +36,13 @@ def dead_letter_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_original_id(dead_letter_given_up(attempts, messages, warehouse))
 
 
+def park_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry out the operators' orders to put messages into the existing queue, and say what became of each."""
+    warehouse = Warehouse.scratch(spark, "parking")
+    warehouse.dead_letters.append(read_table(spark, data_dir, "dead_letters"), "imported")
+    return park(*read_tables(spark, data_dir, "park_requests", "stream_messages"), warehouse)
+
+
 def dlq_list(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
     """The entries that have waited longest, readable or not."""
     return queue.oldest_entries(*read_tables(spark, data_dir, *_QUEUE), count)
@@ -46,7 +50,7 @@ def dlq_list(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
 
 def dlq_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message fields that each entry's stored text stands for."""
-    return queue.decode(_entries_to_decode(spark, data_dir)).select(
+    return queue.decode(read_table(spark, data_dir, "dead_letters")).select(
         "dlq_id",
         "form",
         F.size("msg_fields").cast("bigint").alias("field_count"),
@@ -66,8 +70,7 @@ def dlq_error_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dlq_replay_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """What would become of each waiting entry if the whole queue were replayed."""
-    replays = read_table(spark, data_dir, "dlq_replays")
-    return queue.preview_replay(queue.live_entries(_entries_to_decode(spark, data_dir), replays))
+    return queue.preview_replay(queue.live_entries(*read_tables(spark, data_dir, *_QUEUE)))
 
 
 def dlq_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +89,7 @@ def dlq_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_letter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events ever dead-lettered per type label and day."""
-    return queue.daily_counts(_entries_to_decode(spark, data_dir))
+    return queue.daily_counts(read_table(spark, data_dir, "dead_letters"))
 
 
 def dlq_escalation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.functions.json_text import compact_json
+from millrace.jobs.delivery import deliver
 from millrace.jobs.recovery import recover
 from millrace.jobs.trim import trim
 from millrace.operators import reconcile, retries, workers
-from millrace.operators.transform import classification
+from millrace.operators.attempts import is_ok
+from millrace.operators.routing import accepted_events
+from millrace.operators.transform import DEAD_LETTERED, classification
+from millrace.scratch import stored, temporary_folder
 from millrace.sources.catalog import read_messages, read_table, read_tables
+from millrace.sources.sinks import recorded_sink
 from millrace.sources.warehouse import Warehouse
 
 _BOTH_LOGS = ("stream_messages", "delivery_attempts")
@@ -71,4 +77,16 @@ def worker_load_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trim_finished_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the finished beginning of each stream, and count what was archived and kept."""
-    return trim(*read_tables(spark, data_dir, *_BOTH_LOGS), Warehouse.scratch(spark, "trim"))
+    warehouse = Warehouse.scratch(spark, "trim")
+    warehouse.messages.append(read_messages(spark, data_dir), "imported")
+    return trim(read_table(spark, data_dir, "delivery_attempts"), warehouse)
+
+
+def deliver_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer every accepted event to a sink that answers as recorded, and say how and after how many tries it ended."""
+    warehouse, sink = Warehouse.scratch(spark, "delivery"), recorded_sink(read_table(spark, data_dir, "sink_responses"))
+    with temporary_folder(spark):
+        deliver(stored(accepted_events(read_messages(spark, data_dir)), "outbox"), sink, warehouse, "all")
+    state = F.when(is_ok(), "delivered").otherwise(DEAD_LETTERED).alias("state")
+    last = F.max(F.struct(F.col("attempt").alias("attempts"), state, "error_class", "error_message"))
+    return warehouse.attempts.read().groupBy("msg_id").agg(last.alias("last")).select("msg_id", "last.*")

@@ -10,7 +10,7 @@ from millrace.operators import sketches
 from millrace.operators.claims import with_fingerprint
 from millrace.operators.dedup import compare_time_limits, flag_duplicates, hourly_store_size
 from millrace.operators.resends import group_resends
-from millrace.operators.routing import accepted_events, repeated_event_ids
+from millrace.operators.routing import accept_narrowly, repeated_event_ids
 from millrace.sources.catalog import read_messages, read_table
 from millrace.sources.warehouse import Warehouse
 
@@ -45,7 +45,7 @@ def dedup_store_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def escaped_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event ids that reach the output more than once despite deduplication, and why."""
-    return repeated_event_ids(accepted_events(read_messages(spark, data_dir)))
+    return repeated_event_ids(accept_narrowly(read_messages(spark, data_dir), "event_id"))
 
 
 def resend_groups(spark: SparkSession, data_dir: str) -> DataFrame:

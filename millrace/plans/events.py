@@ -11,23 +11,25 @@ from millrace.jobs.claims import import_claims
 from millrace.jobs.daily import process_new_days
 from millrace.jobs.ingest import ingest_lines
 from millrace.jobs.publish import publish
-from millrace.operators.routing import accepted_events, hourly_outcomes, ledger, route, volume_by_class
+from millrace.operators.routing import accept_narrowly, hourly_outcomes, route_narrowly, volume_by_class
 from millrace.operators.transform import catalogue_types, flatten, normalize, processed_events, transform
-from millrace.scratch import scratch_folder
-from millrace.sources.catalog import read_messages, read_spread, read_table, spread, table_path
+from millrace.scratch import scratch_folder, temporary_folder
+from millrace.sources.catalog import read_messages, read_table, table_path
+from millrace.sources.line_files import read_shipped_lines, ship_lines
 from millrace.sources.warehouse import Warehouse
 
 
 def ingest_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load producers' JSON lines onto a stream, and say for each line what became of it."""
-    lines = read_spread(spark, data_dir, "intake_lines", "line_id")
-    return ingest_lines(lines, Warehouse.scratch(spark, "ingest")).drop("file_name")
+    """Ship producers' lines as JSON-lines files, load those onto a stream, and say what became of each line."""
+    with temporary_folder(spark) as folder:
+        inbox = (folder / "inbox").uri
+        ship_lines(read_table(spark, data_dir, "intake_lines"), inbox)
+        return ingest_lines(read_shipped_lines(spark, inbox), Warehouse.scratch(spark, "ingest")).drop("file_name")
 
 
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each row of the table ``events`` as a message, and show the stored fields."""
-    path = table_path(data_dir, "events")
-    rows = spread(spark.read.parquet(path), path)
+    rows = spark.read.parquet(table_path(data_dir, "events"))
     return publish(rows, Warehouse.scratch(spark, "publish")).select(
         "msg_id",
         "stream_name",
@@ -84,9 +86,9 @@ def process_daily_increments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four outcomes counted per type label and hour, with the running count of successes."""
-    return hourly_outcomes(ledger(route(read_messages(spark, data_dir))))
+    return hourly_outcomes(route_narrowly(read_messages(spark, data_dir), "raw_event_type"))
 
 
 def category_priority_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events, and how much payload, reach the output in each category and priority."""
-    return volume_by_class(accepted_events(read_messages(spark, data_dir)))
+    return volume_by_class(accept_narrowly(read_messages(spark, data_dir), "category", "priority", "data_size_bytes"))

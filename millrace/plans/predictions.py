@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from millrace.functions.fields import is_blank
 from millrace.models import anomalies, arrivals, error_clusters, failure_risk, type_inference
 from millrace.models.holdout import holdout_start_s
-from millrace.operators.skew import lookup_table
 from millrace.operators.transform import normalize
 from millrace.scratch import scratch_folder
 from millrace.sources.catalog import read_messages, read_table, read_tables
@@ -36,8 +35,7 @@ def infer_missing_types(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = read_messages(spark, data_dir)
     events = normalize(messages).where(~is_blank(F.col("data")))
     is_open = is_blank(F.col("event_type")) | _is_held_out(messages)
-    model = lookup_table(type_inference.train(events.where(~is_open)), "type-model")
-    return type_inference.suggest(events.where(is_open), model)
+    return type_inference.suggest(events.where(is_open), type_inference.train(events.where(~is_open)))
 
 
 def forecast_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

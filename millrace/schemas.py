@@ -24,6 +24,8 @@ DEAD_LETTERS = (
 )
 REPLAYS = "dlq_id string, new_id string, target_stream string, replayed_at timestamp"
 REPLAY_REQUESTS = "request_id bigint, dlq_id string, target_stream string, requested_at timestamp"
+PARK_REQUESTS = "request_id bigint, msg_id string, reason string, requested_at timestamp"
+SINK_RESPONSES = "msg_id string, attempt int, error_class string, error_message string"
 CLAIMS = "fingerprint string, claimed_at timestamp, expires_at timestamp"
 RELEASES = "fingerprint string, released_at timestamp"
 METRIC_SAMPLES = (
@@ -39,6 +41,7 @@ PROCESSED = (
     "source string, source_timestamp string, metadata string, category string, priority string, "
     "data_size_bytes bigint, processed_at timestamp"
 )
+FLAT_MESSAGES = "msg_id string, output_stream string, msg_fields map<string,string>"
 OUTCOMES = (
     "msg_id string, stream_name string, arrived_at timestamp, raw_event_type string, "
     "outcome string, error_type string"

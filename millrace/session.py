@@ -1,20 +1,25 @@
-"""The Spark session that the command line uses."""
+"""Session settings. No result depends on them; they are what the jobs run best with."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
-# No result depends on these; they are what the jobs run best with.
-RECOMMENDED_CONF = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+ROCKSDB_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+RECOMMENDED_CONF = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **ROCKSDB_CONF,
+}
 
 
 def get_session(app_name: str = "millrace") -> SparkSession:
@@ -23,3 +28,16 @@ def get_session(app_name: str = "millrace") -> SparkSession:
     chosen = context.getConf()
     unset = {key: value for key, value in RECOMMENDED_CONF.items() if not chosen.contains(key)}
     return SparkSession.builder.config(map=unset).getOrCreate()
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started meanwhile keep their state in RocksDB, not on the heap, unless the session says otherwise."""
+    unset = [key for key in ROCKSDB_CONF if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, ROCKSDB_CONF[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -6,8 +6,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 DEFAULT_STREAM = "events"
+DEFAULT_WORKER = "worker-1"
 DEDUP_TTL_S = 86_400
 
+# The class of error that workers log for an event which no retry can mend.
+INVALID_EVENT_ERROR = "TransformationError"
+
 # The names that producers use for each standard column, strongest first.
 FIELD_ALIASES = {
     "event_id": ("eventId", "event_id", "id"),
@@ -66,7 +70,7 @@ class RetryPolicy:
     max_attempts: int = 3
     backoff_base_s: int = 2
     max_backoff_s: int = 30
-    permanent_errors: tuple[str, ...] = ("TransformationError",)
+    permanent_errors: tuple[str, ...] = (INVALID_EVENT_ERROR,)
 
     def __post_init__(self) -> None:
         if self.max_attempts < 1:
@@ -78,7 +82,11 @@ class Settings:
     """Everything that a job needs to know besides its input and output locations.
 
     ``files_per_batch`` bounds a micro-batch and defaults to one file per core. A stream polls every
-    ``poll_interval_s`` seconds; without an interval it stops once it has caught up.
+    ``poll_interval_s`` seconds; without an interval it stops once it has caught up. It also stops, with an
+    error, at messages that lie before one it has handled, unless ``accept_late`` has them judged as arriving now.
+
+    The worker logs its work under the name ``worker``, as serving ``stream``. With ``flat_output`` it also
+    writes each accepted event as an all-text message.
     """
 
     rules: EventRules = field(default_factory=EventRules)
@@ -86,6 +94,10 @@ class Settings:
     dedup_ttl_s: int = DEDUP_TTL_S
     files_per_batch: int | None = None
     poll_interval_s: int | None = None
+    accept_late: bool = False
+    worker: str = DEFAULT_WORKER
+    stream: str = DEFAULT_STREAM
+    flat_output: bool = False
 
     def __post_init__(self) -> None:
         for name in ("dedup_ttl_s", "files_per_batch", "poll_interval_s"):

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace import schemas
-from millrace.sources.folders import Location
 
 TABLE_SCHEMAS = {
     "stream_messages": schemas.MESSAGES,
@@ -21,14 +18,12 @@ TABLE_SCHEMAS = {
     "fingerprint_releases": schemas.RELEASES,
     "metric_samples": schemas.METRIC_SAMPLES,
     "alert_rules": schemas.ALERT_RULES,
+    "sink_responses": schemas.SINK_RESPONSES,
+    "park_requests": schemas.PARK_REQUESTS,
 }
 
 SPLIT_BYTES = 128 * 2**20
 
-# Spark gives no task less of a file than this, and a task is not worth starting for fewer rows than this.
-_MIN_SPLIT_BYTES = 4 * 2**20
-_MIN_ROWS_PER_TASK = 2_000
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the named table lies in ``data_dir``."""
@@ -45,27 +40,6 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def spread(rows: DataFrame, path: str, *unique_key: str) -> DataFrame:
-    """Deal out the rows of a single Parquet file that Spark would read on only a few of its cores.
-
-    Spark cannot split a row group, and hashing or parsing costs far more per row than reading. Any
-    other input is returned as it is, without a shuffle.
-    """
-    spark = rows.sparkSession
-    location = Location(spark, path)
-    row_groups = location.parquet_row_groups()
-    if not row_groups:
-        return rows
-    reading_tasks = min(len(row_groups), math.ceil(location.size() / _MIN_SPLIT_BYTES))
-    tasks = min(spark.sparkContext.defaultParallelism, sum(row_groups) // _MIN_ROWS_PER_TASK)
-    return rows.repartition(tasks, *unique_key) if tasks >= 2 * reading_tasks else rows
-
-
-def read_spread(spark: SparkSession, data_dir: str, name: str, unique_key: str) -> DataFrame:
-    """One of the input tables, ready for work that is costly per row."""
-    return spread(read_table(spark, data_dir, name), table_path(data_dir, name), unique_key)
-
-
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The message log, ready to be hashed and transformed."""
-    return read_spread(spark, data_dir, "stream_messages", "msg_id")
+    """The message log."""
+    return read_table(spark, data_dir, "stream_messages")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
@@ -31,12 +32,15 @@ class Location:
         """The bytes stored here, subfolders included."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def parquet_row_groups(self) -> list[int]:
-        """The number of rows in each row group of the Parquet file here; none for a folder."""
-        if not self._fs.isFile(self._path):
-            return []
-        footer = self._java("org.apache.parquet.hadoop.ParquetFileReader").readFooter(self._fs.getConf(), self._path)
-        return [group.getRowCount() for group in footer.getBlocks().toArray()]
+    def read_json(self) -> object:
+        """The value in the small JSON file here."""
+        with closing(self._fs.open(self._path)) as file:
+            return json.loads(self._java("org.apache.commons.io.IOUtils").toString(file, "UTF-8"))
+
+    def write_json(self, value: object) -> None:
+        """Make a new, small JSON file here."""
+        with closing(self._fs.create(self._path, False)) as file:
+            file.write(json.dumps(value).encode())
 
     def names(self, prefix: str) -> list[str]:
         """The sorted names in this folder that begin with ``prefix``; none if it does not exist."""

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.skew import with_preceding
+from millrace.schemas import INTAKE_LINES
+
+_SHIPPING_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 def read_line_files(spark: SparkSession, path: str) -> DataFrame:
@@ -29,3 +32,14 @@ def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     numbered = with_preceding(lines, "lines_before", F.sum, F.lit(1), keys=["file_name"], order=["split", "position"])
     line_id = F.coalesce("lines_before", F.lit(0)) + 1
     return numbered.select(line_id.alias("line_id"), "file_name", "received_at", "line_text")
+
+
+def ship_lines(lines: DataFrame, path: str) -> None:
+    """Write lines as a log shipper does: one JSON record each, with its id, its file and when it was received."""
+    lines.write.options(**_SHIPPING_FORMAT).json(path)
+
+
+def read_shipped_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines in a shipper's JSON-lines files. A line's text may be anything, but a broken record is an error."""
+    reader = spark.read.schema(INTAKE_LINES).options(**_SHIPPING_FORMAT, mode="FAILFAST", maxStringLen=2**31 - 1)
+    return reader.json(path)

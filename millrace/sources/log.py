@@ -5,12 +5,21 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.schemas import LOG_ORDER, MESSAGES
 from millrace.settings import DEFAULT_SETTINGS, Settings
 from millrace.sources.folders import Location
+from millrace.sources.tables import AppendTable
+
+_STAMPING_THREADS = 32
+_ENDS = "_ends"
+_REPLACED = "_replaced.json"
 
 
 def files_per_batch(spark: SparkSession, settings: Settings = DEFAULT_SETTINGS) -> int:
@@ -30,17 +39,81 @@ def read_log(
     )
 
 
-def append_to_log(rows: DataFrame, log: Location, order: Sequence[str], files: int) -> None:
-    """Add ``rows`` to a log, so that however a stream batches its files, it reads them in order.
+def _stamp_in_order(folder: Location) -> None:
+    """Give a folder's files rising modification times, which is the order in which a stream takes them."""
+    names = sorted(folder.names("part-"), key=lambda name: (int(name.split("-")[1]), name))
+    first_ms = time.time_ns() // 1_000_000
+    with ThreadPoolExecutor(min(_STAMPING_THREADS, len(names) // _STAMPING_THREADS + 1)) as pool:
+        list(pool.map(lambda name, at_ms: (folder / name).set_modified(at_ms), names, count(first_ms)))
+    time.sleep(max(0.0, (first_ms + len(names)) / 1_000 - time.time()))
 
-    The files hold consecutive ranges of ``order``. They are written in parallel and then revealed
-    one by one with rising modification times, which is the order in which a stream takes them.
-    """
-    pending = log / f"_pending-{uuid.uuid4().hex}"
+
+def append_to_log(rows: DataFrame, log: Location, order: Sequence[Column | str], files: int) -> None:
+    """Add ``rows`` to a log as files of consecutive ranges of ``order``, which a stream reads in that order."""
+    name = uuid.uuid4().hex
+    pending = log / f"_pending-{name}"
     rows.repartitionByRange(files, *order).write.parquet(pending.uri)
-    modified_ms = 0
-    for name in pending.names("part-"):
-        modified_ms = max(modified_ms + 1, time.time_ns() // 1_000_000)
-        part = pending / name
-        part.set_modified(modified_ms)
-        part.rename(log / name)
+    _stamp_in_order(pending)
+    pending.rename(log / f"run-{name}")
+
+
+class MessageLog(AppendTable):
+    """The raw messages, stored so that a stream reads each batch's files in log order.
+
+    A trim replaces the batches so far by the messages that it keeps. Those lie in a folder of their own, so
+    that a stream which follows the log does not meet them a second time.
+    """
+
+    def __init__(self, folder: Location, trims: Location) -> None:
+        super().__init__(folder, MESSAGES)
+        self.trims = trims
+
+    def stream(self, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+        """Every message appended, in bounded batches."""
+        return read_log(self.spark, self.folder.create().uri, self.schema, settings)
+
+    def end(self) -> int:
+        """The greatest position ever written, trimmed or not; at least 0."""
+        return max([0, *(int(name.removeprefix("seq")) for name in (self.folder / _ENDS).names("seq"))])
+
+    def append(self, rows: DataFrame, batch: str | None = None) -> str:
+        """Add messages that have their positions already, in whatever order they come."""
+        return super().append(rows.repartitionByRange(*LOG_ORDER), batch)
+
+    def extend(self, rows: DataFrame, msg_id: Column, arrived_at: Column | None = None) -> str:
+        """Add ``rows`` in their present order, as arriving now or then, at positions that rise with gaps."""
+        arrived_at = F.current_timestamp() if arrived_at is None else arrived_at
+        placed = rows.withColumns({"seq": F.monotonically_increasing_id() + (self.end() + 1), "arrived_at": arrived_at})
+        return super().append(placed.withColumn("msg_id", msg_id))
+
+    def read(self, batch: str | None = None) -> DataFrame:
+        """The messages that no trim has taken out, or those of one batch."""
+        return super().read(batch) if batch else self.snapshot()[0]
+
+    def snapshot(self) -> tuple[DataFrame, list[str]]:
+        """The messages at this moment, and the names by which ``keep_only`` knows what they stand for."""
+        batches, (kept, replaced) = self.folder.names("batch="), self._last_trim()
+        paths = kept + [f"{self.folder.uri}/{name}" for name in batches if name not in replaced]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self._no_rows(), batches
+
+    def keep_only(self, rows: DataFrame, batches: list[str]) -> None:
+        """Put ``rows`` in the place of a snapshot. What was appended since stays."""
+        pending = super()._stage(rows)
+        (pending / _REPLACED).write_json(batches)
+        pending.rename(self.trims.create() / f"trim-{len(self.trims.names('trim-')):010d}")
+
+    def superseded(self) -> list[str]:
+        """The folders that trims have replaced. They may be emptied once the worker has read them."""
+        earlier_trims = [f"{self.trims.uri}/{name}" for name in self.trims.names("trim-")[:-1]]
+        return earlier_trims + [f"{self.folder.uri}/{name}" for name in sorted(self._last_trim()[1])]
+
+    def _last_trim(self) -> tuple[list[str], set[str]]:
+        last = [self.trims / name for name in self.trims.names("trim-")[-1:]]
+        return [trim.uri for trim in last], {name for trim in last for name in (trim / _REPLACED).read_json()}
+
+    def _stage(self, rows: DataFrame) -> Location:
+        pending = super()._stage(rows)
+        (end,) = self.spark.read.schema(self.schema).parquet(f"{pending.uri}/*.parquet").agg(F.max("seq")).first()
+        (self.folder / f"{_ENDS}/seq{end or 0}").create()
+        _stamp_in_order(pending)
+        return pending

@@ -11,6 +11,8 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Sequence
+from itertools import dropwhile
+from math import inf
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +25,8 @@ from millrace.sources.folders import Location
 # The kinds of version of a keyed table. Among versions of one number, a full one sorts last.
 _CHANGES, _DELETES, _FULL = "changes", "deletes", "full"
 
+_NOTE = "_note.json"
+
 
 def _checked(batch: str) -> str:
     if not re.fullmatch(r"[\w.-]+", batch):
@@ -66,6 +70,12 @@ class AppendTable(_ParquetTable):
             self._stage(rows).rename(self.folder / f"batch={batch}")
         return batch
 
+    def matching(self, rows: DataFrame, key: str) -> DataFrame:
+        """The stored rows whose key occurs in ``rows``. Where keys rise with time, older files are skipped."""
+        least, greatest = rows.agg(F.min(key), F.max(key)).first()
+        in_range = self.read().where(F.col(key).between(F.lit(least), F.lit(greatest)))
+        return in_range.join(rows.select(key).distinct(), key, "left_semi")
+
     def unseen(self, rows: DataFrame, *key: str) -> DataFrame:
         """Those of ``rows`` whose key is not in the table."""
         if not self.folder.exists():
@@ -148,7 +158,7 @@ class KeyedTable(_ParquetTable):
     def superseded(self) -> list[str]:
         """The folders whose files no read needs any more. Their names still record the batches written."""
         current = self._current_versions()
-        return [self._uri(version) for version in self._versions() if version < current[0]]
+        return [self._uri(version) for version in self._versions() if version not in current]
 
     def _uri(self, version: _Version) -> str:
         return f"{self.folder.uri}/{version.folder_name}"
@@ -161,11 +171,14 @@ class KeyedTable(_ParquetTable):
         last_full = max((i for i, version in enumerate(versions) if version.kind == _FULL), default=0)
         return versions[last_full:]
 
+    def _scan(self, versions: Sequence[_Version]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.uri)
+        return reader.parquet(*map(self._uri, versions))
+
     def _merge(self, versions: Sequence[_Version], keys: DataFrame | None = None) -> DataFrame:
         if not versions:
             return self._no_rows()
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.uri)
-        rows = reader.parquet(*map(self._uri, versions))
+        rows = self._scan(versions)
         if keys is not None:
             rows = rows.join(keys.select(*self.key).distinct(), self.key, "left_semi")
         if len(versions) > 1:
@@ -177,6 +190,51 @@ class KeyedTable(_ParquetTable):
 
     def _add_version(self, rows: DataFrame, kind: str, batch: str | None) -> None:
         if not self.has(batch):
-            pending = self._stage(rows)
-            number = max((version.number for version in self._versions()), default=-1) + 1
-            pending.rename(self.folder / _Version(number, kind, batch or "unnamed").folder_name)
+            self._commit(self._stage(rows), kind, batch)
+
+    def _commit(self, pending: Location, kind: str, batch: str | None) -> None:
+        number = max((version.number for version in self._versions()), default=-1) + 1
+        pending.rename(self.folder / _Version(number, kind, batch or "unnamed").folder_name)
+
+
+class ExpiringTable(KeyedTable):
+    """A keyed table whose rows are gone once the stream that feeds it has reached their ``expires_at``.
+
+    Each version notes the stream's position and its own last expiry, so a read never opens a version in which
+    all has expired. A key must have expired or been deleted before it is written again.
+    """
+
+    def position(self) -> list | None:
+        """How far the stream has come: its time in microseconds, and then whatever breaks ties."""
+        versions = self._versions()
+        return self._note(versions[-1]).get("position") if versions else None
+
+    def advance(self, rows: DataFrame, position: list, lifetime_us: int, batch: str) -> None:
+        """Move on to ``position``, and add those of ``rows`` that outlive it, by at most ``lifetime_us``."""
+        if not self.has(batch):
+            pending = super()._stage(rows.where(F.unix_micros("expires_at") > position[0]))
+            (pending / _NOTE).write_json({"position": position, "last_expiry": position[0] + lifetime_us})
+            self._commit(pending, _CHANGES, batch)
+        if len(self._current_versions()) > self.max_versions:
+            self.compact()
+
+    def _note(self, version: _Version) -> dict:
+        note = self.folder / f"{version.folder_name}/{_NOTE}"
+        return note.read_json() if note.exists() else {}
+
+    def _stage(self, rows: DataFrame) -> Location:
+        pending = super()._stage(rows)
+        written = self.spark.read.schema(self.schema).parquet(f"{pending.uri}/*.parquet")
+        (last_expiry,) = written.agg(F.unix_micros(F.max("expires_at"))).first()
+        (pending / _NOTE).write_json({"position": self.position(), "last_expiry": last_expiry})
+        return pending
+
+    def _current_versions(self) -> list[_Version]:
+        versions = super()._current_versions()
+        if position := self.position():
+            versions = [each for each in versions if (self._note(each).get("last_expiry") or inf) > position[0]]
+        return list(dropwhile(lambda version: version.kind == _DELETES, versions))
+
+    def _scan(self, versions: Sequence[_Version]) -> DataFrame:
+        rows, position = super()._scan(versions), self.position()
+        return rows.where(f"expires_at IS NULL OR expires_at > timestamp_micros({position[0]})") if position else rows

@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 from millrace import schemas
 from millrace.scratch import scratch_folder
 from millrace.sources.folders import Location
-from millrace.sources.tables import AppendTable, KeyedTable
+from millrace.sources.log import MessageLog
+from millrace.sources.tables import AppendTable, ExpiringTable, KeyedTable
 
 
 class Warehouse:
@@ -38,9 +39,14 @@ class Warehouse:
         return f"{self.root.uri}/_checkpoints/{stream_job}"
 
     @property
-    def messages(self) -> AppendTable:
+    def messages(self) -> MessageLog:
         """The raw messages of all streams."""
-        return self.append_table("messages", schemas.MESSAGES)
+        return MessageLog(self.root / "messages", self.root / "trimmed_messages")
+
+    @property
+    def archive(self) -> AppendTable:
+        """The messages that trims have taken out of the log."""
+        return self.append_table("archived_messages", schemas.MESSAGES)
 
     @property
     def processed(self) -> AppendTable:
@@ -63,6 +69,26 @@ class Warehouse:
         return self.append_table("dlq_replays", schemas.REPLAYS)
 
     @property
-    def claims(self) -> KeyedTable:
-        """The deduplication store: the latest claim on each fingerprint."""
-        return self.keyed_table("claims", schemas.CLAIMS, ["fingerprint"])
+    def parked(self) -> AppendTable:
+        """The ids of the messages that operators have put into the queue, and that no job processes any more."""
+        return self.append_table("parked_messages", "msg_id string")
+
+    @property
+    def claims(self) -> ExpiringTable:
+        """The deduplication store: the live claim on each fingerprint."""
+        return ExpiringTable(self.root / "claims", schemas.CLAIMS, ["fingerprint"])
+
+    @property
+    def output(self) -> AppendTable:
+        """The output streams: accepted events as all-text messages."""
+        return self.append_table("output_messages", schemas.FLAT_MESSAGES)
+
+    @property
+    def attempts(self) -> AppendTable:
+        """The worker's own log, with a row for each time that it took a message."""
+        return self.append_table("attempts", f"{schemas.ATTEMPTS}, attempt bigint")
+
+    @property
+    def worker_events(self) -> AppendTable:
+        """The worker's starts and stops."""
+        return self.append_table("worker_events", schemas.WORKER_EVENTS)

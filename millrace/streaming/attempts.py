@@ -22,6 +22,7 @@ from millrace.operators.attempts import (
 from millrace.operators.retries import POLICY_COLUMNS, WAITING, backoff_s, counted_attempts
 from millrace.operators.samples import RATE_RANGE_S
 from millrace.schemas import ATTEMPT_ORDER
+from millrace.scratch import cached, stored
 from millrace.settings import DEFAULT_SETTINGS, RetryPolicy, Settings
 from millrace.sources.tables import KeyedTable
 from millrace.sources.warehouse import Warehouse
@@ -32,10 +33,9 @@ TICK_TOTALS = (
     "observations bigint, latency_sum_s double"
 )
 ERROR_RATES = "stream_name string, error_type string, tick timestamp, errors bigint, errors_per_s double"
-RETRY_STATES = (
-    "msg_id string, failures bigint, state string, changed_at timestamp, next_attempt_at timestamp, "
-    "counted array<struct<delivered_at: timestamp, attempt_id: bigint, finished_at: timestamp, "
-    "status: string, error_class: string>>"
+RETRY_STATES = "msg_id string, failures bigint, state string, changed_at timestamp, next_attempt_at timestamp"
+COUNTED_ATTEMPTS = (
+    "attempt_id bigint, msg_id string, delivered_at timestamp, finished_at timestamp, status string, error_class string"
 )
 
 
@@ -62,7 +62,14 @@ def _start_upserts(
     updates: DataFrame, job: str, table: KeyedTable, warehouse: Warehouse, settings: Settings
 ) -> StreamingQuery:
     return start_batches(
-        updates, job, table.upsert, written_last=table, warehouse=warehouse, settings=settings, output_mode="update"
+        updates,
+        job,
+        table.upsert,
+        written_last=table,
+        warehouse=warehouse,
+        settings=settings,
+        output_mode="update",
+        keeps_much_state=True,
     )
 
 
@@ -120,22 +127,17 @@ def start_error_rates(
 
 
 def retry_states_table(warehouse: Warehouse) -> KeyedTable:
-    """Where each message stands under the failure policy, and the few attempts that put it there.
-
-    Messages that succeeded at once are kept too, so that a stray later failure cannot reopen them.
-    """
+    """Where each message with a logged failure stands under the failure policy."""
     return warehouse.keyed_table("retry_states", RETRY_STATES, ["msg_id"])
 
 
-def _retry_states(attempts: DataFrame, policy: RetryPolicy) -> DataFrame:
-    attempt = F.struct(*ATTEMPT_ORDER, "finished_at", "status", "error_class")
+def _retry_states(counted: DataFrame, policy: RetryPolicy) -> DataFrame:
     result = F.struct(*ATTEMPT_ORDER, "failures", "state", ended_at().alias("changed_at"))
     retry_at = plus_seconds("changed_at", backoff_s(F.col("failures"), policy))
     return (
-        counted_attempts(attempts, policy=policy)
-        .groupBy("msg_id")
-        .agg(F.collect_list(attempt).alias("counted"), F.max(result).alias("last"))
-        .select("msg_id", "counted", "last.*")
+        counted.groupBy("msg_id")
+        .agg(F.max(result).alias("last"))
+        .select("msg_id", "last.*")
         .withColumn("next_attempt_at", F.when(F.col("state") == WAITING, retry_at))
     )
 
@@ -146,13 +148,20 @@ def start_retry_tracker(
     """Follow each message through its retries.
 
     A batch is judged together with the attempts that counted so far, by the same policy as in batch
-    jobs. So neither copies nor the order in which rows are shipped can change the result.
+    jobs. So neither copies nor the order in which rows are shipped can change the result. Those attempts
+    are a narrow table that is never rewritten; a message that succeeds at once leaves nothing else behind.
     """
     states = retry_states_table(warehouse)
+    history = warehouse.append_table("counted_attempts", COUNTED_ATTEMPTS)
 
     def handle(rows: DataFrame, batch: str) -> None:
-        earlier = states.read(keys=rows).select("msg_id", F.inline("counted"))
-        states.upsert(_retry_states(rows.unionByName(earlier), settings.retry), batch)
+        with cached(rows):
+            earlier = stored(history.matching(rows, "msg_id"), "earlier-attempts")
+            known = rows.unionByName(earlier)
+            counted = stored(counted_attempts(known, policy=settings.retry), "counted-attempts")
+            history.append(counted.join(earlier, ["msg_id", "attempt_id"], "left_anti"), batch)
+            failing = counted.join(known.where(is_failure()).select("msg_id").distinct(), "msg_id", "left_semi")
+            states.upsert(_retry_states(failing, settings.retry), batch)
 
     concluded = attempts.where(is_concluded()).select("attempt_id", *POLICY_COLUMNS)
     return start_batches(
@@ -161,5 +170,5 @@ def start_retry_tracker(
 
 
 def failing_messages(warehouse: Warehouse) -> DataFrame:
-    """The tracked messages that have failed at least once."""
-    return retry_states_table(warehouse).read().where(F.col("failures") > 0).drop("counted")
+    """The tracked messages with at least one failure that counts."""
+    return retry_states_table(warehouse).read().where(F.col("failures") > 0)

@@ -16,7 +16,7 @@ from millrace.streaming.batches import start_batches
 
 
 def _queue(warehouse: Warehouse) -> KeyedTable:
-    return warehouse.keyed_table("live_dead_letters", f"{schemas.DEAD_LETTERS}, deleted boolean", ["dlq_id"])
+    return warehouse.keyed_table("live_dead_letters", schemas.DEAD_LETTERS, ["dlq_id"])
 
 
 def start_live_queue(
@@ -24,16 +24,16 @@ def start_live_queue(
 ) -> StreamingQuery:
     """Insert each new entry and delete each replayed one, in whichever order the two are read.
 
-    A delete leaves the bare id behind, which keeps out an entry that is read after its replay.
+    Only waiting entries are kept in full. A narrow table of the replayed ids keeps out an entry that is read
+    after its replay.
     """
-    queue = _queue(warehouse)
+    queue, replayed = _queue(warehouse), warehouse.append_table("replayed_ids", "dlq_id string")
 
     def handle(rows: DataFrame, batch: str) -> None:
         with cached(rows) as changes:
-            deletes = changes.where("deleted").distinct()
-            deleted_before = queue.read(keys=changes).where("deleted")
-            inserts = live_entries(changes.where("not deleted"), deletes.unionByName(deleted_before))
-            queue.upsert(inserts.unionByName(deletes), batch)
+            queue.delete(replayed.read(replayed.append(changes.where("deleted").select("dlq_id").distinct(), batch)))
+            inserts = changes.where("not deleted")
+            queue.upsert(live_entries(inserts, replayed.matching(inserts, "dlq_id")), batch)
 
     feed = entries.withColumn("deleted", F.lit(False)).unionByName(
         replays.select("dlq_id", F.lit(True).alias("deleted")), allowMissingColumns=True
@@ -43,4 +43,4 @@ def start_live_queue(
 
 def waiting_entries(warehouse: Warehouse) -> DataFrame:
     """The entries that the stream has seen and that no replay has taken out."""
-    return _queue(warehouse).read().where("not deleted").drop("deleted")
+    return _queue(warehouse).read()

@@ -5,29 +5,27 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.clock import DAY_S, plus_seconds
 from millrace.scratch import temporary_folder
 from millrace.sources.catalog import SPLIT_BYTES, TABLE_SCHEMAS, read_table, table_path
 from millrace.sources.folders import Location
 from millrace.sources.log import append_to_log, files_per_batch, read_log
 from millrace.sources.warehouse import Warehouse
 
-END_OF_TIME = datetime(2200, 1, 1, tzinfo=UTC)
-
 _MIN_BATCHES = 2
 
 
-def with_end_marker(rows: DataFrame, time_column: str, **values: object) -> DataFrame:
-    """Close a finite stream with a row at the end of time, which lets every deadline pass.
+def with_end_marker(rows: DataFrame, time_column: str, after_s: int = DAY_S, **values: object) -> DataFrame:
+    """Close a finite stream with a row ``after_s`` seconds past its last, which lets every shorter deadline pass.
 
     The marker is null except for ``values``, which it needs to get through the job's filters.
     """
-    columns = {time_column: END_OF_TIME} | values
-    marker = rows.sparkSession.range(1).select(*(F.lit(value).alias(name) for name, value in columns.items()))
+    marker = rows.agg(plus_seconds(F.max(time_column), after_s).alias(time_column)).dropna()
+    marker = marker.withColumns({name: F.lit(value) for name, value in values.items()})
     return rows.unionByName(marker, allowMissingColumns=True)
 
 
@@ -49,7 +47,7 @@ class Playback:
         # As a pattern, the path may stand for a single file as well as for a folder.
         return read_log(self.spark, table_path(self.data_dir, f"{{{name}}}"), TABLE_SCHEMAS[name])
 
-    def in_order(self, name: str, order: Sequence[str], rows: DataFrame | None = None) -> DataFrame:
+    def in_order(self, name: str, order: Sequence[Column | str], rows: DataFrame | None = None) -> DataFrame:
         """The named table, or ``rows`` made from it, as a stream whose batches follow ``order``.
 
         A batch holds at most one split of the table for each core.

@@ -179,6 +179,18 @@ def _samples(rng):
                 yield metric, worker, label, "", le, at(seconds), shown
 
 
+def _refusals(rng, messages):
+    for msg_id in [*(row["msg_id"] for row in messages), "gone"]:
+        for attempt in rng.choice(((), (), (1,), (1, 2), (1, 2, 3), (0, 1, 2, 3, 4), (2, 3), (1, 3))):
+            error_class = rng.choice(("Timeout",) * 4 + ("TransformationError", "transformationerror", "", None))
+            yield msg_id, attempt, error_class, rng.choice((f"refusal {attempt}\né", "", None))
+
+
+def _park_orders(rng):
+    typed_ids = [*(f"m{number}" for number in range(150)), " m200", "M201", "r1", "", None]
+    return [(n, rng.choice(typed_ids), rng.choice((" wrong\n", "", None)), at(-(n % 3))) for n in range(400)]
+
+
 RULES = [
     ("Deep", "event_backlog_size", "level", None, ">", 1000.0, 40, "info"),
     ("Exact", "event_backlog_size", "level", 5, "==", 5000.0, None, None),
@@ -222,6 +234,8 @@ def build(seed=7):
         "metric_samples": _with_copies(rng, _samples(rng)),
         "alert_rules": RULES,
         "events": [*events, (-2, moment, 0, "", -math.inf, "not json")],
+        "sink_responses": _with_copies(rng, _refusals(rng, messages)),
+        "park_requests": _park_orders(rng),
     }
 
 

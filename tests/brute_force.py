@@ -15,8 +15,38 @@ from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow.parquet as pq
 
-from millrace.operators.payloads import PAYLOAD_SCHEMAS
-from millrace.settings import CATEGORY_PREFIXES, FIELD_ALIASES, NOISE_TYPES, PRIORITY_PREFIXES, VOLATILE_FIELDS
+# The rules as they are promised to users, stated here so that a slip in the library's own tables shows.
+FIELD_ALIASES = {
+    "event_id": ("eventId", "event_id", "id"),
+    "event_type": ("eventType", "event_type", "type"),
+    "data": ("body", "data", "payload"),
+    "source": ("origin", "source"),
+    "source_timestamp": ("created_at", "timestamp", "ts"),
+}
+VOLATILE_FIELDS = ("retry_count", "timestamp")
+NOISE_TYPES = ("heartbeat", "ping", "health_check", "test_event")
+CATEGORY_PREFIXES = {
+    "user_activity": ("user",),
+    "commerce": ("order", "payment"),
+    "infrastructure": ("system",),
+    "monitoring": ("alert", "error"),
+    "observability": ("log",),
+}
+PRIORITY_PREFIXES = {
+    "high": ("error", "alert", "payment_failed", "system_critical"),
+    "low": ("log", "analytics", "user_pageview"),
+}
+PAYLOAD_SCHEMAS = {
+    "user_signup": {"user_id": "string", "email": "string", "plan": "string"},
+    "user_login": {"user_id": "string", "ip": "string", "method": "string"},
+    "order_created": {"order_id": "string", "amount": "double", "items": "bigint"},
+    "order_updated": {"order_id": "string", "status": "string"},
+    "payment_received": {"payment_id": "string", "amount": "double", "currency": "string"},
+    "payment_failed": {"payment_id": "string", "error": "string"},
+    "system_alert": {"severity": "string", "message": "string"},
+    "error_logged": {"level": "string", "service": "string", "message": "string"},
+    "analytics_pageview": {"page": "string", "session_id": "string"},
+}
 
 DAY = timedelta(days=1)
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -185,6 +215,20 @@ class Tables:
             if row["event_type"] in event_types and all(fits(found.get(n), t) for n, t in required.items()):
                 yield row | {"members": found}
 
+    @cached_property
+    def deliveries(self):
+        """Each event with its final ``outcome``, and for each of its ``tries`` the refusal or else None."""
+        refusals = {(row["msg_id"], row["attempt"]): row for row in self.rows("sink_responses")}
+        invalid = {"error_class": "TransformationError", "error_message": MISSING_TYPE}
+        ended = []
+        for row in self.events:
+            outcome = classification(row, row["is_duplicate"])["outcome"]
+            tries = [{"success": refusals.get((row["msg_id"], 1)), "dead_lettered": invalid}.get(outcome)]
+            while tries[-1] and tries[-1]["error_class"] != "TransformationError" and len(tries) < 3:
+                tries.append(refusals.get((row["msg_id"], len(tries) + 1)))
+            ended.append(row | {"tries": tries, "outcome": "dead_lettered" if tries[-1] else outcome})
+        return ended
+
     @cached_property
     def histories(self):
         distinct = {row["attempt_id"]: row for row in self.rows("delivery_attempts")}.values()
@@ -241,6 +285,68 @@ def process_event_stream(tables):
         yield pick(row, "msg_id", *NORMALIZED, *ENRICHED) | {"output_stream": row["stream_name"] + "-processed"}
 
 
+@expected
+def run_worker_loop(tables):
+    flat = {row["msg_id"]: row["fields_json"] for row in flatten_output(tables)}
+    for row in tables.deliveries:
+        written = row["outcome"] == "success"
+        yield pick(row, "msg_id", "outcome") | {
+            "failures": sum(map(bool, row["tries"])),
+            "output_stream": row["stream_name"] + "-processed" if written else None,
+            "fields_json": flat[row["msg_id"]] if written else None,
+            "error_message": (row["tries"][-1] or {}).get("error_message"),
+        }
+
+
+def _error_of(refusal):
+    return {name: refusal and refusal[name] for name in ("error_class", "error_message")}
+
+
+@expected
+def monitor_live_worker(tables):
+    for row in tables.deliveries:
+        for attempt, refusal in enumerate(row["tries"], 1):
+            logged = {"attempt": attempt, "worker": "worker-1", "status": "failed" if refusal else "ok"}
+            labels = pick(row, "msg_id", "stream_name") | {"raw_event_type": label(row["msg_fields"])}
+            yield labels | logged | _error_of(refusal)
+
+
+@expected
+def deliver_with_retries(tables):
+    accepted = {row["msg_id"] for row in tables.kept("success")}
+    for row in tables.deliveries:
+        if row["msg_id"] in accepted:
+            state = "dead_lettered" if row["tries"][-1] else "delivered"
+            yield {"msg_id": row["msg_id"], "attempts": len(row["tries"]), "state": state} | _error_of(row["tries"][-1])
+
+
+@expected
+def redrive_failed_events(tables):
+    seen = set()
+    for row in tables.deliveries:
+        if row["outcome"] == "dead_lettered":
+            outcome = "duplicate" if digest(row["msg_fields"]) in seen else transformed(row["msg_fields"])["outcome"]
+            seen.add(digest(row["msg_fields"]))
+            event = pick(row, "event_id", "event_type", "data") | {"output_stream": row["stream_name"] + "-processed"}
+            shown = event if outcome == "success" else dict.fromkeys(event)
+            yield {"original_id": row["msg_id"], "outcome": outcome} | shown
+
+
+@expected
+def park_messages(tables):
+    messages = {row["msg_id"]: row for row in tables.rows("stream_messages")}
+    queued = {row["original_id"] for row in tables.rows("dead_letters")}
+    for order in sorted(tables.rows("park_requests"), key=itemgetter("requested_at", "request_id")):
+        message = messages.get(order["msg_id"])
+        status = "not_found" if not message else "already_dead_lettered" if order["msg_id"] in queued else "parked"
+        queued.add(order["msg_id"])
+        entry = [None] * 4
+        if status == "parked":
+            entry = [message["stream_name"], compact(present(message["msg_fields"])), order["reason"], 0]
+        names = ("original_stream", "event_data", "error_message", "retry_count")
+        yield pick(order, "request_id", "msg_id") | {"status": status} | dict(zip(names, entry))
+
+
 @expected
 def fingerprint_events(tables):
     return [{"msg_id": row["msg_id"], "fingerprint": digest(row["msg_fields"])} for row in tables.events]

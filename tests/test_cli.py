@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from millrace.cli import main
-from tests.helpers import column
+from millrace.sources.catalog import read_messages
+from tests.duck import sql_rows
+from tests.helpers import assert_same_rows, column, records
 
 
 @pytest.fixture
@@ -33,6 +37,32 @@ def test_an_event_is_loaded_parked_replayed_and_accepted_again(run, warehouse, t
 
     run("start", "--catch-up")
     assert sorted(column(warehouse.outcomes.read(), "outcome")) == ["dead_lettered", "duplicate", "success", "success"]
+    assert re.search(r"events_processed_total +\|2.0", run("monitor"))
+    run("trim")
+    assert (warehouse.messages.read().count(), warehouse.archive.read().count()) == (0, 4)
+
+
+@pytest.fixture
+def unsorted_log(spark, awkward_dir, tmp_path):
+    read_messages(spark, awkward_dir).repartition(4, "msg_id").write.parquet(str(tmp_path / "unsorted"))
+    return str(tmp_path / "unsorted")
+
+
+def test_the_worker_reads_its_own_log_in_order_however_many_files_it_has(spark, warehouse, unsorted_log, awkward_dir):
+    many_files = spark.newSession()
+    many_files.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert main(["log-import", "--warehouse", warehouse.root.uri, unsorted_log], many_files) == 0
+    assert main(["start", "--warehouse", warehouse.root.uri, "--catch-up", "--files-per-batch", "3"], spark) == 0
+    assert len(warehouse.claims.batches()) == 3
+    assert_same_rows(records(warehouse.outcomes.read()), sql_rows("backfill_events", awkward_dir))
+
+
+def test_the_worker_stops_at_a_log_that_goes_back_unless_told_to_accept_it(spark, warehouse, unsorted_log, capsys):
+    start = ["start", "--warehouse", warehouse.root.uri, "--messages", unsorted_log, "--catch-up", "--files-per-batch", "2"]
+    assert main(start, spark) == 1
+    assert "the log is out of order" in capsys.readouterr().err and not warehouse.outcomes.has("worker-1")
+    assert main([*start, "--accept-late"], spark) == 0
+    assert warehouse.outcomes.read().count() == spark.read.parquet(unsorted_log).count()
 
 
 def test_a_table_is_published_and_backfilled(run, awkward_dir):

@@ -6,12 +6,14 @@ import random
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from millrace import schemas
 from millrace.operators.claims import flag_against_claims, with_fingerprint
 from millrace.operators.dedup import FLOOD_COPIES, find_duplicates, flag_duplicates
+from millrace.operators.floods import even_band, milestones
 from tests.brute_force import DAY, deduplicated, digest, pick
-from tests.helpers import HOUR, assert_same_rows, at, frame, message, records
+from tests.helpers import HOUR, assert_same_rows, at, column, frame, message, records
 
 LOW_FLOOD_LIMIT = 40
 
@@ -72,3 +74,11 @@ def test_both_routes_honour_stored_claims_and_releases(spark, floods, flood_copi
     )
     wanted = deduplicated(floods, DAY, claims, releases)
     assert_same_rows(records(got), [pick(row, "msg_id", "is_duplicate", "expires_at") for row in wanted])
+
+
+@pytest.mark.parametrize("span_s", [10, 7 * 86_400])
+def test_a_flood_spreads_over_many_bands_however_short_it_is(spark, span_s):
+    copies = spark.range(200_000).selectExpr(f"id * {span_s * 5} + 1740787195000000 AS at_us", "86400000000 AS ttl_us")
+    flood = {"milestones": copies.agg(milestones()).scalar(), "estimated_rows": F.lit(200_000)}
+    sizes = column(copies.withColumns(flood).groupBy(even_band()).count(), "count")
+    assert max(sizes) < 2_000 and len(sizes) < 1_000

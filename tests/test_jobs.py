@@ -5,27 +5,35 @@ from __future__ import annotations
 import json
 import os
 from datetime import date
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from millrace import schemas
 from millrace.jobs import monitoring
-from millrace.jobs.backfill import backfill
+from millrace.jobs.backfill import backfill, backfill_messages
 from millrace.jobs.claims import import_claims, release
 from millrace.jobs.daily import process_new_days
 from millrace.jobs.dead_letters import dead_letter_given_up, dead_letter_invalid
 from millrace.jobs.delivery import deliver
 from millrace.jobs.ingest import QUARANTINE, ingest_files
+from millrace.jobs.parking import park
 from millrace.jobs.payloads import current_orders, merge_orders, split_payloads
 from millrace.jobs.publish import publish
 from millrace.jobs.recovery import recover
-from millrace.jobs.replay import replay, replay_ids
-from millrace.jobs.trim import archive_table, trim, trimmed_log
+from millrace.jobs.replay import replay, replay_all, replay_ids
+from millrace.jobs.trim import trim
 from millrace.operators.dead_letters import live_entries
 from millrace.operators.payloads import order_changes
+from millrace.operators.sketches import rolling_distinct_ids
 from millrace.operators.transform import transform
+from millrace.sources.catalog import read_table
+from millrace.sources.sinks import function_sink
+from millrace.sources.warehouse import Warehouse
 from tests.brute_force import digest
-from tests.helpers import HOUR, at, column, frame, message, records, stopped_before_writing
+from tests.duck import sql_rows
+from tests.helpers import HOUR, assert_same_rows, at, column, frame, message, records, stopped_before_writing
 
 HISTORY = [
     message(1, 20 * HOUR, type="order"),
@@ -174,14 +182,48 @@ def test_releasing_twice_equals_releasing_once(spark, warehouse):
         assert sorted(column(release(releases, warehouse), "fingerprint")) == ["b", "c"]
 
 
+@pytest.mark.parametrize("job", ["backfill", "recover"])
+def test_a_replay_within_the_time_limit_is_no_duplicate_of_its_original(spark, warehouse, messages, job):
+    warehouse.messages.append(messages.where("seq = 1"))
+    dead_letter_given_up(attempts_on(spark, m1=["failed"] * 3), messages, warehouse)
+    (new_id,) = column(replay_all(warehouse, F.lit(at(21 * HOUR))), "new_id")
+    warehouse.messages.append(messages.where("seq = 5"))
+    if job == "backfill":
+        backfill_messages(warehouse.messages.read(), warehouse)
+    else:
+        recover(warehouse.messages.read(), attempts_on(spark, **{new_id: [None], "m5": [None]}), warehouse)
+    outcomes = dict(warehouse.outcomes.read().select("msg_id", "outcome").collect())
+    assert outcomes == {"m1": "dead_lettered", new_id: "success", "m5": "duplicate"}
+    assert ids(warehouse.processed) == [new_id]
+
+
+@pytest.mark.parametrize("table", ["dead_letters", "outcomes"])
+def test_a_stopped_parking_queues_once_and_keeps_the_message_from_the_output(spark, warehouse, messages, table):
+    orders = frame(spark, [(1, "m5", "later", at(1)), (2, "m5", "first", at(0))], schemas.PARK_REQUESTS)
+    with stopped_before_writing(table):
+        park(orders, messages, warehouse)
+    assert warehouse.outcomes.read().isEmpty()
+    first, second = (records(park(orders, messages, warehouse).orderBy("request_id")) for _ in range(2))
+    assert first == second and [row["status"] for row in first] == ["already_dead_lettered", "parked"]
+    assert (ids(warehouse.dead_letters, "error_message"), ids(warehouse.outcomes)) == (["first"], ["m5"])
+    backfill_messages(messages, warehouse)
+    assert ids(warehouse.processed) == ["m1"]
+
+
 def test_a_stopped_trim_leaves_each_message_in_exactly_one_table(spark, warehouse, messages):
+    warehouse.messages.append(messages)
     attempts = attempts_on(spark, m1=["ok"], m2=["failed"] * 3, m4=["ok"])
     with stopped_before_writing("trimmed_messages"):
-        trim(messages, attempts, warehouse)
-    trim(messages, attempts, warehouse)
-    assert (ids(archive_table(warehouse)), ids(trimmed_log(warehouse))) == (["m1", "m2"], ["m3", "m4", "m5"])
-    trim(trimmed_log(warehouse).read(), attempts_on(spark, m3=["ok"], m4=["ok"]), warehouse)
-    assert (ids(archive_table(warehouse)), ids(trimmed_log(warehouse))) == (["m1", "m2", "m3", "m4"], ["m5"])
+        trim(attempts, warehouse)
+    trim(attempts, warehouse)
+    assert (ids(warehouse.archive), ids(warehouse.messages)) == (["m1", "m2"], ["m3", "m4", "m5"])
+    assert column(backfill_messages(warehouse.messages.read(), warehouse).orderBy("msg_id"), "outcome") == OUTCOMES[2:]
+
+    trim(attempts_on(spark, m3=["ok"], m4=["ok"], m5=["ok"]), warehouse)
+    assert (ids(warehouse.archive), ids(warehouse.messages)) == (["m1", "m2", "m3", "m4", "m5"], [])
+    publish(frame(spark, [(1, "a", at(0), 2)], "event_id bigint, event_type string, ts timestamp, n bigint"), warehouse)
+    (position,) = ids(warehouse.messages, "seq")
+    assert position > 5 and len(warehouse.messages.superseded()) == 2
 
 
 @pytest.fixture
@@ -223,7 +265,25 @@ def test_monitoring_tables_are_replaced_and_not_added_to(spark, warehouse):
     assert [monitoring.record_alerts(backlog((0, 2000.0)), warehouse).count() for _ in range(2)] == [20, 20]
 
 
+def test_downsampling_in_parts_equals_one_run_and_repeats_change_nothing(spark, warehouse, awkward_dir):
+    samples = read_table(spark, awkward_dir, "metric_samples")
+    borders = [at(0), at(HOUR - 200), at(HOUR), at(9 * HOUR)]
+    parts = [samples.where((F.col("scraped_at") >= a) & (F.col("scraped_at") < b)) for a, b in pairwise(borders)]
+    for part in (*parts, parts[2], parts[0]):
+        hours = monitoring.downsample(part, warehouse)
+    assert_same_rows(records(hours), sql_rows("downsample_metrics", awkward_dir))
+
+
+def test_sketching_in_parts_equals_one_run_and_repeats_change_nothing(spark, warehouse, awkward_dir):
+    messages = read_table(spark, awkward_dir, "stream_messages")
+    for condition in ("seq = 0", "seq <> 0", "seq = 0"):
+        in_parts = monitoring.sketch_event_ids(messages.where(condition), warehouse)
+    at_once = monitoring.sketch_event_ids(messages, Warehouse.scratch(spark, "sketches"))
+    assert_same_rows(records(rolling_distinct_ids(in_parts)), records(rolling_distinct_ids(at_once)))
+
+
 def test_delivery_backs_off_retries_and_gives_up(spark, warehouse):
+    @function_sink
     def sink(events):
         class TransformationError(Exception):
             pass
@@ -233,23 +293,29 @@ def test_delivery_backs_off_retries_and_gives_up(spark, warehouse):
         return {msg_id: errors[msg_id] for msg_id, _ in offers if msg_id in errors}
 
     events = transform(frame(spark, [message(n, n, type="a") for n in range(4)], schemas.MESSAGES))
-    with stopped_before_writing("delivery_log", "all-3"):
+    with stopped_before_writing("attempts", "all.3"):
         deliver(events, sink, warehouse, "all", sleep=lambda _: None)
+    assert ids(warehouse.outcomes) == ["m0", "m1", "m3"]
     waits = []
-    final = deliver(events, sink, warehouse, "all", sleep=waits.append)
+    deliver(events, sink, warehouse, "all", sleep=waits.append)
 
-    states = final.orderBy("msg_id").select("state", "attempts").collect()
-    assert states == [("delivered", 1), ("delivered", 2), ("dead_lettered", 3), ("dead_lettered", 1)]
     assert len(waits) == 2
-    log = spark.read.parquet((warehouse.root / "delivery_log").uri).where("msg_id = 'm2'").orderBy("attempt")
-    assert column(log.selectExpr("timestampdiff(SECOND, finished_at, next_attempt_at) AS s"), "s") == [2, 4, None]
+    assert ids(warehouse.attempts) == ["m0", "m1", "m1", "m2", "m2", "m2", "m3"]
+    assert ids(warehouse.processed) == ["m0", "m1"]
+    tries = records(warehouse.attempts.read().where("msg_id = 'm2'").orderBy("attempt"))
+    pauses = [(later["delivered_at"] - earlier["finished_at"]).total_seconds() for earlier, later in pairwise(tries)]
+    assert pauses[0] >= 2 and pauses[1] >= 4
     entries = warehouse.dead_letters.read().select("original_id", "error_message", "retry_count")
     assert sorted(entries.collect()) == [("m2", "down", 3), ("m3", "bad", 1)]
+    kinds = column(warehouse.outcomes.read().orderBy("msg_id"), "error_type")
+    assert kinds == [None, None, "processing_error", "transformation_error"]
 
 
 def test_a_sink_that_raises_fails_its_whole_batch(warehouse, messages):
+    @function_sink
     def sink(events):
         raise ConnectionError("no route")
 
-    final = deliver(transform(messages), sink, warehouse, "all", sleep=lambda _: None)
-    assert final.select("error_class", "attempts").collect() == [("ConnectionError", 3)] * 3
+    deliver(transform(messages), sink, warehouse, "all", sleep=lambda _: None)
+    assert column(warehouse.attempts.read().where("attempt = 3"), "error_class") == ["ConnectionError"] * 3
+    assert warehouse.processed.read().isEmpty()

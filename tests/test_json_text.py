@@ -56,6 +56,19 @@ def test_long_documents_are_read_whole(spark):
     assert_reads_like_python(spark, [document, document[: len(document) // 2], "1" * 200_000 + "x"])
 
 
+def test_documents_beyond_the_parser_s_limits_are_read_all_the_same(spark):
+    name = "k" * 60_000
+    values = [*BROKEN_JSON, '"[\\u00e9]"', "-1.50", "true", "[]", "[[],{}]", "[1 2]", "tru"]
+    with_values = [f'{{"{name}": 1, "a": {value}, "{name}": 2}}' for value in values]
+    with_members = [document.replace("{", f'{{"{name}": 1,', 1) for document in ODD_JSON]
+    assert_reads_like_python(spark, with_values + with_members)
+
+    deep = '[{"a":' * 700 + "1.50" + "}]" * 700
+    texts = frame(spark, [(f'{{"data": {deep}}}',), (deep,), (deep[:-1] + "}",)], "text string")
+    read = texts.select(is_json(F.col("text")), members_as_fields(json_members(F.col("text"))))
+    assert read.collect() == [(True, {"data": deep}), (True, None), (False, None)]
+
+
 def test_fingerprints_match_known_values(spark):
     contents = [
         {"type": "order", "id": "123"},

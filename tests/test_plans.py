@@ -2,34 +2,80 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from millrace.operators import skew
 from millrace.plans import QUERIES
+from tests.helpers import assert_same_rows, records
 
 ROW_BY_ROW = ["normalize_fields", "transform_events", "flatten_output", "fingerprint_events", "dlq_decode"]
+REPORTS = ["source_quality_report", "payload_schema_profile", "category_priority_volume", "export_worker_metrics"]
+
+
+@pytest.fixture
+def explained(spark, monkeypatch, capsys):
+    """Runs a query, and gives its result and the plans of that and of every table written on the way."""
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        writer._df.explain("formatted")
+        write(writer, *arguments, **options)
+
+    def run(name, data_dir):
+        result = QUERIES[name](spark, data_dir)
+        result.explain("formatted")
+        return result, capsys.readouterr().out
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return run
+
+
+@pytest.fixture
+def plan_of(explained, awkward_dir):
+    return lambda name: explained(name, awkward_dir)[1]
 
 
 @pytest.fixture
-def plan_of(spark, awkward_dir, capsys):
-    def explained(name):
-        QUERIES[name](spark, awkward_dir).explain("formatted")
-        return capsys.readouterr().out
+def forbid_broadcasts(spark, monkeypatch):
+    def forbid():
+        monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", -1)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
-    return explained
+    yield forbid
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows_and_no_plan_pairs_all_rows(spark, empty_dir, capsys, name):
-    result = QUERIES[name](spark, empty_dir)
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not any(operator in plan for operator in ("Cartesian", "NestedLoop", "EvalPython"))
+def test_empty_tables_give_no_rows_and_no_plan_pairs_all_rows(explained, empty_dir, name):
+    result, plans = explained(name, empty_dir)
+    assert not any(operator in plans for operator in ("Cartesian", "NestedLoop", "EvalPython"))
     assert len(result.collect()) == (3 if name == "export_worker_metrics" else 0)
 
 
 @pytest.mark.parametrize("name", ROW_BY_ROW)
-def test_row_by_row_queries_do_not_shuffle(plan_of, name):
-    assert "Exchange" not in plan_of(name)
+def test_row_by_row_queries_do_not_shuffle(explained, data_root, name):
+    assert "Exchange" not in explained(name, str(data_root / "sf0.1"))[1]
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_reports_read_payloads_once_and_never_shuffle_them(plan_of, forbid_broadcasts, name):
+    forbid_broadcasts()
+    plans = plan_of(name)
+    shuffled = re.findall(r"\) Exchange\nInput .*", plans)
+    assert shuffled and not re.search(r"\b(msg_fields|data)#", "".join(shuffled))
+    assert len(re.findall("ReadSchema: .*msg_fields", plans)) == 1
+
+
+@pytest.mark.parametrize("name", ["infer_missing_types", "approx_seen_before", "resend_groups"])
+def test_salted_lookups_give_what_broadcasts_do(spark, awkward_dir, explained, forbid_broadcasts, name):
+    wanted = records(QUERIES[name](spark, awkward_dir))
+    forbid_broadcasts()
+    result, plans = explained(name, awkward_dir)
+    assert "_salt" in plans and "BroadcastExchange" not in plans
+    assert_same_rows(records(result), wanted)
 
 
 @pytest.mark.parametrize("name", ["pending_events", "backlog_size", "delivery_audit", "alert_no_workers"])

@@ -21,6 +21,9 @@ GENERATED = {
     "dlq_write": {"dlq_id", "dead_lettered_at"},
     "dead_letter_failures": {"dlq_id"},
     "dlq_replay": {"new_id"},
+    "redrive_failed_events": {"new_id"},
+    "park_messages": {"dlq_id", "dead_lettered_at"},
+    "monitor_live_worker": {"delivered_at", "finished_at", "latency_s"},
 }
 
 tables_in = cache(Tables)
@@ -41,8 +44,9 @@ def test_query_matches_brute_force(spark, data_dir, name):
     assert set(result.columns) - set(wanted[0]) == GENERATED.get(name, set())
     for generated in GENERATED.get(name, ()):
         for row in got:
-            is_due = row.get("outcome", "success") == "success" and row.get("status") != "not_found"
-            assert (row[generated] is not None) == is_due
+            is_skipped = generated == "processed_at" and row.get("outcome", "success") != "success"
+            is_refused = row.get("status") in ("not_found", "already_dead_lettered")
+            assert (row[generated] is None) == (is_skipped or is_refused)
         if generated.endswith("_id"):
             ids = [row[generated] for row in got if row[generated]]
             assert len(set(ids)) == len(ids)

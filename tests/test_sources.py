@@ -9,11 +9,11 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from millrace import schemas
 from millrace.scratch import checkpoint_root, stored, temporary_folder
-from millrace.sources.catalog import read_messages
-from millrace.sources.line_files import read_line_files
+from millrace.sources.line_files import read_line_files, read_shipped_lines, ship_lines
 from millrace.sources.tables import KeyedTable
-from tests.helpers import column, frame, records, stopped_before_writing
+from tests.helpers import assert_same_rows, at, column, frame, records, stopped_before_writing
 
 PAIRS = "key string, value bigint"
 
@@ -81,10 +81,28 @@ def test_a_cluster_must_name_its_checkpoint_folder():
         checkpoint_root(cluster)
 
 
-def test_only_a_large_unsplittable_file_is_spread(spark, data_root):
-    assert read_messages(spark, str(data_root / "sf0.001")).rdd.getNumPartitions() == 1
-    spread = read_messages(spark, str(data_root / "sf0.1")).rdd.getNumPartitions()
-    assert spread >= min(spark.sparkContext.defaultParallelism, 10)
+def test_an_expiring_table_neither_shows_nor_opens_what_has_expired(spark, warehouse):
+    def claims(**expiries):
+        return frame(spark, [(name, at(0), at(seconds)) for name, seconds in expiries.items()], schemas.CLAIMS)
+
+    def advance(seconds, **expiries):
+        table.advance(claims(**expiries), [int(at(seconds).timestamp()) * 10**6], 10 * 10**6, str(seconds))
+        return sorted(column(table.read(), "fingerprint"))
+
+    table = warehouse.claims
+    table.replace(claims(old=5, released=30), "imported")
+    table.delete(claims(released=0))
+    assert advance(4, brief=4, a=14) == ["a", "old"]
+    assert advance(5, released=15) == ["a", "released"]
+    assert advance(20, b=30) == ["b"]
+    assert advance(30, c=40) == ["c"]
+    assert all(Path(path).parent.name.endswith("_30") for path in table.read().inputFiles())
+
+
+def test_shipped_lines_come_back_unchanged(spark, tmp_path):
+    lines = frame(spark, [(1, "a", at(0.000251), '{"x":\n"é"'), (2, "", at(-9e9), None)], schemas.INTAKE_LINES)
+    ship_lines(lines, str(tmp_path / "inbox"))
+    assert_same_rows(records(read_shipped_lines(spark, str(tmp_path / "inbox"))), records(lines))
 
 
 def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path):

@@ -3,25 +3,32 @@
 from __future__ import annotations
 
 import time
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from millrace import schemas
+from millrace.jobs.backfill import backfill_messages
 from millrace.jobs.claims import import_claims
+from millrace.jobs.monitoring import monitor_worker
+from millrace.plans import streams
 from millrace.schemas import LOG_ORDER
-from millrace.settings import Settings
+from millrace.settings import RetryPolicy, Settings
 from millrace.sources.catalog import read_table
 from millrace.sources.log import append_to_log, read_log
+from millrace.sources.sinks import recorded_sink
 from millrace.sources.tables import KeyedTable
 from millrace.sources.warehouse import Warehouse
-from millrace.streaming import acknowledgements, attempts, dead_letters, notifications, silence, worker
+from millrace.streaming import acknowledgements, attempts, dead_letters, notifications, playback, silence, worker
 from millrace.streaming.playback import with_end_marker
+from tests import awkward_tables
 from tests.brute_force import EXPECTED, Tables
 from tests.duck import sql_rows
 from tests.helpers import HOUR, assert_same_rows, at, column, frame, message, records, stopped_before_writing
 
 ONE_FILE = Settings(files_per_batch=1)
+NO_BACKOFF = Settings(retry=RetryPolicy(max_backoff_s=0), flat_output=True)
 
 
 @pytest.fixture
@@ -77,10 +84,48 @@ def test_worker(warehouse, table, streamed, assert_result, crash_at):
     assert_result(warehouse.outcomes.read(), "backfill_events")
 
 
-def test_a_polling_worker_takes_new_files_and_forgets_expired_claims(spark, warehouse, monkeypatch):
-    eager_to_compact = KeyedTable(warehouse.root / "claims", schemas.CLAIMS, ["fingerprint"], max_versions=1)
-    monkeypatch.setattr(Warehouse, "claims", eager_to_compact)
-    log = read_log(spark, warehouse.messages.folder.create().uri, schemas.MESSAGES)
+@pytest.mark.parametrize(("crash_at", "batch"), [("attempts", "worker-0.3"), ("outcomes", "worker-1.2")])
+def test_the_whole_loop_when_killed_between_retries(warehouse, table, streamed, assert_result, crash_at, batch):
+    messages = streamed("messages", table("stream_messages"), LOG_ORDER, batches=2)
+    arguments = messages, warehouse, NO_BACKOFF, recorded_sink(table("sink_responses"))
+    with stopped_before_writing(crash_at, batch):
+        worker.run_worker(*arguments)
+    worker.run_worker(*arguments)
+
+    assert_result(warehouse.attempts.read(), "monitor_live_worker")
+    assert column(warehouse.worker_events.read().orderBy("happened_at"), "delta") == [1, -1, 1, -1]
+    tries = Counter(column(warehouse.attempts.read().where("status = 'failed'"), "msg_id"))
+    outcomes = Counter(column(warehouse.outcomes.read(), "outcome"))
+    entries = records(warehouse.dead_letters.read())
+    assert outcomes.total() == table("stream_messages").count() and len(entries) == outcomes["dead_lettered"]
+    assert all(entry["retry_count"] == tries[entry["original_id"]] and entry["event_data"] for entry in entries)
+    assert warehouse.output.read().where("msg_fields.processed_at IS NOT NULL").count() == outcomes["success"]
+
+    totals = dict(monitor_worker(table("stream_messages"), warehouse).groupBy("metric").sum("metric_value").collect())
+    assert (totals["events_processed_total"], totals["events_errors_total"]) == (outcomes["success"], tries.total())
+    assert (totals["event_backlog_size"], totals["active_workers"]) == (0, 0)
+
+
+def test_a_stopped_redrive_finishes_and_a_backfill_agrees_with_it(spark, warehouse):
+    contents = [{"type": "a"}, {"data": "typeless"}, {"type": "a"}]
+    rows = [message(n, 13 * n * HOUR, **fields) for n, fields in enumerate(contents)]
+    warehouse.messages.append(frame(spark, rows, schemas.MESSAGES))
+    refusals = frame(spark, [(f"m{n}", 1, "TransformationError", "no") for n in (0, 2)], schemas.SINK_RESPONSES)
+    worker.run_worker(warehouse.messages.stream(), warehouse, sink=recorded_sink(refusals))
+    with stopped_before_writing("claims", "worker-1"):
+        worker.redrive(warehouse, arrived_at=F.lit(at(27 * HOUR)))
+    redriven = worker.redrive(warehouse, arrived_at=F.lit(at(27 * HOUR)))
+
+    assert column(redriven.orderBy("original_id"), "outcome") == ["success", "dead_lettered", "duplicate"]
+    assert (warehouse.processed.read().count(), warehouse.dead_letters.read().count()) == (1, 4)
+    afresh = Warehouse.scratch(spark, "afresh")
+    afresh.replays.append(warehouse.replays.read())
+    ledger = backfill_messages(warehouse.messages.read(), afresh).select("msg_id", "outcome")
+    assert set(redriven.select("new_id", "outcome").collect()) < set(ledger.collect())
+
+
+def test_a_polling_worker_takes_new_files_and_forgets_expired_claims(spark, warehouse):
+    log = warehouse.messages.stream()
     query = worker.start_worker(log, warehouse, Settings(poll_interval_s=1))
     try:
         for row in (message(1, 0, type="old"), message(2, 24 * HOUR, type="new")):
@@ -100,6 +145,7 @@ def test_deduplication_with_claims_and_releases(warehouse, table, streamed, asse
     feed = streamed("feed", merged, LOG_ORDER, batches=5)
     run_with_a_crash(worker.start_deduplication, feed, warehouse, before_writing="claims")
     assert_result(worker.flags_table(warehouse).read(), "dedup_ttl_stream")
+    assert min(column(warehouse.claims.read(), "expires_at")) > max(column(table("stream_messages"), "arrived_at"))
 
 
 def test_outcome_counts(warehouse, table, streamed, assert_result):
@@ -135,12 +181,15 @@ def test_a_lateness_bound_empties_the_state_and_keeps_timely_rows(warehouse, tab
     query.awaitTermination()
     assert_result(attempts.tick_totals_table(warehouse).read(), "stream_tick_totals")
     assert sum(state["numRowsTotal"] for state in query.lastProgress["stateOperators"]) < 20
+    assert all("rocksdbGetCount" in state["customMetrics"] for state in query.lastProgress["stateOperators"])
 
 
 def test_retry_tracker(warehouse, table, streamed, assert_result):
     log = streamed("attempts", table("delivery_attempts"), scrambled())
     run_with_a_crash(attempts.start_retry_tracker, log, warehouse, before_writing="retry_states")
     assert_result(attempts.failing_messages(warehouse), "stream_retry_tracker")
+    failed = column(table("delivery_attempts").where("status = 'failed'"), "msg_id")
+    assert set(column(attempts.retry_states_table(warehouse).read(), "msg_id")) <= set(failed)
 
 
 @pytest.mark.parametrize(("message_batches", "attempt_batches"), [(1, 4), (4, 1)])
@@ -159,6 +208,25 @@ def test_ack_watch_whichever_stream_runs_ahead(
         assert_result(acknowledgements.close_ack_watch(warehouse), "stream_ack_timeouts")
 
 
+def test_acknowledgement_state_follows_the_deadline_and_not_the_history(spark, sample_dir, monkeypatch):
+    replace, sizes = KeyedTable.replace, []
+
+    def replace_and_count(state, *arguments):
+        replace(state, *arguments)
+        sizes.append(state.read().count())
+
+    monkeypatch.setattr(playback, "_MIN_BATCHES", 8)
+    monkeypatch.setattr(KeyedTable, "replace", replace_and_count)
+    assert_same_rows(records(streams.stream_ack_timeouts(spark, sample_dir)), sql_rows("stream_ack_timeouts", sample_dir))
+    assert len(sizes) == 8 and max(sizes) < read_table(spark, sample_dir, "stream_messages").count() / 50
+
+
+def test_alerts_are_resolved_however_late_the_scrapes_are_dated(spark, tmp_path):
+    scrapes = [("event_backlog_size", "w", "", "", "", at(6e9 + 15 * n), 2000.0) for n in range(30)]
+    transitions = streams.stream_alert_transitions(spark, awkward_tables.write({"metric_samples": scrapes}, tmp_path))
+    assert column(transitions.orderBy("tick"), "transition") == ["firing", "resolved"]
+
+
 def test_backlog_notifications(warehouse, table, streamed, assert_result):
     scrapes = with_end_marker(table("metric_samples"), "scraped_at", metric="event_backlog_size", sample_value=0.0)
     samples = streamed("samples", scrapes, ["scraped_at"], batches=8)
