@@ -2,7 +2,8 @@
 
 Every passage of every document is compared with the benchmark's passages in a latent space. Where the
 cosine is high, the words around the passage are checked exactly: they must hold most of the item's TF-IDF
-weight, and either a long common subsequence with it, or a shorter one together with the item's answer.
+weight, and either a long common subsequence with it, or a shorter one together with the item's answer. A long
+verbatim excerpt of an item counts too.
 
 Term weights come from the whole corpus. The space is fitted on the benchmark and a bounded sample of the
 corpus. The benchmark is searched in blocks of bounded size, so no document is ever shuffled.
@@ -14,6 +15,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,7 @@ from millrace.scratch import stored
 
 _MATCHES = "key struct<id bigint, variant bigint>, item_id bigint, overlap double, answer_found boolean"
 _SEGMENT_WORDS = 64
+_NEARLY_WHOLE = 0.9
 _COSINES_AT_ONCE = 2**19
 _FITTING_TASKS = 4
 
@@ -46,7 +49,11 @@ class Retrieval:
 
     The space has ``rank`` dimensions over ``terms`` hashed terms, and is fitted on about ``sample_documents``
     documents for each ``block_bytes`` of benchmark text. A leak holds ``min_weight`` of an item's TF-IDF
-    weight, and ``min_overlap`` of its words in order, or ``min_overlap_with_answer`` and its answer.
+    weight, and ``min_overlap`` of its words in order, or ``min_overlap_with_answer`` and its answer. Or else
+    it quotes ``excerpt_words`` words in a row.
+
+    Common words meet by chance, the more so in a large corpus. So the shared words must also weigh ``rarity``
+    times as much as a word that only one document has, unless they are nearly the whole item.
     """
 
     terms: int = 2**14
@@ -59,6 +66,8 @@ class Retrieval:
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.35
     min_answer_weight: float = 0.6
+    excerpt_words: int = 13
+    rarity: float = 2.5
 
 
 def common_subsequence_length(places: dict[int, int], size: int, words: Sequence[int]) -> int:
@@ -70,66 +79,81 @@ def common_subsequence_length(places: dict[int, int], size: int, words: Sequence
     return size - (unmatched & ((1 << size) - 1)).bit_count()
 
 
-def _weight_shares(hashes: np.ndarray, weights: np.ndarray) -> dict[int, float]:
-    distinct = np.unique(hashes)
-    own = weights[hashed_terms(distinct, len(weights))]
-    return dict(zip(distinct.tolist(), (own / own.sum()).tolist()))
-
-
-@dataclass(frozen=True)
 class _Segment:
-    """An item, or a part of a long one, as word hashes."""
-
-    item_id: int | None
-    size: int
-    places: dict[int, int]
-    shares: dict[int, float]
-    answer_shares: dict[int, float]
+    """An item, or a part of a long one, as word hashes. ``chance`` is the weight that it may share by accident."""
 
-    @classmethod
-    def of(cls, item_id: int | None, words: np.ndarray, answer: np.ndarray, weights: np.ndarray) -> _Segment:
-        places: dict[int, int] = {}
+    def __init__(
+        self, words: np.ndarray, answer: np.ndarray, weights: np.ndarray, chance: float, retrieval: Retrieval
+    ) -> None:
+        self.retrieval, self.size = retrieval, len(words)
+        self.places: dict[int, int] = {}
         for place, word in enumerate(words.tolist()):
-            places[word] = places.get(word, 0) | 1 << place
-        answer = answer if len(answer) else words[len(words) * 3 // 4 :]
-        return cls(item_id, len(words), places, _weight_shares(words, weights), _weight_shares(answer, weights))
-
-    def leak(self, words: list[int], retrieval: Retrieval) -> tuple[float, bool] | None:
+            self.places[word] = self.places.get(word, 0) | 1 << place
+        self.weights, self.answer_weights = (
+            dict(zip(part.tolist(), weights[hashed_terms(part, len(weights))].tolist()))
+            for part in (words, answer if len(answer) else words[len(words) * 3 // 4 :])
+        )
+        self.total = sum(self.weights.values())
+        self.beyond_chance = min(chance / self.total, _NEARLY_WHOLE)
+
+    def _is_quoted(self, words: list[int]) -> bool:
+        """Bit ``i`` of an entry says that the words from there on follow the segment from its place ``i``."""
+        runs = [self.places.get(word, 0) for word in words]
+        for _ in range(self.retrieval.excerpt_words - 1):
+            if not any(runs := [here & onward >> 1 for here, onward in pairwise(runs)]):
+                return False
+        return True
+
+    def leak(self, words: list[int]) -> tuple[float, bool] | None:
         """The overlap and whether the answer is there, if ``words`` give this segment away."""
-        if sum(map(self.shares.get, self.shares.keys() & words)) < retrieval.min_weight:
+        limits = self.retrieval
+        weight = sum(map(self.weights.get, self.weights.keys() & words)) / self.total
+        if weight < self.beyond_chance:
             return None
         overlap = common_subsequence_length(self.places, self.size, words) / self.size
-        answered = sum(map(self.answer_shares.get, self.answer_shares.keys() & words)) >= retrieval.min_answer_weight
-        needed = retrieval.min_overlap_with_answer if answered else retrieval.min_overlap
-        return (overlap, answered) if overlap >= needed else None
+        answer = self.answer_weights
+        answered = sum(map(answer.get, answer.keys() & words)) >= limits.min_answer_weight * sum(answer.values())
+        needed = limits.min_overlap_with_answer if answered else limits.min_overlap
+        if self.beyond_chance == _NEARLY_WHOLE:
+            needed = _NEARLY_WHOLE
+        is_paraphrase = weight >= limits.min_weight and overlap >= needed
+        return (overlap, answered) if is_paraphrase or self._is_quoted(words) else None
 
 
 class _Index:
-    """One block of the benchmark, ready to be looked for."""
+    """One block of the benchmark, ready to be looked for among ``documents`` documents."""
 
-    def __init__(self, items: pa.Table, weights: np.ndarray, basis: np.ndarray, retrieval: Retrieval) -> None:
-        self.weights, self.retrieval, self.projection = weights, retrieval, basis * weights[:, None]
+    def __init__(
+        self, items: pa.Table, weights: np.ndarray, basis: np.ndarray, documents: float, retrieval: Retrieval
+    ) -> None:
+        self.weights, self.projection = weights, basis * weights[:, None]
         texts, answers = (Words.folded(items[name].combine_chunks()) for name in ("text", "answer"))
         hashes = (np.split(words.hashes(), words.borders[1:-1]) for words in (texts, answers))
-        self.segments, parts = [], [np.zeros(0, np.uint64)]
+        chance = retrieval.rarity * math.log(documents + 1)
+        self.segments, self.item_ids, parts = [], [], [np.zeros(0, np.uint64)]
         for item_id, words, answer in zip(items["item_id"].to_pylist(), *hashes):
             if len(words) >= max(retrieval.min_item_words, 1):
                 for part in np.array_split(words, math.ceil(len(words) / _SEGMENT_WORDS)):
-                    self.segments.append(_Segment.of(item_id, part, answer, weights))
+                    self.segments.append(_Segment(part, answer, weights, chance, retrieval))
+                    self.item_ids.append(item_id)
                     parts.append(part)
         queries = Passages.of(np.concatenate(parts), np.cumsum([len(part) for part in parts]), len(weights))
         self.segment_of, self.norms = queries.owner, queries.norms(weights)
         latent = queries.times(self.projection)
         # The space keeps more of some queries than of others. Scaled so, each has cosine 1 with its own copy.
         self.queries = (latent * (self.norms / np.maximum(np.square(latent).sum(axis=1), 1e-9))[:, None]).T
+        # An item that only counts when most of it is there needs a higher cosine as well.
+        stricter = np.array([max(each.beyond_chance - retrieval.min_weight, 0) / 2 for each in self.segments], "f4")
+        self.min_cosines = retrieval.min_cosine + stricter[self.segment_of]
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, int]]:
         """``(text, first word, segment)`` for each high cosine."""
         for batch in passages.batches(max(_COSINES_AT_ONCE // max(len(self.norms), 1), 64)):
             # A passage that outweighs a short query is not held against it.
             bars = np.minimum.outer(batch.norms(self.weights), self.norms)
-            bars *= self.retrieval.min_cosine
-            passage, query = np.divmod(np.flatnonzero(batch.times(self.projection) @ self.queries >= bars), bars.shape[1])
+            bars *= self.min_cosines
+            products = batch.times(self.projection) @ self.queries
+            passage, query = np.divmod(np.flatnonzero(products >= bars), len(self.norms))
             found = batch.owner[passage], batch.start[passage], self.segment_of[query]
             yield from set(zip(*(column.tolist() for column in found)))
 
@@ -139,11 +163,11 @@ class _Index:
         hashes, borders = words.hashes(), words.borders.tolist()
         leaks = {}
         for text, start, number in self._candidates(Passages.of(hashes, words.borders, len(self.weights))):
-            segment = self.segments[number]
+            segment, item_id = self.segments[number], self.item_ids[number]
             low, high = start - segment.size, start + 2 * BLOCK_WORDS + segment.size
             around = hashes[max(low, borders[text]) : min(high, borders[text + 1])]
-            if leak := segment.leak(around.tolist(), self.retrieval):
-                leaks[text, segment.item_id] = max(leak, leaks.get((text, segment.item_id), leak))
+            if leak := segment.leak(around.tolist()):
+                leaks[text, item_id] = max(leak, leaks.get((text, item_id), leak))
         return leaks
 
 
@@ -154,8 +178,8 @@ def _search(texts: DataFrame, index: _Index) -> DataFrame:
         for chunk in text_chunks(batches):
             if leaks := broadcast.value.search(chunk["text"]):
                 (rows, items), (overlaps, answers) = zip(*leaks), zip(*leaks.values())
-                found = chunk["key"].take(list(rows)), pa.array(items, pa.int64()), pa.array(overlaps), pa.array(answers)
-                yield pa.record_batch(list(found), ["key", "item_id", "overlap", "answer_found"])
+                found = {"key": chunk["key"].take(list(rows)), "item_id": pa.array(items, pa.int64())}
+                yield pa.record_batch(found | {"overlap": overlaps, "answer_found": answers})
 
     return texts.mapInArrow(search, _MATCHES)
 
@@ -189,8 +213,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, retrieval: Retrieval = Ret
     for number in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == number)
         fitting = sample.union(block.select("text", F.lit(1.0)).coalesce(1))
-        index = _Index(block.toArrow(), weights, latent_basis(fitting, weights, retrieval.rank), retrieval)
-        matches.append(_search(texts, index))
+        basis = latent_basis(fitting, weights, retrieval.rank)
+        matches.append(_search(texts, _Index(block.toArrow(), weights, basis, frequencies[0], retrieval)))
     return reduce(DataFrame.union, matches)
 
 

@@ -83,6 +83,15 @@ def test_a_reordered_question_leaks_only_with_its_answer(spark):
     assert tuples(flagged.where("contaminated"), "doc_id", "item_id") == [(1, 7), (4, 7)]
 
 
+def test_a_long_excerpt_leaks_and_common_words_in_order_do_not(spark):
+    rng = random.Random(21)
+    rare, common = prose(rng, 60, "el").split(), "ka to mi ru no ya ke su wa shi"
+    excerpts = [" ".join(rare[16:40]), " ".join(rare[:8]), common, common.replace("ru no ya", "toka")]
+    rows = list(enumerate([f"{prose(rng, 16)} {part} {prose(rng, 50)}" for part in excerpts + [""] * 200]))
+    flagged = flag_contaminated(documents(spark, rows), frame(spark, [(1, " ".join(rare)), (2, common)], ITEMS), SMALL)
+    assert tuples(flagged.where("contaminated"), "doc_id", "item_id") == [(0, 1), (2, 2)]
+
+
 def test_the_query_finds_exactly_the_documents_that_hold_an_item(spark, sample_dir):
     def plain(text):
         return " ".join("".join(c if c.isalnum() else " " for c in text.lower()).split())

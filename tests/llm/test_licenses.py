@@ -46,7 +46,8 @@ def test_every_template_is_told_from_its_relatives(spark):
 
 
 def test_edited_statements_are_found_and_mere_mentions_are_not(spark):
-    edited = TEMPLATES[0].text.replace("any person", "anyone at all").replace("free of charge,", "").replace("\n", "\n# ")
+    edited = TEMPLATES[0].text.replace("any person", "anyone at all").replace("free of charge,", "")
+    edited = edited.replace("\n", "\n# ")
     texts = [
         edited,
         "Released under the terms of the MIT licence.",

@@ -65,7 +65,7 @@ def test_blocks_know_their_neighbours():
     assert text_blocks("<p>a b<p>c <a href=x>d</a><p><a href=x>e</a>")[1][1:7] == (2, 0.5, 2, 0, 1, 1)
 
 
-@given(st.lists(st.sampled_from("< > / <p> </p> <a <li> <td> </div> <div> <![ <!-- &# & = x \x00 <svg/>".split() + [" "])))
+@given(st.lists(st.sampled_from([*"<>/&=x \x00", *"<p> </p> <a <li> <td> </div> <div> <![ <!-- &# <svg/>".split()])))
 @settings(max_examples=500, deadline=None)
 def test_no_markup_is_too_broken(parts):
     assert all(text and text == text.strip() for text, *_ in text_blocks("".join(parts)))

@@ -14,7 +14,7 @@ from millrace.llm import pieces, queries
 from tests.helpers import column, frame
 from tests.llm.corpus import odd_rows, sha256, table_rows, tuples
 
-FRAGMENTS = (" ", " ", "  " * 9, "▁", "\n", "a", "aa", "the", "ing", "tion", "=", "-", ".", "1", "é", "東", "𐍈", "<s>", "\x00")
+FRAGMENTS = (*"  ▁\na=-.1é東𐍈\x00", " " * 18, "aa", "the", "ing", "tion", "<s>")
 
 
 @pytest.fixture(scope="module")

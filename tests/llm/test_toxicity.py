@@ -48,7 +48,8 @@ def test_features_see_through_disguises_and_notice_direct_address():
 
 def test_words_that_no_list_holds_are_learned_from_labels(spark, model):
     rng = random.Random(13)
-    scores = tuples(score_toxicity(documents(spark, [(n, text(rng, n % 2)) for n in range(60)]), model), "doc_id", "score")
+    docs = documents(spark, [(n, text(rng, n % 2)) for n in range(60)])
+    scores = tuples(score_toxicity(docs, model), "doc_id", "score")
     assert all(score > 0.7 if n % 2 else score < 0.3 for n, score in scores)
 
 
