@@ -1,8 +1,11 @@
 """Lets ``python -m millrace`` and ``spark-submit`` run the command line."""
 
+import signal
 import sys
 
 from millrace.cli import main
 
 if __name__ == "__main__":
+    # A scheduler's request to end is handled like Ctrl-C, so that the worker gets to log its stop.
+    signal.signal(signal.SIGTERM, signal.default_int_handler)
     sys.exit(main())

@@ -72,7 +72,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _log_import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Copy a table of messages, stored in any order, to the warehouse's log."""
     log = Warehouse(spark, args.warehouse).messages
-    return log.read(log.append_unseen(_read(spark, args.table, schemas.MESSAGES), "msg_id")).groupBy("stream_name").count()
+    batch = log.append_unseen(_read(spark, args.table, schemas.MESSAGES), "msg_id")
+    return log.read(batch).groupBy("stream_name").count()
 
 
 def _worker_settings(args: argparse.Namespace, poll_interval_s: int | None = None) -> Settings:

@@ -69,7 +69,8 @@ def _entries_from_tokens(tokens: Column) -> Column:
         return F.get(_parse_before_marker(token, "0", "string"), 0)
 
     def respelled(token: Column) -> Column:
-        return F.when(token.rlike(r'\A["0-9-]'), F.btrim(F.to_json(F.array(scalar(token))), F.lit("[]"))).otherwise(token)
+        tagged = F.btrim(F.to_json(F.array(scalar(token))), F.lit("[]"))
+        return F.when(token.rlike(r'\A["0-9-]'), tagged).otherwise(token)
 
     def walk(state: Column, place: Column) -> Column:
         token = F.element_at(tokens, place)

@@ -58,7 +58,8 @@ def monitor_worker(messages: DataFrame, warehouse: Warehouse, settings: Settings
         ("worker_outages", ["stream_name", "active_since"], _outages_until_now(lifecycle, messages)),
     ]
     write_together(warehouse.spark, *(partial(_replace, *alert, warehouse) for alert in alerts))
-    metrics = service_metrics(messages, warehouse.outcomes.read(), attempts, lifecycle, settings.retry)
+    unparked = warehouse.parked.unseen(messages, "msg_id")
+    metrics = service_metrics(unparked, warehouse.outcomes.read(), attempts, lifecycle, settings.retry)
     return _replace("metrics", ["metric", *METRIC_LABELS], metrics, warehouse)
 
 

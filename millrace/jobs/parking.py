@@ -65,7 +65,8 @@ def park(requests: DataFrame, messages: DataFrame, warehouse: Warehouse) -> Data
     warehouse.parked.append_unseen(granted(), "msg_id")
     outcomes = {"stream_name": F.col("original_stream"), "outcome": F.lit(DEAD_LETTERED), "error_type": F.lit(None)}
     warehouse.outcomes.append_unseen(granted().withColumns(outcomes), "msg_id")
-    return decisions.read().join(requests, "request_id", "left_semi").drop("original_id", "arrived_at", "raw_event_type")
+    answers = decisions.read().join(requests, "request_id", "left_semi")
+    return answers.drop("original_id", "arrived_at", "raw_event_type")
 
 
 def park_ids(msg_ids: Sequence[str], reason: str, messages: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace import schemas
+from millrace.operators.attempts import OK
 from millrace.operators.reconcile import mark_archivable
 from millrace.scratch import stored
 from millrace.settings import DEFAULT_RETRY, RetryPolicy
@@ -20,7 +21,9 @@ def trim(attempts: DataFrame, warehouse: Warehouse, policy: RetryPolicy = DEFAUL
     """
     is_archivable = F.col("is_archivable")
     messages, batches = warehouse.messages.snapshot()
-    marked = mark_archivable(messages, attempts, policy)
+    # No worker takes a parked message, so parking stands for its acknowledgement.
+    parked = warehouse.parked.read().withColumn("status", F.lit(OK))
+    marked = mark_archivable(messages, attempts.unionByName(parked, allowMissingColumns=True), policy)
     first_kept = F.min(F.when(~is_archivable, F.struct(*schemas.LOG_ORDER)))
     counts = marked.groupBy("stream_name").agg(
         F.count_if(is_archivable).alias("archived"),

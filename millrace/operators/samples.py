@@ -59,24 +59,42 @@ def counter_steps(samples: DataFrame) -> DataFrame:
     )
 
 
-def increases(samples: DataFrame, range_s: int) -> DataFrame:
-    """Spans with each counter's ``increase`` over the trailing range. Nothing is extrapolated."""
-    steps = (
+def _increases_per_tick(samples: DataFrame) -> DataFrame:
+    return (
         counter_steps(samples)
         .where(F.col("step").isNotNull())
         .groupBy(*SERIES, period_start("at", TICK_S).alias("at"))
         .agg(F.sum("step").alias("increase"))
     )
-    return trailing_sums(steps, SERIES, ["increase"], range_s)
+
+
+def increases(samples: DataFrame, range_s: int) -> DataFrame:
+    """Spans with each counter's ``increase`` over the trailing range. Nothing is extrapolated."""
+    return trailing_sums(_increases_per_tick(samples), SERIES, ["increase"], range_s)
 
 
 def counter_trends(samples: DataFrame) -> DataFrame:
-    """Per plain counter and ``tick`` number, its ``increase_1h`` and its ``rate_5m`` per second."""
+    """Per plain counter and ``tick`` number, its ``increase_1h`` and its ``rate_5m`` per second.
+
+    The spans of the two ranges are laid over each other first, so the grid is made once and never shuffled.
+    """
     counters = samples.where(F.col("metric").endswith("_total") & (F.col("le") == ""))
-    hourly = each_tick(increases(counters, HOUR_S)).withColumnRenamed("increase", "increase_1h")
-    recent = each_tick(increases(counters, RATE_RANGE_S))
-    rates = recent.select(*SERIES, "tick", (F.col("increase") / RATE_RANGE_S).alias("rate_5m"))
-    return hourly.join(rates, [*SERIES, "tick"], "left").drop("le")
+    steps = stored(_increases_per_tick(counters), "counter-steps")
+    span = F.struct("last_tick", "increase")
+    hourly, recent = (
+        trailing_sums(steps, SERIES, ["increase"], range_s).select(*SERIES, "first_tick", span.alias(name))
+        for name, range_s in (("hourly", HOUR_S), ("recent", RATE_RANGE_S))
+    )
+    timeline = Window.partitionBy(*SERIES).orderBy("tick")
+    overlaid = (
+        hourly.unionByName(recent, allowMissingColumns=True)
+        .withColumnRenamed("first_tick", "tick")
+        .withColumns({name: F.last(name, ignorenulls=True).over(timeline) for name in ("hourly", "recent")})
+    )
+    spans = hold_until_next(overlaid, SERIES, F.col("hourly.last_tick")).where("first_tick <= last_tick")
+    rate = F.when(F.col("tick") <= F.col("recent.last_tick"), F.col("recent.increase") / RATE_RANGE_S)
+    trends = F.col("hourly.increase").alias("increase_1h"), rate.alias("rate_5m")
+    return each_tick(spans).select("metric", *LABELS, "tick", *trends)
 
 
 def histogram_quantiles(buckets: DataFrame, quantile: float, range_s: int = RATE_RANGE_S) -> DataFrame:

@@ -215,7 +215,7 @@ class ExpiringTable(KeyedTable):
             pending = super()._stage(rows.where(F.unix_micros("expires_at") > position[0]))
             (pending / _NOTE).write_json({"position": position, "last_expiry": position[0] + lifetime_us})
             self._commit(pending, _CHANGES, batch)
-        if len(self._current_versions()) > self.max_versions:
+        if len(super()._current_versions()) > self.max_versions:
             self.compact()
 
     def _note(self, version: _Version) -> dict:

@@ -58,7 +58,8 @@ def test_the_worker_reads_its_own_log_in_order_however_many_files_it_has(spark,
 
 
 def test_the_worker_stops_at_a_log_that_goes_back_unless_told_to_accept_it(spark, warehouse, unsorted_log, capsys):
-    start = ["start", "--warehouse", warehouse.root.uri, "--messages", unsorted_log, "--catch-up", "--files-per-batch", "2"]
+    start = ["start", "--warehouse", warehouse.root.uri, "--messages", unsorted_log]
+    start += ["--catch-up", "--files-per-batch", "2"]
     assert main(start, spark) == 1
     assert "the log is out of order" in capsys.readouterr().err and not warehouse.outcomes.has("worker-1")
     assert main([*start, "--accept-late"], spark) == 0

@@ -217,7 +217,8 @@ def test_acknowledgement_state_follows_the_deadline_and_not_the_history(spark, s
 
     monkeypatch.setattr(playback, "_MIN_BATCHES", 8)
     monkeypatch.setattr(KeyedTable, "replace", replace_and_count)
-    assert_same_rows(records(streams.stream_ack_timeouts(spark, sample_dir)), sql_rows("stream_ack_timeouts", sample_dir))
+    overdue = streams.stream_ack_timeouts(spark, sample_dir)
+    assert_same_rows(records(overdue), sql_rows("stream_ack_timeouts", sample_dir))
     assert len(sizes) == 8 and max(sizes) < read_table(spark, sample_dir, "stream_messages").count() / 50
 
 
