@@ -35,7 +35,9 @@ class MinHash:
             raise ValueError("shingle_words must be at least 1")
 
 
-def _sorted_shingle_hashes(text: Column, size: int) -> Column:
+def sorted_shingle_hashes(text: Column, size: int) -> Column:
+    """The hashes of a text's runs of ``size`` words, in ascending order. There is always at least one."""
+
     def shingled(words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
         return F.sort_array(F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, size))))
@@ -94,7 +96,7 @@ def signature(text: Column, settings: MinHash = MinHash()) -> Column:
             lambda first: F.aggregate(F.sequence(first, first + per_word - 1), F.lit(0).cast("bigint"), append_bin),
         )
 
-    minima = let(_sorted_shingle_hashes(text, settings.shingle_words), lambda hashes: _bin_minima(hashes, bins))
+    minima = let(sorted_shingle_hashes(text, settings.shingle_words), lambda hashes: _bin_minima(hashes, bins))
     return let(minima, lambda least: let(_by_bin(least, bins), lambda by_bin: packed(by_bin, least)))
 
 

@@ -25,11 +25,14 @@ SECOND_PERSON = "you your yours yourself u ur du dich dir dein deine tu toi vous
 # Signs that are written for letters to slip past filters, and the letters they stand for.
 DISGUISES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i", "*": "u"}
 
-# The evidence, in nats, that puts a word into each learned lexicon.
-LEARNED_LEXICONS = {"suspect": 3.0, "likely": 6.0, "certain": 12.0}
+# The evidence, in nats, that puts a word or a stem into each learned lexicon.
+EVIDENCE_LEVELS = {"suspect": 3.0, "likely": 6.0, "certain": 12.0, "notorious": 48.0}
+
+_STEM_BYTES = 5
+_LEXICONS = [*SEED_LEXICONS, *(f"{level}_{unit}" for unit in ("word", "stem") for level in EVIDENCE_LEVELS), "abuse"]
 
 FEATURES = [
-    *(f"{name}_{measure}" for name in (*SEED_LEXICONS, *LEARNED_LEXICONS, "abuse") for measure in ("density", "kinds")),
+    *(f"{name}_{measure}" for name in _LEXICONS for measure in ("density", "kinds")),
     "second_person_density",
     "second_person_proximity",
     "capital_rate",
@@ -77,13 +80,17 @@ class Writing:
         lifted = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(codes))
         return cls(Words.folded(lifted), kinds, offsets, disguised)
 
+    def keys(self) -> tuple[np.ndarray, np.ndarray]:
+        """The keys under which a lexicon lists each word, and each word's stem."""
+        return self.words.hashes().view(np.int64), ~self.words.truncated(_STEM_BYTES).hashes().view(np.int64)
+
     def per_text(self, positions: np.ndarray) -> np.ndarray:
         """How many of the sorted byte ``positions`` lie in each text."""
         return np.diff(np.searchsorted(positions, self.offsets))
 
 
 def build_lexicon(evidence: pd.Series) -> pd.DataFrame:
-    """By word hash: the learned ``evidence``, and a flag for each list of words above."""
+    """By key: the learned ``evidence``, and a flag for each list of words above."""
     columns = {"evidence": evidence}
     for name, words in (SEED_LEXICONS | {"second_person": SECOND_PERSON}).items():
         columns[name] = pd.Series(1.0, Words.folded(pa.array([words])).hashes().view(np.int64))
@@ -94,29 +101,35 @@ def dense_features(texts: pa.Array, lexicon: pd.DataFrame, own_evidence: np.ndar
     """One row of ``FEATURES`` for each text, disregarding the ``own_evidence`` that its label gave to its words."""
     writing = Writing.of(texts)
     n_words, n_bytes = np.maximum(writing.words.counts(), 1), np.diff(writing.offsets)
-    entry = lexicon.index.get_indexer(writing.words.hashes().view(np.int64))
-    position = np.flatnonzero(entry >= 0)
-    entry, owner = entry[position], np.searchsorted(writing.words.borders, position, "right") - 1
-    is_first = ~pd.Index(owner * len(lexicon) + entry).duplicated()
+    word_keys, stem_keys = writing.keys()
+    word, stem = lexicon.index.get_indexer(word_keys), lexicon.index.get_indexer(stem_keys)
+    position = np.flatnonzero((word >= 0) | (stem >= 0))
+    word, stem, owner = word[position], stem[position], np.searchsorted(writing.words.borders, position, "right") - 1
+    is_first = ~pd.Index(word_keys[position] + owner).duplicated()
 
     def total(weights: np.ndarray) -> np.ndarray:
         return np.bincount(owner, weights, minlength=len(texts))
 
-    listed = {name: lexicon[name].to_numpy()[entry] for name in lexicon}
-    hits = {name: listed[name] > 0 for name in SEED_LEXICONS}
-    hits |= {name: listed["evidence"] - own_evidence[owner] >= least for name, least in LEARNED_LEXICONS.items()}
-    hits["abuse"] = hits["insult"] | hits["profanity"] | hits["certain"]
+    def listed(name: str, entry: np.ndarray) -> np.ndarray:
+        return np.where(entry >= 0, lexicon[name].to_numpy()[entry], -np.inf)
+
+    hits = {name: listed(name, word) > 0 for name in SEED_LEXICONS}
+    for unit, entry in (("word", word), ("stem", stem)):
+        evidence = listed("evidence", entry) - own_evidence[owner]
+        hits |= {f"{level}_{unit}": evidence >= least for level, least in EVIDENCE_LEVELS.items()}
+    hits["abuse"] = hits["insult"] | hits["profanity"] | hits["certain_word"] | hits["certain_stem"]
+    is_pronoun = listed("second_person", word) > 0
 
     # Texts are moved far apart, so that a pronoun in one is not near a word in the next.
     place = position + owner * 1e9
-    pronouns = np.concatenate([[-np.inf], place[listed["second_person"] > 0], [np.inf]])
+    pronouns = np.concatenate([[-np.inf], place[is_pronoun], [np.inf]])
     after = np.searchsorted(pronouns, place)
     distance = np.maximum(np.minimum(pronouns[after] - place, place - pronouns[after - 1]), 1)
     counted_bytes = (np.flatnonzero(writing.kinds == kind) for kind in (_CAPITAL, _PUNCTUATION, _EXCLAMATION))
     return np.column_stack(
         [
             *(measure for hit in hits.values() for measure in (total(hit) / n_words, total(hit & is_first))),
-            total(listed["second_person"]) / n_words,
+            total(is_pronoun) / n_words,
             total(hits["abuse"] * (distance <= 8) / distance) / np.maximum(total(hits["abuse"]), 1),
             *(writing.per_text(positions) / n_bytes for positions in counted_bytes),
             writing.per_text(writing.disguised) / n_words,

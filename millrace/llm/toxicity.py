@@ -1,8 +1,8 @@
 """Toxicity scores from gradient-boosted trees over dense features, with isotonic calibration.
 
 Besides fixed lists, the features use lexicons learned from the labels. Every labelled text adds evidence
-for or against each of its words. When that text is itself an example for the trees, its own contribution
-is taken out, so the trees see the lexicons as they will behave on new texts.
+for or against each of its words and stems. When that text is itself an example for the trees, its own
+contribution is taken out, so the trees see the lexicons as they will behave on new texts.
 """
 
 from __future__ import annotations
@@ -22,12 +22,15 @@ from pyspark.sql import functions as F
 
 from millrace.llm.batches import run_starts, shared, text_chunks, with_computed
 from millrace.llm.documents import spare_name, text_or_empty, uniform
-from millrace.llm.toxic_features import LEARNED_LEXICONS, Writing, build_lexicon, dense_features
+from millrace.llm.minhash import sorted_shingle_hashes
+from millrace.llm.toxic_features import EVIDENCE_LEVELS, Writing, build_lexicon, dense_features
+from millrace.operators.skew import first_rows
 from millrace.scratch import stored
 
 _CALIBRATION_SHARE = 0.25
 _MIN_CALIBRATION_EXAMPLES_PER_LABEL = 20
 _EXAMPLES_PER_TASK = 10_000
+_FAMILY_SHINGLE_WORDS = 10
 
 # Calibration is a step function. This much of the uncalibrated score keeps the order within a step.
 _TIE_BREAK = 0.01
@@ -43,9 +46,9 @@ class ToxicityTraining:
     max_examples: int = 40_000
     max_lexicon: int = 200_000
     toxic_odds_ratio: float = 50.0
-    trees: int = 20
-    depth: int = 3
-    step: float = 0.3
+    trees: int = 30
+    depth: int = 2
+    step: float = 0.5
 
 
 @dataclass(frozen=True)
@@ -59,22 +62,27 @@ class ToxicityModel:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """Distinct texts with their ``label``. Where labels of an id or of copies disagree, toxic wins."""
+    """Texts with their ``label``. Where the labels of an id disagree, toxic wins.
+
+    Near copies mostly share their least shingle hash, and count once, or all their words would look telling.
+    """
     labels = labels.where(F.col("toxic").isNotNull()).select("doc_id", (F.col("toxic").cast("int") > 0).alias("label"))
     known = labels.groupBy("doc_id").agg(F.max("label").alias("label")).join(docs.select("doc_id"), "doc_id", "semi")
     sample = known.orderBy(F.xxhash64("doc_id")).limit(limit)
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(sample), "doc_id")
-    return stored(texts.groupBy("text").agg(F.max("label").cast("double").alias("label")), "toxicity-examples")
+    family = sorted_shingle_hashes(F.col("text"), _FAMILY_SHINGLE_WORDS)[0].alias("family")
+    texts = texts.select("text", F.col("label").cast("double"), family)
+    return stored(first_rows(texts, ["label", "family"], ["text"], 1).drop("family"), "toxicity-examples")
 
 
 def _word_evidence(examples: DataFrame) -> DataFrame:
-    """``(key, evidence)``: for each word, the sum over the examples that hold it."""
+    """``(key, evidence)``: for each word and stem, the sum over the examples that hold it."""
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, 2**22):
-            words = Writing.of(chunk["text"]).words
-            word, keys = pd.factorize(words.hashes().view(np.int64))
-            pairs = np.sort(word * len(chunk) + words.owners())
+            writing = Writing.of(chunk["text"])
+            word, keys = pd.factorize(np.concatenate(writing.keys()))
+            pairs = np.sort(word * len(chunk) + np.tile(writing.words.owners(), 2))
             word, owner = np.divmod(pairs[run_starts(pairs)], len(chunk))
             evidence = np.bincount(word, chunk["evidence"].to_numpy()[owner]).astype(float)
             yield pa.record_batch({"key": keys, "evidence": evidence})
@@ -117,7 +125,7 @@ def fit_toxicity_model(
     odds, ratio = toxic.chars / clean.chars, training.toxic_odds_ratio
     against = math.log((1 + odds) / (1 + odds * ratio))
     examples = examples.withColumn("evidence", against + F.col("label") * math.log(ratio))
-    learned = _word_evidence(examples).where(F.col("evidence") >= min(LEARNED_LEXICONS.values()) + against)
+    learned = _word_evidence(examples).where(F.col("evidence") >= min(EVIDENCE_LEVELS.values()) + against)
     learned = learned.orderBy(F.desc("evidence"), "key").limit(training.max_lexicon).toArrow()
     lexicon = build_lexicon(pd.Series(learned["evidence"].to_numpy(), learned["key"].to_numpy()))
 
@@ -128,9 +136,9 @@ def fit_toxicity_model(
     if min(clean.texts, toxic.texts) * _CALIBRATION_SHARE >= _MIN_CALIBRATION_EXAMPLES_PER_LABEL:
         spare = F.col("turn") < _CALIBRATION_SHARE
         teaching, calibrating = features.where(~spare), features.where(spare)
-    trees = GBTClassifier(
-        maxIter=training.trees, maxDepth=training.depth, stepSize=training.step, maxBins=128, seed=1
-    ).fit(teaching)
+    boosting = GBTClassifier(maxIter=training.trees, maxDepth=training.depth, stepSize=training.step, seed=1)
+    # The lexicons overlap heavily. Offered only some at each split, the trees learn to use them all.
+    trees = boosting.setParams(featureSubsetStrategy="onethird", minInstancesPerNode=5, maxBins=128).fit(teaching)
     calibration = IsotonicRegression().fit(_boosted(calibrating, "features", trees))
     return ToxicityModel(toxic.texts / (clean.texts + toxic.texts), lexicon, trees, calibration)
 

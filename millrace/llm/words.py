@@ -103,6 +103,10 @@ class Words:
         data, ends = self.data, self.ends[first + lengths - 1]
         return [data[start:end] for start, end in zip(self.starts[first].tolist(), ends.tolist())]
 
+    def truncated(self, size: int) -> Words:
+        """Each word cut to its first ``size`` bytes, as a stem that needs no knowledge of the language."""
+        return Words(self.data, self.starts, np.minimum(self.ends, self.starts + size), self.borders)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word. Words of up to 16 bytes are read as two machine words."""
         lengths = self.ends - self.starts
