@@ -25,6 +25,7 @@ def explained(spark, monkeypatch, capsys):
         write(writer, *arguments, **options)
 
     def run(name, data_dir):
+        capsys.readouterr()
         result = QUERIES[name](spark, data_dir)
         result.explain("formatted")
         return result, capsys.readouterr().out
