@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.batches import shared, text_chunks
-from millrace.llm.documents import document_key, spare_name, text_or_empty, uniform
+from millrace.llm.documents import KEY_TYPE, document_key, spare_name, text_or_empty, uniform
 from millrace.llm.latent import (
     BLOCK_WORDS,
     Passages,
@@ -36,7 +36,7 @@ from millrace.llm.words import Words
 from millrace.operators.skew import look_up
 from millrace.scratch import stored
 
-_MATCHES = "key struct<id bigint, variant bigint>, item_id bigint, overlap double, answer_found boolean"
+_MATCHES = f"key {KEY_TYPE}, item_id bigint, overlap double, answer_found boolean"
 _SEGMENT_WORDS = 64
 _NEARLY_WHOLE = 0.9
 _COSINES_AT_ONCE = 2**19

@@ -5,12 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# As a stored key is read back. Joining keys that differ only in nullability would cost another shuffle.
+KEY_TYPE = "struct<id bigint, variant bigint>"
+
 _LAST_ID = 2**63 - 1
 
 
-def text_or_empty() -> Column:
-    """The ``text`` column, with a null read as the empty text."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+def readable(name: str = "text") -> Column:
+    """A text column with any bytes that are not UTF-8 read as replacement characters."""
+    return F.make_valid_utf8(F.col(name).cast("string"))
+
+
+def text_or_empty(name: str = "text") -> Column:
+    """A ``readable`` text column, with a null read as the empty text."""
+    return F.coalesce(readable(name), F.lit(""))
 
 
 def document_key() -> Column:
@@ -21,8 +29,8 @@ def document_key() -> Column:
     """
     return F.struct(
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID)).alias("id"),
-        F.crc32(text_or_empty()).alias("variant"),
-    )
+        F.coalesce(F.crc32(F.col("text").cast("string")), F.lit(0)).alias("variant"),
+    ).cast(KEY_TYPE)
 
 
 def in_fold(folds: int, fold: int) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.batches import with_computed
-from millrace.llm.documents import spare_name
+from millrace.llm.documents import spare_name, text_or_empty
 from millrace.llm.html_blocks import FEATURES, text_blocks
 from millrace.llm.html_layouts import labelled_blocks
 
@@ -36,7 +36,7 @@ def fit_block_classifier(examples: DataFrame, depth: int = 7) -> DecisionTreeCla
 def with_blocks(pages: DataFrame, name: str = "blocks") -> DataFrame:
     """Add the list of the text blocks in each row's ``html``, each with its ``text`` and features."""
     fields = f"{name} array<struct<text string, {', '.join(f'{feature} double' for feature in FEATURES)}>>"
-    html = F.coalesce(F.col("html").cast("string"), F.lit(""))
+    html = text_or_empty("html")
     return with_computed(pages, fields, lambda chunk: [[text_blocks(page) for page in chunk.to_pylist()]], html)
 
 

@@ -132,7 +132,8 @@ def fit_toxicity_model(
     features = _with_features(examples, "features", lexicon, F.col("evidence"))
     features = features.select("features", "label", uniform("text").alias("turn"))
     tasks = math.ceil((clean.texts + toxic.texts) / _EXAMPLES_PER_TASK)
-    teaching = calibrating = features = stored(features.repartition(tasks), "toxicity-features")
+    features = stored(features.repartition(tasks).sortWithinPartitions("turn"), "toxicity-features")
+    teaching = calibrating = features
     if min(clean.texts, toxic.texts) * _CALIBRATION_SHARE >= _MIN_CALIBRATION_EXAMPLES_PER_LABEL:
         spare = F.col("turn") < _CALIBRATION_SHARE
         teaching, calibrating = features.where(~spare), features.where(spare)
