@@ -55,7 +55,7 @@ _OVERLONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 _WRAPPER_SHARE = 0.9
 _DECLARED_SHARE = 0.2
-_DENSEST_SHARE = 0.6
+_TITLE_BONUS = 1.6
 
 
 @dataclass(slots=True)
@@ -220,11 +220,32 @@ def _declared_content(page: _Flattener, furniture: list[bool], prose_words: list
 
 
 def _densest_element(page: _Flattener, prose_words: list[float]) -> range:
-    """The blocks of the smallest container of several blocks that holds most of the prose."""
-    before = [0, *accumulate(prose_words)]
-    spans = (range(each.first_block, each.end_block) for each in page.containers if each.tag not in _PARAGRAPHS)
-    dense = (s for s in spans if len(s) > 1 and before[s.stop] - before[s.start] >= _DENSEST_SHARE * before[-1])
-    return min(dense, key=len, default=range(len(page.blocks)))
+    """The blocks of the container that holds the most prose close at hand, and a title just before it.
+
+    Prose one container further in counts half, and deeper prose not at all. So a thread of remarks, each in a
+    box of its own, does not outweigh a shorter article.
+    """
+    is_title = [block.element.titular and block.element.heading for block in page.blocks]
+    before, titles_before = [0, *accumulate(prose_words)], [0, *accumulate(is_title)]
+    spans = {range(each.first_block, each.end_block) for each in page.containers if each.tag not in _PARAGRAPHS}
+    own_words, parents, around = {}, {}, []
+    for span in sorted((span for span in spans if len(span) > 1), key=lambda span: (span.start, -span.stop)):
+        while around and around[-1].stop <= span.start:
+            around.pop()
+        own_words[span] = before[span.stop] - before[span.start]
+        if around:
+            parents[span] = around[-1]
+            own_words[around[-1]] -= own_words[span]
+        around.append(span)
+    scores = dict(own_words)
+    for span, parent in parents.items():
+        scores[parent] += own_words[span] / 2
+
+    def score(span: range) -> float:
+        return scores[span] * (_TITLE_BONUS if titles_before[span.stop] > titles_before[span.start] else 1)
+
+    best = max(scores, key=score, default=range(len(page.blocks)))
+    return range(best.start - (best.start > 0 and is_title[best.start - 1]), best.stop)
 
 
 def text_blocks(html: str) -> list[tuple]:

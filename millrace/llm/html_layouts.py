@@ -33,6 +33,7 @@ _LAYOUTS = (
     "<table><tr><td>{menu}<td>{story}{passage}<td>{teasers}</table>{line}",
     "{menu}{story}{passage}{menu}{line}",
     "{menu}<div>{story}{passage}</div>",
+    "<div>{menu}</div><div><div>{story}{passage}</div><div><div>{remarks}</div><div>{remarks}</div></div></div>",
 )
 
 

@@ -35,6 +35,9 @@ LAYOUTS = {
         <div class=sidebar>Weather at nine</div></div></form>""",
     "no hints": f"""<div class=x1>{MENU}</div><div class=x2>Subscribe today and save</div>
         <div class=x3><h1>Flood</h1>{BODY}</div><div class=x4>{MENU}</div><div>Printed by the Gazette</div>""",
+    "unmarked remarks": f"""<div>{MENU}</div><div><div><h1>Flood</h1>{BODY}</div>
+        <div>{f"<div><h4>A reader</h4>{REMARK}</div>" * 4}</div></div>""",
+    "title apart": f"<div>{MENU}<h1>Flood</h1><div>{BODY}</div><div>Subscribe today and save</div>{MENU}</div>",
     "table": f"<table><tr><td>{MENU}</td><td><h1>Flood</h1>{BODY}</td></tr><tr><td>Printed by the Gazette</table>",
     "hidden parts": f"""<title>Gazette</title><article><h1>Flood</h1><script>x = "</p>text"</script><style>p{{}}</style>
         <p hidden>a</p><p style="display: none">b</p><!-- <p>c</p> --><form><label>Mail</label></form>{BODY}""",
