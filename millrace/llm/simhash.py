@@ -162,4 +162,4 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     key = spare_name(docs, "key")
     firsts = _grouped(docs, settings).groupBy("group").agg(F.min("key").alias(key)).select(key)
     packed = docs.select(document_key().alias(key), F.struct("*").alias("row"))
-    return first_rows(packed, [key], [key], 1).join(firsts, key, "left_semi").select("row.*")
+    return first_rows(packed, [key], [key], 1).join(firsts, key).select("row.*")

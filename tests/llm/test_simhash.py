@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -97,5 +98,12 @@ def test_odd_rows(odd_docs):
     assert set(ids) == {least for _, least in wanted}
 
 
+def test_dropping_copies_shuffles_the_texts_once(spark, small_dir, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    drop_near_duplicates(queries.read_corpus_table(session, small_dir, "documents")).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\b(row|text)#", capsys.readouterr().out)) == 1
+
+
 def test_no_rows(no_docs):
     assert near_duplicate_groups(no_docs).collect() == []
