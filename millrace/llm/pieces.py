@@ -36,7 +36,7 @@ _UNKNOWN_SURFACE = " ⁇ "
 
 _WORD = re.compile(" +[^ ]*")
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
-_MAX_REMEMBERED = 690_000
+_MAX_REMEMBERED = 340_000
 _MAX_REMEMBERED_WORD = 32
 
 
