@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.batches import count_keys, run_starts, shared, text_chunks, with_computed
-from millrace.llm.documents import document_key, shuffle_partitions, spare_name, text_or_empty, uniform
+from millrace.llm.documents import document_key, readable, shuffle_partitions, spare_name, text_or_empty, uniform
 from millrace.llm.words import GOLDEN, Words, mix
 from millrace.scratch import stored
 
@@ -40,8 +40,10 @@ _RANKED_LAST = np.uint64(2**63)
 
 _MAX_STRETCH_WINDOWS = 64
 _MAX_REMEMBERED_STRETCHES = 100_000
-_PENDING_BYTES = 24 * 2**20
+_PENDING_BYTES = 12 * 2**20
 _COMPRESSION_LEVEL = 6
+_DICTIONARY_BYTES = 100_000
+_DICTIONARY_TEXTS, _DICTIONARY_TEXT_BYTES = 1_500, 8_192
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,7 @@ class Windows:
 
     words: int = 20
     minimiser_words: int = 4
-    bucket_bytes: int = 4 * 2**20
+    bucket_bytes: int = 2 * 2**20
 
     def __post_init__(self) -> None:
         if not 1 <= self.minimiser_words <= self.words:
@@ -83,9 +85,8 @@ def _positions_within(sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
-def _frequent_runs(texts: DataFrame, windows: Windows) -> np.ndarray:
+def _frequent_runs(sample: DataFrame, windows: Windows) -> np.ndarray:
     """A table of fixed size that marks the hashes of the most frequent runs in a sample."""
-    sample = texts.where(uniform("id", "variant") < _SAMPLE_SHARE).select("text")
     runs = count_keys(sample, lambda rows: _run_hashes(Words.verbatim(rows["text"]).hashes(), windows.minimiser_words))
     top = runs.where(F.col("count") >= _SIGHTINGS_OF_A_FREQUENT_RUN).orderBy(F.desc("count"), "key")
     frequent = np.zeros(_FREQUENT_SLOTS, bool)
@@ -93,13 +94,25 @@ def _frequent_runs(texts: DataFrame, windows: Windows) -> np.ndarray:
     return frequent
 
 
+def _compression_dictionary(sample: DataFrame) -> bytes:
+    """The larger the corpus, the more buckets and the smaller each packet. With this, small ones still compress."""
+    short = sample.where(F.octet_length("text") <= _DICTIONARY_TEXT_BYTES).select("text").limit(_DICTIONARY_TEXTS)
+    data = " ".join(short.toArrow()["text"].to_pylist()).encode()
+    examples = [data[start : start + 256] for start in range(0, len(data), 256)]
+    try:
+        return zstandard.train_dictionary(_DICTIONARY_BYTES, examples, k=200, d=8, level=_COMPRESSION_LEVEL).as_bytes()
+    except zstandard.ZstdError:
+        return b""
+
+
 class _Packer:
     """Cuts the texts of one task into stretches, and packs those of each bucket together."""
 
-    def __init__(self, windows: Windows, buckets: int, frequent: np.ndarray) -> None:
+    def __init__(self, windows: Windows, buckets: int, frequent: np.ndarray, dictionary: bytes) -> None:
         self.windows, self.buckets, self.frequent = windows, buckets, frequent
+        self.for_words = zstandard.ZstdCompressor(_COMPRESSION_LEVEL, zstandard.ZstdCompressionDict(dictionary))
         self.earliest: dict[bytes, tuple] = {}
-        self.pending: list[tuple[np.ndarray, np.ndarray, list[bytes]]] = []
+        self.pending: list[tuple[np.ndarray, ...]] = []
         self.pending_bytes = 0
 
     def add(self, rows: pa.RecordBatch) -> None:
@@ -121,26 +134,29 @@ class _Packer:
         origins["start"], origins["windows"] = start[heads], lengths
         stretches = words.phrases(first_word[heads], lengths + size - 1)
 
-        self._mark_known_repeats(origins, stretches, np.flatnonzero(minimiser[heads] >= _RANKED_LAST))
-        route = np.where(origins["repeat"], origins["id"].astype(np.uint64), minimiser[heads])
-        self.pending.append(((mix(route) % self.buckets).astype(np.int64), origins, stretches))
+        sent = self._thin_out(origins, stretches, np.flatnonzero(minimiser[heads] >= _RANKED_LAST))
+        route = np.where(origins["repeat"], origins["id"].astype(np.uint64) + origins["variant"], minimiser[heads])
+        buckets = (mix(route) % self.buckets).astype(np.int64)
+        self.pending.append((buckets[sent], origins[sent], np.array(stretches, object)[sent]))
         self.pending_bytes += sum(map(len, stretches)) + origins.nbytes
 
-    def _mark_known_repeats(self, origins: np.ndarray, stretches: list[bytes], frequent: np.ndarray) -> None:
+    def _thin_out(self, origins: np.ndarray, stretches: list[bytes], frequent: np.ndarray) -> np.ndarray:
+        """Mark the frequent stretches that are known repeats. Returns which to send: all but those of repeated rows."""
         if len(self.earliest) > _MAX_REMEMBERED_STRETCHES:
             self.earliest.clear()
-        is_repeat = origins["repeat"]
+        is_repeat, sent = origins["repeat"], np.ones(len(origins), bool)
         for index, place in zip(frequent.tolist(), origins[["id", "variant", "start"]][frequent].tolist()):
-            if self.earliest.get(stretches[index], place) < place:
-                is_repeat[index], stretches[index] = True, b""
-            else:
+            earliest = self.earliest.get(stretches[index])
+            if earliest is None or place < earliest:
                 self.earliest[stretches[index]] = place
+            else:
+                is_repeat[index], stretches[index], sent[index] = True, b"", place != earliest
+        return sent
 
     def flush(self) -> pa.RecordBatch:
-        buckets = np.concatenate([part[0] for part in self.pending])
+        buckets, origins, stretches = map(np.concatenate, zip(*self.pending))
         order = np.argsort(buckets, kind="stable")
-        origins = np.concatenate([part[1] for part in self.pending])[order]
-        stretches = np.array([stretch for part in self.pending for stretch in part[2]], object)[order]
+        origins, stretches = origins[order], stretches[order]
         self.pending, self.pending_bytes = [], 0
         heads = np.flatnonzero(run_starts(buckets[order]))
         parts = [slice(*ends) for ends in pairwise([*heads.tolist(), len(order)])]
@@ -151,17 +167,18 @@ class _Packer:
             {
                 "bucket": buckets[order[heads]],
                 "origins": pa.array([compress(planes[part].T.tobytes()) for part in parts], pa.binary()),
-                "words": pa.array([compress(b" ".join(stretches[part])) for part in parts], pa.binary()),
+                "words": pa.array([self.for_words.compress(b" ".join(stretches[part])) for part in parts], pa.binary()),
             }
         )
 
 
-def _repeats_in_bucket(packets: pa.Table, size: int) -> pa.Table:
+def _repeats_in_bucket(packets: pa.Table, size: int, dictionary: bytes) -> pa.Table:
     """The spans of all windows in one bucket that also start at an earlier place."""
     expand = zstandard.ZstdDecompressor().decompress
     planes = [np.frombuffer(expand(part), np.uint8) for part in packets["origins"].to_pylist()]
     origins = np.frombuffer(np.hstack([part.reshape(_ORIGIN.itemsize, -1) for part in planes]).T.tobytes(), _ORIGIN)
     known, sent = origins[origins["repeat"]], origins[~origins["repeat"]]
+    expand = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary)).decompress
     words = Words.between_spaces(b" ".join(map(expand, packets["words"].to_pylist())), np.zeros(1, np.int64))
 
     lengths = sent["windows"].astype(np.int64)
@@ -195,11 +212,13 @@ def repeated_spans(docs: DataFrame, windows: Windows = Windows()) -> DataFrame:
     """``(id, variant, start, end)``: word ranges, possibly overlapping, whose windows all occurred earlier."""
     texts = docs.select(document_key().alias("key"), text_or_empty().alias("text")).select("key.*", "text")
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(4 * shuffle_partitions(docs), math.ceil(total_bytes / windows.bucket_bytes))
-    frequent = shared(docs.sparkSession, _frequent_runs(texts, windows))
+    tasks = shuffle_partitions(docs)
+    buckets = tasks * max(math.ceil(total_bytes / windows.bucket_bytes / tasks), 1)
+    sample = stored(texts.where(uniform("id", "variant") < _SAMPLE_SHARE).select("text"), "passage-sample")
+    learned = shared(docs.sparkSession, (_frequent_runs(sample, windows), _compression_dictionary(sample)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = _Packer(windows, buckets, frequent.value)
+        packer = _Packer(windows, buckets, *learned.value)
         for chunk in text_chunks(batches):
             packer.add(chunk)
             if packer.pending_bytes >= _PENDING_BYTES:
@@ -208,8 +227,11 @@ def repeated_spans(docs: DataFrame, windows: Windows = Windows()) -> DataFrame:
             yield packer.flush()
 
     packets = texts.mapInArrow(pack, "bucket bigint, origins binary, words binary")
-    return packets.groupBy("bucket").applyInArrow(
-        lambda bucket: _repeats_in_bucket(bucket, windows.words), "id bigint, variant bigint, start int, end int"
+    # Buckets are of equal size, so they are dealt out in turn. Hashed, some tasks would get several times as many.
+    dealt = packets.withColumn("task", (F.col("bucket") % tasks).cast("int")).repartitionById(tasks, "task")
+    return dealt.groupBy("task", "bucket").applyInArrow(
+        lambda bucket: _repeats_in_bucket(bucket, windows.words, learned.value[1]),
+        "id bigint, variant bigint, start int, end int",
     )
 
 
@@ -246,4 +268,4 @@ def remove_repeated_passages(docs: DataFrame, windows: Windows = Windows()) -> D
 
     marked = docs.withColumn(key, document_key()).join(per_document.hint("shuffle_hash"), key, "left")
     fields = "kept_text string, n_words bigint, n_removed bigint"
-    return with_computed(marked, fields, cut, F.col("text").cast("string"), spans).drop(key, spans)
+    return with_computed(marked, fields, cut, readable(), spans).drop(key, spans)

@@ -47,6 +47,7 @@ def test_frequent_passages_and_loops_match_brute_force(spark, monkeypatch, windo
         return rng.choice((" ", "\n\n", "\t")).join(parts).replace(" ", "  ", rng.randrange(9))
 
     rows = [(doc_id, text()) for doc_id in rng.sample(range(-200, 200), 200)]
+    rows += rows[:20] * 5
     assert removed(documents(spark, rows), windows) == expected(rows, windows.words)
 
 
@@ -67,6 +68,11 @@ def test_odd_rows(odd_docs):
     assert removed(odd_docs, Windows()) == expected(odd_rows(), 20)
 
 
+def test_bytes_that_are_not_utf8_become_replacement_characters(spark):
+    broken = spark.sql("SELECT 1L AS doc_id, string(X'61FF2062') AS text")
+    assert tuples(remove_repeated_passages(broken), "kept_text", "n_words") == [("a\ufffd b", 2)]
+
+
 def test_no_rows_and_no_windows(spark, no_docs):
     assert removed(no_docs, Windows()) == []
     assert removed(documents(spark, [(1, "short")]), Windows()) == [(1, 1, 0, [b"short"])]
