@@ -140,7 +140,10 @@ def fit_toxicity_model(
     boosting = GBTClassifier(maxIter=training.trees, maxDepth=training.depth, stepSize=training.step, seed=1)
     # The lexicons overlap heavily. Offered only some at each split, the trees learn to use them all.
     trees = boosting.setParams(featureSubsetStrategy="onethird", minInstancesPerNode=5, maxBins=128).fit(teaching)
-    calibration = IsotonicRegression().fit(_boosted(calibrating, "features", trees))
+    # Most examples share a handful of scores, so they are counted before they are sorted.
+    rates = _boosted(calibrating, "features", trees).groupBy("features")
+    rates = rates.agg(F.avg("label").alias("label"), F.count("*").alias("examples"))
+    calibration = IsotonicRegression(weightCol="examples").fit(rates.coalesce(tasks))
     return ToxicityModel(toxic.texts / (clean.texts + toxic.texts), lexicon, trees, calibration)
 
 
