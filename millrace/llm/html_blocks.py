@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import accumulate, compress
+from itertools import accumulate
 
 FEATURES = (
     "words",
@@ -37,16 +38,29 @@ _IMPLIED_ENDS = {"a": "a", "li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td t
 # Elements, roles and words in class names or ids that mark what surrounds an article.
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
 _FURNITURE_NAMES = set(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer
-    gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related
-    replies reply respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
+    """ad ads adsbygoogle alert alertdialog banner complementary consent contentinfo copyright dialog discussion disqus
+    foot gdpr masthead menu modal nav navbar notice pager pagination popup promo recommended related replies reply
+    respond responses search share sharing side signup social subscribe toolbar topbar""".split()
+)
+# These also count when run together with other words, as in ``commentlist``.
+_FURNITURE_STEM = re.compile(
+    "advert|breadcrumb|comentario|comment(?!ary|ator)|cookie|footer|kommentar|navigation|newsletter|sidebar|sponsor"
+    "|werbung|widget"
 )
 _PAGE_HEADER_NAMES = {"head", "header"}
 _CONTENT_NAMES = {"article", "content", "entry", "main", "post", "story"}
-_IN_NAMED_CONTENT, _IN_ARTICLE = 1, 2
 
+# Headings over readers' remarks and further reading, in English, German, French and Spanish.
+_FURNITURE_HEADING = re.compile(
+    r"[\W\d]*(?:(?:readers?'? |user |no |one )?comments?|(?<=\d )(?:responses?|replies|thoughts)(?: (?:to|on) .*)?"
+    r"|(?:leave|add|post) a (?:comment|reply)|related (?:articles|posts|stories)|you (?:may|might) also like"
+    r"|kommentare|commentaires|comentarios)[\W\d]*",
+    re.IGNORECASE,
+)
+_LONGEST_FURNITURE_HEADING = 200
+
+# A class like ``has-comments`` or ``tag-social`` describes the page, not the part that its element plays.
+_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -56,19 +70,23 @@ _OVERLONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _WRAPPER_SHARE = 0.9
 _DECLARED_SHARE = 0.2
 _TITLE_BONUS = 1.6
+_LISTED_WEIGHT = 0.1
 
 
 @dataclass(slots=True)
 class _Element:
-    """An open element with what it inherits. ``furniture`` numbers the nearest element marked as such."""
+    """An open element with what it inherits. ``container``, ``article`` and ``furniture`` number the nearest such."""
 
     tag: str
     first_block: int
     hidden: bool = False
     linked: bool = False
-    heading: bool = False
+    heading: str = ""
     titular: bool = False
-    content: int = 0
+    listed: bool = False
+    content: bool = False
+    container: int = 0
+    article: int | None = None
     furniture: int | None = None
     nearest_block: str = ""
     end_block: int = 0
@@ -82,6 +100,17 @@ class _Block:
     element: _Element
 
 
+def _names(tag: str, attributes: dict[str, str | None]) -> set[str]:
+    """The words by which a page's author calls an element."""
+    labels = [tag, *(attributes.get(name) or "" for name in ("class", "role", "itemprop"))]
+    # The id of a heading, and a label of many words, repeat the text instead.
+    if tag not in _HEADINGS:
+        labels.append(attributes.get("id") or "")
+    if tag in ("div", "section") and (spoken := attributes.get("aria-label") or "").count(" ") < 3:
+        labels.append(spoken)
+    return {part.lower() for part in _NAME_PART.findall(_DESCRIPTIVE_CLASS.sub("", " ".join(labels)))}
+
+
 class _Flattener(HTMLParser):
     """Collects the text between the tags of block elements, tolerating missing and stray end tags."""
 
@@ -102,21 +131,27 @@ class _Flattener(HTMLParser):
             self.blocks.append(_Block(" ".join(words), len(words), link_density, self._owner))
         self._pieces, self._linked_words, self._owner = [], 0, None
 
+    def _is_furniture(self, tag: str, names: set[str]) -> bool:
+        if names & _FURNITURE_NAMES or _FURNITURE_STEM.search(" ".join(names)):
+            return True
+        # The header of an article holds its title, unlike that of the page.
+        if names & _PAGE_HEADER_NAMES:
+            return not (self._open_tags["article"] or self._open_tags["main"] or names & _CONTENT_NAMES)
+        return tag in _FURNITURE_TAGS
+
     def _read_attributes(self, element: _Element, attributes: dict[str, str | None]) -> None:
         tag = element.tag
         element.linked |= tag == "a" and "href" in attributes
         element.hidden |= tag in _NOT_PROSE or "hidden" in attributes or attributes.get("aria-hidden") == "true"
         element.hidden |= bool(_INVISIBLE_STYLE.search(attributes.get("style") or ""))
-        if tag not in _BLOCKS or tag in ("html", "body"):
+        in_sentence = tag not in _BLOCKS and (self._owner or element.nearest_block in _PARAGRAPHS)
+        if in_sentence or tag in ("html", "head", "body"):
             return
-        labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-        names = {part.lower() for part in _NAME_PART.findall(labels)} | {tag}
-        # The header of an article holds its title, unlike that of the page.
-        own_header = names & _PAGE_HEADER_NAMES and (element.content == _IN_ARTICLE or names & _CONTENT_NAMES)
-        if names & _FURNITURE_NAMES or (tag in _FURNITURE_TAGS or names & _PAGE_HEADER_NAMES) and not own_header:
-            element.furniture = len(self.containers)
+        names = _names(tag, attributes)
+        if self._is_furniture(tag, names):
+            element.furniture, element.nearest_block = len(self.containers), tag
         elif names & _CONTENT_NAMES:
-            element.content = max(element.content, _IN_ARTICLE if tag == "article" else _IN_NAMED_CONTENT)
+            element.content = True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS and self._open[-1].nearest_block == "p":
@@ -129,20 +164,23 @@ class _Flattener(HTMLParser):
         if tag in _VOID:
             self._pieces.append(" " if tag == "br" else "")
             return
-        parent = self._open[-1]
+        parent, number = self._open[-1], len(self.containers)
         element = _Element(
             tag,
             first_block=0,
             hidden=parent.hidden,
             linked=parent.linked,
-            heading=parent.heading or tag in _HEADINGS,
+            heading=tag if tag in _HEADINGS else parent.heading,
             titular=parent.titular or tag in ("h1", "main"),
+            listed=parent.listed or tag in _BLOCKS and parent.nearest_block == "li",
             content=parent.content,
+            container=number if tag in _BLOCKS and tag not in _PARAGRAPHS else parent.container,
+            article=number if tag == "article" else parent.article,
             furniture=parent.furniture,
             nearest_block=tag if tag in _BLOCKS else parent.nearest_block,
         )
         self._read_attributes(element, dict(attrs))
-        if tag in _BLOCKS:
+        if tag in _BLOCKS or element.furniture == number:
             self._end_block()
             element.first_block = len(self.blocks)
             self.containers.append(element)
@@ -182,10 +220,22 @@ class _Flattener(HTMLParser):
         self.handle_endtag("")
 
 
+def _announced_furniture(page: _Flattener) -> Iterator[bool]:
+    """Whether each block comes under a heading like "3 comments", which holds until its section or container ends."""
+    rank, end = "", 0
+    for place, block in enumerate(page.blocks):
+        heading = block.element.heading
+        if heading and (place >= end or heading <= rank):
+            is_short = len(block.text) <= _LONGEST_FURNITURE_HEADING
+            announces = heading != "h1" and is_short and _FURNITURE_HEADING.fullmatch(block.text)
+            rank, end = heading, page.containers[block.element.container].end_block if announces else 0
+        yield place < end
+
+
 def _furniture_flags(page: _Flattener, plain_words: list[float]) -> list[bool]:
     """Whether each block lies in furniture.
 
-    A form, or an element named like ``has-sidebar``, may merely wrap the article. It is taken to if it holds
+    A form, or an element named like ``sidebar-left``, may merely wrap the article. It is taken to if it holds
     the title, or declared content and nearly the whole page, and has more words than lie outside all furniture.
     """
     own_words, titled, with_content = Counter(), set(), set()
@@ -205,31 +255,76 @@ def _furniture_flags(page: _Flattener, plain_words: list[float]) -> list[bool]:
         return may_wrap and holds_article and own_words[number] > own_words[None]
 
     furniture = {number for number in own_words if number is not None and not is_wrapper(number)}
-    return [block.element.furniture in furniture for block in page.blocks]
+    announced = _announced_furniture(page)
+    return [flag or block.element.furniture in furniture for block, flag in zip(page.blocks, announced)]
 
 
-def _declared_content(page: _Flattener, furniture: list[bool], prose_words: list[float]) -> list[int]:
-    """1 inside what the page declares as its content, -1 outside, and 0 if it declares nothing credible."""
-    elements = [block.element for block in page.blocks]
-    for level in (_IN_ARTICLE, _IN_NAMED_CONTENT):
-        inside = [element.content >= level and not flag for element, flag in zip(elements, furniture)]
-        has_title = any(element.titular and element.heading for element in compress(elements, inside))
-        if has_title or sum(compress(prose_words, inside)) > _DECLARED_SHARE * sum(prose_words):
-            return [1 if flag else -1 for flag in inside]
-    return [0] * len(page.blocks)
+def _with_title(span: range, is_title: list[bool]) -> range:
+    """These blocks, and a title that stands just before them."""
+    return range(span.start - (span.start > 0 and is_title[span.start - 1]), span.stop)
 
 
-def _densest_element(page: _Flattener, prose_words: list[float]) -> range:
-    """The blocks of the container that holds the most prose close at hand, and a title just before it.
+def _own_article(page: _Flattener, prose_words: list[float], is_title: list[bool]) -> set[int]:
+    """The blocks of the one ``article`` element that is the page's own, since teasers and remarks are articles too.
 
-    Prose one container further in counts half, and deeper prose not at all. So a thread of remarks, each in a
-    box of its own, does not outweigh a shorter article.
+    It is the first with half as much prose as the longest, among those with a title if there are any.
+    """
+    members = defaultdict(list)
+    for place, block in enumerate(page.blocks):
+        if block.element.article is not None:
+            members[block.element.article].append(place)
+    if not members:
+        return set()
+    for places in members.values():
+        before = places[0] - 1
+        is_untitled = not any(is_title[place] for place in places)
+        if is_untitled and before >= 0 and is_title[before] and page.blocks[before].element.article is None:
+            places.append(before)
+    titled = {number: places for number, places in members.items() if any(is_title[place] for place in places)}
+    words = {number: sum(prose_words[place] for place in places) for number, places in (titled or members).items()}
+    enough = max(words.values()) / 2
+    number = next(number for number in words if words[number] >= enough)
+    own, element = set(members[number]), page.containers[number]
+    if all(page.blocks[place].element.heading for place in own):
+        own.update(range(element.first_block, element.end_block))
+    return own
+
+
+def _declared_content(
+    page: _Flattener, furniture: list[bool], prose_words: list[float], is_title: list[bool], densest: range
+) -> list[int]:
+    """1 inside what the page declares as its content, -1 outside, and 0 if it declares nothing credible."""
+    article = _own_article(page, prose_words, is_title)
+    named = {place for place, block in enumerate(page.blocks) if block.element.content}
+    # A container with both the title and the most prose says more than a name on something around or beside it.
+    titled = {place for place in densest if not furniture[place]} if any(is_title[p] for p in densest) else set()
+    if titled and titled <= named:
+        named = titled
+    for declared in (article, named):
+        inside = {place for place in declared if not furniture[place]}
+        is_large = sum(prose_words[place] for place in inside) > _DECLARED_SHARE * sum(prose_words)
+        if any(is_title[place] for place in inside):
+            break
+        if is_large and (not titled or titled & inside):
+            inside.update(_with_title(range(min(inside), min(inside)), is_title))
+            break
+    else:
+        return [0] * len(page.blocks)
+    return [1 if place in inside else -1 for place in range(len(page.blocks))]
+
+
+def _densest_element(page: _Flattener, prose_words: list[float], is_title: list[bool]) -> range:
+    """The blocks of the container that holds the most prose close at hand.
+
+    Prose one container further in counts half, deeper prose not at all, and paragraphs inside list items little.
+    So a thread of remarks, each in a box of its own, does not outweigh a shorter article.
     """
-    is_title = [block.element.titular and block.element.heading for block in page.blocks]
-    before, titles_before = [0, *accumulate(prose_words)], [0, *accumulate(is_title)]
-    spans = {range(each.first_block, each.end_block) for each in page.containers if each.tag not in _PARAGRAPHS}
+    weights = (words * (_LISTED_WEIGHT if b.element.listed else 1) for b, words in zip(page.blocks, prose_words))
+    before, titles_before = [0, *accumulate(weights)], [0, *accumulate(is_title)]
+    boxes = ((each.tag, range(each.first_block, each.end_block)) for each in page.containers)
+    spans = {span for tag, span in boxes if tag not in _PARAGRAPHS and len(span) > (0 if tag == "article" else 1)}
     own_words, parents, around = {}, {}, []
-    for span in sorted((span for span in spans if len(span) > 1), key=lambda span: (span.start, -span.stop)):
+    for span in sorted(spans, key=lambda span: (span.start, -span.stop)):
         while around and around[-1].stop <= span.start:
             around.pop()
         own_words[span] = before[span.stop] - before[span.start]
@@ -244,8 +339,7 @@ def _densest_element(page: _Flattener, prose_words: list[float]) -> range:
     def score(span: range) -> float:
         return scores[span] * (_TITLE_BONUS if titles_before[span.stop] > titles_before[span.start] else 1)
 
-    best = max(scores, key=score, default=range(len(page.blocks)))
-    return range(best.start - (best.start > 0 and is_title[best.start - 1]), best.stop)
+    return max(scores, key=score, default=range(len(page.blocks)))
 
 
 def text_blocks(html: str) -> list[tuple]:
@@ -256,9 +350,12 @@ def text_blocks(html: str) -> list[tuple]:
     plain_words = [block.words * (1 - block.link_density) for block in page.blocks]
     furniture = _furniture_flags(page, plain_words)
     prose_words = [0 if flag else words for words, flag in zip(plain_words, furniture)]
-    declared, densest = _declared_content(page, furniture, prose_words), _densest_element(page, prose_words)
+    is_title = [b.element.heading == "h1" and not flag for b, flag in zip(page.blocks, furniture)]
+    densest = _densest_element(page, prose_words, is_title)
+    declared = _declared_content(page, furniture, prose_words, is_title, densest)
+    densest = _with_title(densest, is_title)
     shapes = [(0, 0), *((block.words, block.link_density) for block in page.blocks), (0, 0)]
-    contexts = ((b.element.heading, furniture[i], declared[i], i in densest) for i, b in enumerate(page.blocks))
+    contexts = ((bool(b.element.heading), furniture[i], declared[i], i in densest) for i, b in enumerate(page.blocks))
     return [
         (block.text, *shapes[i + 1], *shapes[i], *shapes[i + 2], *map(int, context))
         for i, (block, context) in enumerate(zip(page.blocks, contexts))

@@ -28,6 +28,9 @@ _LAYOUTS = (
     "<div id=header>{line}{menu}</div><div class=cookie-notice>{notice}</div><div class=post>{story}</div>"
     "<div id=comments>{remarks}</div><div class=sidebar>{teasers}</div>{notice}",
     "<div class=menu>{menu}</div><div>{story}</div><div class=comments>{remarks}</div><div class=footer>{notice}</div>",
+    "{menu}<div>{story}<div class=ad>{notice}</div>{passage}<div class=comments>{remarks}</div></div>{line}",
+    # Headings.
+    "{menu}<div>{story}{passage}<h2>Comments</h2>{remarks}</div>",
     # No hints at all.
     "<div>{line}{menu}</div>{notice}<div>{story}{passage}</div><div>{teasers}</div><div>{menu}{notice}</div>",
     "<table><tr><td>{menu}<td>{story}{passage}<td>{teasers}</table>{line}",

@@ -23,6 +23,10 @@ BODY = f"<p>{LONG}<p>Nobody came.</p><h2>Morning</h2><p>{LONG} <a href=/map>See
 ARTICLE = f"Flood\n\n{LONG}\n\nNobody came.\n\nMorning\n\n{LONG} See the map.\n\nSand"
 MENU = "<ul><li><a href=/>Home</a><li><a href=/news>Local news</a><li><a href=/about>About us</a></ul>"
 REMARK = f"<p>I remember that night well. {LONG}</p>"
+NOTICE = "We use cookies to make this site work and to count its visitors. By reading on you agree to that."
+TEASER = "<article><h3><a href=/x>Other story</a></h3><p>A short teaser for another story of the day.</p></article>"
+STORY = f"<h1>Flood</h1>{BODY}"
+THREAD = f"<article>{REMARK}</article>" * 3
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Gazette</h1>{MENU}</header><main><article><header><h1>Flood</h1></header>{BODY}
@@ -41,6 +45,23 @@ LAYOUTS = {
     "table": f"<table><tr><td>{MENU}</td><td><h1>Flood</h1>{BODY}</td></tr><tr><td>Printed by the Gazette</table>",
     "hidden parts": f"""<title>Gazette</title><article><h1>Flood</h1><script>x = "</p>text"</script><style>p{{}}</style>
         <p hidden>a</p><p style="display: none">b</p><!-- <p>c</p> --><form><label>Mail</label></form>{BODY}""",
+    "subjects as classes": f"<article class='post tag-search'><h2>Flood</h2>{BODY}</article><div>{NOTICE}</div>",
+    "states as classes": f"<h1>Flood</h1><div class='has-comments no-ads'>{BODY}</div><div id=comments>{REMARK * 4}",
+    "names run together": f"<div>{STORY}</div><div class=commentlist>{REMARK * 6}</div><div id=sitefooter>{NOTICE}",
+    "inline adverts": f"<article><h1>Flood</h1><span class=ad>Buy boots</span>{BODY}<ins class=ads>Boots</ins>",
+    "custom element": f"<article>{STORY}<cookie-notice>{NOTICE}</cookie-notice></article>",
+    "spoken label": f"<article>{STORY}<section aria-label='Reader comments'>{REMARK * 2}</section></article>",
+    "articles inside": f"<article>{STORY}<section><h3>3 responses</h3>{THREAD}</section></article>",
+    "articles beside": f"<main>{TEASER}<article>{STORY}</article><section>{THREAD}</section>{TEASER * 3}</main>",
+    "articles without a title": f"{TEASER}<article><h2>Flood</h2>{BODY}</article><article>{REMARK * 3}</article>",
+    "only remarks are articles": f"<div>{MENU}</div><div>{STORY}</div><div>{THREAD}</div>",
+    "title before the article": f"{MENU}<h1>Flood</h1><article>{BODY}</article><div>{NOTICE}</div>",
+    "title around the article": f"<article><h1>Flood</h1><article>{BODY}</article></article><div>{NOTICE}</div>",
+    "title before named content": f"{MENU}<div>{NOTICE}</div><h1>Flood</h1><div class=entry>{BODY}</div>",
+    "title in a header": f"<header>{MENU}</header><main><header><h1>Flood</h1></header>{BODY}</main>",
+    "remarks under a heading": f"<div>{STORY}<h2>Comments (6)</h2>{f'<h4>A reader</h4>{REMARK}' * 6}</div>",
+    "remarks in a list": f"<div>{MENU}</div><div>{STORY}</div><ol>{f'<li>{REMARK}</li>' * 6}</ol>",
+    "all is content": f"<div id=content>{MENU}<div>{NOTICE}</div><div>{STORY}</div><div><h3>About</h3><p>{NOTICE}",
 }
 
 
@@ -64,6 +85,13 @@ def test_references_are_decoded_and_white_space_is_collapsed():
     assert [block[0] for block in text_blocks(page)] == ["a&b é😀<p> cd e f", "g", "h", "i"]
 
 
+def test_names_and_headings_inside_the_article_take_nothing_out_of_it(extract):
+    page = f"""<article><h1>Comments</h1><p>{LONG}<h2 id=search>Responses to the flood</h2><p>{LONG}
+        <pre><span class=comment># rain</span> level += 1</pre><div>The <span class=related>other</span> mill.</div>"""
+    blocks = ["Comments", LONG, "Responses to the flood", LONG, "# rain level += 1", "The other mill."]
+    assert extract([page]) == ["\n\n".join(blocks)]
+
+
 def test_blocks_know_their_neighbours():
     assert text_blocks("<p>a b<p>c <a href=x>d</a><p><a href=x>e</a>")[1][1:7] == (2, 0.5, 2, 0, 1, 1)
 
