@@ -79,19 +79,27 @@ def common_subsequence_length(places: dict[int, int], size: int, words: Sequence
     return size - (unmatched & ((1 << size) - 1)).bit_count()
 
 
+def _shared_weight(weights: dict[int, float], words: list[int]) -> float:
+    return sum(map(weights.get, weights.keys() & words)) if weights else 0.0
+
+
 class _Segment:
-    """An item, or a part of a long one, as word hashes. ``chance`` is the weight that it may share by accident."""
+    """An item, or a part of a long one, as word hashes. ``chance`` is the weight that it may share by accident.
+
+    Its own words are the first ``size``. The others begin the next part, where an excerpt from this one may end.
+    """
 
     def __init__(
-        self, words: np.ndarray, answer: np.ndarray, weights: np.ndarray, chance: float, retrieval: Retrieval
+        self, words: np.ndarray, size: int, answer: np.ndarray, weights: np.ndarray, chance: float, retrieval: Retrieval
     ) -> None:
-        self.retrieval, self.size = retrieval, len(words)
+        self.retrieval, self.size = retrieval, size
         self.places: dict[int, int] = {}
         for place, word in enumerate(words.tolist()):
             self.places[word] = self.places.get(word, 0) | 1 << place
-        self.weights, self.answer_weights = (
+        own = words[:size]
+        self.weights, self.onward_weights, self.answer_weights = (
             dict(zip(part.tolist(), weights[hashed_terms(part, len(weights))].tolist()))
-            for part in (words, answer if len(answer) else words[len(words) * 3 // 4 :])
+            for part in (own, np.setdiff1d(words[size:], own), answer if len(answer) else own[size * 3 // 4 :])
         )
         self.total = sum(self.weights.values())
         self.beyond_chance = min(chance / self.total, _NEARLY_WHOLE)
@@ -107,16 +115,16 @@ class _Segment:
     def leak(self, words: list[int]) -> tuple[float, bool] | None:
         """The overlap and whether the answer is there, if ``words`` give this segment away."""
         limits = self.retrieval
-        weight = sum(map(self.weights.get, self.weights.keys() & words)) / self.total
-        if weight < self.beyond_chance:
+        weight = _shared_weight(self.weights, words) / self.total
+        if weight + _shared_weight(self.onward_weights, words) / self.total < self.beyond_chance:
             return None
         overlap = common_subsequence_length(self.places, self.size, words) / self.size
         answer = self.answer_weights
-        answered = sum(map(answer.get, answer.keys() & words)) >= limits.min_answer_weight * sum(answer.values())
+        answered = _shared_weight(answer, words) >= limits.min_answer_weight * sum(answer.values())
         needed = limits.min_overlap_with_answer if answered else limits.min_overlap
         if self.beyond_chance == _NEARLY_WHOLE:
             needed = _NEARLY_WHOLE
-        is_paraphrase = weight >= limits.min_weight and overlap >= needed
+        is_paraphrase = weight >= max(limits.min_weight, self.beyond_chance) and overlap >= needed
         return (overlap, answered) if is_paraphrase or self._is_quoted(words) else None
 
 
@@ -133,8 +141,9 @@ class _Index:
         self.segments, self.item_ids, parts = [], [], [np.zeros(0, np.uint64)]
         for item_id, words, answer in zip(items["item_id"].to_pylist(), *hashes):
             if len(words) >= max(retrieval.min_item_words, 1):
-                for part in np.array_split(words, math.ceil(len(words) / _SEGMENT_WORDS)):
-                    self.segments.append(_Segment(part, answer, weights, chance, retrieval))
+                for own in np.array_split(np.arange(len(words)), math.ceil(len(words) / _SEGMENT_WORDS)):
+                    part = words[own[0] : own[-1] + max(retrieval.excerpt_words, 1)]
+                    self.segments.append(_Segment(part, len(own), answer, weights, chance, retrieval))
                     self.item_ids.append(item_id)
                     parts.append(part)
         queries = Passages.of(np.concatenate(parts), np.cumsum([len(part) for part in parts]), len(weights))

@@ -92,6 +92,15 @@ def test_a_long_excerpt_leaks_and_common_words_in_order_do_not(spark):
     assert tuples(flagged.where("contaminated"), "doc_id", "item_id") == [(0, 1), (2, 2)]
 
 
+def test_an_excerpt_leaks_wherever_it_lies_in_a_long_item(spark):
+    rng = random.Random(22)
+    item = [f"term{number}" for number in range(130)]
+    quoting = [f"{prose(rng, 30 + at % 16)} {' '.join(item[at : at + 18])} {prose(rng, 30)}" for at in range(113)]
+    docs = documents(spark, list(enumerate(quoting + [prose(rng, 80) for _ in range(1_000)])))
+    flagged = flag_contaminated(docs, frame(spark, [(1, " ".join(item))], ITEMS))
+    assert {row.doc_id for row in flagged.where("contaminated").collect()} == set(range(len(quoting)))
+
+
 def test_the_query_finds_exactly_the_documents_that_hold_an_item(spark, sample_dir):
     def plain(text):
         return " ".join("".join(c if c.isalnum() else " " for c in text.lower()).split())
