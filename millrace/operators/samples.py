@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.clock import HOUR_S, TICK_S, hour_start, period_start, tick_after
+from millrace.functions.clock import HOUR_S, MICROS, TICK_S, floor_div, hour_start, period_start, tick_after
 from millrace.functions.histogram import BUCKET_LABELS, bucket_column, bucket_quantile
+from millrace.operators.skew import join_stored
 from millrace.operators.spans import each_tick, hold_until_next, trailing_sums
 from millrace.scratch import stored
 
@@ -21,6 +22,7 @@ STALE_AFTER_S = 300
 RATE_RANGE_S = 300
 
 _COUNTER_NAME = r"_(total|bucket|sum|count)\z"
+_BURST_US = MICROS // 10
 
 
 def finite_samples(samples: DataFrame) -> DataFrame:
@@ -41,24 +43,59 @@ def levels(samples: DataFrame) -> DataFrame:
     return hold_until_next(latest, SERIES, F.col("tick") + STALE_AFTER_S // TICK_S - 1)
 
 
-def counter_steps(samples: DataFrame) -> DataFrame:
-    """Each distinct sample as ``at`` and ``value``, with the ``previous`` value and the ``step``.
+def _step(previous: Column, value: Column) -> Column:
+    """How much a counter rose. One that fell has restarted from zero."""
+    return F.when(value < previous, value).otherwise(value - previous)
 
-    A counter that fell has restarted from zero, and a series' first sample has no step. Samples are
-    packed per tick, so that a series' window sees one row per tick however often it was scraped.
-    """
-    timeline = Window.partitionBy(*SERIES).orderBy("tick")
+
+def _plus(one: Column, other: Column) -> Column:
+    return F.coalesce(one + other, one, other)
+
+
+def _bursts(samples: DataFrame) -> DataFrame:
+    """A series' distinct samples in each tenth of a second as one narrow row, with the steps among them."""
+    values = F.col("values")
+    steps = F.transform(values, lambda value, i: _step(F.get(values, i - 1), value))
     return (
         finite_samples(samples)
-        .groupBy(*SERIES, tick_after("scraped_at").alias("tick"))
+        .groupBy(*SERIES, floor_div(F.unix_micros("scraped_at"), _BURST_US))
         .agg(F.expr("sort_array(collect_set(struct(scraped_at AS at, sample_value AS value))) AS scrapes"))
-        .withColumn("carried", F.lag(F.expr("element_at(scrapes, -1).value")).over(timeline))
-        .selectExpr("*", "slice(array_prepend(scrapes.value, carried), 1, size(scrapes)) AS before")
-        .selectExpr(*SERIES, "inline(arrays_zip(scrapes.at, scrapes.value, before)) AS (at, value, previous)")
-        .selectExpr("*", "if(value < previous, value, value - previous) AS step")
+        .selectExpr(*SERIES, "scrapes[0].at AS at", "element_at(scrapes, -1).at AS last_at", "scrapes.value AS values")
+        .withColumns(
+            {
+                "samples": F.size(values),
+                "first_value": values[0],
+                "latest_value": F.element_at(values, -1),
+                "min_value": F.array_min(values),
+                "max_value": F.array_max(values),
+                "step": F.aggregate(steps, F.lit(None).cast("double"), _plus),
+                "resets": F.size(F.filter(values, lambda value, i: value < F.get(values, i - 1))),
+            }
+        )
+        .drop("values")
     )
 
 
+def _linked(bursts: DataFrame) -> DataFrame:
+    """Add to each burst the step from the one before it."""
+    previous, first = F.col("previous"), F.col("first_value")
+    return (
+        bursts.withColumn("previous", F.lag("latest_value").over(Window.partitionBy(*SERIES).orderBy("at")))
+        .withColumn("step", _plus(_step(previous, first), F.col("step")))
+        .withColumn("resets", F.col("resets") + (first < previous).eqNullSafe(True).cast("int"))
+        .drop("previous", "first_value")
+    )
+
+
+def counter_steps(samples: DataFrame) -> DataFrame:
+    """Per series and tenth of a second with samples, the first one's time ``at``, and the counter's ``step``.
+
+    A series' first sample has no step. However often a series is scraped, no group holds more samples than a
+    tenth of a second has microseconds, and the series' window sees only one narrow row for each group.
+    """
+    return _linked(_bursts(samples))
+
+
 def _increases_per_tick(samples: DataFrame) -> DataFrame:
     return (
         counter_steps(samples)
@@ -125,21 +162,21 @@ def trailing_quantiles(
 
 def _hours(steps: DataFrame) -> DataFrame:
     is_counter = F.col("metric").rlike(_COUNTER_NAME)
-    return steps.groupBy(*SERIES_HOUR).agg(
-        F.count("*").alias("samples"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.max_by("value", "at").alias("latest_value"),
+    return steps.groupBy(*SERIES, hour_start("at").alias("hour_start")).agg(
+        F.sum("samples").alias("samples"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        F.max_by("latest_value", "at").alias("latest_value"),
         F.when(is_counter, F.coalesce(F.sum("step"), F.lit(0.0))).alias("increase"),
-        F.when(is_counter, F.count_if(F.col("value") < F.col("previous"))).alias("resets"),
+        F.when(is_counter, F.sum("resets")).alias("resets"),
         F.min("at").alias("first_at"),
-        F.max("at").alias("last_at"),
+        F.max("last_at").alias("last_at"),
     )
 
 
 def hourly_rollup(samples: DataFrame) -> DataFrame:
     """One row per series and hour. Counters also get their increase and their restarts."""
-    return _hours(counter_steps(samples).withColumn("hour_start", hour_start("at")))
+    return _hours(counter_steps(samples))
 
 
 def continued_rollup(samples: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -154,10 +191,11 @@ def continued_rollup(samples: DataFrame, earlier: DataFrame) -> DataFrame:
     standing = related.where("begins IS NULL OR begins > first_at OR ends < last_at").select(*earlier.columns)
     standing = stored(standing, "standing-hours")
 
-    seeds = standing.selectExpr(*SERIES, "last_at AS scraped_at", "latest_value AS sample_value")
-    steps = counter_steps(samples.select(*seeds.columns).union(seeds)).withColumn("hour_start", hour_start("at"))
     counted = standing.selectExpr(*SERIES_HOUR, "last_at AS counted_until")
-    added = _hours(steps.join(counted, list(SERIES_HOUR), "left").where("counted_until IS NULL OR at > counted_until"))
+    fresh = join_stored(samples.withColumn("hour_start", hour_start("scraped_at")), counted, SERIES_HOUR, "scraped_at")
+    bursts = _bursts(fresh.where("counted_until IS NULL OR scraped_at > counted_until"))
+    seeds = standing.selectExpr(*SERIES, "last_at AS at", "latest_value")
+    added = _hours(_linked(bursts.unionByName(seeds, allowMissingColumns=True)).where("samples IS NOT NULL"))
     return (
         added.withColumn("is_new", F.lit(True))
         .unionByName(standing, allowMissingColumns=True)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from millrace.functions.histogram import bucket_quantile, count_buckets
 from millrace.operators import skew
 from millrace.operators.graph import connected_components, find_roots
+from millrace.operators.samples import continued_rollup, counter_steps, hourly_rollup
 from millrace.operators.spans import each_tick, trailing_sums
 from tests.helpers import START, at, column, frame, records
 
@@ -30,6 +31,20 @@ def test_a_lookup_table_is_broadcast_only_up_to_its_limit(spark, monkeypatch, ca
     assert ("strategy=broadcast" in capsys.readouterr().out) == is_broadcast
 
 
+def test_a_flood_of_scrapes_is_reduced_before_its_series_is_ordered(spark):
+    samples = spark.range(40_000).selectExpr(
+        *("'jobs_total' AS metric", "'w' AS worker", "'' AS event_type", "'' AS error_type", "'' AS le"),
+        "timestamp_micros(id DIV 2 * 50) AS scraped_at",
+        "double(id DIV 2 % 3000 + 1) AS sample_value",
+    )
+    assert counter_steps(samples).count() == 10
+    (whole,) = records(hourly_rollup(samples))
+    assert [whole[name] for name in ("samples", "increase", "resets", "latest_value")] == [20_000, 19_999, 6, 2_000]
+
+    earlier = hourly_rollup(samples.where("unix_micros(scraped_at) < 450020"))
+    assert records(continued_rollup(samples.where("unix_micros(scraped_at) > 420000"), earlier)) == [whole]
+
+
 def test_running_totals_cross_block_borders(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
