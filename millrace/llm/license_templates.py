@@ -57,6 +57,19 @@ _COMMONS_LICENSES = [
     ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "restricted"),
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "restricted"),
 ]
+_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
+# The reservation of all rights in English, German, French and Spanish.
+_RESERVATIONS = (
+    "All rights reserved",
+    "Alle Rechte vorbehalten",
+    "Tous droits réservés",
+    "Todos los derechos reservados",
+)
+
+
+def _named(identifier: str, family: str, name: str, version: str) -> Template:
+    return Template(identifier, family, f"{name} {version}", f"under the {name} License, Version {version}")
 
 
 def _gnu_templates(identifier: str, kind: str, version: str) -> list[Template]:
@@ -65,14 +78,17 @@ def _gnu_templates(identifier: str, kind: str, version: str) -> list[Template]:
         Template(identifier, "copyleft", f"GNU {kind} {version}", _GNU.format(name=name, version=version)),
         Template(identifier, "copyleft", f"GNU {kind} {version}", f"under the {name}, version {version}"),
         Template(identifier, "copyleft", f"{short} {version}", f"licensed under the {short} {version}"),
+        Template(identifier, "copyleft", f"{short}v{version}", f"under {short}v{version}"),
+        Template(identifier, "copyleft", f"{short}v{version}", f"under the GNU {short}v{version}"),
     ]
 
 
 def _commons_templates(terms: str, in_full: str, family: str, version: str) -> list[Template]:
-    identifier = f"CC-{terms}-{version}"
+    identifier, address = f"CC-{terms}-{version}", f"creativecommons.org/licenses/{terms}/{version}"
     return [
         Template(identifier, family, identifier, f"under {identifier}"),
         Template(identifier, family, f"Commons {in_full} {version}", f"under a Creative Commons {in_full} {version}"),
+        Template(identifier, family, address, address),
     ]
 
 
@@ -90,18 +106,29 @@ _WORDED = [
     Template("Apache-2.0", "permissive", "Apache 2", "under the Apache 2.0 License"),
     Template("MPL-2.0", "copyleft", "Mozilla 2", _MOZILLA),
     Template("MPL-2.0", "copyleft", "Mozilla 2", "under the Mozilla Public License 2.0"),
+    _named("BSL-1.0", "permissive", "Boost Software", "1.0"),
+    *(_named(f"EPL-{version}", "copyleft", "Eclipse Public", version) for version in ("1.0", "2.0")),
+    *(_named(f"GFDL-{version}", "copyleft", "GNU Free Documentation", version) for version in ("1.2", "1.3")),
     *(template for entry in _GNU_LICENSES for template in _gnu_templates(*entry)),
-    *(t for entry in _COMMONS_LICENSES for version in ("3.0", "4.0") for t in _commons_templates(*entry, version)),
+    *(t for entry in _COMMONS_LICENSES for version in _COMMONS_VERSIONS for t in _commons_templates(*entry, version)),
     Template("CC0-1.0", "public domain", "CC0", "under CC0 1.0"),
     Template("Unlicense", "public domain", "unencumbered", _UNLICENSE),
 ]
+_FAMILIES = {template.license: template.family for template in _WORDED}
+
+
+def _tagged(name: str, tag: str, key_word: str) -> Template:
+    return Template(name, _FAMILIES[name], f"{key_word} {name}", f"{tag}: {name}")
+
+
+# The plain tag counts only before a name with a version, since "license" and "MIT" also meet in ordinary prose.
 _TAGGED = [
-    Template(name, family, f"SPDX {name}", f"SPDX-License-Identifier: {name}")
-    for name, family in dict.fromkeys((template.license, template.family) for template in _WORDED)
+    *(_tagged(name, "SPDX-License-Identifier", "SPDX") for name in _FAMILIES),
+    *(_tagged(name, "License", "License") for name in _FAMILIES if "-" in name),
 ]
 
 TEMPLATES = (
     *_WORDED,
     *_TAGGED,
-    Template("All-Rights-Reserved", "restricted", "rights reserved", "All rights reserved"),
+    *(Template("All-Rights-Reserved", "restricted", text, text) for text in _RESERVATIONS),
 )

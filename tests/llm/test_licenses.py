@@ -59,6 +59,19 @@ def test_edited_statements_are_found_and_mere_mentions_are_not(spark):
     assert 0.9 < scanned(spark, [edited], "coverage")[0] < 1
 
 
+def test_short_forms_addresses_and_other_languages(spark):
+    statements = {
+        "Licensed under GPLv3.": "GPL-3.0",
+        "License: BSD-3-Clause": "BSD-3-Clause",
+        "Photo by a reader (CC BY-NC 2.0)": "CC-BY-NC-2.0",
+        "See https://creativecommons.org/licenses/by-nc-nd/4.0/": "CC-BY-NC-ND-4.0",
+        "Copy it under the terms of the GNU Free Documentation License, Version 1.3": "GFDL-1.3",
+        "TOUS DROITS RÉSERVÉS": "All-Rights-Reserved",
+        "She got her license at MIT.": None,
+    }
+    assert scanned(spark, statements) == list(statements.values())
+
+
 def test_several_statements_and_templates_of_ones_own(spark):
     own = [Template("House", "restricted", "staff", "for use by staff only"), *TEMPLATES]
     (findings,) = scanned(spark, ["All rights reserved. For use by our staff only."], "findings", templates=own)
