@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.jobs.days import split_by_day
 from millrace.jobs.outputs import transform_for_output, write_batch, write_together
+from millrace.jobs.replay import releases_by_replay
 from millrace.operators.claims import claims_made, flag_against_claims, with_fingerprint
 from millrace.operators.routing import count_outcomes, overrule_duplicates
 from millrace.scratch import stored, temporary_folder
@@ -45,11 +46,13 @@ def _last_finished_day(warehouse: Warehouse) -> date | None:
     return max(map(date.fromisoformat, days), default=None)
 
 
-def _finish_day(routed: DataFrame, day: date, warehouse: Warehouse) -> None:
+def _finish_day(routed: DataFrame, day: date, warehouse: Warehouse, with_replays: bool) -> None:
     """Write a day's outputs and summary, and last its claims, which marks the day as finished."""
     batch = f"{_BATCH_PREFIX}{day}"
-    # A claim is only ever replaced once it has expired, so dropping the expired ones leaves one per fingerprint.
     claims = warehouse.claims.read().unionByName(claims_made(routed)).where(F.col("expires_at") > _end_of(day))
+    # Only a replay replaces a claim before it has expired.
+    if with_replays:
+        claims = claims.groupBy("fingerprint").agg(*(F.max(name).alias(name) for name in ("claimed_at", "expires_at")))
     summary = routed.agg(F.count("*").alias("messages"), *count_outcomes()).withColumns(
         {"arrival_day": F.lit(day), "claims_kept": claims.agg(F.count("*")).scalar()}
     )
@@ -80,7 +83,8 @@ def process_new_days(
         messages = messages.where(F.col("arrived_at") < _start_of(before))
     with temporary_folder(warehouse.spark):
         events = stored(transform_for_output(with_fingerprint(messages), settings.rules), "events")
-        flagged = flag_against_claims(events, warehouse.claims.read(), settings.dedup_ttl_s)
+        releases = releases_by_replay(messages, warehouse)
+        flagged = flag_against_claims(events, warehouse.claims.read(), settings.dedup_ttl_s, releases)
         for day, routed in split_by_day(overrule_duplicates(flagged), "arrived_at").items():
-            _finish_day(routed, day, warehouse)
+            _finish_day(routed, day, warehouse, with_replays=releases is not None)
     return daily_runs_table(warehouse).read()

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from millrace import schemas
 from millrace.jobs.backfill import backfill_messages
 from millrace.jobs.claims import import_claims
+from millrace.jobs.daily import process_new_days
 from millrace.jobs.monitoring import monitor_worker
+from millrace.jobs.replay import replay_all
 from millrace.plans import streams
 from millrace.schemas import LOG_ORDER
 from millrace.settings import RetryPolicy, Settings
@@ -124,6 +126,30 @@ def test_a_stopped_redrive_finishes_and_a_backfill_agrees_with_it(spark, warehou
     assert set(redriven.select("new_id", "outcome").collect()) < set(ledger.collect())
 
 
+def test_a_replay_is_not_lost_to_a_claim_that_is_stored_after_it(spark, warehouse):
+    warehouse.messages.append(frame(spark, [message(1, 0, type="a")], schemas.MESSAGES))
+    sink = recorded_sink(frame(spark, [("m1", 1, "TransformationError", "no")], schemas.SINK_RESPONSES))
+    with stopped_before_writing("claims", "worker-0"):
+        worker.run_worker(warehouse.messages.stream(), warehouse, sink=sink)
+    replay_all(warehouse, F.lit(at(HOUR)))
+    worker.run_worker(warehouse.messages.stream(), warehouse, sink=sink)
+    warehouse.messages.append(frame(spark, [message(9, 2 * HOUR, type="a")], schemas.MESSAGES))
+    worker.run_worker(warehouse.messages.stream(), warehouse, sink=sink)
+    outcomes = column(warehouse.outcomes.read().orderBy("arrived_at"), "outcome")
+    assert outcomes == ["dead_lettered", "success", "duplicate"]
+
+
+def test_nor_is_a_replay_lost_when_a_day_is_finished_after_it(spark, warehouse):
+    settings = Settings(dedup_ttl_s=100 * HOUR)
+    warehouse.messages.append(frame(spark, [message(1, 0, data="typeless")], schemas.MESSAGES))
+    with stopped_before_writing("claims"):
+        process_new_days(warehouse.messages.read(), warehouse, settings)
+    replay_all(warehouse, F.lit(at(25 * HOUR)))
+    days = process_new_days(warehouse.messages.read(), warehouse, settings)
+    assert column(days, "dead_lettered") == [1, 1]
+    assert column(warehouse.claims.read(), "claimed_at") == [at(25 * HOUR)]
+
+
 def test_a_polling_worker_takes_new_files_and_forgets_expired_claims(spark, warehouse):
     log = warehouse.messages.stream()
     query = worker.start_worker(log, warehouse, Settings(poll_interval_s=1))
