@@ -40,7 +40,9 @@ _MATCHES = f"key {KEY_TYPE}, item_id bigint, overlap double, answer_found boolea
 _SEGMENT_WORDS = 64
 _NEARLY_WHOLE = 0.9
 _COSINES_AT_ONCE = 2**19
+_CANDIDATES_AT_ONCE = 2**12
 _FITTING_TASKS = 4
+_ROUNDING_MARGIN = 1e-6
 
 
 @dataclass(frozen=True)
@@ -154,29 +156,49 @@ class _Index:
         # An item that only counts when most of it is there needs a higher cosine as well.
         stricter = np.array([max(each.beyond_chance - retrieval.min_weight, 0) / 2 for each in self.segments], "f4")
         self.min_cosines = retrieval.min_cosine + stricter[self.segment_of]
-
-    def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, int]]:
-        """``(text, first word, segment)`` for each high cosine."""
+        self.sizes = np.array([each.size for each in self.segments], np.int64)
+        self.chance_weights = np.array([each.beyond_chance * each.total - _ROUNDING_MARGIN for each in self.segments])
+        distinct = [np.unique(part) for part in parts]
+        self.terms = hashed_terms(np.concatenate(distinct), len(weights)).astype(np.int64)
+        self.term_borders = np.cumsum([len(part) for part in distinct])
+
+    def _candidates(self, passages: Passages) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The text, first word and segment of each high cosine, in lots of bounded size."""
         for batch in passages.batches(max(_COSINES_AT_ONCE // max(len(self.norms), 1), 64)):
             # A passage that outweighs a short query is not held against it.
             bars = np.minimum.outer(batch.norms(self.weights), self.norms)
             bars *= self.min_cosines
-            products = batch.times(self.projection) @ self.queries
-            passage, query = np.divmod(np.flatnonzero(products >= bars), len(self.norms))
-            found = batch.owner[passage], batch.start[passage], self.segment_of[query]
-            yield from set(zip(*(column.tolist() for column in found)))
+            high = np.flatnonzero(batch.times(self.projection) @ self.queries >= bars)
+            for first in range(0, len(high), _CANDIDATES_AT_ONCE):
+                passage, query = np.divmod(high[first : first + _CANDIDATES_AT_ONCE], len(self.norms))
+                yield batch.owner[passage], batch.start[passage], self.segment_of[query]
+
+    def _beat_chance(self, places: np.ndarray, low: np.ndarray, high: np.ndarray, segment: np.ndarray) -> np.ndarray:
+        """Whether each range of words holds enough of its segment's terms. ``places`` are sorted ``term << 32 | word``.
+
+        Equal words have equal terms, so this rules out only what the exact check would.
+        """
+        counts = np.diff(self.term_borders)[segment]
+        candidate = np.repeat(np.arange(len(segment)), counts)
+        terms = self.terms[np.arange(len(candidate)) + (self.term_borders[segment + 1] - np.cumsum(counts))[candidate]]
+        present = places[np.searchsorted(places, terms << 32 | low[candidate])] < terms << 32 | high[candidate]
+        return np.bincount(candidate, present * self.weights[terms]) >= self.chance_weights[segment]
 
     def search(self, texts: pa.Array) -> dict[tuple[int, int | None], tuple[float, bool]]:
         """For each text and item that leaks into it, the best overlap and whether the answer came along."""
         words = Words.folded(texts)
-        hashes, borders = words.hashes(), words.borders.tolist()
-        leaks = {}
-        for text, start, number in self._candidates(Passages.of(hashes, words.borders, len(self.weights))):
-            segment, item_id = self.segments[number], self.item_ids[number]
-            low, high = start - segment.size, start + 2 * BLOCK_WORDS + segment.size
-            around = hashes[max(low, borders[text]) : min(high, borders[text + 1])]
-            if leak := segment.leak(around.tolist()):
-                leaks[text, item_id] = max(leak, leaks.get((text, item_id), leak))
+        hashes, leaks = words.hashes(), {}
+        # One term beyond all others ends every binary search.
+        terms = np.append(hashed_terms(hashes, len(self.weights)), len(self.weights)).astype(np.int64)
+        places = np.sort(terms << 32 | np.arange(len(terms)))
+        for owner, start, segment in self._candidates(Passages.of(hashes, words.borders, len(self.weights))):
+            low = np.maximum(start - self.sizes[segment], words.borders[owner])
+            high = np.minimum(start + 2 * BLOCK_WORDS + self.sizes[segment], words.borders[owner + 1])
+            suspects = np.column_stack([owner, low, high, segment])[self._beat_chance(places, low, high, segment)]
+            for text, first, end, number in set(map(tuple, suspects.tolist())):
+                if leak := self.segments[number].leak(hashes[first:end].tolist()):
+                    pair = text, self.item_ids[number]
+                    leaks[pair] = max(leak, leaks.get(pair, leak))
         return leaks
 
 
