@@ -259,6 +259,17 @@ def _furniture_flags(page: _Flattener, plain_words: list[float]) -> list[bool]:
     return [flag or block.element.furniture in furniture for block, flag in zip(page.blocks, announced)]
 
 
+def _title_flags(page: _Flattener, furniture: list[bool]) -> list[bool]:
+    """Whether each block is a top heading. One that is a link and lies outside a headed article names the site."""
+    elements = [block.element for block in page.blocks]
+    has_headed_article = any(each.heading and each.article is not None and not each.linked for each in elements)
+
+    def names_site(element: _Element) -> bool:
+        return has_headed_article and element.linked and element.article is None
+
+    return [each.heading == "h1" and not (flag or names_site(each)) for each, flag in zip(elements, furniture)]
+
+
 def _with_title(span: range, is_title: list[bool]) -> range:
     """These blocks, and a title that stands just before them."""
     return range(span.start - (span.start > 0 and is_title[span.start - 1]), span.stop)
@@ -350,7 +361,7 @@ def text_blocks(html: str) -> list[tuple]:
     plain_words = [block.words * (1 - block.link_density) for block in page.blocks]
     furniture = _furniture_flags(page, plain_words)
     prose_words = [0 if flag else words for words, flag in zip(plain_words, furniture)]
-    is_title = [b.element.heading == "h1" and not flag for b, flag in zip(page.blocks, furniture)]
+    is_title = _title_flags(page, furniture)
     densest = _densest_element(page, prose_words, is_title)
     declared = _declared_content(page, furniture, prose_words, is_title, densest)
     densest = _with_title(densest, is_title)

@@ -56,6 +56,7 @@ LAYOUTS = {
     "articles without a title": f"{TEASER}<article><h2>Flood</h2>{BODY}</article><article>{REMARK * 3}</article>",
     "only remarks are articles": f"<div>{MENU}</div><div>{STORY}</div><div>{THREAD}</div>",
     "title before the article": f"{MENU}<h1>Flood</h1><article>{BODY}</article><div>{NOTICE}</div>",
+    "site name before the article": f"<h1><a href=/>Gazette</a></h1><article><h2>Flood</h2>{BODY}</article>",
     "title around the article": f"<article><h1>Flood</h1><article>{BODY}</article></article><div>{NOTICE}</div>",
     "title before named content": f"{MENU}<div>{NOTICE}</div><h1>Flood</h1><div class=entry>{BODY}</div>",
     "title in a header": f"<header>{MENU}</header><main><header><h1>Flood</h1></header>{BODY}</main>",
