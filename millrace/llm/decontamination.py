@@ -3,7 +3,7 @@
 Every passage of every document is compared with the benchmark's passages in a latent space. Where the
 cosine is high, the words around the passage are checked exactly: they must hold most of the item's TF-IDF
 weight, and either a long common subsequence with it, or a shorter one together with the item's answer. A long
-verbatim excerpt of an item counts too.
+verbatim excerpt of an item counts too, and is looked up by its hash, whatever its cosine or weight.
 
 Term weights come from the whole corpus. The space is fitted on the benchmark and a bounded sample of the
 corpus. The benchmark is searched in blocks of bounded size, so no document is ever shuffled.
@@ -12,12 +12,14 @@ corpus. The benchmark is searched in blocks of bounded size, so no document is e
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +34,7 @@ from millrace.llm.latent import (
     inverse_frequencies,
     latent_basis,
 )
-from millrace.llm.words import Words
+from millrace.llm.words import GOLDEN, Words
 from millrace.operators.skew import look_up
 from millrace.scratch import stored
 
@@ -54,8 +56,8 @@ class Retrieval:
     weight, and ``min_overlap`` of its words in order, or ``min_overlap_with_answer`` and its answer. Or else
     it quotes ``excerpt_words`` words in a row.
 
-    Common words meet by chance, the more so in a large corpus. So the shared words must also weigh ``rarity``
-    times as much as a word that only one document has, unless they are nearly the whole item.
+    Common words meet by chance. So the words that a paraphrase shares must also weigh ``chance_weight``, unless
+    they are nearly the whole item. A word in one document of a hundred weighs about 5 in a corpus of any size.
     """
 
     terms: int = 2**14
@@ -69,7 +71,7 @@ class Retrieval:
     min_overlap_with_answer: float = 0.35
     min_answer_weight: float = 0.6
     excerpt_words: int = 13
-    rarity: float = 2.5
+    chance_weight: float = 10.0
 
 
 def common_subsequence_length(places: dict[int, int], size: int, words: Sequence[int]) -> int:
@@ -85,26 +87,35 @@ def _shared_weight(weights: dict[int, float], words: list[int]) -> float:
     return sum(map(weights.get, weights.keys() & words)) if weights else 0.0
 
 
+def _run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every ``length`` word hashes in a row."""
+    runs = np.zeros(max(len(words) - length + 1, 0), np.uint64)
+    for place in range(length):
+        runs *= GOLDEN
+        runs += words[place : place + len(runs)]
+    return runs
+
+
 class _Segment:
-    """An item, or a part of a long one, as word hashes. ``chance`` is the weight that it may share by accident.
+    """An item, or a part of a long one, as word hashes.
 
     Its own words are the first ``size``. The others begin the next part, where an excerpt from this one may end.
     """
 
     def __init__(
-        self, words: np.ndarray, size: int, answer: np.ndarray, weights: np.ndarray, chance: float, retrieval: Retrieval
+        self, words: np.ndarray, size: int, answer: np.ndarray, weights: np.ndarray, retrieval: Retrieval
     ) -> None:
         self.retrieval, self.size = retrieval, size
         self.places: dict[int, int] = {}
         for place, word in enumerate(words.tolist()):
             self.places[word] = self.places.get(word, 0) | 1 << place
         own = words[:size]
-        self.weights, self.onward_weights, self.answer_weights = (
+        self.weights, self.answer_weights = (
             dict(zip(part.tolist(), weights[hashed_terms(part, len(weights))].tolist()))
-            for part in (own, np.setdiff1d(words[size:], own), answer if len(answer) else own[size * 3 // 4 :])
+            for part in (own, answer if len(answer) else own[size * 3 // 4 :])
         )
         self.total = sum(self.weights.values())
-        self.beyond_chance = min(chance / self.total, _NEARLY_WHOLE)
+        self.beyond_chance = min(retrieval.chance_weight / self.total, _NEARLY_WHOLE)
 
     def _is_quoted(self, words: list[int]) -> bool:
         """Bit ``i`` of an entry says that the words from there on follow the segment from its place ``i``."""
@@ -118,7 +129,8 @@ class _Segment:
         """The overlap and whether the answer is there, if ``words`` give this segment away."""
         limits = self.retrieval
         weight = _shared_weight(self.weights, words) / self.total
-        if weight + _shared_weight(self.onward_weights, words) / self.total < self.beyond_chance:
+        is_heavy, is_quoted = weight >= max(limits.min_weight, self.beyond_chance), self._is_quoted(words)
+        if not (is_heavy or is_quoted):
             return None
         overlap = common_subsequence_length(self.places, self.size, words) / self.size
         answer = self.answer_weights
@@ -126,26 +138,23 @@ class _Segment:
         needed = limits.min_overlap_with_answer if answered else limits.min_overlap
         if self.beyond_chance == _NEARLY_WHOLE:
             needed = _NEARLY_WHOLE
-        is_paraphrase = weight >= max(limits.min_weight, self.beyond_chance) and overlap >= needed
-        return (overlap, answered) if is_paraphrase or self._is_quoted(words) else None
+        return (overlap, answered) if is_quoted or overlap >= needed else None
 
 
 class _Index:
-    """One block of the benchmark, ready to be looked for among ``documents`` documents."""
+    """One block of the benchmark, ready to be looked for."""
 
-    def __init__(
-        self, items: pa.Table, weights: np.ndarray, basis: np.ndarray, documents: float, retrieval: Retrieval
-    ) -> None:
+    def __init__(self, items: pa.Table, weights: np.ndarray, basis: np.ndarray, retrieval: Retrieval) -> None:
         self.weights, self.projection = weights, basis * weights[:, None]
         texts, answers = (Words.folded(items[name].combine_chunks()) for name in ("text", "answer"))
         hashes = (np.split(words.hashes(), words.borders[1:-1]) for words in (texts, answers))
-        chance = retrieval.rarity * math.log(documents + 1)
+        self.excerpt_words = max(retrieval.excerpt_words, 1)
         self.segments, self.item_ids, parts = [], [], [np.zeros(0, np.uint64)]
         for item_id, words, answer in zip(items["item_id"].to_pylist(), *hashes):
             if len(words) >= max(retrieval.min_item_words, 1):
                 for own in np.array_split(np.arange(len(words)), math.ceil(len(words) / _SEGMENT_WORDS)):
-                    part = words[own[0] : own[-1] + max(retrieval.excerpt_words, 1)]
-                    self.segments.append(_Segment(part, len(own), answer, weights, chance, retrieval))
+                    part = words[own[0] : own[-1] + self.excerpt_words]
+                    self.segments.append(_Segment(part, len(own), answer, weights, retrieval))
                     self.item_ids.append(item_id)
                     parts.append(part)
         queries = Passages.of(np.concatenate(parts), np.cumsum([len(part) for part in parts]), len(weights))
@@ -157,10 +166,16 @@ class _Index:
         stricter = np.array([max(each.beyond_chance - retrieval.min_weight, 0) / 2 for each in self.segments], "f4")
         self.min_cosines = retrieval.min_cosine + stricter[self.segment_of]
         self.sizes = np.array([each.size for each in self.segments], np.int64)
-        self.chance_weights = np.array([each.beyond_chance * each.total - _ROUNDING_MARGIN for each in self.segments])
+        needed = [max(retrieval.min_weight, each.beyond_chance) * each.total for each in self.segments]
+        self.min_weights = np.array(needed) - _ROUNDING_MARGIN
         distinct = [np.unique(part) for part in parts]
         self.terms = hashed_terms(np.concatenate(distinct), len(weights)).astype(np.int64)
         self.term_borders = np.cumsum([len(part) for part in distinct])
+        sources = defaultdict(set)
+        for number, part in enumerate(parts[1:]):
+            for excerpt in _run_hashes(part, self.excerpt_words).tolist():
+                sources[excerpt].add(number)
+        self.excerpts, self.sources = pd.Index(list(sources), np.uint64), list(map(tuple, sources.values()))
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The text, first word and segment of each high cosine, in lots of bounded size."""
@@ -173,32 +188,52 @@ class _Index:
                 passage, query = np.divmod(high[first : first + _CANDIDATES_AT_ONCE], len(self.norms))
                 yield batch.owner[passage], batch.start[passage], self.segment_of[query]
 
-    def _beat_chance(self, places: np.ndarray, low: np.ndarray, high: np.ndarray, segment: np.ndarray) -> np.ndarray:
+    def _are_heavy(self, places: np.ndarray, low: np.ndarray, high: np.ndarray, segment: np.ndarray) -> np.ndarray:
         """Whether each range of words holds enough of its segment's terms. ``places`` are sorted ``term << 32 | word``.
 
-        Equal words have equal terms, so this rules out only what the exact check would.
+        Equal words have equal terms, so this rules out no paraphrase that the exact check would accept.
         """
         counts = np.diff(self.term_borders)[segment]
         candidate = np.repeat(np.arange(len(segment)), counts)
         terms = self.terms[np.arange(len(candidate)) + (self.term_borders[segment + 1] - np.cumsum(counts))[candidate]]
         present = places[np.searchsorted(places, terms << 32 | low[candidate])] < terms << 32 | high[candidate]
-        return np.bincount(candidate, present * self.weights[terms]) >= self.chance_weights[segment]
+        return np.bincount(candidate, present * self.weights[terms]) >= self.min_weights[segment]
 
-    def search(self, texts: pa.Array) -> dict[tuple[int, int | None], tuple[float, bool]]:
-        """For each text and item that leaks into it, the best overlap and whether the answer came along."""
-        words = Words.folded(texts)
-        hashes, leaks = words.hashes(), {}
+    def _paraphrase_suspects(self, hashes: np.ndarray, borders: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """The text, range of words and segment of each high cosine that has enough weight around it."""
         # One term beyond all others ends every binary search.
         terms = np.append(hashed_terms(hashes, len(self.weights)), len(self.weights)).astype(np.int64)
         places = np.sort(terms << 32 | np.arange(len(terms)))
-        for owner, start, segment in self._candidates(Passages.of(hashes, words.borders, len(self.weights))):
-            low = np.maximum(start - self.sizes[segment], words.borders[owner])
-            high = np.minimum(start + 2 * BLOCK_WORDS + self.sizes[segment], words.borders[owner + 1])
-            suspects = np.column_stack([owner, low, high, segment])[self._beat_chance(places, low, high, segment)]
-            for text, first, end, number in set(map(tuple, suspects.tolist())):
-                if leak := self.segments[number].leak(hashes[first:end].tolist()):
-                    pair = text, self.item_ids[number]
-                    leaks[pair] = max(leak, leaks.get(pair, leak))
+        for owner, start, segment in self._candidates(Passages.of(hashes, borders, len(self.weights))):
+            low = np.maximum(start - self.sizes[segment], borders[owner])
+            high = np.minimum(start + 2 * BLOCK_WORDS + self.sizes[segment], borders[owner + 1])
+            suspects = np.column_stack([owner, low, high, segment])[self._are_heavy(places, low, high, segment)]
+            yield from set(map(tuple, suspects.tolist()))
+
+    def _excerpt_suspects(self, hashes: np.ndarray, borders: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """The text, range of words and segment around each block of words in which an excerpt's hash begins."""
+        excerpts = self.excerpts.get_indexer(_run_hashes(hashes, self.excerpt_words))
+        firsts = np.flatnonzero(excerpts >= 0)
+        owners = np.searchsorted(borders, firsts, "right") - 1
+        starts = firsts - (firsts - borders[owners]) % BLOCK_WORDS
+        blocks = defaultdict(list)
+        for owner, start, excerpt in zip(owners.tolist(), starts.tolist(), excerpts[firsts].tolist()):
+            blocks[owner, start].append(self.sources[excerpt])
+        for (owner, start), sources in blocks.items():
+            end = start + BLOCK_WORDS + max(self.excerpt_words, BLOCK_WORDS)
+            for number in set().union(*sources):
+                size = self.segments[number].size
+                yield owner, max(start - size, borders[owner]), min(end + size, borders[owner + 1]), number
+
+    def search(self, texts: pa.Array) -> dict[tuple[int, int | None], tuple[float, bool]]:
+        """For each text and item that leaks into it, the best overlap and whether the answer came along."""
+        words = Words.folded(texts)
+        hashes, borders, leaks = words.hashes(), words.borders, {}
+        suspects = chain(self._paraphrase_suspects(hashes, borders), self._excerpt_suspects(hashes, borders))
+        for text, first, end, number in suspects:
+            if leak := self.segments[number].leak(hashes[first:end].tolist()):
+                pair = text, self.item_ids[number]
+                leaks[pair] = max(leak, leaks.get(pair, leak))
         return leaks
 
 
@@ -245,7 +280,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, retrieval: Retrieval = Ret
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == number)
         fitting = sample.union(block.select("text", F.lit(1.0)).coalesce(1))
         basis = latent_basis(fitting, weights, retrieval.rank)
-        matches.append(_search(texts, _Index(block.toArrow(), weights, basis, frequencies[0], retrieval)))
+        matches.append(_search(texts, _Index(block.toArrow(), weights, basis, retrieval)))
     return reduce(DataFrame.union, matches)
 
 

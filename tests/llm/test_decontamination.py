@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from millrace.llm import queries
+from millrace.llm import decontamination, queries
 from millrace.llm.decontamination import Retrieval, common_subsequence_length, flag_contaminated
 from millrace.llm.latent import Passages, document_frequencies, inverse_frequencies, latent_basis
 from millrace.llm.words import Words
@@ -101,6 +101,33 @@ def test_an_excerpt_leaks_wherever_it_lies_in_a_long_item(spark):
     assert {row.doc_id for row in flagged.where("contaminated").collect()} == set(range(len(quoting)))
 
 
+@pytest.mark.parametrize("count", [1e3, 1e8])
+def test_the_same_leaks_are_found_in_a_corpus_of_any_size(spark, monkeypatch, count):
+    def scaled(texts, terms):
+        frequencies = document_frequencies(texts, terms)
+        return np.append(count, (frequencies[1:] + 1) * (count + 2) / (frequencies[0] + 2) - 1)
+
+    monkeypatch.setattr(decontamination, "document_frequencies", scaled)
+    rng = random.Random(23)
+    # Made-up items in which every third word is rare, and made-up quotations and rewordings of them.
+    items = [[f"term{n}x{at}" if at % 3 == 0 else rng.choice(("ka", "to", "mi")) for at in range(21)] for n in range(9)]
+    excerpts = [item[4:17] for item in items]
+    paraphrases = [["other" if at % 4 == 3 else word for at, word in enumerate(item)] for item in items]
+    planted = [f"{prose(rng, 32)} {' '.join(words)} {prose(rng, 30)}" for words in excerpts + paraphrases]
+    docs = documents(spark, list(enumerate(planted + [prose(rng, 80) for _ in range(200)])))
+    flagged = flag_contaminated(docs, frame(spark, list(enumerate(map(" ".join, items))), ITEMS))
+    assert set(tuples(flagged.where("contaminated"), "doc_id", "item_id")) == {(n, n % 9) for n in range(18)}
+
+
+def test_the_shortest_excerpt_leaks_whatever_its_weight_and_cosine(spark):
+    rng = random.Random(24)
+    item = rng.choices(("ka", "to", "mi", "ru"), k=90) + [f"term{number}" for number in range(40)]
+    parts = [item[at : at + 13] for at in range(118)] + [item[at : at + 12] for at in range(60)]
+    texts = [f"{prose(rng, at % 40)} so {' '.join(part)} so {prose(rng, at % 7)}" for at, part in enumerate(parts)]
+    flagged = flag_contaminated(documents(spark, list(enumerate(texts))), frame(spark, [(1, " ".join(item))], ITEMS))
+    assert {row.doc_id for row in flagged.where("contaminated").collect()} == set(range(118))
+
+
 def test_the_query_finds_exactly_the_documents_that_hold_an_item(spark, sample_dir):
     def plain(text):
         return " ".join("".join(c if c.isalnum() else " " for c in text.lower()).split())
