@@ -1,52 +1,64 @@
 """Language-model scoring by a probabilistic suffix tree (Ron, Singer and Tishby, 1996) over words.
 
-The tree's symbols are the frequent words, the end of a text, and classes into which all other words fall by
+The tree's symbols are the recurring words, the end of a text, and classes into which all other words fall by
 their last two bytes; within its class, a word has its add-one share. The tree grows by one level for each
-pass over the corpus. A frequent context becomes a state if what follows it diverges from what follows its
+pass over the corpus. A recurring context becomes a state if what follows it diverges from what follows its
 suffix, and each token is scored in the longest state that its history ends with.
 
-Every count covers the whole training corpus. The tree's thresholds are shares of that corpus, which bounds
-its size at any scale. The vocabulary has no bound, so it stays a table and rare words are scored by a join.
+Every count covers the whole training corpus and every minimum is a plain count, so the vocabulary and the tree
+grow with the corpus. Both stay tables. Their commonest entries are broadcast, and the others are joined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.batches import count_keys, shared, with_computed
+from millrace.llm.batches import count_keys, run_starts, shared, text_chunks, with_computed
 from millrace.llm.documents import spare_name, text_or_empty
-from millrace.llm.words import Words, mix
-from millrace.operators.skew import look_up
-from millrace.scratch import stored
+from millrace.llm.words import GOLDEN, Words, mix
+from millrace.operators.skew import fits_broadcast, hot_keys, look_up
+from millrace.scratch import checkpoint_root, stored
+from millrace.session import short_lived_shuffles
+from millrace.sources.folders import Location
 
-# Symbols from 0 are the classes, then comes the end, then the frequent words. A word's key ends in its class.
+# A word's key ends in its class. A symbol is a word's key, or one of the hashes that stand for the classes and the end.
 _CLASSES = 256
-_END = _CLASSES
 _END_KEY = 0
+_STAND_INS = mix(np.arange(1, _CLASSES + 2, dtype=np.uint64) * GOLDEN).view(np.int64)
+_END = _STAND_INS[_CLASSES]
+
+# The key of an edge is that of its context, rotated by so many bits, xor its symbol.
+_ROTATION = 13
+
+_MAX_PENDING_EDGES = 2**21
+_MAX_SIEVE_CELLS = 2**21
+_HOT_KEY_ROWS = 10_000
 
 
 @dataclass(frozen=True)
 class TreeGrowth:
-    """How far a tree grows. Each share is of all training tokens, so at most its inverse many can reach it.
+    """How far a tree grows.
 
-    A word needs ``symbol_share`` to be a symbol and ``dictionary_share`` to be scored without a join. A
-    context needs ``context_share``, and a symbol after it ``edge_share`` to have a probability of its own.
-    A state diverges from its suffix by ``min_divergence`` nats and ``significance`` standard deviations.
+    A word needs ``symbol_count`` occurrences to be a symbol. A context needs ``min_count``, and so does a symbol
+    after it to have a probability of its own. A state diverges from its suffix by ``min_divergence`` nats and
+    ``significance`` standard deviations.
+
+    Whatever has ``dictionary_share`` of all training tokens is scored without a join, which changes no score.
     """
 
     max_depth: int = 3
-    symbol_share: float = 1e-5
+    symbol_count: int = 9
     dictionary_share: float = 2.5e-7
-    context_share: float = 2e-5
-    edge_share: float = 5e-7
     min_divergence: float = 0.01
     significance: float = 3.0
     min_count: int = 3
@@ -54,6 +66,24 @@ class TreeGrowth:
     prior_weight: float = 20.0
 
 
+@dataclass(frozen=True)
+class WordModel:
+    """The table of all training words' ``(key, count)``, the counts of the commonest at hand, and the tree.
+
+    ``edges[d]`` has the ``key``, ``count`` and ``probability`` of each ``symbol`` after a context of ``d``
+    symbols, which is itself an edge of the level before. ``contexts[d - 1]`` says whether such a ``context``
+    ``is_state``, and gives the ``backoff`` factor of the symbols that have no edge after it.
+    """
+
+    growth: TreeGrowth
+    vocabulary: DataFrame
+    dictionary: pd.Series
+    edges: tuple[DataFrame, ...]
+    contexts: tuple[DataFrame, ...]
+    tokens: int
+    types: int
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The keys of all words and ends, and where each text's begin."""
     words = Words.verbatim(pc.ascii_lower(texts))
@@ -64,175 +94,242 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(keys, words.borders[1:], _END_KEY), words.borders[:-1] + np.arange(len(texts))
 
 
-@dataclass(frozen=True)
-class _Level:
-    """The contexts of one length, which are edges of the level before, and their edges to next symbols.
+def _symbols(keys: np.ndarray, is_symbol: np.ndarray, joined_symbols: pa.ListArray) -> np.ndarray:
+    """The symbol of each token. A word stands for itself if it ``is_symbol`` or among the ``joined_symbols``."""
+    if len(joined := joined_symbols.flatten()):
+        is_symbol = is_symbol | pd.Index(keys).isin(joined.to_numpy())
+    return np.where(keys == _END_KEY, _END, np.where(is_symbol, keys, _STAND_INS[keys & (_CLASSES - 1)]))
 
-    Arrays end in a neutral entry, which the index -1 of something absent selects.
-    """
 
-    is_context: np.ndarray
-    backoff: np.ndarray
-    edges: pd.Index
-    probability: np.ndarray
+def _walk(symbols: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per level from 0, the key of each token's edge and whether it has one. The end before stands for the start."""
+    keys, exists = symbols, np.ones(len(symbols), bool)
+    yield keys, exists
+    for _ in range(depth):
+        context = np.roll(keys, 1).view(np.uint64)
+        keys = (context << _ROTATION | context >> 64 - _ROTATION).view(np.int64) ^ symbols
+        yield keys, exists
+        exists = np.roll(exists & (symbols != _END), 1)
 
 
-@dataclass(frozen=True)
-class SuffixTree:
-    """The part of a model that is of bounded size. ``masses`` are the symbols' add-one counts."""
-
-    words: pd.Index
-    masses: np.ndarray
-    levels: tuple[_Level, ...] = ()
-
-    def symbols(self, keys: np.ndarray) -> np.ndarray:
-        """The symbol of each token."""
-        word = self.words.get_indexer(keys)
-        return np.where(word >= 0, word + _END, keys & (_CLASSES - 1))
-
-    def _walk(self, symbols: np.ndarray) -> Iterator[tuple[_Level, np.ndarray, np.ndarray]]:
-        """Per level, each token's context and edge. The end of the text before stands for the start."""
-        edge = symbols
-        for level in self.levels:
-            context = np.roll(edge, 1)
-            alive = np.flatnonzero(level.is_context[context])
-            edge = np.full(len(symbols), -1)
-            edge[alive] = level.edges.get_indexer(context[alive] * len(self.masses) + symbols[alive])
-            yield level, context, edge
-
-    def next_edges(self, symbols: np.ndarray, is_context: np.ndarray) -> np.ndarray:
-        """The key of each occurrence of an edge that one more level could hold."""
-        context = np.roll([symbols, *(edge for _, _, edge in self._walk(symbols))][-1], 1)
-        return (context * len(self.masses) + symbols)[is_context[context]]
-
-    def probabilities(self, symbols: np.ndarray) -> np.ndarray:
-        """The probability of each symbol in the longest state that its history ends with."""
-        probability = (self.masses / self.masses.sum())[symbols]
-        for level, context, edge in self._walk(symbols):
-            probability = np.where(edge >= 0, level.probability[edge], level.backoff[context] * probability)
-        return probability
+def _context_key() -> Column:
+    rotated = F.col("key").bitwiseXOR(F.col("symbol"))
+    return F.shiftrightunsigned(rotated, _ROTATION).bitwiseOR(F.shiftleft(rotated, 64 - _ROTATION))
 
 
-@dataclass(frozen=True)
-class WordModel:
-    """A tree, the table of all training words' ``(key, count)``, and the counts of the commonest at hand."""
+def _sieve(table: DataFrame) -> np.ndarray:
+    """A Bloom filter of a table's keys. It only saves work: the fuller it is, the more absent keys it lets pass."""
+    cells = np.zeros(min(1 << table.count().bit_length(), _MAX_SIEVE_CELLS), np.int64)
+    bits = F.expr("bit_or(shiftleft(1L, int(shiftright(key, 8) & 63)) | shiftleft(1L, int(shiftright(key, 14) & 63)))")
+    filled = table.groupBy(F.shiftright("key", 20).bitwiseAND(len(cells) - 1)).agg(bits).toArrow()
+    cells[filled[0].to_numpy()] = filled[1].to_numpy()
+    return cells
 
-    tree: SuffixTree
-    vocabulary: DataFrame
-    dictionary: pd.Series
-    tokens: int
-    types: int
 
+def _passes(sieve: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    bits = 1 << (keys >> 8 & 63) | 1 << (keys >> 14 & 63)
+    return sieve[keys >> 20 & len(sieve) - 1] & bits == bits
 
-@dataclass(frozen=True)
-class _Edges:
-    """The ``counts`` of one level's edges, the ``context`` of each, and how often each context was ``seen``."""
 
-    counts: np.ndarray
-    context: np.ndarray
-    seen: np.ndarray
+def _at_least(counts: DataFrame, minimum: float, value: str = "count") -> pd.Series:
+    found = counts.where(F.col("count") >= minimum).select("key", value).toArrow().sort_by("key")
+    return pd.Series(found[value].to_numpy(), found["key"].to_numpy())
 
-    def _per_context(self, values: np.ndarray | None = None) -> np.ndarray:
-        return np.bincount(self.context, values, minlength=len(self.seen))
 
-    def _unlisted(self, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per context, the count of the symbols without an edge, and what ``shares`` leave for them."""
-        return self.seen - self._per_context(self.counts), np.maximum(1 - self._per_context(shares), 1e-12)
+def _matched(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:
+    """The inner join with a ``table`` that has no nulls. Only the rows of hot keys pay for being salted."""
+    if (hot := hot_keys(rows, key, row_id, _HOT_KEY_ROWS)) is None:
+        return rows.join(table, key)
+    salted = look_up(rows.join(hot, key, "left_semi"), table.join(hot, key, "left_semi"), [key], row_id)
+    return rows.join(hot, key, "left_anti").join(table, key).unionByName(salted.dropna(subset=table.columns))
 
-    def frequencies(self) -> np.ndarray:
-        """Each edge's share of its context."""
-        return self.counts / self.seen[self.context]
 
-    def diverge(self, expected: np.ndarray, growth: TreeGrowth) -> np.ndarray:
-        """Which contexts' frequencies depart from those ``expected`` after their suffixes."""
-        listed, (rest, expected_rest) = self._per_context(), self._unlisted(expected)
-        evidence = self._per_context(self.counts * np.log(self.frequencies() / expected))
-        evidence += rest * np.log(np.maximum(rest, 1) / (self.seen * expected_rest))
-        # Twice the evidence is the G statistic, whose degrees of freedom are the listed symbols.
-        significant = 2 * evidence >= listed + growth.significance * np.sqrt(2 * listed)
-        return significant & (evidence >= growth.min_divergence * self.seen)
+def _with_joined_symbols(
+    docs: DataFrame, name: str, vocabulary: DataFrame, dictionary: pd.Series, growth: TreeGrowth
+) -> DataFrame:
+    """Add ``name``: the keys of a text's words that are symbols, but too rare for the ``dictionary``."""
+    missing = vocabulary.where(F.col("count") >= growth.symbol_count)
+    if len(dictionary):
+        missing = missing.where(F.col("count") < int(dictionary.min()))
+    none = F.array().cast("array<bigint>")
+    if missing.isEmpty():
+        return docs.withColumn(name, none)
+    at_hand, row = shared(docs.sparkSession, dictionary.index), spare_name(docs, "row")
 
-    def smoothed(self, inherited: np.ndarray, growth: TreeGrowth) -> tuple[np.ndarray, np.ndarray]:
-        """The edges' probabilities and the contexts' backoff factors, drawn towards the ``inherited`` ones."""
-        rest, inherited_rest = self._unlisted(inherited)
-        prior, total = growth.prior_weight + growth.discount * self._per_context(), self.seen + growth.prior_weight
-        probability = (self.counts - growth.discount + prior[self.context] * inherited) / total[self.context]
-        return probability, (rest / inherited_rest + prior) / total
+    def rare_words(texts: pa.Array) -> list[pa.Array]:
+        keys, firsts = _tokens(texts)
+        return [_per_text(keys, at_hand.value.get_indexer(keys) < 0, firsts)]
 
+    docs = with_computed(docs, f"{name} array<bigint>", rare_words, text_or_empty())
+    docs = stored(docs.withColumn(row, F.monotonically_increasing_id()), "rare-words")
+    found = _matched(docs.select(row, F.explode(F.array_distinct(name)).alias("key")), missing, "key", row)
+    docs = docs.drop(name).join(found.groupBy(row).agg(F.collect_list("key").alias(name)), row, "left")
+    return stored(docs.withColumn(name, F.coalesce(name, none)).drop(row), "joined-symbols")
 
-def _at_least(counts: DataFrame, minimum: float) -> pd.Series:
-    found = counts.where(F.col("count") >= minimum).toArrow().sort_by("key")
-    return pd.Series(found["count"].to_numpy(), found["key"].to_numpy())
 
+def _per_text(keys: np.ndarray, chosen: np.ndarray, firsts: np.ndarray) -> pa.ListArray:
+    places = np.flatnonzero(chosen)
+    return pa.ListArray.from_arrays(np.searchsorted(places, [*firsts, len(keys)]), keys[places])
 
-def _count_edges(texts: DataFrame, tree: SuffixTree, is_context: np.ndarray) -> DataFrame:
-    grown = shared(texts.sparkSession, tree)
+
+def _count_edges(texts: DataFrame, words: Broadcast, below: DataFrame, depth: int) -> DataFrame:
+    """``(key, suffix, count)`` of a level's edges. One recurs only if its context and suffix are edges ``below``."""
+    sieve = shared(texts.sparkSession, _sieve(below)) if depth > 1 else None
 
     def edges_of(rows: pa.RecordBatch) -> np.ndarray:
-        return grown.value.next_edges(grown.value.symbols(_tokens(rows["text"])[0]), is_context)
-
-    return count_keys(texts, edges_of)
-
-
-def _grow(texts: DataFrame, tree: SuffixTree, seen: np.ndarray, growth: TreeGrowth) -> SuffixTree:
-    """Add levels while there are frequent contexts. One that is no state passes on its suffix's distribution."""
-    tokens, alphabet = max(seen.sum(), 1), len(tree.masses)
-    frequency, probability = seen / tokens, tree.masses / tree.masses.sum()
-    suffix, extensible = None, True
-    for _ in range(growth.max_depth):
-        is_context = np.append(extensible & (seen >= max(growth.min_count, tokens * growth.context_share)), False)
-        if not is_context.any():
-            break
-        counts = _at_least(_count_edges(texts, tree, is_context), max(growth.min_count, tokens * growth.edge_share))
-        if counts.empty:
-            break
-        context, symbol = np.divmod(counts.index.to_numpy(), alphabet)
-        edges = _Edges(counts.to_numpy(), context, np.maximum(seen, 1))
-        # An edge's suffix is at least as frequent as the edge, so the level before has it.
-        suffix = tree.levels[-1].edges.get_indexer(suffix[context] * alphabet + symbol) if tree.levels else symbol
-        is_state = edges.diverge(frequency[suffix], growth)
-        smoothed, backoff = edges.smoothed(probability[suffix], growth)
-        frequency = np.where(is_state[context], edges.frequencies(), frequency[suffix])
-        probability = np.where(is_state[context], smoothed, probability[suffix])
-        backoff = np.where(is_state, backoff, 1.0)
-        level = _Level(is_context, np.append(backoff, 1.0), counts.index, np.append(probability, 0.0))
-        tree, seen, extensible = replace(tree, levels=(*tree.levels, level)), edges.counts, symbol != _END
-    return tree
+        tokens = _tokens(rows["text"])[0]
+        symbols = _symbols(tokens, words.value.get_indexer(tokens) >= 0, rows["symbols"])
+        *_, (suffixes, _), (keys, exists) = _walk(symbols, depth)
+        if sieve is not None:
+            listed = _passes(sieve.value, suffixes)
+            exists = exists & listed & np.roll(listed, 1)
+        return np.stack([keys[exists], suffixes[exists]])
+
+    def counted(pending: list[np.ndarray]) -> pa.RecordBatch:
+        keys, suffixes = np.hstack(pending)
+        # Equal suffixes come together, which lets the shuffle compress them.
+        order = np.argsort(suffixes << 32 | keys >> 32 & 2**32 - 1)
+        firsts = np.flatnonzero(run_starts(keys[order]))
+        counts, chosen = np.diff(firsts, append=len(keys)), order[firsts]
+        return pa.record_batch({"key": keys[chosen], "suffix": suffixes[chosen], "count": counts})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending = []
+        for chunk in text_chunks(batches):
+            pending.append(edges_of(chunk))
+            if sum(part.shape[1] for part in pending) >= _MAX_PENDING_EDGES:
+                yield counted(pending)
+                pending = []
+        if pending:
+            yield counted(pending)
+
+    counts = texts.mapInArrow(count, "key bigint, suffix bigint, count bigint").repartition("key")
+    return counts.groupBy("key").agg(F.min("suffix").alias("suffix"), F.sum("count").alias("count"))
+
+
+def _judge_contexts(edges: DataFrame, below: DataFrame, growth: TreeGrowth) -> DataFrame:
+    """Whether each context's frequencies depart from those ``expected`` after its suffix, and how it is smoothed."""
+    count, seen, listed = F.col("count"), F.col("seen"), F.col("listed")
+    contexts = edges.groupBy("context").agg(
+        F.count("*").alias("listed"),
+        F.sum(count).alias("count"),
+        F.sum(count * F.log(count / F.col("expected"))).alias("log_ratios"),
+        *(F.greatest(1 - F.sum(name), F.lit(1e-12)).alias(f"{name}_rest") for name in ("expected", "inherited")),
+    )
+    contexts = contexts.join(below.select(F.col("key").alias("context"), count.alias("seen")), "context")
+    rest, prior = seen - count, growth.prior_weight + growth.discount * listed
+    evidence = F.col("log_ratios") - count * F.log(seen)
+    evidence += rest * F.log(F.greatest(rest, F.lit(1)) / (seen * F.col("expected_rest")))
+    # Twice the evidence is the G statistic, whose degrees of freedom are the listed symbols.
+    significant = 2 * evidence >= listed + growth.significance * F.sqrt(2 * listed)
+    is_state = significant & (evidence >= growth.min_divergence * seen)
+    backoff = F.when(is_state, (rest / F.col("inherited_rest") + prior) / (seen + growth.prior_weight)).otherwise(1.0)
+    return contexts.select("context", seen, prior.alias("prior"), is_state.alias("is_state"), backoff.alias("backoff"))
+
+
+def _written(rows: DataFrame, folder: Location) -> DataFrame:
+    rows.write.parquet(folder.uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
+
+
+def _level(counts: DataFrame, below: DataFrame, growth: TreeGrowth) -> tuple[DataFrame, DataFrame]:
+    """The edges and contexts of one level. A context that is no state passes on its suffix's distribution."""
+    count, seen, inherited, is_state = map(F.col, ("count", "seen", "inherited", "is_state"))
+    smoothed = (count - growth.discount + F.col("prior") * inherited) / (seen + growth.prior_weight)
+    suffixes = below.selectExpr("key AS suffix", "symbol", "frequency AS expected", "probability AS inherited")
+    with Location(below.sparkSession, checkpoint_root(below.sparkSession)).temporary_subfolder() as folder:
+        counts = _written(counts.where(count >= growth.min_count), folder / "counts")
+        edges = _written(_matched(counts, suffixes, "suffix", "key").drop("suffix"), folder / "suffixes")
+        edges = edges.withColumn("context", _context_key())
+        contexts = stored(_judge_contexts(edges, below, growth), "contexts")
+        edges = _matched(edges, contexts, "context", "key").select(
+            *("key", "symbol", "count"),
+            F.when(is_state, count / seen).otherwise(F.col("expected")).alias("frequency"),
+            F.when(is_state, smoothed).otherwise(inherited).alias("probability"),
+            F.when(is_state, F.log10(smoothed / (inherited * F.col("backoff")))).alias("log_factor"),
+        )
+        return stored(edges, "edges"), contexts
+
+
+def _total_mass(tokens: int, types: int) -> int:
+    """The sum of all symbols' add-one counts. The end has one even if there was no text."""
+    return tokens + max(types, 1) + _CLASSES
+
+
+def _root(vocabulary: DataFrame, total_mass: int, tokens: int, growth: TreeGrowth) -> DataFrame:
+    """The edges of the empty context: one for each symbol."""
+    key, count = F.col("key"), F.col("count")
+    stand_in = F.get(F.lit(_STAND_INS), F.pmod(key, _CLASSES).cast("int"))
+    symbol = F.when(key == _END_KEY, int(_END)).when(count >= growth.symbol_count, key).otherwise(stand_in)
+    words = vocabulary.select(symbol.alias("symbol"), count, (count + 1).alias("mass"))
+    unseen = vocabulary.sparkSession.range(0, _CLASSES, 1, 1).toDF("key").select(stand_in, F.lit(0), F.lit(1))
+    symbols = words.union(unseen).groupBy("symbol").agg(
+        F.sum(count).alias("count"),
+        (F.sum(count) / max(tokens, 1)).alias("frequency"),
+        (F.sum("mass") / total_mass).alias("probability"),
+    )
+    return stored(symbols.withColumn("key", F.col("symbol")), "symbols")
 
 
 def fit_word_model(docs: DataFrame, growth: TreeGrowth = TreeGrowth()) -> WordModel:
     """Learn from every row's ``text``: its words with A-Z in lower case, then one end. Words are known by a hash."""
     texts = docs.select(text_or_empty().alias("text"))
-    vocabulary = stored(count_keys(texts, lambda rows: _tokens(rows["text"])[0]), "vocabulary")
-    class_tokens, class_types = np.zeros((2, _CLASSES), np.int64)
-    for number, count, types in vocabulary.groupBy(F.pmod("key", _CLASSES)).agg(F.sum("count"), F.count("*")).collect():
-        class_tokens[number], class_types[number] = count, types
-    tokens, types = int(class_tokens.sum()), int(class_types.sum())
-
-    dictionary = _at_least(vocabulary, tokens * min(growth.dictionary_share, growth.symbol_share))
-    frequent = dictionary[dictionary >= max(3 * growth.min_count, tokens * growth.symbol_share)]
-    ends = _at_least(vocabulary.where(F.col("key") == _END_KEY), 0).reindex([_END_KEY], fill_value=0)
-    words = pd.concat([ends, frequent.drop(_END_KEY, errors="ignore")])
-    np.subtract.at(class_tokens, words.index.to_numpy() % _CLASSES, words.to_numpy())
-    np.subtract.at(class_types, words.index.to_numpy() % _CLASSES, np.sign(words.to_numpy()))
-    tree = SuffixTree(words.index, np.concatenate([class_tokens + class_types, words]) + 1)
-    tree = _grow(texts, tree, np.concatenate([class_tokens, words]), growth)
-    return WordModel(tree, vocabulary, dictionary, tokens, types)
-
-
-def _score_locally(texts: pa.Array, tree: SuffixTree, dictionary: pd.Series) -> pa.StructArray:
-    """All that needs no join, and the keys of the tokens that do."""
-    keys, firsts = _tokens(texts)
-    symbols = tree.symbols(keys)
-    counts = np.append(dictionary.to_numpy(), 0)[dictionary.index.get_indexer(keys)]
-    rare = np.flatnonzero(counts == 0)
-    parts = {
-        "tokens": np.diff(firsts, append=len(keys)),
-        "log_counts": np.add.reduceat(np.log10(counts + 1), firsts),
-        "log_factors": np.add.reduceat(np.log10(tree.probabilities(symbols) / tree.masses[symbols]), firsts),
-        "rare": pa.ListArray.from_arrays(np.searchsorted(rare, [*firsts, len(keys)]), keys[rare]),
-    }
-    return pa.StructArray.from_arrays(list(parts.values()), list(parts))
+    with short_lived_shuffles(docs.sparkSession):
+        vocabulary = stored(count_keys(texts, lambda rows: _tokens(rows["text"])[0]), "vocabulary")
+        tokens, types = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+        least = tokens * growth.dictionary_share
+        if growth.symbol_count < least and fits_broadcast(vocabulary.where(F.col("count") >= growth.symbol_count)):
+            least = growth.symbol_count
+        dictionary = _at_least(vocabulary, least)
+        words = shared(docs.sparkSession, dictionary.index[dictionary >= growth.symbol_count])
+        texts = _with_joined_symbols(texts, "symbols", vocabulary, dictionary, growth)
+
+        edges, contexts = (_root(vocabulary, _total_mass(tokens, types), tokens, growth),), ()
+        while len(edges) <= growth.max_depth and not edges[-1].isEmpty():
+            grown, judged = _level(_count_edges(texts, words, edges[-1], len(edges)), edges[-1], growth)
+            edges, contexts = (*edges, grown), (*contexts, judged)
+    return WordModel(growth, vocabulary, dictionary, edges, contexts, tokens, types)
+
+
+def _factors(model: WordModel) -> DataFrame:
+    """``(key, count, log_factor)``: what each run of symbols adds to a score wherever it occurs.
+
+    As a state, a run charges the next token its backoff. As an edge of a state, it gives that backoff back and
+    exchanges the inherited probability for its own. Over all levels, that leaves the longest state's probability.
+    """
+    parts = [model.edges[0].selectExpr("key", "count", "0D AS log_factor").limit(0)]
+    for edges, contexts in zip(model.edges[1:], model.contexts):
+        parts.append(edges.where("log_factor IS NOT NULL").select("key", "count", "log_factor"))
+        parts.append(contexts.where("is_state").select("context", "seen", F.log10("backoff")))
+    runs = reduce(DataFrame.union, parts).groupBy("key")
+    return stored(runs.agg(F.max("count").alias("count"), F.sum("log_factor").alias("log_factor")), "factors")
+
+
+@dataclass(frozen=True)
+class _Scorer:
+    """The commonest words' counts and runs' log ``factors``, and a ``sieve`` of the other runs that have one."""
+
+    growth: TreeGrowth
+    dictionary: pd.Series
+    factors: pd.Series
+    sieve: np.ndarray
+
+    def score(self, texts: pa.Array, joined_symbols: pa.ListArray) -> list[pa.StructArray]:
+        """All that needs no join, and the keys of the words and runs that do."""
+        keys, firsts = _tokens(texts)
+        counts = self.dictionary.reindex(keys, fill_value=0).to_numpy()
+        symbols = _symbols(keys, counts >= max(self.growth.symbol_count, 1), joined_symbols)
+        runs, exists = (np.column_stack(part).ravel() for part in zip(*_walk(symbols, self.growth.max_depth)))
+        factors, first_runs = self.factors.reindex(runs).to_numpy(), firsts * (self.growth.max_depth + 1)
+        absent = np.isnan(factors)
+        parts = {
+            "tokens": np.diff(firsts, append=len(keys)),
+            "log_counts": np.add.reduceat(np.log10(counts + 1), firsts),
+            "log_factors": np.add.reduceat(np.where(exists & ~absent, factors, 0), first_runs),
+            "words": _per_text(keys, counts == 0, firsts),
+            "runs": _per_text(runs, exists & absent & _passes(self.sieve, runs), first_runs),
+        }
+        return [pa.StructArray.from_arrays(list(parts.values()), list(parts))]
 
 
 def score_texts(docs: DataFrame, model: WordModel) -> DataFrame:
@@ -241,21 +338,33 @@ def score_texts(docs: DataFrame, model: WordModel) -> DataFrame:
     The base is that of add-one word counts. A null or empty text is one token, the end. Each row is scored
     by itself, whatever its id. A model that has learned nothing knows no token and gives a base of 0.
     """
-    bounded = shared(docs.sparkSession, (model.tree, model.dictionary))
-    row, local, joined = (spare_name(docs, name) for name in ("row", "local", "joined"))
-    fields = f"{local} struct<tokens bigint, log_counts double, log_factors double, rare array<bigint>>"
-    scored = with_computed(docs, fields, lambda texts: [_score_locally(texts, *bounded.value)], text_or_empty())
-    scored = stored(scored.drop("text").withColumn(row, F.monotonically_increasing_id()), "local-scores")
-
-    rare = look_up(scored.select(row, F.explode(f"{local}.rare").alias("key")), model.vocabulary, ["key"], row)
-    sums = F.struct(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("log_counts"))
-    scored = scored.join(rare.where("count IS NOT NULL").groupBy(row).agg(sums.alias(joined)), row, "left")
+    row, local, symbols, words, runs = (spare_name(docs, name) for name in ("row", "local", "symbols", "words", "runs"))
+    fields = "tokens bigint, log_counts double, log_factors double, words array<bigint>, runs array<bigint>"
+    with short_lived_shuffles(docs.sparkSession):
+        factors, least = _factors(model), model.tokens * model.growth.dictionary_share
+        common, rare = _at_least(factors, least, "log_factor"), factors.where(F.col("count") < least)
+        scorer = shared(docs.sparkSession, _Scorer(model.growth, model.dictionary, common, _sieve(rare)))
+        scored = _with_joined_symbols(docs, symbols, model.vocabulary, model.dictionary, model.growth)
+        scored = with_computed(
+            scored, f"{local} struct<{fields}>", lambda *inputs: scorer.value.score(*inputs), text_or_empty(), symbols
+        )
+        scored = stored(scored.drop("text", symbols).withColumn(row, F.monotonically_increasing_id()), "local-scores")
+
+        def joined(name: str, keys: str, table: DataFrame, value: Column) -> DataFrame:
+            found = _matched(scored.select(row, F.explode(f"{local}.{keys}").alias("key")), table, "key", row)
+            sums = F.struct(F.count("*").alias("known"), F.sum(value).alias("total"))
+            return stored(found.groupBy(row).agg(sums.alias(name)), "joined-scores")
+
+        word_sums = joined(words, "words", model.vocabulary, F.log10(F.col("count") + 1))
+        run_sums = joined(runs, "runs", rare, F.col("log_factor"))
     tokens = F.col(f"{local}.tokens")
-    log_counts = F.col(f"{local}.log_counts") + F.coalesce(f"{joined}.log_counts", F.lit(0.0))
+    log_counts = F.col(f"{local}.log_counts") + F.coalesce(f"{words}.total", F.lit(0.0))
+    log_factors = F.col(f"{local}.log_factors") + F.coalesce(f"{runs}.total", F.lit(0.0))
     results = {
         "n_tokens": tokens,
-        "n_known": tokens - F.size(f"{local}.rare") + F.coalesce(f"{joined}.known", F.lit(0)),
+        "n_known": tokens - F.size(f"{local}.words") + F.coalesce(f"{words}.known", F.lit(0)),
         "base_score": log_counts - tokens * float(np.log10(model.tokens + model.types + 1)),
-        "score": log_counts + F.col(f"{local}.log_factors"),
+        "score": log_counts + log_factors - tokens * float(np.log10(_total_mass(model.tokens, model.types))),
     }
-    return scored.withColumns(results).drop(row, local, joined)
+    scored = scored.join(word_sums, row, "left").join(run_sums, row, "left")
+    return scored.withColumns(results).drop(row, local, words, runs)

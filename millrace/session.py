@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
@@ -31,13 +31,22 @@ def get_session(app_name: str = "millrace") -> SparkSession:
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started meanwhile keep their state in RocksDB, not on the heap, unless the session says otherwise."""
-    unset = [key for key in ROCKSDB_CONF if spark.conf.get(key, None) is None]
+def _by_default(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
+    unset = [key for key in conf if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, ROCKSDB_CONF[key])
+        spark.conf.set(key, conf[key])
     try:
         yield
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Streams started meanwhile keep their state in RocksDB, not on the heap, unless the session says otherwise."""
+    return _by_default(spark, ROCKSDB_CONF)
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Spark frees the shuffle of each query run meanwhile when that query ends, unless the session says otherwise."""
+    return _by_default(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})

@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from millrace.llm import queries
+from millrace.llm import queries, suffix_tree
 from millrace.llm.suffix_tree import TreeGrowth, fit_word_model, score_texts
 from millrace.operators import skew
 from tests.helpers import assert_same_rows, column, records
@@ -44,7 +45,7 @@ def training():
 
 @pytest.fixture(scope="module")
 def model(spark, training):
-    growth = TreeGrowth(symbol_share=0.005, dictionary_share=0.002)
+    growth = TreeGrowth(symbol_count=42, dictionary_share=0.002)
     return fit_word_model(documents(spark, list(enumerate(training))), growth)
 
 
@@ -55,20 +56,48 @@ def test_the_longest_telling_context_decides(spark, model):
 
 
 def test_every_history_has_a_distribution(model):
-    tree, rng = model.tree, random.Random(10)
-    alphabet = len(tree.masses)
-    end, *frequent = range(alphabet - len(tree.words), alphabet)
+    rng, root = random.Random(10), dict(tuples(model.edges[0], "symbol", "probability"))
+    edges = [dict(tuples(level, "key", "probability")) for level in model.edges[1:]]
+    backoffs = [dict(tuples(level, "context", "backoff")) for level in model.contexts]
+    frequent = sorted(root.keys() & set(model.dictionary.index))
     for _ in range(300):
         history = rng.choices(frequent, k=rng.randrange(4))
-        texts = np.array([[*history, symbol, end] for symbol in range(alphabet)])
-        assert tree.probabilities(texts.ravel()).reshape(texts.shape)[:, -2].sum() == pytest.approx(1)
+        texts = np.array([[*history, symbol, suffix_tree._END] for symbol in root])
+        runs = [keys.reshape(texts.shape) for keys, _ in suffix_tree._walk(texts.ravel(), len(edges))]
+        shares = list(root.values())
+        for before, keys, listed, backoff in zip(runs[: len(history) + 1], runs[1:], edges, backoffs):
+            factor = backoff.get(before[0, len(history) - 1], 1)
+            shares = [listed.get(key, factor * share) for key, share in zip(keys[:, -2], shares)]
+        assert sum(shares) == pytest.approx(1)
 
 
 def test_contexts_that_tell_nothing_are_not_retained(spark):
     rng = random.Random(11)
     rows = [(n, " ".join(rng.choices("abcdef", k=4_000))) for n in range(10)]
-    for level in fit_word_model(documents(spark, rows), TreeGrowth(max_depth=2)).tree.levels:
-        assert np.count_nonzero(level.backoff != 1) <= 1 < np.count_nonzero(level.is_context)
+    for level in fit_word_model(documents(spark, rows), TreeGrowth(max_depth=2)).contexts:
+        assert level.where("backoff <> 1").count() <= 1 < level.count()
+
+
+def test_a_rare_phrase_is_learned_however_large_the_rest_of_the_corpus(spark):
+    texts = ["red and the apple", "red and the sky", "blue and the sky", "blue and the apple"]
+    model = fit_word_model(documents(spark, list(enumerate(texts[::2] * 30 + ["la " * 20_000] * 200))))
+    scores = column(score_texts(documents(spark, list(enumerate(texts))), model).orderBy("doc_id"), "score")
+    assert scores[0] > scores[1] + 0.5 and scores[2] > scores[3] + 0.5
+
+
+def test_joined_symbols_and_states_score_like_broadcast_ones(spark, odd_docs, model, training, monkeypatch):
+    learned = documents(spark, list(enumerate(training, 100)))
+    docs = odd_docs.unionByName(learned, allowMissingColumns=True)
+
+    def scores(model):
+        return column(score_texts(docs, model).orderBy("doc_id", "n_tokens"), "score")
+
+    wanted = scores(replace(model, growth=replace(model.growth, dictionary_share=0)))
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(suffix_tree, "_MAX_SIEVE_CELLS", 1)
+    monkeypatch.setattr(suffix_tree, "_HOT_KEY_ROWS", 10)
+    joined = fit_word_model(learned, replace(model.growth, dictionary_share=1))
+    assert joined.dictionary.empty and scores(joined) == pytest.approx(wanted, rel=1e-9)
 
 
 @pytest.mark.parametrize("broadcast_rows", [-1, skew.MAX_BROADCAST_ROWS])
