@@ -6,12 +6,17 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One way to state a licence. A match must include all ``key_words``, which tell it from its relatives."""
+    """One way to state a licence. A match must include all ``key_words``, which are its name and version.
+
+    A paragraph that names no licence needs none. If it only adds a clause to a relative, a match must include
+    at least one of that clause's ``marks``.
+    """
 
     license: str
     family: str
     key_words: str
     text: str
+    marks: str = ""
 
 
 # The operative paragraphs of the short licences, and the standard file headers of the long ones.
@@ -93,13 +98,13 @@ def _commons_templates(terms: str, in_full: str, family: str, version: str) -> l
 
 
 _WORDED = [
-    Template("MIT", "permissive", "hereby sublicense", _MIT),
+    Template("MIT", "permissive", "", _MIT),
     Template("MIT", "permissive", "MIT License", "under the MIT License"),
-    Template("ISC", "permissive", "hereby fee", _ISC),
+    Template("ISC", "permissive", "", _ISC),
     Template("ISC", "permissive", "ISC License", "under the ISC License"),
-    Template("BSD-2-Clause", "permissive", "Redistribution binary", _BSD),
+    Template("BSD-2-Clause", "permissive", "", _BSD),
     Template("BSD-2-Clause", "permissive", "BSD 2", "under the BSD 2-Clause License"),
-    Template("BSD-3-Clause", "permissive", "Redistribution endorse", f"{_BSD} {_BSD_THIRD_CLAUSE}"),
+    Template("BSD-3-Clause", "permissive", "", f"{_BSD} {_BSD_THIRD_CLAUSE}", "endorse promote derived"),
     Template("BSD-3-Clause", "permissive", "BSD 3", "under the BSD 3-Clause License"),
     Template("Apache-2.0", "permissive", "Apache 2", _APACHE),
     Template("Apache-2.0", "permissive", "Apache 2", "under the Apache License, Version 2.0"),

@@ -12,6 +12,7 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterator, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -77,34 +78,56 @@ def _hashes(text: str) -> list[int]:
     return Words.folded(pa.array([text])).hashes().tolist()
 
 
+class _Pattern(NamedTuple):
+    """A template as word hashes. Without ``keys``, an alignment starts from any of the places ``seeds``."""
+
+    template: Template
+    words: list[int]
+    keys: set[int]
+    marks: set[int]
+    seeds: list[int]
+
+
 class _Scanner:
     def __init__(self, templates: Sequence[Template], min_coverage: float) -> None:
         self.min_coverage = min_coverage
         self.spellings = dict(zip(_hashes(" ".join(SPELLINGS)), _hashes(" ".join(SPELLINGS.values()))))
-        self.templates = [
-            (template, self._respelled(_hashes(template.text)), set(self._respelled(_hashes(template.key_words))))
-            for template in templates
-        ]
-        if not all(keys and keys <= set(words) for _, words, keys in self.templates):
-            raise ValueError("every template needs key words that occur in its text")
-        wanted = set(self.spellings).union(*(keys for _, _, keys in self.templates))
+        self.patterns = [self._pattern(template) for template in templates]
+        wanted = set(self.spellings)
+        for pattern in self.patterns:
+            wanted.update(pattern.keys, (pattern.words[seed] for seed in pattern.seeds))
         self.key_words = pd.Index(sorted(wanted), np.uint64)
 
+    def _pattern(self, template: Template) -> _Pattern:
+        words, keys, marks = (self._respelled(_hashes(t)) for t in (template.text, template.key_words, template.marks))
+        if not words or not {*keys, *marks} <= set(words):
+            raise ValueError("every template needs a text in which its key words and marks occur")
+        # Long words are the rare ones. There are more seeds than a match can lack words, so it holds one of them.
+        spelled = Words.folded(pa.array([template.text]))
+        longest = np.argsort(spelled.starts - spelled.ends, kind="stable").tolist()
+        seeds = [at for lacking, at in enumerate(longest) if (len(words) - lacking) / len(words) >= self.min_coverage]
+        return _Pattern(template, words, set(keys), set(marks), [] if keys else seeds)
+
     def _respelled(self, words: list[int]) -> list[int]:
         return [self.spellings.get(word, word) for word in words]
 
     def _matches(self, text: np.ndarray, places: dict[int, list[int]]) -> Iterator[tuple[int, dict]]:
-        """Align each template whose key words are all there, around every place of the rarest of them."""
-        for template, words, keys in self.templates:
+        """Align each template whose key words are all there, around every place of the rarest or of any seed."""
+        for template, words, keys, marks, seeds in self.patterns:
             if not keys <= places.keys():
                 continue
-            rarest = min(keys, key=lambda key: (len(places[key]), key))
-            before, slack = words.index(rarest), len(words) // 2
-            for place in places[rarest]:
-                low = max(place - before - slack, 0)
-                pairs = align(words, self._respelled(text[low : place - before + len(words) + slack].tolist()))
-                coverage = len(pairs) / len(words)
-                if coverage >= self.min_coverage and keys <= {words[i] for i, _ in pairs}:
+            if keys:
+                seeds = [words.index(min(keys, key=lambda key: (len(places[key]), key)))]
+            slack = len(words) // 2
+            for start in sorted({place - seed for seed in seeds for place in places.get(words[seed], ())}):
+                low = max(start - slack, 0)
+                stretch = self._respelled(text[low : start + len(words) + slack].tolist())
+                present = set(stretch)
+                if sum(word in present for word in words) / len(words) < self.min_coverage:
+                    continue
+                pairs = align(words, stretch)
+                coverage, matched = len(pairs) / len(words), {words[i] for i, _ in pairs}
+                if pairs and coverage >= self.min_coverage and keys <= matched and (not marks or marks & matched):
                     span = {"start": low + pairs[0][1], "end": low + pairs[-1][1] + 1}
                     finding = {"license": template.license, "family": template.family, "coverage": coverage, **span}
                     yield len(pairs), finding

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import combinations, pairwise
 
 from hypothesis import given, settings
@@ -59,6 +60,23 @@ def test_edited_statements_are_found_and_mere_mentions_are_not(spark):
     assert 0.9 < scanned(spark, [edited], "coverage")[0] < 1
 
 
+def test_no_single_word_hides_a_long_licence(spark):
+    paragraphs = {template.license: template.text for template in TEMPLATES if len(template.text.split()) > 20}
+    # Made-up corruptions of the real wording.
+    edited = {paragraphs["MIT"].replace("sublicense", other): "MIT" for other in ("sub-license", "sub license")}
+    for name in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause"):
+        for word in sorted(set(re.findall(r"\w+", paragraphs[name]))):
+            edited[re.sub(rf"\b{word}\b", "", paragraphs[name])] = name
+    assert scanned(spark, edited) == list(edited.values())
+
+
+def test_a_disclaimer_is_not_taken_for_a_third_clause(spark):
+    two_clauses = next(template.text for template in TEMPLATES if template.license == "BSD-2-Clause")
+    # A made-up disclaimer that shares many words with the third clause.
+    disclaimer = "Neither the copyright holder nor its contributors may be held liable for harm from this software."
+    assert scanned(spark, [f"{two_clauses} {disclaimer}"]) == ["BSD-2-Clause"]
+
+
 def test_short_forms_addresses_and_other_languages(spark):
     statements = {
         "Licensed under GPLv3.": "GPL-3.0",
