@@ -7,13 +7,17 @@ suffix, and each token is scored in the longest state that its history ends with
 
 Every count covers the whole training corpus and every minimum is a plain count, so the vocabulary and the tree
 grow with the corpus. Both stay tables. Their commonest entries are broadcast, and the others are joined.
+
+Runs of words take several times the space of their text. So edges are counted, and texts scored, in as many
+turns as keep the working files to a few bytes a token, and each turn's files are gone before the next begins.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -23,11 +27,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.batches import count_keys, run_starts, shared, text_chunks, with_computed
+from millrace.llm.batches import count_keys, shared, with_computed
 from millrace.llm.documents import spare_name, text_or_empty
+from millrace.llm.packets import BYTES_PER_COUNTED_KEY, BYTES_PER_WANTED_KEY, as_binary, count_labelled, sum_values
 from millrace.llm.words import GOLDEN, Words, mix
 from millrace.operators.skew import fits_broadcast, hot_keys, look_up
-from millrace.scratch import checkpoint_root, stored
+from millrace.scratch import checkpoint_root, stored, stored_alone, temporary_folder
 from millrace.session import short_lived_shuffles
 from millrace.sources.folders import Location
 
@@ -40,10 +45,16 @@ _END = _STAND_INS[_CLASSES]
 # The key of an edge is that of its context, rotated by so many bits, xor its symbol.
 _ROTATION = 13
 
-_MAX_PENDING_EDGES = 2**21
 _MAX_SIEVE_CELLS = 2**21
 _HOT_KEY_ROWS = 10_000
 
+# The disk that one turn may take, and what a token takes in a text and in the copies made to join its symbols.
+_COUNTING_BYTES_PER_TOKEN = 10
+_SCORING_BYTES_PER_TOKEN = 7
+_MIN_TURN_BYTES = 2**28
+_TEXT_BYTES_PER_TOKEN = 6
+_JOINED_BYTES_PER_TOKEN = 14
+
 
 @dataclass(frozen=True)
 class TreeGrowth:
@@ -131,6 +142,24 @@ def _passes(sieve: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return sieve[keys >> 20 & len(sieve) - 1] & bits == bits
 
 
+def _passing_share(sieve: np.ndarray) -> float:
+    """The share of absent keys that pass."""
+    return float(np.mean(np.square(np.bitwise_count(sieve.view(np.uint64)) / 64)))
+
+
+def _turns(working_bytes: float, room_bytes: float) -> int:
+    return max(math.ceil(working_bytes / max(room_bytes, _MIN_TURN_BYTES)), 1)
+
+
+def _rows_and_occurrences(counts: DataFrame) -> tuple[int, int]:
+    return tuple(counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first())
+
+
+def _written(rows: DataFrame, folder: Location) -> DataFrame:
+    rows.write.parquet(folder.uri, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
+
+
 def _at_least(counts: DataFrame, minimum: float, value: str = "count") -> pd.Series:
     found = counts.where(F.col("count") >= minimum).select("key", value).toArrow().sort_by("key")
     return pd.Series(found[value].to_numpy(), found["key"].to_numpy())
@@ -144,15 +173,20 @@ def _matched(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFr
     return rows.join(hot, key, "left_anti").join(table, key).unionByName(salted.dropna(subset=table.columns))
 
 
-def _with_joined_symbols(
-    docs: DataFrame, name: str, vocabulary: DataFrame, dictionary: pd.Series, growth: TreeGrowth
-) -> DataFrame:
-    """Add ``name``: the keys of a text's words that are symbols, but too rare for the ``dictionary``."""
+def _rare_symbols(vocabulary: DataFrame, dictionary: pd.Series, growth: TreeGrowth) -> DataFrame | None:
+    """The words that are symbols, but too rare for the ``dictionary``; None if there are none."""
     missing = vocabulary.where(F.col("count") >= growth.symbol_count)
     if len(dictionary):
         missing = missing.where(F.col("count") < int(dictionary.min()))
+    return None if missing.isEmpty() else missing
+
+
+def _with_joined_symbols(
+    docs: DataFrame, name: str, missing: DataFrame | None, dictionary: pd.Series, folder: Location
+) -> DataFrame:
+    """Add ``name``: the keys of a text's words that are ``missing`` symbols. One copy stays in ``folder``."""
     none = F.array().cast("array<bigint>")
-    if missing.isEmpty():
+    if missing is None:
         return docs.withColumn(name, none)
     at_hand, row = shared(docs.sparkSession, dictionary.index), spare_name(docs, "row")
 
@@ -161,10 +195,12 @@ def _with_joined_symbols(
         return [_per_text(keys, at_hand.value.get_indexer(keys) < 0, firsts)]
 
     docs = with_computed(docs, f"{name} array<bigint>", rare_words, text_or_empty())
-    docs = stored(docs.withColumn(row, F.monotonically_increasing_id()), "rare-words")
-    found = _matched(docs.select(row, F.explode(F.array_distinct(name)).alias("key")), missing, "key", row)
-    docs = docs.drop(name).join(found.groupBy(row).agg(F.collect_list("key").alias(name)), row, "left")
-    return stored(docs.withColumn(name, F.coalesce(name, none)).drop(row), "joined-symbols")
+    with temporary_folder(docs.sparkSession) as working:
+        docs = _written(docs.withColumn(row, F.monotonically_increasing_id()), working / "rare-words")
+        found = _matched(docs.select(row, F.explode(F.array_distinct(name)).alias("key")), missing, "key", row)
+        found = _written(found.groupBy(row).agg(F.collect_list("key").alias(name)), working / "found")
+        docs = docs.drop(name).join(found.hint("shuffle_hash"), row, "left")
+        return _written(docs.withColumn(name, F.coalesce(name, none)).drop(row), folder / "joined-symbols")
 
 
 def _per_text(keys: np.ndarray, chosen: np.ndarray, firsts: np.ndarray) -> pa.ListArray:
@@ -172,39 +208,39 @@ def _per_text(keys: np.ndarray, chosen: np.ndarray, firsts: np.ndarray) -> pa.Li
     return pa.ListArray.from_arrays(np.searchsorted(places, [*firsts, len(keys)]), keys[places])
 
 
-def _count_edges(texts: DataFrame, words: Broadcast, below: DataFrame, depth: int) -> DataFrame:
-    """``(key, suffix, count)`` of a level's edges. One recurs only if its context and suffix are edges ``below``."""
-    sieve = shared(texts.sparkSession, _sieve(below)) if depth > 1 else None
+def _packed_per_text(keys: np.ndarray, chosen: np.ndarray, firsts: np.ndarray) -> pa.Array:
+    places = np.flatnonzero(chosen)
+    return as_binary(keys[places], np.searchsorted(places, firsts))
 
-    def edges_of(rows: pa.RecordBatch) -> np.ndarray:
-        tokens = _tokens(rows["text"])[0]
-        symbols = _symbols(tokens, words.value.get_indexer(tokens) >= 0, rows["symbols"])
+
+def _count_edges(
+    texts: DataFrame, words: Broadcast, below: DataFrame, depth: int, tokens: int, min_count: int, folder: Location
+) -> DataFrame:
+    """``(key, suffix, count)`` of a level's edges. One recurs only if its context and suffix are edges ``below``."""
+    # The first level takes one turn, as no tree lies on the disk beside it yet.
+    sieve, candidates, turns = None, tokens, 1
+    if depth > 1:
+        cells, (_, listed_tokens) = _sieve(below), _rows_and_occurrences(below)
+        sieve = shared(texts.sparkSession, cells)
+        ruled_out = (1 - listed_tokens / tokens) * (1 - _passing_share(cells))
+        candidates = tokens * (1 - ruled_out) ** 2
+        turns = _turns(candidates * BYTES_PER_COUNTED_KEY, tokens * _COUNTING_BYTES_PER_TOKEN)
+
+    def edges_of(turn: int, rows: pa.RecordBatch) -> np.ndarray:
+        hashes = _tokens(rows["text"])[0]
+        symbols = _symbols(hashes, words.value.get_indexer(hashes) >= 0, rows["symbols"])
         *_, (suffixes, _), (keys, exists) = _walk(symbols, depth)
         if sieve is not None:
             listed = _passes(sieve.value, suffixes)
             exists = exists & listed & np.roll(listed, 1)
-        return np.stack([keys[exists], suffixes[exists]])
-
-    def counted(pending: list[np.ndarray]) -> pa.RecordBatch:
-        keys, suffixes = np.hstack(pending)
-        # Equal suffixes come together, which lets the shuffle compress them.
-        order = np.argsort(suffixes << 32 | keys >> 32 & 2**32 - 1)
-        firsts = np.flatnonzero(run_starts(keys[order]))
-        counts, chosen = np.diff(firsts, append=len(keys)), order[firsts]
-        return pa.record_batch({"key": keys[chosen], "suffix": suffixes[chosen], "count": counts})
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
-        for chunk in text_chunks(batches):
-            pending.append(edges_of(chunk))
-            if sum(part.shape[1] for part in pending) >= _MAX_PENDING_EDGES:
-                yield counted(pending)
-                pending = []
-        if pending:
-            yield counted(pending)
-
-    counts = texts.mapInArrow(count, "key bigint, suffix bigint, count bigint").repartition("key")
-    return counts.groupBy("key").agg(F.min("suffix").alias("suffix"), F.sum("count").alias("count"))
+        chosen = np.flatnonzero(exists & ((keys & 2**32 - 1) * turns >> 32 == turn))
+        return np.stack([keys[chosen], suffixes[chosen]])
+
+    parts = [
+        _written(count_labelled(texts, partial(edges_of, turn), min_count, candidates / turns), folder / f"turn-{turn}")
+        for turn in range(turns)
+    ]
+    return reduce(DataFrame.union, parts).withColumnRenamed("label", "suffix")
 
 
 def _judge_contexts(edges: DataFrame, below: DataFrame, growth: TreeGrowth) -> DataFrame:
@@ -227,28 +263,21 @@ def _judge_contexts(edges: DataFrame, below: DataFrame, growth: TreeGrowth) -> D
     return contexts.select("context", seen, prior.alias("prior"), is_state.alias("is_state"), backoff.alias("backoff"))
 
 
-def _written(rows: DataFrame, folder: Location) -> DataFrame:
-    rows.write.parquet(folder.uri)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
-
-
-def _level(counts: DataFrame, below: DataFrame, growth: TreeGrowth) -> tuple[DataFrame, DataFrame]:
+def _level(counts: DataFrame, below: DataFrame, growth: TreeGrowth, folder: Location) -> tuple[DataFrame, DataFrame]:
     """The edges and contexts of one level. A context that is no state passes on its suffix's distribution."""
     count, seen, inherited, is_state = map(F.col, ("count", "seen", "inherited", "is_state"))
     smoothed = (count - growth.discount + F.col("prior") * inherited) / (seen + growth.prior_weight)
     suffixes = below.selectExpr("key AS suffix", "symbol", "frequency AS expected", "probability AS inherited")
-    with Location(below.sparkSession, checkpoint_root(below.sparkSession)).temporary_subfolder() as folder:
-        counts = _written(counts.where(count >= growth.min_count), folder / "counts")
-        edges = _written(_matched(counts, suffixes, "suffix", "key").drop("suffix"), folder / "suffixes")
-        edges = edges.withColumn("context", _context_key())
-        contexts = stored(_judge_contexts(edges, below, growth), "contexts")
-        edges = _matched(edges, contexts, "context", "key").select(
-            *("key", "symbol", "count"),
-            F.when(is_state, count / seen).otherwise(F.col("expected")).alias("frequency"),
-            F.when(is_state, smoothed).otherwise(inherited).alias("probability"),
-            F.when(is_state, F.log10(smoothed / (inherited * F.col("backoff")))).alias("log_factor"),
-        )
-        return stored(edges, "edges"), contexts
+    edges = _written(_matched(counts, suffixes, "suffix", "key").drop("suffix"), folder / "suffixes")
+    edges = edges.withColumn("context", _context_key())
+    contexts = stored(_judge_contexts(edges, below, growth), "contexts")
+    edges = _matched(edges, contexts, "context", "key").select(
+        *("key", "symbol", "count"),
+        F.when(is_state, count / seen).otherwise(F.col("expected")).alias("frequency"),
+        F.when(is_state, smoothed).otherwise(inherited).alias("probability"),
+        F.when(is_state, F.log10(smoothed / (inherited * F.col("backoff")))).alias("log_factor"),
+    )
+    return stored(edges, "edges"), contexts
 
 
 def _total_mass(tokens: int, types: int) -> int:
@@ -274,19 +303,23 @@ def _root(vocabulary: DataFrame, total_mass: int, tokens: int, growth: TreeGrowt
 def fit_word_model(docs: DataFrame, growth: TreeGrowth = TreeGrowth()) -> WordModel:
     """Learn from every row's ``text``: its words with A-Z in lower case, then one end. Words are known by a hash."""
     texts = docs.select(text_or_empty().alias("text"))
-    with short_lived_shuffles(docs.sparkSession):
+    scratch = Location(docs.sparkSession, checkpoint_root(docs.sparkSession))
+    with short_lived_shuffles(docs.sparkSession), scratch.temporary_subfolder() as copies:
         vocabulary = stored(count_keys(texts, lambda rows: _tokens(rows["text"])[0]), "vocabulary")
-        tokens, types = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+        types, tokens = _rows_and_occurrences(vocabulary)
         least = tokens * growth.dictionary_share
         if growth.symbol_count < least and fits_broadcast(vocabulary.where(F.col("count") >= growth.symbol_count)):
             least = growth.symbol_count
         dictionary = _at_least(vocabulary, least)
         words = shared(docs.sparkSession, dictionary.index[dictionary >= growth.symbol_count])
-        texts = _with_joined_symbols(texts, "symbols", vocabulary, dictionary, growth)
+        missing = _rare_symbols(vocabulary, dictionary, growth)
+        texts = _with_joined_symbols(texts, "symbols", missing, dictionary, copies)
 
         edges, contexts = (_root(vocabulary, _total_mass(tokens, types), tokens, growth),), ()
         while len(edges) <= growth.max_depth and not edges[-1].isEmpty():
-            grown, judged = _level(_count_edges(texts, words, edges[-1], len(edges)), edges[-1], growth)
+            with scratch.temporary_subfolder() as folder:
+                counts = _count_edges(texts, words, edges[-1], len(edges), tokens, growth.min_count, folder)
+                grown, judged = _level(counts, edges[-1], growth, folder)
             edges, contexts = (*edges, grown), (*contexts, judged)
     return WordModel(growth, vocabulary, dictionary, edges, contexts, tokens, types)
 
@@ -326,45 +359,69 @@ class _Scorer:
             "tokens": np.diff(firsts, append=len(keys)),
             "log_counts": np.add.reduceat(np.log10(counts + 1), firsts),
             "log_factors": np.add.reduceat(np.where(exists & ~absent, factors, 0), first_runs),
-            "words": _per_text(keys, counts == 0, firsts),
-            "runs": _per_text(runs, exists & absent & _passes(self.sieve, runs), first_runs),
+            "words": _packed_per_text(keys, counts == 0, firsts),
+            "runs": _packed_per_text(runs, exists & absent & _passes(self.sieve, runs), first_runs),
         }
         return [pa.StructArray.from_arrays(list(parts.values()), list(parts))]
 
 
-def score_texts(docs: DataFrame, model: WordModel) -> DataFrame:
-    """Replace ``text`` by ``n_tokens``, ``n_known`` and its log10 probabilities ``score`` and ``base_score``.
-
-    The base is that of add-one word counts. A null or empty text is one token, the end. Each row is scored
-    by itself, whatever its id. A model that has learned nothing knows no token and gives a base of 0.
-    """
-    row, local, symbols, words, runs = (spare_name(docs, name) for name in ("row", "local", "symbols", "words", "runs"))
-    fields = "tokens bigint, log_counts double, log_factors double, words array<bigint>, runs array<bigint>"
-    with short_lived_shuffles(docs.sparkSession):
-        factors, least = _factors(model), model.tokens * model.growth.dictionary_share
-        common, rare = _at_least(factors, least, "log_factor"), factors.where(F.col("count") < least)
-        scorer = shared(docs.sparkSession, _Scorer(model.growth, model.dictionary, common, _sieve(rare)))
-        scored = _with_joined_symbols(docs, symbols, model.vocabulary, model.dictionary, model.growth)
-        scored = with_computed(
-            scored, f"{local} struct<{fields}>", lambda *inputs: scorer.value.score(*inputs), text_or_empty(), symbols
-        )
-        scored = stored(scored.drop("text", symbols).withColumn(row, F.monotonically_increasing_id()), "local-scores")
-
-        def joined(name: str, keys: str, table: DataFrame, value: Column) -> DataFrame:
-            found = _matched(scored.select(row, F.explode(f"{local}.{keys}").alias("key")), table, "key", row)
-            sums = F.struct(F.count("*").alias("known"), F.sum(value).alias("total"))
-            return stored(found.groupBy(row).agg(sums.alias(name)), "joined-scores")
-
-        word_sums = joined(words, "words", model.vocabulary, F.log10(F.col("count") + 1))
-        run_sums = joined(runs, "runs", rare, F.col("log_factor"))
+def _scored(docs: DataFrame, symbols: str, model: WordModel, scorer: Broadcast, rare_runs: DataFrame) -> DataFrame:
+    """Score what the ``scorer`` has at hand, and look the rest up in the vocabulary and among the ``rare_runs``."""
+    row, local, words, runs = (spare_name(docs, name) for name in ("row", "local", "words", "runs"))
+    fields = "tokens bigint, log_counts double, log_factors double, words binary, runs binary"
+    scored = with_computed(
+        docs, f"{local} struct<{fields}>", lambda *inputs: scorer.value.score(*inputs), text_or_empty(), symbols
+    )
+    sized = F.col(local)
+    for keys in ("words", "runs"):
+        sized = sized.withField(f"n_{keys}", F.expr(f"octet_length({local}.{keys}) DIV 8"))
+    scored = scored.drop("text", symbols).withColumns({local: sized, row: F.monotonically_increasing_id()})
+    scored = stored(scored, "local-scores")
+
+    def joined(name: str, keys: str, table: DataFrame, value: Column) -> DataFrame:
+        expected = (scored.agg(F.sum(f"{local}.n_{keys}")).first()[0] or 0) + table.count()
+        wanted = scored.select(row, f"{local}.{keys}").toDF("row", "keys")
+        sums = sum_values(wanted, table.withColumn("value", value), expected)
+        return stored(sums.select("row", F.struct("known", "total")).toDF(row, name), "joined-scores")
+
+    word_sums = joined(words, "words", model.vocabulary, F.log10(F.col("count") + 1))
+    run_sums = joined(runs, "runs", rare_runs, F.col("log_factor"))
     tokens = F.col(f"{local}.tokens")
     log_counts = F.col(f"{local}.log_counts") + F.coalesce(f"{words}.total", F.lit(0.0))
     log_factors = F.col(f"{local}.log_factors") + F.coalesce(f"{runs}.total", F.lit(0.0))
     results = {
         "n_tokens": tokens,
-        "n_known": tokens - F.size(f"{local}.words") + F.coalesce(f"{words}.known", F.lit(0)),
+        "n_known": tokens - F.col(f"{local}.n_words") + F.coalesce(f"{words}.known", F.lit(0)),
         "base_score": log_counts - tokens * float(np.log10(model.tokens + model.types + 1)),
         "score": log_counts + log_factors - tokens * float(np.log10(_total_mass(model.tokens, model.types))),
     }
     scored = scored.join(word_sums, row, "left").join(run_sums, row, "left")
     return scored.withColumns(results).drop(row, local, words, runs)
+
+
+def score_texts(docs: DataFrame, model: WordModel) -> DataFrame:
+    """Replace ``text`` by ``n_tokens``, ``n_known`` and its log10 probabilities ``score`` and ``base_score``.
+
+    The base is that of add-one word counts. A null or empty text is one token, the end. Each row is scored
+    by itself, whatever its id. A model that has learned nothing knows no token and gives a base of 0.
+    ``docs`` are read once for each turn, so they must give the same rows every time.
+    """
+    spark, symbols = docs.sparkSession, spare_name(docs, "symbols")
+    with short_lived_shuffles(spark):
+        factors, least = _factors(model), model.tokens * model.growth.dictionary_share
+        common, rare = _at_least(factors, least, "log_factor"), factors.where(F.col("count") < least)
+        sieve, missing = _sieve(rare), _rare_symbols(model.vocabulary, model.dictionary, model.growth)
+        scorer = shared(spark, _Scorer(model.growth, model.dictionary, common, sieve))
+
+        tokens = (docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0) / _TEXT_BYTES_PER_TOKEN
+        wanted = _rows_and_occurrences(rare)[1] / max(model.tokens, 1) + _passing_share(sieve) * model.growth.max_depth
+        bytes_per_token = max(wanted * BYTES_PER_WANTED_KEY, 0 if missing is None else _JOINED_BYTES_PER_TOKEN)
+        turns = _turns(tokens * bytes_per_token, tokens * _SCORING_BYTES_PER_TOKEN)
+        turn_of_row = F.pmod(F.xxhash64(*(name for name in ("doc_id", "text") if name in docs.columns)), turns)
+
+        def score(turn: int, folder: Location) -> DataFrame:
+            part = docs.where(turn_of_row == turn) if turns > 1 else docs
+            part = _with_joined_symbols(part, symbols, missing, model.dictionary, folder)
+            return _scored(part, symbols, model, scorer, rare)
+
+        return reduce(DataFrame.union, [stored_alone(spark, partial(score, turn), "scores") for turn in range(turns)])

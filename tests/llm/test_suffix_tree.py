@@ -6,11 +6,12 @@ import math
 import random
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from millrace.llm import queries, suffix_tree
+from millrace.llm import packets, queries, suffix_tree
 from millrace.llm.suffix_tree import TreeGrowth, fit_word_model, score_texts
 from millrace.operators import skew
 from tests.helpers import assert_same_rows, column, records
@@ -100,6 +101,19 @@ def test_joined_symbols_and_states_score_like_broadcast_ones(spark, odd_docs, mo
     assert joined.dictionary.empty and scores(joined) == pytest.approx(wanted, rel=1e-9)
 
 
+def test_work_in_turns_gives_the_same_scores_and_leaves_only_model_and_results(spark, model, training, monkeypatch):
+    docs, scratch = documents(spark, list(enumerate(training))), Path(spark.conf.get("spark.checkpoint.dir"))
+    wanted = records(score_texts(docs, model))
+    earlier = set(scratch.iterdir())
+    monkeypatch.setattr(suffix_tree, "fits_broadcast", lambda rows: False)
+    monkeypatch.setattr(suffix_tree, "_turns", lambda working_bytes, room_bytes: 2)
+    monkeypatch.setattr(packets, "_KEYS_PER_BUCKET", 2_000)
+    in_turns = fit_word_model(docs, replace(model.growth, dictionary_share=1))
+    assert_same_rows(records(score_texts(docs, in_turns)), wanted)
+    left = Counter(path.name.rsplit("-", 1)[0] for path in set(scratch.iterdir()) - earlier)
+    assert left == {"vocabulary": 1, "symbols": 1, "edges": 3, "contexts": 3, "factors": 1, "scores": 2}
+
+
 @pytest.mark.parametrize("broadcast_rows", [-1, skew.MAX_BROADCAST_ROWS])
 def test_odd_rows_with_rare_words_scored_by_a_join(odd_docs, model, training, monkeypatch, broadcast_rows):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
