@@ -5,8 +5,8 @@ cosine is high, the words around the passage are checked exactly: they must hold
 weight, and either a long common subsequence with it, or a shorter one together with the item's answer. A long
 verbatim excerpt of an item counts too, and is looked up by its hash, whatever its cosine or weight.
 
-Term weights come from the whole corpus. The space is fitted on the benchmark and a bounded sample of the
-corpus. The benchmark is searched in blocks of bounded size, so no document is ever shuffled.
+Term weights come from the whole corpus, and the space is fitted on every passage of the corpus and of the
+benchmark. The benchmark is searched in blocks of bounded size, so no document is ever shuffled.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.batches import shared, text_chunks
-from millrace.llm.documents import KEY_TYPE, document_key, spare_name, text_or_empty, uniform
+from millrace.llm.documents import KEY_TYPE, document_key, spare_name, text_or_empty
 from millrace.llm.latent import (
     BLOCK_WORDS,
     Passages,
@@ -43,7 +43,8 @@ _SEGMENT_WORDS = 64
 _NEARLY_WHOLE = 0.9
 _COSINES_AT_ONCE = 2**19
 _CANDIDATES_AT_ONCE = 2**12
-_FITTING_TASKS = 4
+_BYTES_PER_FITTING_TASK = 2**28
+_MIN_BYTES_PER_FITTING_TASK = 2**20
 _ROUNDING_MARGIN = 1e-6
 
 
@@ -51,10 +52,9 @@ _ROUNDING_MARGIN = 1e-6
 class Retrieval:
     """The search, and what counts as a leak.
 
-    The space has ``rank`` dimensions over ``terms`` hashed terms, and is fitted on about ``sample_documents``
-    documents for each ``block_bytes`` of benchmark text. A leak holds ``min_weight`` of an item's TF-IDF
-    weight, and ``min_overlap`` of its words in order, or ``min_overlap_with_answer`` and its answer. Or else
-    it quotes ``excerpt_words`` words in a row.
+    The space has ``rank`` dimensions over ``terms`` hashed terms, and is fitted anew for each ``block_bytes`` of
+    benchmark text. A leak holds ``min_weight`` of an item's TF-IDF weight, and ``min_overlap`` of its words in
+    order, or ``min_overlap_with_answer`` and its answer. Or else it quotes ``excerpt_words`` words in a row.
 
     Common words meet by chance. So the words that a paraphrase shares must also weigh ``chance_weight``, unless
     they are nearly the whole item. A word in one document of a hundred weighs about 5 in a corpus of any size.
@@ -62,7 +62,6 @@ class Retrieval:
 
     terms: int = 2**14
     rank: int = 128
-    sample_documents: int = 500
     block_bytes: int = 2**20
     min_cosine: float = 0.4
     min_item_words: int = 5
@@ -250,6 +249,12 @@ def _search(texts: DataFrame, index: _Index) -> DataFrame:
     return texts.mapInArrow(search, _MATCHES)
 
 
+def _fitting_tasks(corpus_bytes: int, cores: int) -> int:
+    """Each task hands on a matrix as large as the space, so tasks are few and long."""
+    waves = math.ceil(corpus_bytes / _BYTES_PER_FITTING_TASK / cores)
+    return min(waves * cores, math.ceil(corpus_bytes / _MIN_BYTES_PER_FITTING_TASK))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, retrieval: Retrieval = Retrieval()) -> DataFrame:
     """``(key, item_id, overlap, answer_found)`` for each row of ``docs`` and each item that leaks into it.
 
@@ -267,18 +272,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, retrieval: Retrieval = Ret
     if not benchmark_bytes:
         return docs.sparkSession.createDataFrame([], _MATCHES)
 
+    cores = docs.sparkSession.sparkContext.defaultParallelism
     frequencies = document_frequencies(texts.select("text"), retrieval.terms)
     weights = inverse_frequencies(frequencies)
-    sample = texts.where(uniform("key") * frequencies[0].item() <= retrieval.sample_documents).select("text")
-    sample = stored(sample.repartition(_FITTING_TASKS), "latent-sample")
-    sample_bytes = sample.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    corpus_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    corpus = texts.select("text").coalesce(_fitting_tasks(corpus_bytes, cores))
 
     blocks, matches = math.ceil(benchmark_bytes / retrieval.block_bytes), []
-    # All in all, the sample shapes the space no more than the block does.
-    sample = sample.withColumn("mass", F.lit(min(1.0, benchmark_bytes / blocks / sample_bytes)))
+    # All in all, the corpus shapes the space no more than the block does.
+    corpus = corpus.withColumn("mass", F.lit(min(1.0, benchmark_bytes / blocks / corpus_bytes)))
     for number in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == number)
-        fitting = sample.union(block.select("text", F.lit(1.0)).coalesce(1))
+        fitting = corpus.union(block.select("text", F.lit(1.0)).coalesce(1))
         basis = latent_basis(fitting, weights, retrieval.rank)
         matches.append(_search(texts, _Index(block.toArrow(), weights, basis, retrieval)))
     return reduce(DataFrame.union, matches)

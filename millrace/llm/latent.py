@@ -17,6 +17,10 @@ BLOCK_WORDS = 16
 
 _CELLS_PER_STRIPE = 2**13
 _OVERSAMPLING = 8
+_PASSAGES_AT_ONCE = 2**13
+
+# A term that occurs more often than this in a batch is multiplied as a dense row.
+_SPARSE_OCCURRENCES = 128
 
 
 def sum_over_tasks(rows: DataFrame, size: int, partial: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
@@ -123,6 +127,28 @@ class Passages:
             sums += matrix.take(column, axis=0)
         return sums[self.first_block] + sums[self.first_block + 1]
 
+    def add_to_terms(self, values: np.ndarray, matrix: np.ndarray) -> None:
+        """Add each passage's row of ``values`` to the ``matrix`` row of each of its words: ``times``, transposed."""
+        by_block = np.zeros((len(self.blocks), values.shape[1]), np.float32)
+        by_block[self.first_block] = values
+        by_block[self.first_block + 1] += values
+        places = np.sort((self.blocks.astype(np.int64) << 32 | np.arange(len(by_block))[:, None]).ravel())
+        terms, blocks = places >> 32, places & 2**32 - 1
+        firsts = np.flatnonzero(run_starts(terms))
+        counts = np.diff(firsts, append=len(terms))
+        commonest_first = np.argsort(-counts)
+        firsts, counts = firsts[commonest_first], counts[commonest_first]
+
+        sums = np.zeros((len(firsts), values.shape[1]), np.float32)
+        dense = np.zeros((np.count_nonzero(counts > _SPARSE_OCCURRENCES), len(by_block)), np.float32)
+        for row, first, count in zip(dense, firsts, counts):
+            row[:] = np.bincount(blocks[first : first + count], minlength=len(row))
+        sums[: len(dense)] = dense @ by_block
+        for occurrence in range(counts[len(dense) :].max(initial=0)):
+            recurring = slice(len(dense), np.count_nonzero(counts > occurrence))
+            sums[recurring] += by_block.take(blocks[firsts[recurring] + occurrence], axis=0)
+        matrix[terms[firsts]] += sums
+
 
 def _gram_product(texts: DataFrame, weights: np.ndarray, width: int, matrix: Callable[[], np.ndarray]) -> np.ndarray:
     """``A'A`` times a matrix, where ``A`` has a unit TF-IDF row for each passage, scaled by its text's ``mass``."""
@@ -132,11 +158,9 @@ def _gram_product(texts: DataFrame, weights: np.ndarray, width: int, matrix: Cal
         product = np.zeros_like(weighted)
         for chunk in text_chunks(batches, CHUNK_BYTES):
             words = Words.folded(chunk["text"])
-            for passages in Passages.of(words.hashes(), words.borders, len(weights)).batches(4_096):
+            for passages in Passages.of(words.hashes(), words.borders, len(weights)).batches(_PASSAGES_AT_ONCE):
                 scale = chunk["mass"].to_numpy()[passages.owner] / np.square(passages.norms(weights))
-                terms = passages.terms().ravel().astype(np.intp)
-                for column, values in enumerate((passages.times(weighted) * scale[:, None]).T):
-                    product[:, column] += np.bincount(terms, values.repeat(2 * BLOCK_WORDS), len(weights))
+                passages.add_to_terms(passages.times(weighted) * scale.astype(np.float32)[:, None], product)
         return product * weights[:, None]
 
     return sum_over_tasks(texts, len(weights) * width, multiply).reshape(-1, width)

@@ -51,6 +51,30 @@ def test_the_randomised_basis_captures_what_a_full_decomposition_does(spark):
     assert np.linalg.norm(matrix @ basis, axis=0) == pytest.approx(np.linalg.svd(matrix)[1][:3], rel=0.02)
 
 
+def test_every_document_shapes_the_space(spark, monkeypatch):
+    fitted = []
+
+    def recorded(texts, weights, rank):
+        fitted.extend(row.text for row in texts.where("mass > 0").collect())
+        return latent_basis(texts, weights, rank)
+
+    monkeypatch.setattr(decontamination, "latent_basis", recorded)
+    rng = random.Random(25)
+    item, *texts = (prose(rng, 12) for _ in range(2_000))
+    decontamination.find_leaks(documents(spark, list(enumerate(texts))), frame(spark, [(1, item)], ITEMS), SMALL)
+    assert sorted(fitted) == sorted([item, *texts])
+
+
+def test_the_transposed_product_is_exact_for_rare_and_common_terms():
+    rng = random.Random(26)
+    words = Words.folded(pa.array([prose(rng, size) + " so" * (size % 9) for size in range(120)]))
+    passages = Passages.of(words.hashes(), words.borders, 256)
+    counts = np.array([np.bincount(terms, minlength=256) for terms in passages.terms()])
+    values, product = np.random.default_rng(0).integers(9, size=(len(passages), 3)), np.zeros((256, 3), np.float32)
+    passages.add_to_terms(values.astype(np.float32), product)
+    assert product.tolist() == (counts.T @ values).tolist()
+
+
 def paraphrase(rng, text):
     """Replace a quarter of the words, insert some, and change case and punctuation."""
     words = text.upper().split()
