@@ -48,3 +48,8 @@ def test_null_and_repeated_keys_join_as_in_a_plain_join(spark, monkeypatch, few_
 def test_a_redrive_reads_only_the_recovered_events_back(spark, awkward_dir, splits, capsys):
     checked(spark, awkward_dir, "redrive_failed_events").explain("formatted")
     assert splits and "GreaterThanOrEqual(msg_id,replay-" in capsys.readouterr().out
+
+
+def test_the_attempt_log_is_whole_when_refusals_are_found_by_bits(spark, awkward_dir, splits):
+    checked(spark, awkward_dir, "monitor_live_worker")
+    assert any("attempt" in columns for columns in splits)
