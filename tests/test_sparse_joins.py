@@ -45,6 +45,11 @@ def test_null_and_repeated_keys_join_as_in_a_plain_join(spark, monkeypatch, few_
     assert_same_rows(records(others), records(rows.join(wanted, "id", "left_anti")))
 
 
+def test_the_worker_finds_duplicates_and_refusals_by_bits(spark, awkward_dir, splits):
+    checked(spark, awkward_dir, "run_worker_loop")
+    assert {"attempt" in columns for columns in splits} == {False, True}
+
+
 def test_a_redrive_reads_only_the_recovered_events_back(spark, awkward_dir, splits, capsys):
     checked(spark, awkward_dir, "redrive_failed_events").explain("formatted")
     assert splits and "GreaterThanOrEqual(msg_id,replay-" in capsys.readouterr().out
