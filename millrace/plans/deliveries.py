@@ -12,6 +12,7 @@ from millrace.jobs.trim import trim
 from millrace.operators import reconcile, retries, workers
 from millrace.operators.attempts import is_ok
 from millrace.operators.routing import accepted_events
+from millrace.operators.sparse_joins import numbered
 from millrace.operators.transform import DEAD_LETTERED, classification
 from millrace.scratch import stored, temporary_folder
 from millrace.sources.catalog import read_messages, read_table, read_tables
@@ -86,7 +87,8 @@ def deliver_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer every accepted event to a sink that answers as recorded, and say how and after how many tries it ended."""
     warehouse, sink = Warehouse.scratch(spark, "delivery"), recorded_sink(read_table(spark, data_dir, "sink_responses"))
     with temporary_folder(spark):
-        deliver(stored(accepted_events(read_messages(spark, data_dir)), "outbox"), sink, warehouse, "all")
+        messages = numbered(read_messages(spark, data_dir), "messages")
+        deliver(stored(accepted_events(messages), "outbox"), sink, warehouse, "all")
     state = F.when(is_ok(), "delivered").otherwise(DEAD_LETTERED).alias("state")
     last = F.max(F.struct(F.col("attempt").alias("attempts"), state, "error_class", "error_message"))
     return warehouse.attempts.read().groupBy("msg_id").agg(last.alias("last")).select("msg_id", "last.*")

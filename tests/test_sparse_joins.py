@@ -58,3 +58,8 @@ def test_a_redrive_reads_only_the_recovered_events_back(spark, awkward_dir, spli
 def test_the_attempt_log_is_whole_when_refusals_are_found_by_bits(spark, awkward_dir, splits):
     checked(spark, awkward_dir, "monitor_live_worker")
     assert any("attempt" in columns for columns in splits)
+
+
+def test_a_batch_delivery_finds_duplicates_and_refusals_by_bits(spark, awkward_dir, splits):
+    checked(spark, awkward_dir, "deliver_with_retries")
+    assert {"attempt" in columns for columns in splits} == {False, True}
