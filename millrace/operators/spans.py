@@ -9,6 +9,7 @@ by the calendar, at 5,760 ticks a day, whatever share of the raw rows the series
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import chain
 
@@ -16,6 +17,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.clock import period_number, plus_seconds, tick_after
+from millrace.scratch import stored
+
+# A task sorts three rows for each of its points, and holds several such sorts at once.
+MAX_POINTS_PER_TASK = 100_000
+_MIN_POINTS_PER_TASK = 5_000
+
+
+def _window_tasks(points: DataFrame) -> int:
+    count, cores = points.count(), points.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(count / MAX_POINTS_PER_TASK), min(count // _MIN_POINTS_PER_TASK + 1, cores))
 
 
 def hold_until_next(points: DataFrame, keys: Sequence[str], at_most: Column) -> DataFrame:
@@ -35,8 +46,10 @@ def trailing_sums(
 
     Time is cut into blocks as long as the range, so that a range is always the end of one block
     plus the beginning of the next. Each part is a running sum, and nothing is ever subtracted, so
-    rounding errors cannot build up. Every block of every series can go to another task.
+    rounding errors cannot build up. Every block of every series can go to another task, and the points
+    are stored and counted first so that there are more tasks, not larger ones, as they grow.
     """
+    points = stored(points, "points")
     block, tick = F.col("block"), F.col("first_tick")
     next_block = block + 1
     next_block_opens = tick_after(F.timestamp_seconds(next_block * range_s))
@@ -60,6 +73,7 @@ def trailing_sums(
     return (
         points.withColumn("block", period_number("at", range_s))
         .select(*keys, *values, changes.alias("role", "block", "first_tick"))
+        .repartition(_window_tasks(points), *keys, "block")
         .select(*keys, tick, last_tick.alias("last_tick"), *map(total, values))
         .where((F.col("last_tick") >= tick) & F.col(values[0]).isNotNull())
     )

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from millrace.operators import skew
+from millrace.operators import skew, spans
 from millrace.plans import QUERIES
 from tests.helpers import assert_same_rows, records
 
@@ -88,5 +88,16 @@ def test_a_message_s_attempts_are_trimmed_before_the_shuffle(plan_of):
     assert "row_number(), 3, Partial" in plan_of("retry_decisions")
 
 
+def test_trailing_windows_get_more_tasks_instead_of_larger_ones(explained, sample_dir, monkeypatch):
+    def run(points_per_task):
+        monkeypatch.setattr(spans, "MAX_POINTS_PER_TASK", points_per_task)
+        result, plans = explained("alert_latency_p95", sample_dir)
+        return records(result), int(re.search(r"hashpartitioning\(.*block#\w+, (\d+)\)", plans)[1])
+
+    (wanted, few), (got, many) = run(2_000), run(500)
+    assert many >= 3 * few
+    assert_same_rows(got, wanted)
+
+
 def test_the_choice_of_metric_reaches_the_scan(plan_of):
     assert "EqualTo(metric,event_processing_latency_seconds_bucket)" in plan_of("histogram_p95")
