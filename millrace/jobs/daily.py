@@ -13,7 +13,8 @@ from millrace.jobs.outputs import transform_for_output, write_batch, write_toget
 from millrace.jobs.replay import releases_by_replay
 from millrace.operators.claims import claims_made, flag_against_claims, with_fingerprint
 from millrace.operators.routing import count_outcomes, overrule_duplicates
-from millrace.scratch import stored, temporary_folder
+from millrace.operators.sparse_joins import numbered
+from millrace.scratch import temporary_folder
 from millrace.settings import DEFAULT_SETTINGS, Settings
 from millrace.sources.tables import AppendTable
 from millrace.sources.warehouse import Warehouse
@@ -82,7 +83,7 @@ def process_new_days(
     if before:
         messages = messages.where(F.col("arrived_at") < _start_of(before))
     with temporary_folder(warehouse.spark):
-        events = stored(transform_for_output(with_fingerprint(messages), settings.rules), "events")
+        events = numbered(transform_for_output(with_fingerprint(messages), settings.rules), "events")
         releases = releases_by_replay(messages, warehouse)
         flagged = flag_against_claims(events, warehouse.claims.read(), settings.dedup_ttl_s, releases)
         for day, routed in split_by_day(overrule_duplicates(flagged), "arrived_at").items():

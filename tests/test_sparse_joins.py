@@ -63,3 +63,8 @@ def test_the_attempt_log_is_whole_when_refusals_are_found_by_bits(spark, awkward
 def test_a_batch_delivery_finds_duplicates_and_refusals_by_bits(spark, awkward_dir, splits):
     checked(spark, awkward_dir, "deliver_with_retries")
     assert {"attempt" in columns for columns in splits} == {False, True}
+
+
+def test_daily_runs_find_duplicates_by_bits(spark, awkward_dir, splits):
+    checked(spark, awkward_dir, "process_daily_increments")
+    assert any("data" in columns for columns in splits)
