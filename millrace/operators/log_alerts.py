@@ -122,7 +122,8 @@ def worker_outages(
 ) -> DataFrame:
     """Each period in which a stream had no active worker, and the messages that arrived in it.
 
-    Arrivals are counted per tick and merged into the stream's timeline, which avoids a range join.
+    Arrivals are counted per tick and merged into the stream's timeline, which avoids a range join. Those
+    from before any stream was idle are in no such period.
     """
     timeline = Window.partitionBy("stream_name").orderBy("tick")
     is_idle = F.col("active_workers") == 0
@@ -137,7 +138,12 @@ def worker_outages(
         F.struct("first_tick", "last_tick", "idle").alias("period"),
         F.lit(0).alias("count"),
     )
-    arrivals = messages.groupBy("stream_name", period_number("arrived_at", TICK_S).alias("tick")).count()
+    arrivals = (
+        messages.select("stream_name", period_number("arrived_at", TICK_S).alias("tick"))
+        .where(F.col("tick") >= staffing.where(is_idle).agg(F.min("tick")).scalar())
+        .groupBy("stream_name", "tick")
+        .count()
+    )
     fires_at = firing_tick("first_tick")
     fires = fires_at <= F.col("last_tick")
     return (

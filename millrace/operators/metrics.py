@@ -18,7 +18,7 @@ from millrace.operators.attempts import (
     is_ok,
     is_timed_success,
 )
-from millrace.operators.reconcile import unfinished_messages
+from millrace.operators.reconcile import unfinished_ids
 from millrace.operators.samples import RATE_RANGE_S
 from millrace.operators.spans import each_tick, trailing_sums
 from millrace.operators.transform import DEAD_LETTERED, DUPLICATE, SUCCESS
@@ -137,7 +137,7 @@ def service_metrics(
         _outcome_counters(outcomes),
         _count_as(ERRORS_TOTAL, failures, event_type="event_type", error_type="error_type"),
         _histogram_samples(latency_buckets(attempts.join(successes, "msg_id", "left_semi"))),
-        _count_as(BACKLOG_SIZE, unfinished_messages(messages, attempts, policy)),
+        _count_as(BACKLOG_SIZE, unfinished_ids(messages, attempts, policy)),
         _count_as(ACTIVE_WORKERS, active_now(worker_events)),
     ]
     return reduce(DataFrame.unionByName, parts)

@@ -81,6 +81,13 @@ def unfinished_messages(
     )
 
 
+def unfinished_ids(messages: DataFrame, attempts: DataFrame, policy: RetryPolicy = DEFAULT_RETRY) -> DataFrame:
+    """The ids of the ``unfinished_messages``. One success finishes a message, so only failures need a history."""
+    given_up = delivery_history(attempts.where(is_failure()), policy).where("is_finished")
+    finished = attempts.where(is_ok()).select("msg_id").union(given_up.select("msg_id"))
+    return messages.select("msg_id").join(finished, "msg_id", "left_anti")
+
+
 def abandoned_deliveries(attempts: DataFrame, policy: RetryPolicy = DEFAULT_RETRY) -> DataFrame:
     """The ids that a worker took and nobody finished, with ``last_worker`` and ``failures``."""
     return (

@@ -13,7 +13,7 @@ from millrace.functions.clock import DAY_S, plus_seconds
 from millrace.scratch import temporary_folder
 from millrace.sources.catalog import SPLIT_BYTES, TABLE_SCHEMAS, read_table, table_path
 from millrace.sources.folders import Location
-from millrace.sources.log import append_to_log, files_per_batch, read_log
+from millrace.sources.log import files_per_batch, read_log, stream_in_batches
 from millrace.sources.warehouse import Warehouse
 
 _MIN_BATCHES = 2
@@ -56,9 +56,7 @@ class Playback:
         size = Location(self.spark, table_path(self.data_dir, name)).size()
         per_batch = files_per_batch(self.spark)
         batches = max(_MIN_BATCHES, math.ceil(size / (per_batch * SPLIT_BYTES)))
-        log = self.logs / name
-        append_to_log(rows, log, order, batches * per_batch)
-        return read_log(self.spark, log.uri, rows.schema)
+        return stream_in_batches(rows, self.logs / name, order, batches)
 
 
 @contextmanager
