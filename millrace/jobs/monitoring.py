@@ -13,6 +13,7 @@ from millrace.functions.clock import tick_after
 from millrace.jobs.outputs import write_together
 from millrace.operators import log_alerts
 from millrace.operators.alert_rules import STANDARD_RULES, AlertRule
+from millrace.operators.attempts import checked_for_copies
 from millrace.operators.metrics import METRIC_LABELS, service_metrics
 from millrace.operators.routing import route_narrowly
 from millrace.operators.sample_alerts import ALERT_KEY, evaluate_rules, rule_problem
@@ -51,7 +52,7 @@ def monitor_worker(messages: DataFrame, warehouse: Warehouse, settings: Settings
 
     ``messages`` is the log that it works on, of which the backlog is what it has not finished.
     """
-    attempts, lifecycle = warehouse.attempts.read(), warehouse.worker_events.read()
+    attempts, lifecycle = checked_for_copies(warehouse.attempts.read()), warehouse.worker_events.read()
     alerts = [
         ("error_rate_alerts", [*LABELS, "tick"], log_alerts.error_rate_alerts(attempts, policy=settings.retry)),
         ("latency_alerts", ["worker", "event_type", "tick"], log_alerts.latency_alerts(attempts)),
