@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from unittest import mock
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from millrace import schemas
@@ -70,6 +73,27 @@ def assert_same_rows(got, wanted):
         assert dict(zip(names, got_row)) == dict(zip(names, close))
 
 
+def _table_name(path):
+    folders = [name for name in path.split("/") if "=" not in name and not name.startswith("_pending-")]
+    return re.sub(r"-[0-9a-f]{32}$", "", folders[-1])
+
+
+@contextmanager
+def scans_by_table():
+    """For each table written meanwhile, the names of the tables that its plans scan, once for each scan."""
+    scans, write = defaultdict(list), DataFrameWriter.parquet
+
+    def note_and_write(writer, path, **options):
+        leaves = writer._df._jdf.queryExecution().sparkPlan().collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if leaf.nodeName().startswith("Scan parquet"):
+                scans[_table_name(path)].append(_table_name(leaf.relation().location().rootPaths().head().toString()))
+        write(writer, path, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield scans
+
+
 @contextmanager
 def stopped_before_writing(table, batch=""):
     """Expect the enclosed job to die just before a batch of ``table`` would become visible."""
