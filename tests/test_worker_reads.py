@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from millrace import schemas
 from millrace.jobs.delivery import deliver
 from millrace.operators import sparse_joins
-from millrace.operators.sparse_joins import numbered
+from millrace.operators.dedup import find_duplicates, with_duplicates
+from millrace.operators.sparse_joins import numbered, with_partner
 from millrace.operators.transform import transform
 from millrace.settings import RetryPolicy, Settings
 from millrace.sources.sinks import recorded_sink
 from millrace.sources.warehouse import Warehouse
 from millrace.streaming.worker import run_worker
-from tests.helpers import column, frame, message, scans_by_table
+from tests.helpers import HOUR, assert_same_rows, at, column, frame, message, records, scans_by_table
 
 NO_BACKOFF = Settings(retry=RetryPolicy(max_backoff_s=0), flat_output=True)
 
@@ -40,6 +42,47 @@ def test_flat_messages_are_made_from_the_stored_events(scans):
     assert scans["output_messages"] == ["processed", "processed"]
 
 
+def test_duplicates_cost_the_outputs_no_second_scan_of_the_batch(scans):
+    assert [scans[table].count("messages") for table in ("processed", "outcomes", "attempts")] == [1, 1, 2]
+
+
+@pytest.mark.parametrize("few_rows", [0, sparse_joins.FEW_ROWS])
+@pytest.mark.parametrize("keys", [0, 200, 300])
+def test_a_flag_gives_the_rows_of_a_plain_join_for_no_null_and_repeated_keys(spark, monkeypatch, few_rows, keys):
+    monkeypatch.setattr(sparse_joins, "FEW_ROWS", few_rows)
+    rows = numbered(spark.range(0, 1_500, 1, 2).selectExpr("id", "nullif(id % 700, 9) AS key"), "rows")
+    table = spark.range(keys).selectExpr("nullif(id % 200 * 3, 6) AS key")
+    wanted = rows.join(table.withColumn("found", F.lit(True)), "key", "left")
+    assert_same_rows(records(with_partner(rows, table, "key", flag="found")), records(wanted))
+
+
+@pytest.mark.parametrize(
+    ("columns", "claims"),
+    [
+        (["msg_id", "kept_msg_id", "expires_at"], [("m0", at(HOUR)), ("m0", at(HOUR)), ("m2", at(HOUR + 2))]),
+        (["msg_id"], [("m0", at(HOUR)), (None, None), (None, None)]),
+    ],
+)
+def test_kept_messages_make_their_claims_whatever_is_known_of_the_duplicates(spark, columns, claims):
+    messages = frame(spark, [message(number, number) for number in range(3)], schemas.MESSAGES)
+    found = [("m1", "m0", at(HOUR)), ("m2", "m0", None)]
+    duplicates = frame(spark, found, "msg_id string, kept_msg_id string, expires_at timestamp").select(*columns)
+    got = records(with_duplicates(messages, duplicates, HOUR).orderBy("seq"))
+    assert [row["is_duplicate"] for row in got] == [False, True, True]
+    assert [(row["kept_msg_id"], row["expires_at"]) for row in got] == claims
+
+
+def test_a_flood_is_picked_out_of_the_messages_once_and_copies_without_a_time_are_kept(spark):
+    rows = spark.range(100).selectExpr(
+        "string(id) AS msg_id", "id AS seq", "timestamp_seconds(nullif(id, 7)) AS arrived_at", "'flood' AS content"
+    )
+    messages = numbered(rows, "messages")
+    with scans_by_table() as scans:
+        duplicates = numbered(find_duplicates(messages, [60], content="content", flood_copies=40), "duplicates")
+    assert set(range(100)) - set(map(int, column(duplicates, "msg_id"))) == {0, 7, 60}
+    assert sum(scans.values(), []).count("messages") == 2
+
+
 def test_messages_of_one_id_share_its_refusals_and_those_without_an_id_meet_none(spark, warehouse):
     sent = [("twice", {"type": "a"}), ("twice", {"type": "b"}), (None, {"type": "c"}), (None, {"data": "d"}), ("", {})]
     rows = [message(n, n, **fields) | {"msg_id": msg_id} for n, (msg_id, fields) in enumerate(sent)]
