@@ -13,14 +13,14 @@ from millrace.functions.clock import tick_after
 from millrace.jobs.outputs import write_together
 from millrace.operators import log_alerts
 from millrace.operators.alert_rules import STANDARD_RULES, AlertRule
-from millrace.operators.attempts import checked_for_copies
+from millrace.operators.attempts import checked_for_copies, is_failure
 from millrace.operators.metrics import METRIC_LABELS, service_metrics
 from millrace.operators.routing import route_narrowly
 from millrace.operators.sample_alerts import ALERT_KEY, evaluate_rules, rule_problem
 from millrace.operators.samples import LABELS, SERIES_HOUR, continued_rollup, hourly_rollup
 from millrace.operators.sketches import hourly_id_sketches, merge_id_sketches
 from millrace.operators.workers import staffing
-from millrace.scratch import cached, temporary_folder
+from millrace.scratch import cached, stored, temporary_folder
 from millrace.settings import DEFAULT_RULES, DEFAULT_SETTINGS, EventRules, Settings
 from millrace.sources.warehouse import Warehouse
 
@@ -53,15 +53,18 @@ def monitor_worker(messages: DataFrame, warehouse: Warehouse, settings: Settings
     ``messages`` is the log that it works on, of which the backlog is what it has not finished.
     """
     attempts, lifecycle = checked_for_copies(warehouse.attempts.read()), warehouse.worker_events.read()
-    alerts = [
-        ("error_rate_alerts", [*LABELS, "tick"], log_alerts.error_rate_alerts(attempts, policy=settings.retry)),
-        ("latency_alerts", ["worker", "event_type", "tick"], log_alerts.latency_alerts(attempts)),
-        ("worker_outages", ["stream_name", "active_since"], _outages_until_now(lifecycle, messages)),
-    ]
-    write_together(warehouse.spark, *(partial(_replace, *alert, warehouse) for alert in alerts))
-    unparked = warehouse.parked.unseen(messages, "msg_id")
-    metrics = service_metrics(unparked, warehouse.outcomes.read(), attempts, lifecycle, settings.retry)
-    return _replace("metrics", ["metric", *METRIC_LABELS], metrics, warehouse)
+    with temporary_folder(warehouse.spark):
+        # The error alert, the error counter and the backlog all start from the failures, a small part of the log.
+        failures = stored(attempts.where(is_failure()).drop("stream_name", "latency_s", "error_message"), "failures")
+        alerts = [
+            ("error_rate_alerts", [*LABELS, "tick"], log_alerts.error_rate_alerts(failures, policy=settings.retry)),
+            ("latency_alerts", ["worker", "event_type", "tick"], log_alerts.latency_alerts(attempts)),
+            ("worker_outages", ["stream_name", "active_since"], _outages_until_now(lifecycle, messages)),
+        ]
+        write_together(warehouse.spark, *(partial(_replace, *alert, warehouse) for alert in alerts))
+        unparked = warehouse.parked.unseen(messages, "msg_id")
+        metrics = service_metrics(unparked, warehouse.outcomes.read(), attempts, lifecycle, settings.retry, failures)
+        return _replace("metrics", ["metric", *METRIC_LABELS], metrics, warehouse)
 
 
 def _outages_until_now(lifecycle: DataFrame, messages: DataFrame) -> DataFrame:

@@ -138,10 +138,10 @@ def worker_outages(
         F.struct("first_tick", "last_tick", "idle").alias("period"),
         F.lit(0).alias("count"),
     )
+    # A bound on the stored column, unlike one on its tick, lets the scan skip older row groups.
     arrivals = (
-        messages.select("stream_name", period_number("arrived_at", TICK_S).alias("tick"))
-        .where(F.col("tick") >= staffing.where(is_idle).agg(F.min("tick")).scalar())
-        .groupBy("stream_name", "tick")
+        messages.where(F.col("arrived_at") >= staffing.where(is_idle).agg(tick_time(F.min("tick"))).scalar())
+        .groupBy("stream_name", period_number("arrived_at", TICK_S).alias("tick"))
         .count()
     )
     fires_at = firing_tick("first_tick")

@@ -126,18 +126,21 @@ def service_metrics(
     attempts: DataFrame,
     worker_events: DataFrame,
     policy: RetryPolicy = DEFAULT_RETRY,
+    failures: DataFrame | None = None,
 ) -> DataFrame:
     """The current value of all seven metrics for the whole fleet, one row per metric and labels.
 
     Of ``messages`` only the ids are read. Their ``outcomes`` are read twice, so base them on stored tables.
+    If the ``failures`` among the attempts are stored apart, passing them saves two scans of the log.
     """
     successes = outcomes.where(F.col("outcome") == SUCCESS)
-    failures = distinct_attempts(attempts.where(is_failure()), event_type(), error_type(policy))
+    failures = attempts.where(is_failure()) if failures is None else failures
+    errors = distinct_attempts(failures, event_type(), error_type(policy))
     parts = [
         _outcome_counters(outcomes),
-        _count_as(ERRORS_TOTAL, failures, event_type="event_type", error_type="error_type"),
+        _count_as(ERRORS_TOTAL, errors, event_type="event_type", error_type="error_type"),
         _histogram_samples(latency_buckets(attempts.join(successes, "msg_id", "left_semi"))),
-        _count_as(BACKLOG_SIZE, unfinished_ids(messages, attempts, policy)),
+        _count_as(BACKLOG_SIZE, unfinished_ids(messages, attempts, policy, failures)),
         _count_as(ACTIVE_WORKERS, active_now(worker_events)),
     ]
     return reduce(DataFrame.unionByName, parts)

@@ -81,9 +81,15 @@ def unfinished_messages(
     )
 
 
-def unfinished_ids(messages: DataFrame, attempts: DataFrame, policy: RetryPolicy = DEFAULT_RETRY) -> DataFrame:
-    """The ids of the ``unfinished_messages``. One success finishes a message, so only failures need a history."""
-    given_up = delivery_history(attempts.where(is_failure()), policy).where("is_finished")
+def unfinished_ids(
+    messages: DataFrame, attempts: DataFrame, policy: RetryPolicy = DEFAULT_RETRY, failures: DataFrame | None = None
+) -> DataFrame:
+    """The ids of the ``unfinished_messages``. One success finishes a message, so only failures need a history.
+
+    The ``failures`` are picked out of the attempts unless they are given.
+    """
+    failures = attempts.where(is_failure()) if failures is None else failures
+    given_up = delivery_history(failures, policy).where("is_finished")
     finished = attempts.where(is_ok()).select("msg_id").union(given_up.select("msg_id"))
     return messages.select("msg_id").join(finished, "msg_id", "left_anti")
 
