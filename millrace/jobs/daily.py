process_daily_increments: stop rereading each day's events and claims

Symptom: Each day's claims were computed for their count, computed again to be stored and then read back, along with those of the day before that had all expired. Whole days were scanned for their dates and for a few dead letters.
Evidence: 1 million messages took 16,938,137 rows read, 92 scans, 115 stages and 98 MB of shuffle. Storing the days scanned the events twice and shuffled 30 MB for the duplicates.
Fix: Claims are written once and counted on the way, and still commit last; a store that has wholly expired is not opened. Days are stored in one scan, by day and outcome, and their dates are observed during that write.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1323 -> 1213 s, shuffle 0.88 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 6.82 -> 3.95 GB, longest task 32 -> 37 s, peak JVM execution memory of a task 475 -> 235 MB; at 6 GB of input CPU 5112 -> 4443 s, shuffle 6.24 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 40.61 -> 23.54 GB, longest task 46 -> 47 s, peak JVM execution memory of a task 765 -> 445 MB; with hot keys, at 1 GB of input CPU 1330 -> 1133 s, shuffle 0.88 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 6.82 -> 3.95 GB, longest task 36 -> 33 s, peak JVM execution memory of a task 475 -> 235 MB.

@@ -8,6 +8,7 @@ from datetime import UTC, date, datetime, time, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.clock import MICROS
 from millrace.jobs.days import split_by_day
 from millrace.jobs.outputs import transform_for_output, write_batch, write_together
 from millrace.jobs.replay import releases_by_replay
@@ -48,21 +49,22 @@ def _last_finished_day(warehouse: Warehouse) -> date | None:
 
 
 def _finish_day(routed: DataFrame, day: date, warehouse: Warehouse, with_replays: bool) -> None:
-    """Write a day's outputs and summary, and last its claims, which marks the day as finished."""
-    batch = f"{_BATCH_PREFIX}{day}"
-    claims = warehouse.claims.read().unionByName(claims_made(routed)).where(F.col("expires_at") > _end_of(day))
+    """Write a day's outputs and summary, and last commit its claims, which marks the day as finished."""
+    batch, midnight = f"{_BATCH_PREFIX}{day}", _end_of(day)
+    carried = warehouse.claims.outliving(int(midnight.timestamp()) * MICROS)
+    claims = carried.unionByName(claims_made(routed).where(F.col("expires_at") > midnight))
     # Only a replay replaces a claim before it has expired.
     if with_replays:
         claims = claims.groupBy("fingerprint").agg(*(F.max(name).alias(name) for name in ("claimed_at", "expires_at")))
-    summary = routed.agg(F.count("*").alias("messages"), *count_outcomes()).withColumns(
-        {"arrival_day": F.lit(day), "claims_kept": claims.agg(F.count("*")).scalar()}
-    )
-    write_together(
-        warehouse.spark,
-        lambda: write_batch(routed, warehouse, batch),
-        lambda: daily_runs_table(warehouse).append(summary, batch),
-    )
-    warehouse.claims.replace(claims, batch)
+    with warehouse.claims.replacing(claims, batch) as claims_kept:
+        summary = routed.agg(F.count("*").alias("messages"), *count_outcomes()).withColumns(
+            {"arrival_day": F.lit(day), "claims_kept": F.lit(claims_kept)}
+        )
+        write_together(
+            warehouse.spark,
+            lambda: write_batch(routed, warehouse, batch),
+            lambda: daily_runs_table(warehouse).append(summary, batch),
+        )
     logger.info("finished %s", day)
 
 
@@ -85,7 +87,8 @@ def process_new_days(
     with temporary_folder(warehouse.spark):
         events = numbered(transform_for_output(with_fingerprint(messages), settings.rules), "events")
         releases = releases_by_replay(messages, warehouse)
-        flagged = flag_against_claims(events, warehouse.claims.read(), settings.dedup_ttl_s, releases)
-        for day, routed in split_by_day(overrule_duplicates(flagged), "arrived_at").items():
+        claims = warehouse.claims.read()
+        flagged = flag_against_claims(events, claims, settings.dedup_ttl_s, releases, with_claims_met=False)
+        for day, routed in split_by_day(overrule_duplicates(flagged), "arrived_at", "outcome").items():
             _finish_day(routed, day, warehouse, with_replays=releases is not None)
     return daily_runs_table(warehouse).read()

@@ -4,19 +4,26 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from millrace.functions.clock import utc_day
 from millrace.scratch import stored
+from millrace.session import open_writers
 
+# A task whose rows belong in more files than this sorts the rest.
+_OPEN_FILES = 32
 
-def split_by_day(rows: DataFrame, time_column: str) -> dict[date, DataFrame]:
+
+def split_by_day(rows: DataFrame, time_column: str, *apart: str) -> dict[date, DataFrame]:
     """The rows of each UTC day, oldest day first.
 
-    The rows are computed once and stored by day, so each day reads only its own. Only the dates
-    themselves are collected.
+    The rows are computed once and stored by day, so each day reads only its own. A filter on the columns
+    ``apart``, which must have few values, skips files as well. Only the dates themselves are collected.
     """
-    by_day = stored(rows.withColumn("day", utc_day(time_column)), "days", partition_by="day")
-    days = sorted(row.day for row in by_day.select("day").distinct().collect())
+    seen = Observation()
+    dated = rows.withColumn("day", utc_day(time_column)).observe(seen, F.collect_set(F.struct("day")).alias("days"))
+    with open_writers(rows.sparkSession, _OPEN_FILES):
+        by_day = stored(dated, "days", partition_by=["day", *apart])
+    days = sorted(day for (day,) in seen.get["days"])
     return {day: by_day.where(F.col("day") == day).drop("day") for day in days}

@@ -56,12 +56,12 @@ def _table_folder(spark: SparkSession, purpose: str) -> Location:
     return parent / f"{purpose}-{uuid.uuid4().hex}"
 
 
-def _store(rows: DataFrame, folder: Location, partition_by: str | None = None) -> DataFrame:
+def _store(rows: DataFrame, folder: Location, partition_by: str | list[str] | None = None) -> DataFrame:
     rows.write.parquet(folder.uri, partitionBy=partition_by, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
 
 
-def stored(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+def stored(rows: DataFrame, purpose: str, partition_by: str | list[str] | None = None) -> DataFrame:
     """``rows`` computed once into a scratch table.
 
     This cuts their lineage, survives the loss of executors, and gives later joins their true size.

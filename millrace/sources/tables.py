@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import dropwhile
 from math import inf
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -223,6 +224,24 @@ class ExpiringTable(KeyedTable):
         if len(super()._current_versions()) > self.max_versions:
             self.compact()
 
+    def outliving(self, at_us: int) -> DataFrame:
+        """The current rows that expire after ``at_us``. If the notes show that none does, no file is read."""
+        expiries = (self._note(version).get("last_expiry") or inf for version in self._current_versions())
+        if all(expiry <= at_us for expiry in expiries):
+            return self._no_rows()
+        return self.read().where(F.unix_micros("expires_at") > at_us)
+
+    @contextmanager
+    def replacing(self, rows: DataFrame, batch: str) -> Iterator[int]:
+        """Write ``rows`` and yield their number. Once the block ends well, they ``replace`` the table."""
+        seen = Observation()
+        totals = F.count("*").alias("rows"), F.unix_micros(F.max("expires_at")).alias("last_expiry")
+        pending = super()._stage(rows.observe(seen, *totals))
+        yield seen.get["rows"]
+        if not self.has(batch):
+            (pending / _NOTE).write_json({"position": self.position(), "last_expiry": seen.get["last_expiry"]})
+            self._commit(pending, _FULL, batch)
+
     def _note(self, version: _Version) -> dict:
         note = self.folder / f"{version.folder_name}/{_NOTE}"
         return note.read_json() if note.exists() else {}
